@@ -1,0 +1,73 @@
+"""Parse JSON into ``VARIANT`` values, read from them and check them against a declared shape.
+
+``from_json`` cannot tell a missing key from a null one, and it reads any value into a string
+field. A variant keeps both differences, so one parse serves validation and flattening.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Shape = str | list | dict
+
+
+def parse_json_line(line: Column) -> Column:
+    """The line as a variant if it is exactly one JSON value, otherwise null.
+
+    Spark's parser stops after the first value and ignores what follows. So the line is parsed
+    inside ``[line, checksum]`` and accepted only if the checksum comes out second.
+    """
+    checksum = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]"))
+    checked = F.transform(
+        F.array(F.try_parse_json(wrapped)),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == checksum,
+            F.try_variant_get(pair, "$[0]", "variant"),
+        ),
+    )
+    return checked[0]
+
+
+def value_at(document: Column, path: str, data_type: str = "string") -> Column:
+    """The value at a dotted path; null if it, or any step towards it, is missing or null."""
+    return F.try_variant_get(document, f"$.{path}", data_type)
+
+
+def entries_at(document: Column, path: str) -> Column:
+    """The list at a dotted path, as an array of variants."""
+    return value_at(document, path, "array<variant>")
+
+
+def is_object(document: Column, json_path: str = "$") -> Column:
+    """Whether the value at ``json_path`` is a JSON object."""
+    return F.try_variant_get(document, json_path, "struct<>").isNotNull()
+
+
+def conforms(document: Column, shape: Shape, json_path: str = "$") -> Column:
+    """Whether the value at ``json_path`` has the shape (see ``eventlake.schemas``); never null."""
+    if isinstance(shape, str):
+        found = F.schema_of_variant(F.try_variant_get(document, json_path, "variant"))
+        return found.isin(shape, "VOID").eqNullSafe(True)
+    if isinstance(shape, list):
+        entries = F.try_variant_get(document, json_path, "array<variant>")
+        return F.forall(entries, lambda entry: conforms(entry, shape[0])).eqNullSafe(True)
+
+    checks = [_has_member(document, json_path, key, member) for key, member in shape.items()]
+    # A required member already proves that its parent is an object.
+    if all(key.endswith("?") for key in shape):
+        checks.append(is_object(document, json_path))
+    return reduce(and_, checks)
+
+
+def _has_member(document: Column, parent: str, key: str, shape: Shape) -> Column:
+    json_path = f"{parent}.{key.removesuffix('?')}"
+    check = conforms(document, shape, json_path)
+    if not key.endswith("?"):
+        return check
+    member = F.try_variant_get(document, json_path, "variant")
+    return check | member.isNull() | F.is_variant_null(member)
