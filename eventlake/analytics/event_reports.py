@@ -8,10 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.json_values import entries_at
 from eventlake.functions.text import ascii_lower
-from eventlake.operators.events import event_time, event_value, valid_events
-from eventlake.operators.flatten import label_names
+from eventlake.operators.events import event_time, valid_events
 from eventlake.schemas import COMMIT, FORK, ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, WATCH
 
 _ACTIVITY_COLUMNS = {
@@ -26,12 +24,12 @@ _ACTIVITY_COLUMNS = {
 
 def repo_activity(lines: DataFrame) -> DataFrame:
     """Per ``repo_id``: its events of each converted type, listed commits and distinct actors."""
-    listed = F.size(entries_at(F.col("event"), COMMIT.each))
+    listed = F.size("event.payload.commits")
     events = valid_events(lines, *_ACTIVITY_COLUMNS.values()).select(
-        "type",
-        event_value("repo.id", "bigint").alias("repo_id"),
-        event_value("actor.id", "bigint").alias("actor_id"),
-        F.when(F.col("type") == COMMIT.event_type, listed).otherwise(0).alias("commits"),
+        "event.type",
+        F.col("event.repo.id").alias("repo_id"),
+        F.col("event.actor.id").alias("actor_id"),
+        F.when(F.col("event.type") == COMMIT.event_type, listed).otherwise(0).alias("commits"),
     )
     by_type = [F.count_if(F.col("type") == t).alias(name) for name, t in _ACTIVITY_COLUMNS.items()]
     return (
@@ -47,22 +45,22 @@ def repo_activity(lines: DataFrame) -> DataFrame:
 
 def issue_latest_state(lines: DataFrame) -> DataFrame:
     """Each issue as its latest event left it, with its labels as a list, and its comments."""
-    is_change = F.col("type") == ISSUE.event_type
+    is_change = F.col("event.type") == ISSUE.event_type
     change = F.struct(
         F.col("time").alias("changed_at"),
         "line_id",
-        event_value("repo.id", "bigint").alias("repo_id"),
-        event_value("payload.issue.state").alias("state"),
-        label_names(F.col("event"), "payload.issue.labels").alias("labels"),
+        F.col("event.repo.id").alias("repo_id"),
+        F.col("event.payload.issue.state").alias("state"),
+        F.col("event.payload.issue.labels.name").alias("labels"),
     )
     events = (
         valid_events(lines, ISSUE.event_type, ISSUE_COMMENT.event_type)
-        .withColumns({"issue_id": event_value("payload.issue.id", "bigint"), "time": event_time()})
+        .withColumns({"issue_id": F.col("event.payload.issue.id"), "time": event_time()})
         .dropna(subset=["issue_id", "time"])
         .select(
             "issue_id",
             F.when(is_change, change).alias("change"),
-            F.when(~is_change, event_value("payload.comment.id", "bigint")).alias("comment_id"),
+            F.when(~is_change, F.col("event.payload.comment.id")).alias("comment_id"),
             F.when(~is_change, F.col("time")).alias("commented_at"),
         )
     )
@@ -82,9 +80,9 @@ def issue_latest_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def pull_value(path: str, data_type: str = "string") -> Column:
+def pull_value(path: str) -> Column:
     """A value of the parsed event's pull request."""
-    return event_value(f"payload.pull_request.{path}", data_type)
+    return F.col(f"event.payload.pull_request.{path}")
 
 
 def pull_origin() -> Column:
@@ -99,12 +97,12 @@ def pull_merge_rate_by_license(lines: DataFrame) -> DataFrame:
     One row per ``license`` of the base repository and ``origin`` of the change.
     """
     events = valid_events(lines, PULL_REQUEST.event_type).select(
-        event_value("repo.id", "bigint").alias("repo_id"),
-        pull_value("number", "bigint").alias("number"),
+        F.col("event.repo.id").alias("repo_id"),
+        pull_value("number").alias("number"),
         event_time().alias("time"),
         "line_id",
-        (event_value("payload.action") == "closed").alias("closed"),
-        pull_value("merged", "boolean").alias("merged"),
+        (F.col("event.payload.action") == "closed").alias("closed"),
+        pull_value("merged").alias("merged"),
         F.coalesce(pull_value("base.repo.license.key"), F.lit("")).alias("license"),
         pull_origin().alias("origin"),
     )
@@ -125,11 +123,9 @@ def pull_merge_rate_by_license(lines: DataFrame) -> DataFrame:
 
 def commit_email_domains(lines: DataFrame) -> DataFrame:
     """Exact numbers of distinct commits, author addresses and repositories per e-mail domain."""
-    entries = event_value(COMMIT.each, "array<struct<sha: string, author: struct<email: string>>>")
     commits = (
         valid_events(lines, COMMIT.event_type)
-        .select(event_value("repo.id", "bigint").alias("repo_id"), entries.alias("entries"))
-        .select("repo_id", F.inline(F.coalesce("entries", F.array())))
+        .select(F.col("event.repo.id").alias("repo_id"), F.inline("event.payload.commits"))
         .select("repo_id", "sha", ascii_lower(F.col("author.email")).alias("address"))
     )
     domain = F.when(F.col("address").contains("@"), F.substring_index("address", "@", -1))

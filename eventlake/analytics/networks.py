@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_components
-from eventlake.operators.events import event_time, event_value, valid_events
+from eventlake.operators.events import event_time, valid_events
 from eventlake.operators.forests import resolve_roots
 from eventlake.schemas import FORK
 from eventlake.session import materialize
@@ -17,10 +17,10 @@ def fork_lineage(lines: DataFrame) -> DataFrame:
 
     Reused names can form cycles; a fork that leads into one has a null root and depth.
     """
-    owner, name = event_value("payload.forkee.owner.login"), event_value("payload.forkee.name")
+    owner, name = F.col("event.payload.forkee.owner.login"), F.col("event.payload.forkee.name")
     events = valid_events(lines, FORK.event_type).select(
         F.concat(owner, F.lit("/"), name).alias("node"),
-        event_value("repo.name").alias("parent"),
+        F.col("event.repo.name").alias("parent"),
         event_time().alias("time"),
         "line_id",
     )

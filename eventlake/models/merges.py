@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.analytics.event_reports import pull_origin, pull_value
 from eventlake.functions.times import instant
-from eventlake.operators.events import event_time, event_value, valid_events
+from eventlake.operators.events import event_time, valid_events
 from eventlake.schemas import PULL_REQUEST
 from eventlake.session import materialize
 
@@ -26,9 +26,9 @@ def closed_pulls(lines: DataFrame) -> DataFrame:
     """
     body_length = F.length(pull_value("body"))
     amounts = [
-        pull_value("commits", "bigint"),
-        pull_value("comments", "bigint"),
-        pull_value("base.repo.forks", "bigint"),
+        pull_value("commits"),
+        pull_value("comments"),
+        pull_value("base.repo.forks"),
         F.length(pull_value("title")),
         body_length,
     ]
@@ -41,10 +41,10 @@ def closed_pulls(lines: DataFrame) -> DataFrame:
     ]
     features = [*map(_damped, amounts), *(flag.eqNullSafe(True).cast("double") for flag in flags)]
     events = valid_events(lines, PULL_REQUEST.event_type)
-    closed = events.where(event_value("payload.action") == "closed").select(
+    closed = events.where(F.col("event.payload.action") == "closed").select(
         "line_id",
         event_time().alias("time"),
-        pull_value("merged", "boolean").alias("merged"),
+        pull_value("merged").alias("merged"),
         F.array(*features).alias("features"),
     )
     return closed.dropna(subset=["time", "merged"])

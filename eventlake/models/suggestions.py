@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.events import event_time, event_value, valid_events
+from eventlake.operators.events import event_time, valid_events
 from eventlake.operators.frames import top_per_group
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.schemas import FORK, WATCH
@@ -24,8 +24,8 @@ _POSITIONS_PER_ROW = 4096
 def interests(lines: DataFrame) -> DataFrame:
     """Each ``actor_id`` and ``repo_id`` that they watched or forked, and the last ``time``."""
     events = valid_events(lines, WATCH.event_type, FORK.event_type).select(
-        event_value("actor.id", "bigint").alias("actor_id"),
-        event_value("repo.id", "bigint").alias("repo_id"),
+        F.col("event.actor.id").alias("actor_id"),
+        F.col("event.repo.id").alias("repo_id"),
         event_time().alias("time"),
     )
     known = events.dropna(subset=["actor_id", "repo_id"])

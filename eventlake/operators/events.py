@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.json_values import conforms, is_object, parse_json_line, value_at
+from eventlake.functions import json_shapes as shapes
 from eventlake.functions.times import parse_event_time
-from eventlake.operators.frames import with_costly_columns
+from eventlake.operators.frames import unpack_once
 from eventlake.schemas import ENVELOPE_SHAPE, PAYLOAD_SHAPES
 
 REJECT_COLUMNS = ("line_id", "file_name", "reason", "line")
@@ -20,18 +21,13 @@ class InvalidInput(ValueError):
     """A strict job met an invalid line or a missing archive."""
 
 
-def event_value(path: str, data_type: str = "string") -> Column:
-    """The value at a dotted path of the parsed ``event`` column, exactly as the JSON has it."""
-    return value_at(F.col("event"), path, data_type)
-
-
 def event_time() -> Column:
-    """The time of the parsed event, or null if it is not readable."""
-    return parse_event_time(event_value("created_at"))
+    """The time of the parsed ``event``, or null if it is not readable."""
+    return parse_event_time(F.col("event.created_at"))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``event``, its ``type`` and a ``reason``, which is null for valid events.
+    """Add the parsed ``event``, a struct, and a ``reason``, which is null for valid events.
 
     The reason is the first that applies:
 
@@ -42,7 +38,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
     Works on batches and streams alike.
     """
-    return with_costly_columns(_parsed(lines), reason=_reject_reason(tuple(PAYLOAD_SHAPES)))
+    return _parsed(lines, tuple(PAYLOAD_SHAPES))
 
 
 def valid_events(lines: DataFrame, *types: str) -> DataFrame:
@@ -52,8 +48,9 @@ def valid_events(lines: DataFrame, *types: str) -> DataFrame:
     # A line of a wanted type spells the type out, unless it hides letters in Unicode escapes.
     # Searching the text is far cheaper than parsing it.
     mentions = [F.col("line").contains(text) for text in (*types, "\\u")]
-    parsed = _parsed(lines.where(reduce(or_, mentions)))
-    return parsed.where(F.col("type").isin(*types) & _reject_reason(types).isNull()).drop("line")
+    parsed = _parsed(lines.where(reduce(or_, mentions)), types)
+    is_wanted = F.col("reason").isNull() & F.col("event.type").isin(*types)
+    return parsed.where(is_wanted).drop("line", "reason")
 
 
 def validate_events(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -76,31 +73,55 @@ def event_envelopes(events: DataFrame) -> DataFrame:
     """Who did what, where and when, with each event's source file. Text is not cleaned."""
     return events.select(
         "file_name",
-        event_value("id").alias("id"),
-        "type",
-        event_value("actor.id", "bigint").alias("actor_id"),
-        event_value("actor.login").alias("actor_login"),
-        event_value("repo.id", "bigint").alias("repo_id"),
-        event_value("repo.name").alias("repo_name"),
+        F.col("event.id").cast("string").alias("id"),
+        "event.type",
+        F.col("event.actor.id").alias("actor_id"),
+        F.col("event.actor.login").alias("actor_login"),
+        F.col("event.repo.id").alias("repo_id"),
+        F.col("event.repo.name").alias("repo_name"),
         event_time().alias("created_at"),
     )
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    parsed = with_costly_columns(lines, event=parse_json_line(F.col("line")))
-    return parsed.withColumn("type", event_value("type"))
+def _parsed(lines: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """Parse and check the envelope of every line, and the payload of the given types."""
+    rows = lines
+    for step in _parse_steps(types):
+        rows = rows.withColumn("parsed", step)
+    return unpack_once(rows, "parsed")
 
 
 @cache
-def _reject_reason(types: tuple[str, ...]) -> Column:
-    event = F.col("event")
-    reason = (
-        F.when(F.col("line").isNull(), "unreadable_file")
-        .when(~is_object(event), "bad_json")
-        .when(~conforms(event, ENVELOPE_SHAPE), "bad_envelope")
+def _parse_steps(types: tuple[str, ...]) -> tuple[Column, ...]:
+    """Each step refines column ``parsed``. They take many calls into the JVM, so are built once."""
+    payloads = {name: PAYLOAD_SHAPES[name] for name in types if name in PAYLOAD_SHAPES}
+    shape = {**ENVELOPE_SHAPE, "payload": reduce(shapes.merge_shapes, payloads.values(), {})}
+    line, parsed = F.col("line"), F.col("parsed")
+
+    def payload_fits(event_type: Column, fits: Callable[[dict], Column]) -> Column:
+        verdict = F.when(event_type.isNull(), True)
+        for name, payload in payloads.items():
+            verdict = verdict.when(event_type == name, fits(payload))
+        return verdict.otherwise(True)
+
+    def examine(document: Column) -> Column:
+        event_type = F.try_variant_get(document, "$.type", "string")
+        fits = payload_fits(event_type, lambda one: shapes.conforms(document, one, "$.payload"))
+        reason = (
+            F.when(line.isNull(), "unreadable_file")
+            .when(~shapes.is_object(document), "bad_json")
+            .when(~shapes.conforms(document, ENVELOPE_SHAPE), "bad_envelope")
+            .when(~fits, "bad_payload")
+        )
+        event = F.try_variant_get(document, "$", shapes.spark_type(shape))
+        return F.struct(event.alias("event"), reason.alias("reason"))
+
+    is_surely_valid = shapes.surely_conforms(parsed, ENVELOPE_SHAPE) & payload_fits(
+        parsed["type"], lambda one: shapes.surely_conforms(parsed["payload"], one)
+    )
+    accepted = F.struct(parsed.alias("event"), F.lit(None).cast("string").alias("reason"))
+    return (
+        shapes.quick_parse(line, shape),
+        shapes.quick_value(parsed, line, shape),
+        F.when(is_surely_valid, accepted).otherwise(shapes.exact_parse(line, examine)),
     )
-    for name, shape in PAYLOAD_SHAPES.items():
-        if name in types:
-            fault = F.when(~conforms(event, shape, "$.payload"), "bad_payload")
-            reason = reason.when(F.col("type") == name, fault)
-    return reason

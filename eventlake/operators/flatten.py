@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.csv_text import csv_record
-from eventlake.functions.json_values import entries_at, value_at
 from eventlake.functions.text import join_labels, sanitize_text
 from eventlake.operators.events import event_time, parse_events, valid_events
 from eventlake.schemas import COMMIT, DEFAULT_KINDS, ENVELOPE_FIELDS, Field, Form, Kind
@@ -18,26 +17,23 @@ REJECTED = "rejected"
 DROPPED = "dropped"
 
 
-def label_names(document: Column, path: str) -> Column:
-    """The names in a list of labels, unchanged and in order."""
-    return value_at(document, path, "array<struct<name: string>>")["name"]
-
-
-def flat_value(document: Column, field: Field) -> Column:
-    """One flat column: cleaned text that is never null, or a number."""
+def flat_value(source: str, field: Field) -> Column:
+    """One flat column from the struct column ``source``: cleaned, non-null text, or a number."""
+    value = F.col(f"{source}.{field.path}")
     match field.form:
         case Form.NUMBER:
-            return value_at(document, field.path, "bigint")
+            return value
         case Form.COUNT:
-            return F.coalesce(value_at(document, field.path, "bigint"), F.lit(0))
+            return F.coalesce(value, F.lit(0))
         case Form.FLAG:
-            return value_at(document, field.path, "boolean").cast("int")
+            return value.cast("int")
         case Form.OBJECT:
-            return F.coalesce(value_at(document, field.path), F.lit(""))
+            return F.coalesce(value.cast("string"), F.lit(""))
         case Form.LABELS:
-            return sanitize_text(join_labels(label_names(document, field.path)))
-        case _:
-            return sanitize_text(value_at(document, field.path))
+            return sanitize_text(join_labels(value["name"]))
+        case Form.ID:
+            return sanitize_text(value.cast("string"))
+    return sanitize_text(value)
 
 
 def flatten(lines: DataFrame, kind: Kind, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -45,7 +41,7 @@ def flatten(lines: DataFrame, kind: Kind, keep: Sequence[str] = ("line_id",)) ->
     events = valid_events(lines, kind.event_type)
     if not kind.each:
         return events.select(*keep, *_flat_columns("event", kind.fields))
-    entry = F.explode(entries_at(F.col("event"), kind.each)).alias("entry")
+    entry = F.explode(f"event.{kind.each}").alias("entry")
     entries = events.select(*keep, *_flat_columns("event", ENVELOPE_FIELDS), entry)
     return entries.select("*", *_flat_columns("entry", kind.details)).drop("entry")
 
@@ -80,7 +76,7 @@ def csv_records(lines: DataFrame, kinds: Sequence[Kind] = DEFAULT_KINDS) -> Data
 
 def _with_commit_rows(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Follow each row with one per entry of its ``commit_list``."""
-    slots = F.array_prepend("commit_list", F.lit(None).cast("variant"))
+    slots = F.array_prepend("commit_list", F.lit(None))
     exploded = rows.select("*", F.explode_outer(slots).alias("entry"))
     own_row = F.col("entry").isNull()
     parent = [kind for kind in kinds if kind.event_type == COMMIT.event_type and not kind.each]
@@ -97,8 +93,8 @@ def _with_commit_rows(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 
 @cache
-def _flat_columns(document: str, fields: tuple[Field, ...]) -> tuple[Column, ...]:
-    return tuple(flat_value(F.col(document), field).alias(field.name) for field in fields)
+def _flat_columns(source: str, fields: tuple[Field, ...]) -> tuple[Column, ...]:
+    return tuple(flat_value(source, field).alias(field.name) for field in fields)
 
 
 @cache
@@ -106,24 +102,23 @@ def _destination(kinds: tuple[Kind, ...]) -> Column:
     destination = F.when(F.col("reason").isNotNull(), REJECTED)
     for kind in kinds:
         if not kind.each:
-            destination = destination.when(F.col("type") == kind.event_type, kind.name)
+            destination = destination.when(F.col("event.type") == kind.event_type, kind.name)
     return destination.otherwise(DROPPED)
 
 
 @cache
 def _detail_columns(kinds: tuple[Kind, ...]) -> tuple[Column, ...]:
-    event = F.col("event")
     users: dict[Field, list[str]] = {}
     for kind in kinds:
         for field in () if kind.each else kind.details:
             users.setdefault(field, []).append(kind.name)
     columns = [
-        F.when(F.col("kind").isin(names), flat_value(event, field)).alias(field.name)
+        F.when(F.col("kind").isin(names), flat_value("event", field)).alias(field.name)
         for field, names in users.items()
     ]
     if COMMIT in kinds:
-        is_push = F.col("reason").isNull() & (F.col("type") == COMMIT.event_type)
-        columns.append(F.when(is_push, entries_at(event, COMMIT.each)).alias("commit_list"))
+        is_push = F.col("reason").isNull() & (F.col("event.type") == COMMIT.event_type)
+        columns.append(F.when(is_push, F.col(f"event.{COMMIT.each}")).alias("commit_list"))
     return tuple(columns)
 
 

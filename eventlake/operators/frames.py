@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import hash_text
 
 
-def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that must be computed only once per row.
+def unpack_once(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a costly struct column by its fields, making sure it is computed once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per mention. It does not do that through a generator, so the columns come from a one-row one.
+    per mention. It does not do that through a generator, so the fields come from a one-row one.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.withColumn("_costly", values).select(*rows.columns, F.inline(F.array("_costly")))
+    others = [name for name in rows.columns if name != column]
+    return rows.select(*others, F.inline(F.array(column)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

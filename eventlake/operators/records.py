@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.csv_text import split_fields
 from eventlake.functions.text import decode_hash, whole_number
 from eventlake.functions.times import parse_event_time
-from eventlake.operators.frames import with_costly_columns
+from eventlake.operators.frames import unpack_once
 from eventlake.schemas import PUSH, Field, Form, Kind
 
 # Reasons in order of precedence, with the forms of column that each is about.
@@ -39,7 +39,7 @@ def parse_records(lines: DataFrame, kind: Kind = PUSH, optional: Sequence[str] =
     if any(field.form is Form.OBJECT for field in kind.fields):
         raise ValueError(f"{kind.name} records hold quoted JSON; read them with read_flat_csv")
     split = lines.withColumn("fields", split_fields(F.col("line"), len(kind.fields)))
-    typed = with_costly_columns(split, **_columns_by_position(kind))
+    typed = unpack_once(split.withColumn("typed", _typed_fields(kind)), "typed")
     return typed.withColumn("reason", _line_fault(kind, tuple(optional))).drop("fields")
 
 
@@ -83,8 +83,9 @@ def _type_fault(unfit: Mapping[Field, Column]) -> Column:
 
 
 @cache
-def _columns_by_position(kind: Kind) -> dict[str, Column]:
-    return {f.name: _typed_value(F.col("fields")[i], f) for i, f in enumerate(kind.fields)}
+def _typed_fields(kind: Kind) -> Column:
+    fields = F.col("fields")
+    return F.struct(*[_typed_value(fields[i], f).alias(f.name) for i, f in enumerate(kind.fields)])
 
 
 @cache

@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 # JSON shapes. A dict is an object, a one-element list is an array of that shape, and a key that
 # ends in "?" may be missing or null. Scalars may always be null; unlisted keys are ignored.
 STRING, INTEGER, BOOLEAN = "STRING", "BIGINT", "BOOLEAN"
+DIGITS = "DIGITS"  # any string, but usually one that looks like a number
+OPEN_OBJECT = "OPEN_OBJECT"  # any object, kept whole
 
 ENVELOPE_SHAPE = {
-    "id": STRING,
+    "id": DIGITS,
     "type": STRING,
     "actor": {"id": INTEGER, "login": STRING},
     "repo": {"id": INTEGER, "name": STRING},
@@ -30,7 +32,12 @@ _ISSUE_SHAPE = {
 }
 
 _BRANCH_SHAPE = {
-    "repo?": {"full_name?": STRING, "owner?": {}, "license?": {"key?": STRING}, "forks?": INTEGER}
+    "repo?": {
+        "full_name?": STRING,
+        "owner?": OPEN_OBJECT,
+        "license?": {"key?": STRING},
+        "forks?": INTEGER,
+    }
 }
 
 PAYLOAD_SHAPES = {
