@@ -34,14 +34,15 @@ def cluster_actor_hours(
     mean profiles of the actors whose busiest hour lies in each ``k``-th of the day.
     """
     profiles = materialize(hour_profiles(push, min_pushes), "profiles")
-    by_peak = _centres_by_peak_hour(profiles, k)
-    if not by_peak:
+    # KMeans fails if seeding finds fewer than k distinct points. Each seeding step adds one or more.
+    k = profiles.select("profile").distinct().limit(k).count()
+    if k < 2:
         return profiles.select("actor_id", "pushes", F.lit(0).alias("cluster"))
 
     points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed).fit(points)
+    model = KMeans(k=k, initSteps=k, seed=seed).fit(points)
     learned = [centre.tolist() for centre in model.clusterCenters()]
-    candidates = [_distances(learned), _distances(by_peak)]
+    candidates = [_distances(learned), _distances(_centres_by_peak_hour(profiles, k))]
     costs = list(profiles.agg(*[F.sum(F.array_min(each)) for each in candidates]).first())
     distances = candidates[costs.index(min(costs))]
     cluster = F.array_position(distances, F.array_min(distances)) - 1

@@ -1,9 +1,10 @@
 """Suggest repositories to each actor, from what people watch and fork.
 
-The model is "those who liked your latest repository also liked...", smoothed towards overall
-popularity. Learning and serving both take time in proportion to the number of interests: no step
-forms all pairs of an actor's repositories or scores every repository for every actor. The top
-``k`` are still exactly those that scoring everything would give.
+Every repository gets a shelf, "those who liked this also liked...", smoothed towards overall
+popularity, and each actor is served from the most telling shelf among their own repositories.
+Learning and serving both take time in proportion to the number of interests: no step forms all
+pairs of an actor's repositories or scores every repository for every actor. The top ``k`` are still
+exactly those that scoring everything would give.
 """
 
 from __future__ import annotations
@@ -36,17 +37,16 @@ def recommend_repos(liked: DataFrame, k: int = 10, smoothing: float = 50.0) -> D
     """Up to ``k`` repositories per actor of ``interests``, none of which is among their own.
 
     A repository's ``score`` is ``smoothing`` times its share of all interests, plus the number of
-    actors beyond the first who link it to this actor's latest one. Where there are such actors,
-    ``because_of`` is that latest repository. Ties go to the smaller id.
+    actors beyond the first who link it to the actor's most telling repository. Where there are
+    such actors, ``because_of`` names that repository. Ties go to the smaller id.
     """
     liked = materialize(liked, "interests")
-    latest = F.max(F.struct("time", "repo_id"))["repo_id"].alias("latest")
-    actors = materialize(liked.groupBy("actor_id").agg(latest, F.count("*").alias("own")), "actors")
-    shelves = _shelves(liked, actors, smoothing)
+    shelves = _shelves(liked, smoothing)
+    actors = _most_telling(liked, shelves, k, smoothing)
 
     # At most `own` entries of a shelf are ruled out, so its first `k + own` hold the best k others.
     candidates = _positions(actors, k).join(shelves, ["shelf", "position"])
-    because_of = F.when(F.col("shelf") != _POPULAR, F.col("latest"))
+    because_of = F.when(F.col("shelf") != _POPULAR, F.col("telling"))
     scored = candidates.groupBy("actor_id", "repo_id").agg(
         F.max("score").alias("score"), F.max(because_of).alias("because_of")
     )
@@ -55,37 +55,59 @@ def recommend_repos(liked: DataFrame, k: int = 10, smoothing: float = 50.0) -> D
     return best.select("actor_id", "place", "repo_id", "score", "because_of")
 
 
-def _shelves(liked: DataFrame, actors: DataFrame, smoothing: float) -> DataFrame:
+def _shelves(liked: DataFrame, smoothing: float) -> DataFrame:
     """Rankings by ``score``: one of all repositories, and one of those linked to each."""
     share = smoothing * F.count("*") / max(liked.count(), 1)
     popular = liked.groupBy("repo_id").agg(share.alias("score"))
 
     # An actor links their latest repository with each of their others, in both directions.
-    links = liked.join(actors, "actor_id").where(F.col("repo_id") != F.col("latest"))
+    latest = F.max(F.struct("time", "repo_id"))["repo_id"].alias("latest")
+    links = liked.join(materialize(liked.groupBy("actor_id").agg(latest), "latest"), "actor_id")
     ends = [("latest", "repo_id"), ("repo_id", "latest")]
     both = [F.struct(F.col(a).alias("shelf"), F.col(b).alias("repo_id")) for a, b in ends]
-    counts = links.select(F.inline(F.array(*both))).groupBy("shelf", "repo_id").count()
+    pairs = links.where(F.col("repo_id") != F.col("latest")).select(F.inline(F.array(*both)))
     linked = (
-        counts.where(F.col("count") > 1)
+        pairs.groupBy(F.col("shelf").cast("string").alias("shelf"), "repo_id")
+        .agg((F.count("*") - 1).alias("support"))
+        .where(F.col("support") > 0)
         .join(popular, "repo_id")
-        .select(F.col("shelf").cast("string"), "repo_id", F.col("score") + (F.col("count") - 1))
+        .withColumn("score", F.col("score") + F.col("support"))
     )
 
-    entries = popular.select(F.lit(_POPULAR).alias("shelf"), "*").union(linked)
+    entries = linked.unionByName(popular.withColumn("shelf", F.lit(_POPULAR)), True)
     ordered = SlicedOrder("shelf", ["shortfall", "repo_id"])
     ranked = ordered.with_position(ordered.cut(entries.withColumn("shortfall", -F.col("score"))))
-    return ranked.select("shelf", "position", "repo_id", "score")
+    return materialize(ranked.drop("slice", "shortfall"), "shelves")
+
+
+def _most_telling(liked: DataFrame, shelves: DataFrame, k: int, smoothing: float) -> DataFrame:
+    """Per actor: the number of ``own`` repositories, and the most ``telling`` of them, if any.
+
+    That is the one whose shelf has the greatest share of its support on the first ``k`` entries.
+    """
+    on_top = F.sum(F.when(F.col("position") <= k, F.col("support")).otherwise(0))
+    focus = (
+        shelves.where(F.col("shelf") != _POPULAR)
+        .groupBy(F.col("shelf").try_cast("bigint").alias("repo_id"))
+        .agg((on_top / (F.sum("support") + smoothing)).alias("focus"))
+    )
+    best = F.max(F.when(F.col("focus").isNotNull(), F.struct("focus", "repo_id")))
+    return (
+        liked.join(materialize(focus, "focus"), "repo_id", "left")
+        .groupBy("actor_id")
+        .agg(F.count("*").alias("own"), best["repo_id"].alias("telling"))
+    )
 
 
 def _positions(actors: DataFrame, k: int) -> DataFrame:
-    """Positions 1 to ``k + own`` on each actor's two shelves, in two steps to split long runs."""
+    """Positions 1 to ``k + own`` on each actor's shelves, in two steps to split long runs."""
     depth = F.col("own") + k
     starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
     runs = actors.withColumn("start", F.explode(starts)).repartition("actor_id", "start")
     positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, depth))
-    shelves = F.array(F.lit(_POPULAR), F.col("latest").cast("string"))
+    shelves = F.array_compact(F.array(F.lit(_POPULAR), F.col("telling").cast("string")))
     return (
-        runs.withColumn("position", F.explode(positions))
-        .withColumn("shelf", F.explode(shelves))
-        .select("actor_id", "latest", "shelf", "position")
+        runs.withColumn("shelf", F.explode(shelves))
+        .withColumn("position", F.explode(positions))
+        .select("actor_id", "telling", "shelf", "position")
     )

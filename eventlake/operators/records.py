@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.csv_text import split_fields
 from eventlake.functions.text import decode_hash, whole_number
 from eventlake.functions.times import parse_event_time
+from eventlake.operators.events import parse_events
+from eventlake.operators.flatten import flat_value
 from eventlake.operators.frames import unpack_once
 from eventlake.schemas import PUSH, Field, Form, Kind
 
@@ -49,18 +51,25 @@ def split_records(parsed: DataFrame, kind: Kind = PUSH) -> tuple[DataFrame, Data
     return parsed.where(is_good).drop("line", "reason"), parsed.where(~is_good).drop(*kind.columns)
 
 
-def type_routed_rows(routed: DataFrame, kind: Kind = PUSH) -> DataFrame:
-    """Type rows straight from ``route``, adding a ``reason`` to those that cannot be loaded."""
-    values = {
-        field.name: _typed_value(F.col(field.name), field)
-        for field in kind.fields
-        if field.flat_type != field.table_type
-    }
-    # Cleaning can make an unreadable time look readable, so the raw one decides.
-    values["created_at"] = F.col("event_time")
-    missing = {field: F.col(field.name).isNull() for field in kind.fields}
-    reason = F.coalesce("reason", _type_fault(missing))
-    return routed.withColumns(values).withColumn("reason", reason)
+def typed_events(lines: DataFrame, kind: Kind = PUSH) -> DataFrame:
+    """As ``parse_records``, but straight from archive lines. Text is cleaned as in a conversion.
+
+    Invalid lines keep their own reason, and valid events of other types are left out.
+    """
+    events = parse_events(lines)
+    events = events.where(F.col("reason").isNotNull() | (F.col("event.type") == kind.event_type))
+
+    def value(field: Field) -> Column:
+        # Cleaning can make an unreadable time look readable, so the raw one decides.
+        if field.form in (Form.TIME, Form.HASH):
+            return _typed_value(F.col(f"event.{field.path}"), field)
+        flat = flat_value("event", field)
+        return flat if field.flat_type == field.table_type else _typed_value(flat, field)
+
+    fields = F.struct(*[value(field).alias(field.name) for field in kind.fields])
+    typed = unpack_once(events.select(*lines.columns, "reason", fields.alias("typed")), "typed")
+    unfit = {field: F.col(field.name).isNull() for field in kind.fields}
+    return typed.withColumn("reason", F.coalesce("reason", _type_fault(unfit)))
 
 
 def _typed_value(text: Column, field: Field) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.events import InvalidInput, refuse_rejects
 from eventlake.operators.flatten import REJECTED, csv_records
-from eventlake.schemas import DEFAULT_KINDS, PUSH, Kind
+from eventlake.schemas import COMMIT, DEFAULT_KINDS, PUSH, Kind
 from eventlake.session import cached
 from eventlake.sources import remote
 from eventlake.sources.archives import ArchiveSource, open_archives
@@ -131,7 +131,7 @@ def convert_replies(
         return partition["batch"] == batch
 
     # Each reply has one row without a line, which carries its status into the report.
-    is_line = ~F.col("reason").eqNullSafe("unreadable_file")
+    is_line = ~F.col("reason").eqNullSafe("unreadable_file") & (F.col("kind") != COMMIT.name)
     converted = csv_records(remote.reply_lines(replies), kinds).withColumn("batch", F.lit(batch))
     output = FlatOutput(replies.sparkSession, out)
     with cached(converted) as records, output.change():

@@ -193,7 +193,7 @@ def _file_verdicts(files: DataFrame, lines: DataFrame, kind: Kind, lenient: bool
         .agg(
             F.count("line_id").alias("line_count"),
             F.count("rank").alias("bad_lines"),
-            F.element_at(reasons, F.min("rank")).alias("reason"),
+            F.try_element_at(reasons, F.min("rank")).alias("reason"),
         )
     )
     refused = F.col("reason") == "unreadable_file" if lenient else F.col("bad_lines") > 0

@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from eventlake.functions.times import month_text, utc_day
 from eventlake.operators.events import REJECT_COLUMNS
-from eventlake.operators.flatten import DROPPED, REJECTED, route
-from eventlake.operators.records import type_routed_rows
+from eventlake.operators.flatten import REJECTED, route
+from eventlake.operators.records import typed_events
 from eventlake.plans.load import quarantine
-from eventlake.schemas import DEFAULT_KINDS, KINDS, PUSH, Kind
+from eventlake.schemas import DEFAULT_KINDS, KINDS, Kind
 from eventlake.session import cached
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
@@ -83,16 +83,9 @@ def load_archives(table: Table, source: ArchiveSource, period: Period | None = N
     Invalid lines and pushes that do not fit the table's types are quarantined one by one, in the
     table's ``rejects``.
     """
-    routed = route(open_archives(table.spark, source, period).lines(), [PUSH])
-    pushes = routed.where(F.col("kind") != DROPPED).withColumn("flat", F.struct(*PUSH.columns))
-    is_reject = F.col("reason").isNotNull()
-    typed = type_routed_rows(pushes).select(
-        *PUSH.columns,
-        "line_id",
-        F.col("file_name").alias("file_path"),
-        "reason",
-        F.when(is_reject, F.coalesce("line", F.to_json("flat"))).alias("line"),
-    )
-    with cached(typed) as rows, table.change():
-        table.append(rows.where(~is_reject))
-        quarantine(table, rows)
+    typed = typed_events(open_archives(table.spark, source, period).lines())
+    is_good = F.col("reason").isNull()
+    checked = typed.withColumn("line", F.when(~is_good, F.col("line")))
+    with cached(checked) as rows, table.change():
+        table.append(rows.where(is_good))
+        quarantine(table, rows.withColumnRenamed("file_name", "file_path"))

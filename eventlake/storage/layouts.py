@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +21,18 @@ class Layout:
 
     name: str
     partition_by: str | None = None
-    sort_by: list[str] = field(default_factory=list)
+    sort_by: Sequence[str] = ()
     codec: str = "snappy"
     parquet_options: dict[str, str] = field(default_factory=dict)
     chunk_seconds: int = 7 * times.DAY_SECONDS
-    months: list[str] = field(default_factory=list)
+    months: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.chunk_seconds <= 0:
             raise ValueError("chunk_seconds must be positive")
+        # A layout read back from JSON holds lists, and must still equal the one that was stored.
+        for name in ("sort_by", "months"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
     @property
     def partition_columns(self) -> list[str]:

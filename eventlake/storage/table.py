@@ -40,6 +40,8 @@ class Table(Store):
             table.recreate(layout, schema)
         elif table.layout != layout:
             raise ValueError(f"{path} holds a table in another layout: {table.layout}")
+        elif table.columns != schema.names:
+            raise ValueError(f"{path} holds a table with other columns: {table.columns}")
         return table
 
     @classmethod
