@@ -45,7 +45,7 @@ ARROW_SCHEMAS = {
 }
 
 MISSING = object()
-UNSAFE_TEXT = " a\\b\"c,d;e'f\tg\0h\ri\nj é 😀 "
+UNSAFE_TEXT = " a\\b\"c,d;e'f\tg\0h\ri\nj é\u2028😀 "
 REPO_NAMES = ["zuvreliq/drakoth", "zuvreliq", "zuvreliq/a/b", "Zuvreliq/x", "/", "", " é/😀 ", "～/z"]
 TIME_TEXTS = [
     "2018-09-19 10:00:00",
@@ -168,7 +168,7 @@ def unusual_lines() -> list[str]:
     return [
         *["", " ", "null", "17", '"text"', "[]", "{}", "timed out", f"[{watch}]"],
         *[push[:-1], push[:60], push + " x", push + push, f"{push},{push}", push + "]"],
-        *[push + ',{"":"1"}]}', push + ',"x":1', "﻿" + push, push.replace('"', "'")],
+        *[push + ',{"":"1"}]}', push + ',"x":1', "\ufeff" + push, push.replace('"', "'")],
         *[push.replace("ann", "a\tn"), push.replace('"size": 2', '"size": 02')],
         *[push.replace('"size": 2', '"size": 2e0'), push.replace('"login": "ann"', '"login": 1e99')],
         *[push.replace('"actor"', '"Actor"'), push.replace("PushEvent", "pushevent")],

@@ -11,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from eventlake.sources.dataset import TABLE_SCHEMAS
+from eventlake.storage.table import ROWS, Table
 
 
 def sample_dir(scale: str) -> str:
@@ -59,6 +60,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def data_files(table: Table) -> list[Path]:
+    """The Parquet files that hold a table's current rows."""
+    folders = [Path(table.path, ROWS, folder) for folder in table.folders(ROWS)]
+    return sorted(file for folder in folders for file in folder.glob("*.parquet"))
+
+
 def utc(text: str) -> datetime:
     """ISO 8601 text without a zone as a UTC time."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
