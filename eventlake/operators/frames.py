@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.text import hash_text
 
@@ -21,6 +22,12 @@ def unpack_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(column)))
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows. Unlike ``createDataFrame([])``, this starts no Python workers."""
+    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import hash_text
 from eventlake.functions.times import utc_text
+from eventlake.session import cores
 from eventlake.storage.store import TARGET_FILE_BYTES
 from eventlake.storage.table import ROWS, STATISTICS, Table
 
@@ -57,7 +58,7 @@ def compact_table(
     with table.change():
         if small:
             # Each of these fits in one file, so each goes whole to one task.
-            tasks = max(files_needed(small), table.spark.sparkContext.defaultParallelism)
+            tasks = max(files_needed(small), cores(table.spark))
             _rewrite(table, small, table.read(small).repartition(tasks, layout.partition_by))
         if large:
             _rewrite(table, large, layout.distribute(table.read(large), files_needed(large)))

@@ -30,6 +30,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ def open_archives(
         source = LineFolder.open(spark, source, "file_name")
     if period is None:
         return source
+    if isinstance(source, LineTable) and period.month and period.day:
+        # However large the table, a single day lies in a few of its splits.
+        source = replace(source, deal_out=True)
     selected = period.selects(F.col("file_name"))
     return source.narrow(lambda rows: rows.where(selected))
 

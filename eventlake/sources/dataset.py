@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.schemas import PUSH
+from eventlake.session import cores
 from eventlake.sources.line_files import LineTable
 
 TABLE_SCHEMAS = {
@@ -46,7 +47,9 @@ class Dataset:
 
     def archives(self, with_listing: bool = False) -> LineTable:
         listing = self.table("archive_files") if with_listing else None
-        return LineTable("file_name", self.table("archive_lines"), listing)
+        rows = self.table("archive_lines")
+        few_tasks = 2 * rows.rdd.getNumPartitions() <= cores(self.spark)
+        return LineTable("file_name", rows, listing, deal_out=few_tasks)
 
     def flat_files(self) -> LineTable:
         return LineTable("file_path", self.table("flat_lines"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.session import settings
+from eventlake.session import cores, settings
 from eventlake.sources.bodies import is_readable
 from eventlake.storage.files import qualified_uri
 from eventlake.storage.store import listing_settings
@@ -27,11 +27,15 @@ class LineTable:
     """Files whose lines are rows of ``line_id``, ``line`` and the file's name in column ``key``.
 
     ``listing`` has one row per file. Without one, the files are those that have lines.
+
+    Parsing a line costs several times more than shuffling it. So where ``rows`` come from too few
+    tasks to keep the cluster busy, ``deal_out`` has ``lines`` spread them over all cores.
     """
 
     key: str
     rows: DataFrame
     listing: DataFrame | None = None
+    deal_out: bool = False
 
     def narrow(self, choose: Callable[[DataFrame], DataFrame]) -> LineTable:
         """Keep the files that pass ``choose``, a filter or a semi or anti join on ``key``."""
@@ -51,9 +55,12 @@ class LineTable:
 
     def lines(self) -> DataFrame:
         """``line_id``, the file's name and ``line``. Rows without an id are given one."""
-        if "line_id" in self.rows.columns:
-            return self.rows.select("line_id", self.key, "line")
-        return self.rows.select(F.monotonically_increasing_id().alias("line_id"), self.key, "line")
+        rows = self.rows
+        if "line_id" not in rows.columns:
+            rows = rows.withColumn("line_id", F.monotonically_increasing_id())
+        if self.deal_out:
+            rows = rows.repartition(cores(rows.sparkSession), "line_id")
+        return rows.select("line_id", self.key, "line")
 
 
 @dataclass(frozen=True)
@@ -106,14 +113,9 @@ class LineFolder:
         if damaged:
             names = _scan(spark, "binaryFile", damaged).select(self.name.alias(self.key))
             rows = rows.unionByName(names, allowMissingColumns=True)
-        rows = LineTable(self.key, rows).lines()
-
-        # One task has to decompress a gzip file. Where a file is more than a core's share of the
-        # input, its lines are dealt out so that the costlier parsing uses the whole cluster.
-        cores = spark.sparkContext.defaultParallelism
-        if max(sizes.values(), default=0) * cores > 2 * sum(sizes.values()):
-            rows = rows.repartition(cores, "line_id")
-        return rows
+        # One task has to decompress a gzip file, even if it is far more than a core's share.
+        lopsided = max(sizes.values(), default=0) * cores(spark) > 2 * sum(sizes.values())
+        return LineTable(self.key, rows, deal_out=lopsided).lines()
 
 
 LineFiles = LineTable | LineFolder

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import base_name
-from eventlake.session import materialize
+from eventlake.session import cores, materialize
 from eventlake.sources.bodies import PIECE_BYTES, content, is_readable, split_lines
 
 # Tasks receive these functions with their closure, so executors need not have the package.
@@ -76,7 +76,7 @@ def download(addresses: DataFrame, attempts: int = 3, timeout: float = 60) -> Da
                 yield pa.record_batch([[value] for value in row], schema=_REPLY)
 
     # Addresses are tiny and slow to serve, so the number of tasks must not follow their size.
-    tasks = 4 * addresses.sparkSession.sparkContext.defaultParallelism
+    tasks = 4 * cores(addresses.sparkSession)
     urls = addresses.select("url").repartition(tasks, "url").distinct()
     replies = urls.mapInArrow(
         fetch, "url string, fetched_at timestamp, http_status int, body binary"

@@ -20,10 +20,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.session import settings
+from eventlake.operators.frames import empty_frame
+from eventlake.session import cores, settings
 from eventlake.storage import files
 
 Partition = dict[str, str]
@@ -50,8 +50,7 @@ def partition_of(folder: str) -> Partition:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many folders with one task per core instead of one per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
 
 
 class Store:
@@ -163,8 +162,7 @@ class Store:
         base = f"{self.path}/{section}"
         paths = [f"{base}/{folder}" for folder in self.folders(section, where)]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
+            return empty_frame(self.spark, schema)
         with_write = T.StructType([*schema, T.StructField("write", T.StringType())])
         reader = self.spark.read.format(file_format).schema(with_write)
         with settings(self.spark, listing_settings(self.spark)):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.times import instant
+from eventlake.operators.frames import empty_frame
 from eventlake.schemas import PUSH
 from eventlake.storage.layouts import PLAIN, Layout, find_layout
 from eventlake.storage.store import PartitionFilter, Store
@@ -72,8 +73,7 @@ class Table(Store):
 
     def recreate(self, layout: Layout, schema: T.StructType) -> None:
         """Discard all content and start empty."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        stored = layout.with_partition(self.spark.range(0).select(*nulls)).schema
+        stored = layout.with_partition(empty_frame(self.spark, schema)).schema
         with self.change():
             self.reset()
             self.notes.update(layout=asdict(layout), columns=schema.names)
