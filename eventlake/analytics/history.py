@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.text import hash_text
+from eventlake.functions.text import HASH_BYTES, hash_text
 from eventlake.operators.forests import resolve_roots
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.session import materialize
 
-HASH_BYTES = 20
 # The ``before`` of a push that starts a branch.
 NO_COMMIT = bytes(HASH_BYTES)
 
@@ -54,11 +53,12 @@ def push_chain_breaks(push: DataFrame) -> DataFrame:
     verdict = verdict.when(F.col("before") == F.col("previous.head"), "continued")
     unexplained = F.when(verdict.isNull(), here).alias("push")
     tallies = pushes.groupBy("repo_id", "slice", verdict.alias("verdict"), unexplained).count()
+    tallies = materialize(tallies.withColumn("head", F.col("push.before")), "tallies")
 
-    first_seen = sliced.groupBy("repo_id", F.col("head").alias("hash")).agg(F.min(here).alias("seen"))
-    looked_up = tallies.withColumn("hash", F.col("push.before")).join(
-        materialize(first_seen, "heads"), ["repo_id", "hash"], "left"
-    )
+    key = ["repo_id", "head"]
+    wanted = materialize(tallies.select(*key).dropna().distinct(), "wanted")
+    first_seen = sliced.join(wanted, key, "left_semi").groupBy(*key).agg(F.min(here).alias("seen"))
+    looked_up = tallies.join(materialize(first_seen, "heads"), key, "left")
     by_lookup = F.when(F.col("seen") < F.col("push"), "from_older").otherwise("unknown_parent")
     final = F.coalesce("verdict", by_lookup)
     return looked_up.groupBy("repo_id").agg(

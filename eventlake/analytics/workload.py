@@ -13,7 +13,7 @@ from eventlake.functions.text import OWNER_MODES, repo_owner
 from eventlake.functions.times import hour_of_day, instant
 from eventlake.operators.frames import union_all, with_hex_hashes
 from eventlake.schemas import PUSH
-from eventlake.storage.layouts import PLAIN, Layout
+from eventlake.storage.layouts import MONTH_KEYS, Layout
 from eventlake.storage.table import Table
 
 Moment = datetime | str
@@ -67,7 +67,7 @@ def top_repos(push: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_repos_between(push: DataFrame | Table, start: Moment, end: Moment, k: int = 5) -> DataFrame:
-    """``top_repos`` in a half-open time range. Of a ``Table``, only that range is read."""
+    """``top_repos`` in a half-open time range. Only the time partitions in range are read."""
     rows, layout = _rows_and_layout(push)
     return top_repos(rows.where(layout.time_range(instant(start), instant(end))), k)
 
@@ -134,7 +134,11 @@ def preview(push: DataFrame, limit: int = 1) -> DataFrame:
 
 
 def _rows_and_layout(push: DataFrame | Table) -> tuple[DataFrame, Layout]:
-    return (push.read(), push.layout) if isinstance(push, Table) else (push, PLAIN)
+    if isinstance(push, Table):
+        return push.read(), push.layout
+    # A plain DataFrame may still show the month key that its files are partitioned by.
+    key = next((name for name in MONTH_KEYS if name in push.columns), None)
+    return push, Layout("as found", key)
 
 
 def _hour_counts(push: DataFrame) -> DataFrame:

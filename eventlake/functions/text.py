@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # tab, NUL, CR and LF.
 UNSAFE_CHARACTERS = r"""[\\",;'\t\x00\r\n]"""
 
+HASH_BYTES = 20
 OWNER_MODES = ("last", "first")
 
 
@@ -30,7 +31,7 @@ def whole_number(text: Column) -> Column:
 
 def decode_hash(text: Column) -> Column:
     """Exactly 40 hex digits as 20 bytes; null for anything else."""
-    return F.when(text.rlike(r"\A[0-9a-fA-F]{40}\z"), F.unhex(text))
+    return F.when(F.octet_length(text) == 2 * HASH_BYTES, F.unhex(text))
 
 
 def hash_text(digest: Column | str) -> Column:

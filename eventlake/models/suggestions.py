@@ -58,7 +58,7 @@ def recommend_repos(liked: DataFrame, k: int = 10, smoothing: float = 50.0) -> D
 def _shelves(liked: DataFrame, smoothing: float) -> DataFrame:
     """Rankings by ``score``: one of all repositories, and one of those linked to each."""
     share = smoothing * F.count("*") / max(liked.count(), 1)
-    popular = liked.groupBy("repo_id").agg(share.alias("score"))
+    popular = materialize(liked.groupBy("repo_id").agg(share.alias("score")), "popular")
 
     # An actor links their latest repository with each of their others, in both directions.
     latest = F.max(F.struct("time", "repo_id"))["repo_id"].alias("latest")

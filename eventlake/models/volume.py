@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import instant, utc_day
 
 QUARTER_DAYS = 13 * 7
+HALF_LIFE_DAYS = 365
 
 
 def daily_volume(push: DataFrame, first: date, last: date) -> DataFrame:
@@ -25,17 +26,25 @@ def daily_volume(push: DataFrame, first: date, last: date) -> DataFrame:
 def fit_weekday_trends(history: DataFrame, last: date) -> DataFrame:
     """One straight line per ``weekday``: its ``level`` on day ``last`` and its daily ``growth``.
 
-    The line goes through the weekday's median volume in each quarter. Medians keep outages and
-    days that were loaded twice from bending it.
+    The line is fitted to the weekday's median volume in each quarter, by least squares with weights
+    that halve each year into the past. Medians keep outages and days that were loaded twice from
+    bending it, and the weights let it follow a change of pace.
     """
-    offset = _days_after(last)
-    quarter = F.floor(-offset / QUARTER_DAYS)
+    quarter = F.floor(-_days_after(last) / QUARTER_DAYS)
     medians = history.groupBy(F.weekday("day").alias("weekday"), quarter).agg(
-        F.median("actual").alias("volume"), F.avg(offset).alias("offset")
+        F.median("actual").alias("volume"), F.avg(_days_after(last)).alias("offset")
     )
+    offset, volume = F.col("offset"), F.col("volume")
+
+    def mean(value: Column) -> Column:
+        weight = F.pow(2, offset / HALF_LIFE_DAYS)
+        return F.sum(weight * value) / F.sum(weight)
+
+    covariance = mean(offset * volume) - mean(offset) * mean(volume)
+    variance = mean(offset * offset) - mean(offset) * mean(offset)
+    growth = F.when(F.count("*") > 1, covariance / variance).otherwise(0.0)
     return medians.groupBy("weekday").agg(
-        F.coalesce(F.regr_intercept("volume", "offset"), F.avg("volume")).alias("level"),
-        F.coalesce(F.regr_slope("volume", "offset"), F.lit(0.0)).alias("growth"),
+        (mean(volume) - growth * mean(offset)).alias("level"), growth.alias("growth")
     )
 
 
@@ -49,7 +58,7 @@ def forecast_daily_pushes(push: DataFrame, first: date, last: date, days: int =
     forecast = F.greatest(F.col("level") + F.col("growth") * _days_after(last), F.lit(0.0))
     # There are at most seven trends.
     matched = horizon.join(F.broadcast(trends), F.weekday("day") == F.col("weekday"), "left")
-    return matched.select("day", "actual", forecast.alias("forecast"))
+    return matched.select("day", "actual", F.round(forecast, 3).alias("forecast"))
 
 
 def _days_after(day: date) -> Column:

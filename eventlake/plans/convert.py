@@ -20,7 +20,7 @@ from eventlake.session import cached
 from eventlake.sources import remote
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
-from eventlake.storage.files import list_names
+from eventlake.storage.files import has_entries
 from eventlake.storage.flat_output import FlatOutput
 from eventlake.storage.store import Partition
 
@@ -104,7 +104,7 @@ def convert_addresses(
     """
     if not isinstance(addresses, DataFrame):
         addresses = spark.createDataFrame([(url,) for url in addresses], "url string")
-    if local_folder and list_names(spark, local_folder):
+    if local_folder and has_entries(spark, local_folder):
         replies = remote.local_replies(addresses, local_folder)
     else:
         replies = remote.download(addresses, attempts)

@@ -17,6 +17,7 @@ from eventlake.storage.layouts import PLAIN, Layout, find_layout
 from eventlake.storage.table import Table
 
 LAST_MERGE = "last_merge"
+REPEATED_IDS = "repeated_ids"
 
 
 def merge_pushes(
@@ -55,7 +56,7 @@ def merge_pushes(
 
 
 def one_row_per_id(push: DataFrame) -> DataFrame:
-    """The least row of each id, by time and then by the other columns, and the id's ``copies``.
+    """The least row of each id, by time and then by the other columns.
 
     A null size counts as greater than any number. The choice is an aggregate, so tasks shrink even
     a huge group of copies to one row before the shuffle.
@@ -63,10 +64,8 @@ def one_row_per_id(push: DataFrame) -> DataFrame:
     order = ["created_at", "actor_id", "actor_login", "repo_id", "repo_name", "head", "before"]
     for size in ("size", "distinct_size"):
         order += [F.col(size).isNull().alias(f"no_{size}"), size]
-    chosen = push.groupBy("id").agg(
-        F.min(F.struct(*order)).alias("least"), F.count("*").alias("copies")
-    )
-    return chosen.select("id", "least.*", "copies").select(*PUSH.columns, "copies")
+    least = push.groupBy("id").agg(F.min(F.struct(*order)).alias("least"))
+    return least.select("id", "least.*").select(*PUSH.columns)
 
 
 def dedup_pushes(push: DataFrame, destination: str, layout: Layout | str = PLAIN) -> DataFrame:
@@ -75,12 +74,13 @@ def dedup_pushes(push: DataFrame, destination: str, layout: Layout | str = PLAIN
     Returns the stored rows, each with the number of ``copies`` that its id had.
     """
     table = Table(push.sparkSession, destination)
-    with cached(one_row_per_id(push)) as rows, table.change():
+    copies = push.groupBy("id").agg(F.count("*").alias("copies"))
+    with table.change():
         table.recreate(find_layout(layout), PUSH.table_schema)
-        table.append(rows)
-        table.add("repeated_ids", rows.where(F.col("copies") > 1).select("id", "copies"))
+        table.append(one_row_per_id(push))
+        table.add(REPEATED_IDS, copies.where(F.col("copies") > 1))
     stored = table.read().select(*PUSH.columns)
-    return stored.join(table.section("repeated_ids"), "id", "left").fillna(1, "copies")
+    return stored.join(table.section(REPEATED_IDS), "id", "left").fillna(1, "copies")
 
 
 def reconcile(push: DataFrame, source: FlatSource, pattern: str = "") -> DataFrame:

@@ -16,6 +16,7 @@ from eventlake.storage.table import ROWS, STATISTICS, Table
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+_MERGE_LANES = 512
 
 
 def finish_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -78,8 +79,11 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     ``row_count``, ``null_count``, ``min_value`` and ``max_value`` (both as text) are exact, and
     ``distinct_count`` is an estimate.
     """
+    # Merging in two levels keeps one task from receiving a set of sketches from every other.
+    lane = F.pmod(F.spark_partition_id(), _MERGE_LANES).alias("_lane")
+    lanes = rows.select("*", lane).groupBy("_lane").agg(*map(_partial_summary, rows.columns))
     summaries = [_summary(name, data_type) for name, data_type in rows.dtypes]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return lanes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def _rewrite(table: Table, partitions: Collection[str], rows: DataFrame) -> None:
@@ -87,16 +91,26 @@ def _rewrite(table: Table, partitions: Collection[str], rows: DataFrame) -> None
     table.append_distributed(rows)
 
 
+def _partial_summary(name: str) -> Column:
+    fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.struct(
+        F.count("*").alias("rows"),
+        (F.count("*") - F.count(name)).alias("nulls"),
+        F.min(name).alias("least"),
+        F.max(name).alias("greatest"),
+        F.hll_sketch_agg(fingerprint, _SKETCH_BITS).alias("sketch"),
+    ).alias(name)
+
+
 def _summary(name: str, data_type: str) -> Column:
     as_text = {"binary": hash_text, "timestamp": utc_text}.get(data_type, _plain_text)
-    fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        as_text(F.min(name)).alias("min_value"),
-        as_text(F.max(name)).alias("max_value"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS)).alias("distinct_count"),
+        F.zeroifnull(F.sum(f"{name}.rows")).alias("row_count"),
+        F.zeroifnull(F.sum(f"{name}.nulls")).alias("null_count"),
+        as_text(F.min(f"{name}.least")).alias("min_value"),
+        as_text(F.max(f"{name}.greatest")).alias("max_value"),
+        F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("distinct_count"),
     )
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.analytics.workload import top_repos
+from eventlake.analytics import audits
+from eventlake.analytics.workload import run_workload, top_repos
 from eventlake.plans import convert, publish, route
-from eventlake.plans.load import create_table
+from eventlake.plans.load import create_table, rebuild_table
+from eventlake.queries.workload import WORKLOAD
+from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
 from eventlake.sources import archives, remote
 from eventlake.sources.calendar import Period
@@ -57,7 +62,7 @@ def republish_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_remote_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the latest recorded reply of each address; what became of each."""
-    replies = remote.latest_replies(Dataset(spark, data_dir).table("archive_replies"))
+    replies = remote.latest_replies(Dataset(spark, data_dir).replies())
     return convert.convert_replies(replies, scratch_path(spark, "remote"))
 
 
@@ -76,6 +81,19 @@ def archives_to_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_repos(table.read())
 
 
+def convert_and_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert 2018-09 to gzip CSV, rebuild a table from those files, and run the workload on it."""
+    source, out = Dataset(spark, data_dir).archives(), scratch_path(spark, "month")
+    convert.convert_month(spark, "2018-09", source, out, kinds=[PUSH])
+    table = rebuild_table(spark, out, "clustered", "", scratch_path(spark, "push"), lenient=True)
+    return run_workload(table, replace(WORKLOAD, start="2018-09-10", end="2018-09-17"))
+
+
+def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's archives: invalid lines, and events that are untimed, misfiled or repeated."""
+    return audits.audit_archives(Dataset(spark, data_dir).archive_lines())
+
+
 def _with_rows_per_day(days: DataFrame, out: str, name: str) -> DataFrame:
     records = FlatOutput(days.sparkSession, out).records()
     counts = records.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias(name))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.analytics import event_reports, history, networks, push_reports, sketches
+from eventlake.analytics import audits, event_reports, history, networks, push_reports, sketches
 from eventlake.models import hours, merges, suggestions, volume
 from eventlake.session import scratch_path
 from eventlake.sources.dataset import Dataset
@@ -48,6 +48,11 @@ def commit_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_reports.commit_email_domains(Dataset(spark, data_dir).archive_lines())
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the lines of each day of the live feed arrived."""
+    return audits.feed_delays(Dataset(spark, data_dir).table("push_feed"))
+
+
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each repository has had, and when."""
     return history.repo_name_history(Dataset(spark, data_dir).push())

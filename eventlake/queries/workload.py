@@ -69,6 +69,13 @@ def compare_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.compare_answers(tables, WORKLOAD)
 
 
+def layout_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pushes cost on disk in each of six layouts."""
+    push, layouts = Dataset(spark, data_dir).push(), (*compare.COMPARED_LAYOUTS, "columnar")
+    tables = compare.store_in_layouts(push, scratch_path(spark, "layouts"), layouts)
+    return compare.compare_footprints(tables)
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str = YEARLY_TOTALS) -> DataFrame:
     """The answer to a statement about ``push``; by default, totals per UTC year."""
     with settings(spark, {"spark.sql.session.timeZone": "UTC"}):

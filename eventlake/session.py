@@ -9,16 +9,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.storage.files import make_temporary_folder
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Imports and streams run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Split a hot join key even where that costs the next step a shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Adaptive execution merges shuffle partitions that are too small but cannot split those of an
+# aggregation, so a cluster starts from many.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -27,7 +35,11 @@ def build_session(
     builder = SparkSession.builder.appName("eventlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        floor = 1 if _is_local(spark) else CLUSTER_SHUFFLE_PARTITIONS
+        spark.conf.set("spark.sql.shuffle.partitions", max(floor, cores(spark)))
+    return spark
 
 
 def cores(spark: SparkSession) -> int:
@@ -57,23 +69,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/eventlake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back.
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, until the application ends, and read them back.
 
     The result outlives any executor and has no lineage. It also makes a good join side: Spark
     knows its true size, so it broadcasts it only when it is small, and otherwise shuffles it
     afresh, which adaptive execution needs in order to split a hot key on the other side.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    path = f"{make_temporary_folder(spark, scratch_path(spark, label))}/rows"
+    with settings(spark, SKEW_SETTINGS):
+        rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -85,3 +98,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

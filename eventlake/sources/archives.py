@@ -11,7 +11,7 @@ from eventlake.functions.text import base_name
 from eventlake.sources import remote
 from eventlake.sources.calendar import Period
 from eventlake.sources.line_files import LineFiles, LineFolder, LineTable
-from eventlake.storage.files import list_names
+from eventlake.storage.files import has_entries
 
 ArchiveSource = str | LineFiles
 
@@ -38,7 +38,7 @@ def open_archives(
 
 def preferred_source(spark: SparkSession, folder: str | None, host: str) -> str:
     """The local folder if it holds anything, otherwise the host."""
-    return folder if folder and list_names(spark, folder) else host
+    return folder if folder and has_entries(spark, folder) else host
 
 
 def scan_calendar(spark: SparkSession, source: ArchiveSource, period: Period) -> DataFrame:

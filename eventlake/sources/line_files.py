@@ -6,7 +6,7 @@ Jobs choose files by name before they read any, and so work the same on both.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 import pandas as pd
@@ -19,7 +19,7 @@ from eventlake.storage.files import qualified_uri
 from eventlake.storage.store import listing_settings
 
 # Larger files do not fit in one row. They are not checked ahead, and fail the job if damaged.
-MAX_CHECKED_BYTES = 1 << 30
+MAX_CHECKED_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -84,14 +84,8 @@ class LineFolder:
             name = path_below(spark, root)
         with settings(spark, listing_settings(spark)):
             scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        listing = scan.select(
-            name.alias(key),
-            F.col("modificationTime").alias("modified_at"),
-            "path",
-            "length",
-            "content",
-        )
-        return cls(key, name, listing, verify)
+        modified_at = F.col("modificationTime").alias("modified_at")
+        return cls(key, name, scan.select(name.alias(key), modified_at, "path", "length"), verify)
 
     def narrow(self, choose: Callable[[DataFrame], DataFrame]) -> LineFolder:
         return replace(self, listing=choose(self.listing))
@@ -102,10 +96,13 @@ class LineFolder:
     def files(self) -> DataFrame:
         return self.listing.select(self.key, "modified_at")
 
+    def contents(self) -> DataFrame:
+        """``path`` and ``body``, the undecoded bytes, of each file."""
+        scan = _scan(self.listing.sparkSession, "binaryFile", self._sizes())
+        return scan.select("path", F.col("content").alias("body"))
+
     def lines(self) -> DataFrame:
-        spark = self.listing.sparkSession
-        # One short row per file, which Spark's own file index holds in memory too.
-        sizes = dict(self.listing.select("path", "length").collect())
+        spark, sizes = self.listing.sparkSession, self._sizes()
         checked = [path for path, size in sizes.items() if size <= MAX_CHECKED_BYTES]
         damaged = _damaged(spark, checked) if self.verify and checked else set()
         text = _scan(spark, "text", sizes.keys() - damaged, lineSep="\n")
@@ -117,6 +114,10 @@ class LineFolder:
         lopsided = max(sizes.values(), default=0) * cores(spark) > 2 * sum(sizes.values())
         return LineTable(self.key, rows, deal_out=lopsided).lines()
 
+    def _sizes(self) -> dict[str, int]:
+        """One entry per file, as in the file index that Spark itself keeps in memory."""
+        return dict(self.listing.select("path", "length").collect())
+
 
 LineFiles = LineTable | LineFolder
 
@@ -137,7 +138,7 @@ def without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _scan(spark: SparkSession, file_format: str, paths, **options: str) -> DataFrame:
+def _scan(spark: SparkSession, file_format: str, paths: Iterable[str], **options: str) -> DataFrame:
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
     reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
     with settings(spark, listing_settings(spark)):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import base_name
 from eventlake.session import cores, materialize
 from eventlake.sources.bodies import PIECE_BYTES, content, is_readable, split_lines
+from eventlake.sources.line_files import LineFolder
 
 # Tasks receive these functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,13 @@ HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 _WORTH_RETRYING = (None, 408, 429, 500, 502, 503, 504)
 
+# By default Parquet looks at a page's size only every hundred rows, too late for whole archives.
+_LARGE_VALUES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _REPLY = pa.schema(
     {
         "url": pa.string(),
@@ -81,19 +89,21 @@ def download(addresses: DataFrame, attempts: int = 3, timeout: float = 60) -> Da
     replies = urls.mapInArrow(
         fetch, "url string, fetched_at timestamp, http_status int, body binary"
     )
-    return materialize(replies.withColumn("reply_id", F.monotonically_increasing_id()), "replies")
+    return materialize(replies, "replies", _LARGE_VALUES)
 
 
 def local_replies(addresses: DataFrame, folder: str) -> DataFrame:
     """Answer each distinct ``url`` with the file of the same name in ``folder``, or with 404."""
-    copies = addresses.sparkSession.read.format("binaryFile").load(folder)
-    urls = addresses.select("url").distinct()
-    found = urls.join(copies, base_name("url") == base_name("path"), "left")
-    return found.select(
-        "url",
-        F.when(F.col("path").isNull(), HTTP_NOT_FOUND).otherwise(HTTP_OK).alias("http_status"),
-        F.col("content").alias("body"),
-    )
+    spark = addresses.sparkSession
+    urls = addresses.select("url", base_name("url").alias("file_name")).distinct()
+    copies = LineFolder.open(spark, folder, "file_name")
+    # Of several copies in different subfolders, the first answers.
+    paths = copies.listing.groupBy("file_name").agg(F.min("path").alias("path"))
+    located = urls.join(paths, "file_name", "left")
+    bodies = copies.narrow(lambda listing: listing.join(located, "path", "left_semi")).contents()
+    found = located.join(bodies, "path").select("url", F.lit(HTTP_OK).alias("http_status"), "body")
+    absent = located.where(F.col("path").isNull()).select("url", F.lit(HTTP_NOT_FOUND), F.lit(None))
+    return found.union(absent)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

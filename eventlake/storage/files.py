@@ -7,6 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    system, path = _locate(spark, folder)
+    return system.exists(path) and system.listStatusIterator(path).hasNext()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, path = _locate(spark, folder)
@@ -52,6 +64,15 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job in the meantime")
 
 
+def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder with a new, unique name, which goes away when the application ends."""
+    location = f"{prefix}-{uuid.uuid4().hex[:12]}"
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return location
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.times import index_name, utc_day
 from eventlake.schemas import PUSH
 from eventlake.session import settings
+from eventlake.storage.files import exists
+from eventlake.storage.layouts import Layout
 from eventlake.storage.store import WRITE_SETTINGS, listing_settings
 
 # Lines that a stream set aside lie beside the indexes, so that one commit covers both.
 QUARANTINE = "quarantine"
 
+INDEX_LAYOUT = Layout("indexes", "index_name")
+
 # What a stream stores about each line beyond the push columns. Batch writes leave these null.
 LINE_FIELDS = [
     T.StructField("line_id", T.LongType()),
@@ -30,8 +33,10 @@ INDEX_SCHEMA = T.StructType(
 
 def write_indexes(push: DataFrame, root: str) -> None:
     """Append pushes to the index of their month."""
-    rows = push.select(*PUSH.columns, index_name(utc_day("created_at")).alias("index_name"))
-    writer = rows.hint("rebalance", "index_name").write.partitionBy("index_name")
+    if exists(push.sparkSession, f"{root}/_spark_metadata"):
+        raise ValueError(f"{root} belongs to a stream; readers would not see a batch write")
+    rows = INDEX_LAYOUT.with_partition(push.select(*PUSH.columns))
+    writer = INDEX_LAYOUT.distribute(rows).write.partitionBy("index_name")
     with settings(push.sparkSession, WRITE_SETTINGS):
         writer.mode("append").parquet(root)
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import times
 
+MONTH_KEYS = ("partition_name", "index_name", "month_key", "created_at_month")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -83,6 +85,8 @@ class Layout:
         match name:
             case "partition_name":
                 return times.partition_name(times.utc_day(moment))
+            case "index_name":
+                return times.index_name(times.utc_day(moment))
             case "month_key":
                 return times.month_key(times.utc_day(moment))
             case "created_at_month":

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventlake.operators.frames import empty_frame
-from eventlake.session import cores, settings
+from eventlake.session import SKEW_SETTINGS, cores, settings
 from eventlake.storage import files
 
 Partition = dict[str, str]
@@ -32,6 +32,7 @@ PartitionFilter = Callable[[Partition], bool]
 TARGET_FILE_BYTES = 128 << 20
 
 WRITE_SETTINGS = {
+    **SKEW_SETTINGS,
     # The default, INT96, has no minimum and maximum per block, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Shuffled rows are about twice the size of the files made from them.
@@ -77,6 +78,11 @@ class Store:
     def has(self, section: str) -> bool:
         return section in self._state["sections"]
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published since."""
+        while files.exists(self.spark, newer := self._pointer(self._state["version"] + 1)):
+            self._state = json.loads(files.read_text(self.spark, newer))
+
     @contextmanager
     def change(self) -> Iterator[None]:
         """Publish all that the block does at its end, or nothing if it fails. Blocks may nest."""
@@ -88,7 +94,7 @@ class Store:
             yield
             if self._state != earlier:
                 self._state["version"] += 1
-                pointer = f"{self.path}/_current/{self._state['version']:010d}.json"
+                pointer = self._pointer(self._state["version"])
                 files.create_text(self.spark, pointer, json.dumps(self._state, indent=1))
         except BaseException:
             self._state = earlier
@@ -186,3 +192,6 @@ class Store:
                 if name.startswith("write=") and name not in used
             ]
         return unused
+
+    def _pointer(self, version: int) -> str:
+        return f"{self.path}/_current/{version:010d}.json"

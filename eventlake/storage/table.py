@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict
 from datetime import datetime
@@ -14,7 +15,7 @@ from eventlake.functions.times import instant
 from eventlake.operators.frames import empty_frame
 from eventlake.schemas import PUSH
 from eventlake.storage.layouts import PLAIN, Layout, find_layout
-from eventlake.storage.store import PartitionFilter, Store
+from eventlake.storage.store import PartitionFilter, Store, partition_of
 
 ROWS = "rows"
 REJECTS = "rejects"
@@ -87,6 +88,19 @@ class Table(Store):
         """The rows with ``start <= created_at < end``, read from only the partitions in range."""
         return self.read().where(self.layout.time_range(instant(start), instant(end)))
 
+    def rejects(self) -> DataFrame:
+        """The lines that imports or a stream set aside, with their reason."""
+        return self.section(REJECTS)
+
+    def statistics(self) -> DataFrame | None:
+        """The stored column statistics; ``None`` if rows have changed since any were collected."""
+        return self.section(STATISTICS) if self.has(STATISTICS) else None
+
+    def writes_per_partition(self) -> Counter[str]:
+        """Each partition, and how many writes its current rows come from."""
+        column = self.layout.partition_by
+        return Counter(partition_of(folder).get(column, "") for folder in self.folders(ROWS))
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that ``rows`` belong in; ``None``, meaning all, if there are none."""
         column = self.layout.partition_by

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,8 @@ from eventlake.session import cached
 from eventlake.sources.calendar import archive_day
 from eventlake.storage.indexes import QUARANTINE
 from eventlake.storage.layouts import TIME_CHUNKS, find_layout
-from eventlake.storage.store import partition_of
-from eventlake.storage.table import REJECTS, ROWS, Table
-from eventlake.streaming.sinks import append_files, update_table
+from eventlake.storage.table import Table
+from eventlake.streaming.sinks import append_files, set_rejects_aside, update_table
 
 
 def stream_to_monthly(lines: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -81,22 +79,13 @@ def stream_dedup(
             pushes = set_rejects_aside(table, batch).select(*PUSH.columns)
             stored = table.read(table.partitions_of(pushes))
             table.append(pushes.distinct().join(stored, PUSH.columns, "left_anti"))
-        appends = Counter(partition_of(folder)["chunk"] for folder in table.folders(ROWS))
+        appends = table.writes_per_partition()
         if crowded := {chunk for chunk, count in appends.items() if count >= max_appends}:
             compact_table(table, partitions=crowded)
 
     return update_table(parse_records(lines), path, update, every)
 
 
-def set_rejects_aside(table: Table, parsed: DataFrame) -> DataFrame:
-    """Add the lines that have a ``reason`` to the table's ``rejects``, and return the others."""
-    rejects = parsed.where(F.col("reason").isNotNull()).drop(*PUSH.columns)
-    table.declare(REJECTS, rejects.schema)
-    if not rejects.isEmpty():
-        table.add(REJECTS, rejects)
-    return parsed.where(F.col("reason").isNull())
-
-
 def _index_rows(lines: DataFrame) -> DataFrame:
     is_good = F.col("reason").isNull()
     pushes = {name: F.when(is_good, F.col(name)) for name in PUSH.columns}

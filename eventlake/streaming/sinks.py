@@ -10,11 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlake.schemas import PUSH
 from eventlake.session import settings
-from eventlake.storage.store import WRITE_SETTINGS
-from eventlake.storage.table import Table
+from eventlake.storage.store import WRITE_SETTINGS, partition_of
+from eventlake.storage.table import REJECTS, Table
+
+MAX_LOOSE_FOLDERS = 100
 
 # State is kept on the executors' disks, and only its changes are uploaded with each batch.
 STATE_SETTINGS = {
@@ -44,9 +48,12 @@ def update_table(
 
     The batch's number is published with it, so a batch that a restart replays changes nothing.
     """
+    table: Table | None = None
 
     def apply(batch: DataFrame, number: int) -> None:
-        table = Table.open(batch.sparkSession, path)
+        nonlocal table
+        table = table or Table.open(batch.sparkSession, path)
+        table.refresh()
         stored = table.notes.get("batch", -1)
         if number < stored:
             raise RuntimeError(f"{path} holds batch {stored}, but its saved progress is at {number}")
@@ -61,6 +68,22 @@ def update_table(
     return _start(rows, rows.writeStream.outputMode(output_mode).foreachBatch(apply), path, every)
 
 
+def set_rejects_aside(table: Table, parsed: DataFrame) -> DataFrame:
+    """Add the lines that have a ``reason`` to the table's ``rejects``, and return the others."""
+    rejects = parsed.where(F.col("reason").isNotNull()).drop(*PUSH.columns)
+    table.declare(REJECTS, rejects.schema)
+    if not rejects.isEmpty():
+        # Each batch adds a folder. Every so often, those since the last merged one are merged.
+        merged = table.notes.get("merged_reject_folders", 0)
+        loose = {partition_of(folder)["write"] for folder in table.folders(REJECTS)[merged:]}
+        if len(loose) >= MAX_LOOSE_FOLDERS:
+            rejects = rejects.unionByName(table.section(REJECTS, lambda p: p["write"] in loose))
+            table.retire(REJECTS, lambda p: p["write"] in loose)
+            table.notes["merged_reject_folders"] = merged + 1
+        table.add(REJECTS, rejects.hint("rebalance"))
+    return parsed.where(F.col("reason").isNull())
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, out: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{out}/_progress")

@@ -19,10 +19,8 @@ from eventlake.operators.frames import top_per_group
 from eventlake.operators.records import parse_records, split_records
 from eventlake.session import cached
 from eventlake.storage.layouts import PLAIN, Layout
-from eventlake.storage.store import partition_of
-from eventlake.storage.table import ROWS, Table
-from eventlake.streaming.ingest import set_rejects_aside
-from eventlake.streaming.sinks import update_table
+from eventlake.storage.table import Table
+from eventlake.streaming.sinks import set_rejects_aside, update_table
 
 MAX_DELAY = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
@@ -151,8 +149,7 @@ def stream_actor_sessions(
             (first_day,) = pushes.agg(utc_day(reach).cast("string")).first()
             if first_day is None:
                 return
-            stored_days = {partition_of(folder)["end_day"] for folder in table.folders(ROWS)}
-            days = {day for day in stored_days if day >= first_day}
+            days = {day for day in table.writes_per_partition() if day >= first_day}
             spans = _bursts(pushes, gap_seconds).unionByName(table.read(days).drop("end_day"))
             table.replace(_sessions(spans, gap_seconds), days)
 

@@ -238,4 +238,4 @@ def test_pushes_that_do_not_fit_the_table_are_quarantined(spark, source, out):
     table = load.create_table(spark, out)
     route.load_archives(table, str(source))
     assert table.read().count() == 1
-    assert dict(table.section("rejects").select("reason", "line").collect()) == faults
+    assert dict(table.rejects().select("reason", "line").collect()) == faults

@@ -56,7 +56,7 @@ def test_a_file_loads_whole_or_not_at_all(spark, folder, path):
         ],
     )
     assert ids(spark, path) == [1, 1, 2, 3]
-    rejects = table.section("rejects").select("reason", "line")
+    rejects = table.rejects().select("reason", "line")
     assert_same_rows(rejects, [("bad_hash", push_line(5, head="x")), ("unreadable_file", None)])
 
 
@@ -112,7 +112,7 @@ def test_a_rebuild_leaves_a_finished_table_without_earlier_rows(spark, folder, p
     load.rebuild_table(spark, folder, layout, "2015", path)
     table = Table.open(spark, path)
     assert (table.layout.name, ids(spark, path)) == (layout, [1, 1, 2, 3])
-    assert {row.row_count for row in table.section("statistics").collect()} == {4}
+    assert {row.row_count for row in table.statistics().collect()} == {4}
     assert {row.files for row in upkeep.file_counts(table).collect()} == {1}
 
 
@@ -187,9 +187,9 @@ def test_statistics_are_exact_but_for_the_distinct_count(spark, awkward_dir, dat
 def test_statistics_stay_with_the_table_until_its_rows_change(spark, path):
     rows = frame(spark, "push", [push_row(1)])
     upkeep.analyze_table(Table.from_rows(rows, path))
-    assert Table.open(spark, path).section("statistics").count() == 10
+    assert Table.open(spark, path).statistics().count() == 10
     Table.open(spark, path).append(rows)
-    assert not Table.open(spark, path).has("statistics")
+    assert Table.open(spark, path).statistics() is None
 
 
 @pytest.mark.parametrize("layout", ["plain", "monthly", "month_end", "time_chunks"])

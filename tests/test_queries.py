@@ -7,6 +7,7 @@ from eventlake.queries.statements import statements
 from tests.support import assert_same_as_sql, physical_plan, sample_dir
 
 QUERIES, STATEMENTS = all_queries(), statements()
+ROWS_WITHOUT_DATA = {"analyze_table": 10, "forecast_daily_pushes": 92, "layout_footprints": 6}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -29,4 +30,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         assert_same_as_sql(result, STATEMENTS[name], empty_dir)
     else:
-        assert result.count() == {"analyze_table": 10, "forecast_daily_pushes": 92}.get(name, 0)
+        assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.analytics.workload import Workload, look_up, run_workload, top_repos_between
+from eventlake.plans.compare import compare_footprints, store_in_layouts
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path, settings
 from eventlake.sources.dataset import Dataset
@@ -51,6 +52,15 @@ def test_the_second_of_two_overlapping_writers_fails(spark, tmp_path):
     assert Store(spark, str(tmp_path)).section("numbers").count() == 3
 
 
+def test_a_writer_can_catch_up_with_others(spark, tmp_path):
+    slow, fast = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    for _ in range(2):
+        fast.add("numbers", spark.range(3))
+    slow.refresh()
+    slow.add("numbers", spark.range(1))
+    assert Store(spark, str(tmp_path)).section("numbers").count() == 7
+
+
 def test_a_table_keeps_its_layout_and_columns(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -141,6 +151,23 @@ def test_in_an_index_pattern_only_the_star_is_special(spark, tmp_path):
         assert read_indexes(spark, str(tmp_path), pattern).count() == expected.get(pattern, 0)
 
 
+def test_a_time_range_skips_other_indexes(spark, tmp_path):
+    write_indexes(frame(spark, "push", [push_row(1)]), str(tmp_path))
+    top = top_repos_between(read_indexes(spark, str(tmp_path)), "2015-06-01", "2015-10-01")
+    (filters,) = [line for line in physical_plan(top).splitlines() if "PartitionFilters" in line]
+    assert "push_2015.06" in filters and "push_2015.09" in filters and top.count() == 1
+
+
+def test_footprints_are_the_files_on_disk(spark, tmp_path):
+    push = Dataset(spark, sample_dir("sf0.001")).push()
+    tables = store_in_layouts(push, str(tmp_path), ["plain", "monthly"])
+    expected = [
+        (name, len({f.parent for f in files}), len(files), sum(f.stat().st_size for f in files))
+        for name, files in zip(tables, map(data_files, tables.values()))
+    ]
+    assert_same_rows(compare_footprints(tables), expected)
+
+
 def test_writes_leave_the_callers_settings_as_they_were(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "5m"}):
         before = spark.conf.getAll

@@ -14,7 +14,7 @@ from eventlake.queries.statements import statements
 from eventlake.sources.dataset import Dataset
 from eventlake.storage.indexes import read_indexes, read_quarantine
 from eventlake.storage.table import Table
-from eventlake.streaming import ingest, summaries
+from eventlake.streaming import ingest, sinks, summaries
 from eventlake.streaming.sources import stream_archives, stream_push_files
 from tests.samples import archive_frame, event_line, push_line, write_lines
 from tests.support import assert_same_as_sql, assert_same_rows, data_files, utc
@@ -117,7 +117,7 @@ def test_a_late_line_joins_two_sessions_and_leaves_old_days_alone(spark, deliver
         ],
     )
     assert old_day in data_files(table)
-    assert_same_rows(table.section("rejects").select("reason"), [("too_late",), ("bad_fields",)])
+    assert_same_rows(table.rejects().select("reason"), [("too_late",), ("bad_fields",)])
 
 
 def test_a_line_from_the_future_does_not_shut_out_later_ones(spark, deliver):
@@ -142,3 +142,12 @@ def test_deduplicated_chunks_are_compacted_as_batches_add_up(spark, deliver):
         path = deliver(ingest.stream_dedup, f"2018-09-0{day}", lines, max_appends=3)
     table = Table.open(spark, path)
     assert (table.read().count(), len(data_files(table))) == (3, 1)
+
+
+def test_reject_folders_are_merged_as_batches_add_up(spark, deliver, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_LOOSE_FOLDERS", 2)
+    for day in range(1, 8):
+        path = deliver(summaries.stream_actor_sessions, f"2018-09-0{day}", [f"junk {day}"])
+    table = Table.open(spark, path)
+    assert sorted(row.line for row in table.rejects().collect()) == [f"junk {n}" for n in range(1, 8)]
+    assert len(table.folders("rejects")) == 3
