@@ -38,8 +38,9 @@ def repo_communities(push: DataFrame) -> DataFrame:
     """
     pairs = materialize(push.select("actor_id", "repo_id").distinct(), "pairs")
     # Linking an actor's repositories to one of them connects the same as linking all pairs.
-    anchors = materialize(pairs.groupBy("actor_id").agg(F.min("repo_id").alias("anchor")), "anchors")
-    components = connected_components(pairs.join(anchors, "actor_id").select("repo_id", "anchor"))
+    anchors = pairs.groupBy("actor_id").agg(F.min("repo_id").alias("anchor"))
+    links = pairs.join(materialize(anchors, "anchors"), "actor_id")
+    components = connected_components(links.select("repo_id", "anchor"))
 
     alone = pairs.select("repo_id", F.col("repo_id").alias("community"))
     labelled = alone.unionByName(components.toDF("repo_id", "community"))

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small, mergeable summaries, where the exact answer needs a big shuffle."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def active_counts(summaries: DataFrame) -> DataFrame:
 
 
 def rolling_actors(push: DataFrame, days: int = 28) -> DataFrame:
-    """For each ``day`` with pushes, the estimated ``actors`` of the ``days`` days that end on it."""
+    """For each ``day`` with pushes, the estimated ``actors`` of the last ``days`` days."""
     daily = push.groupBy(utc_day("created_at").alias("day")).agg(
         F.count("*").alias("pushes"), F.hll_sketch_agg("actor_id", SKETCH_BITS).alias("sketch")
     )

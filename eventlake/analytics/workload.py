@@ -43,13 +43,11 @@ def count_by_actor(push: DataFrame, login: str) -> DataFrame:
 def count_by_owner(push: DataFrame, owner: str, modes: Sequence[str] = OWNER_MODES) -> DataFrame:
     """The ``cnt`` of pushes to an owner's repositories, per ``mode`` of ``repo_owner``."""
     name = F.col("repo_name")
-    counts = [
-        F.struct(F.lit(mode).alias("mode"), F.count_if(repo_owner(name, mode) == owner).alias("cnt"))
-        for mode in modes
-    ]
+    counts = F.array(*[F.count_if(repo_owner(name, mode) == owner) for mode in modes])
+    by_mode = F.map_from_arrays(F.lit(list(modes)), counts).alias("by_mode")
     # An owner always starts the name, and a prefix is a test that Parquet can skip blocks by.
     candidates = push.where(name.startswith(owner))
-    return candidates.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return candidates.agg(by_mode).select(F.explode("by_mode").alias("mode", "cnt"))
 
 
 def pushes_by_hour(push: DataFrame, order: str = "hour") -> DataFrame:

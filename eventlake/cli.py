@@ -63,8 +63,8 @@ ARGUMENTS = {
     "--layout": {"choices": LAYOUTS, "default": "plain"},
     "--codec": {"help": "Parquet compression, such as zstd or gzip; default: the layout's"},
     "--chunk-days": {"type": int, "default": 7, "help": "width of a time chunk"},
-    "--months": {"nargs": 2, "default": [], "metavar": "YYYY-MM", "help": "first and last accepted"},
-    "--indexes": {"metavar": "WILDCARD", "help": "read the folder as monthly indexes, such as push*"},
+    "--months": {"nargs": 2, "default": [], "metavar": "YYYY-MM", "help": "range to accept"},
+    "--indexes": {"metavar": "WILDCARD", "help": "read monthly indexes, such as push*"},
     "--login": {"required": True, "help": "actor to count"},
     "--owner": {"help": "repository owner to count; default: the login"},
     "--between": {"nargs": 2, "default": [], "metavar": "TIME", "help": "half-open time range"},

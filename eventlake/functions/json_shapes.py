@@ -59,7 +59,7 @@ def quick_parse(line: Column, shape: dict) -> Column:
 
 
 def quick_value(parsed: Column, line: Column, shape: dict) -> Column:
-    """The line as a struct; null unless it is one JSON object that ``from_json`` read faultlessly."""
+    """The line as a struct; null unless it is one JSON object that was read without fault."""
     value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
     is_whole = parsed["fault"].isNull() & (end[""] == _checksum(line))
     return F.when(is_whole, F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)]))

@@ -34,7 +34,7 @@ def cluster_actor_hours(
     mean profiles of the actors whose busiest hour lies in each ``k``-th of the day.
     """
     profiles = materialize(hour_profiles(push, min_pushes), "profiles")
-    # KMeans fails if seeding finds fewer than k distinct points. Each seeding step adds one or more.
+    # KMeans fails if seeding finds fewer than k distinct points. Each seeding step adds some.
     k = profiles.select("profile").distinct().limit(k).count()
     if k < 2:
         return profiles.select("actor_id", "pushes", F.lit(0).alias("cluster"))

@@ -59,11 +59,14 @@ def publish_complete_days(
         output.add(DAYS, verdicts.withColumn("run", F.lit(run)), ["run"])
         report = output.section(DAYS, lambda partition: partition["run"] == str(run))
 
+        # The report has one row per calendar day.
         status = dict(report.select(F.col("day").cast("string"), "status").collect())
         clean = report.where(F.col("status") == PUBLISHED).select(F.col("day").cast("string"))
         complete = records.join(F.broadcast(clean), "day", "left_semi")
-        output.replace_records(complete, DAY_KEYS, lambda p: status.get(p["day"]) == PUBLISHED, gzip)
-        output.replace_rejects(records, DAY_KEYS, lambda p: p["day"] in status)
+        output.replace_records(
+            complete, DAY_KEYS, lambda partition: status.get(partition["day"]) == PUBLISHED, gzip
+        )
+        output.replace_rejects(records, DAY_KEYS, lambda partition: partition["day"] in status)
     return report
 
 

@@ -29,8 +29,8 @@ def file_counts(table: Table) -> DataFrame:
     """``files`` and ``bytes`` per ``partition``, which is empty text if the table has none."""
     columns = table.layout.partition_columns
     partition = F.concat_ws("", *columns).alias("partition")
-    listing = table.listing(ROWS, columns)
-    return listing.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    by_partition = table.listing(ROWS, columns).groupBy(partition)
+    return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact_table(

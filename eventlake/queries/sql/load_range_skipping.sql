@@ -8,4 +8,5 @@ SELECT 'time' AS lookup, count(*) AS cnt, min(id) AS min_id, max(id) AS max_id
 FROM marked WHERE by_time
 UNION ALL SELECT 'repo', count(*), min(id), max(id) FROM marked WHERE by_repo
 UNION ALL SELECT 'actor', count(*), min(id), max(id) FROM marked WHERE by_actor
-UNION ALL SELECT 'all', count(*), min(id), max(id) FROM marked WHERE by_time AND by_repo AND by_actor
+UNION ALL SELECT 'all', count(*), min(id), max(id)
+FROM marked WHERE by_time AND by_repo AND by_actor

@@ -17,7 +17,8 @@ WITH rules(event_type, parent, expected, is_optional, keys) AS (VALUES
     ('IssuesEvent', '$.payload', 'integer', false, ['issue.id', 'issue.number']),
     ('IssuesEvent', '$.payload', 'list', false, ['issue.labels']),
     ('PullRequestEvent', '$.payload', 'text', false, ['action']),
-    ('PullRequestEvent', '$.payload.pull_request', 'text', false, ['url', 'title', 'state', 'body']),
+    ('PullRequestEvent', '$.payload.pull_request', 'text', false,
+     ['url', 'title', 'state', 'body']),
     ('PullRequestEvent', '$.payload.pull_request', 'integer', false,
      ['number', 'comments', 'commits']),
     ('PullRequestEvent', '$.payload.pull_request', 'flag', false, ['merged']),
@@ -34,7 +35,9 @@ WITH rules(event_type, parent, expected, is_optional, keys) AS (VALUES
     ('CreateEvent', '$.payload', 'text', true,
      ['ref_type', 'ref', 'master_branch', 'description', 'pusher_type'])
 ),
-paths AS (SELECT event_type, expected, is_optional, parent || '.' || unnest(keys) AS path FROM rules),
+paths AS (
+    SELECT event_type, expected, is_optional, parent || '.' || unnest(keys) AS path FROM rules
+),
 documents AS (
     SELECT line_id, file_name, doc, doc ->> '$.type' AS type
     FROM (SELECT *, try_cast(line AS JSON) AS doc FROM archive_lines)

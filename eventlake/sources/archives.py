@@ -42,7 +42,7 @@ def preferred_source(spark: SparkSession, folder: str | None, host: str) -> str:
 
 
 def scan_calendar(spark: SparkSession, source: ArchiveSource, period: Period) -> DataFrame:
-    """Every archive that the period calls for: whether it is ``present``, and its ``line_count``."""
+    """Every archive of the period: whether it is ``present``, and its ``line_count``."""
     archives = open_archives(spark, source, period)
     counts = archives.lines().groupBy("file_name").agg(F.count("line").alias("lines"))
     listed = archives.files().select("file_name", F.lit(True).alias("listed")).distinct()

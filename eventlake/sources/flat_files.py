@@ -66,4 +66,5 @@ def _converted_files(output: FlatOutput) -> LineTable:
     name = F.concat(keys[-1], F.lit("_"), "kind", F.lit(".csv.gz"))
     path = F.concat_ws("/", *keys, name).alias("file_path")
     rows = output.records().select(path, F.col("record").alias("line"))
-    return LineTable("file_path", rows, output.listing(CSV, [*keys, "kind"]).select(path).distinct())
+    listing = output.listing(CSV, [*keys, "kind"]).select(path).distinct()
+    return LineTable("file_path", rows, listing)

@@ -57,7 +57,7 @@ class FlatOutput(Store):
         return self.section(CSV, file_format="text")
 
     def envelopes(self) -> DataFrame:
-        """Each record's partition columns, six envelope columns and ``field_count``, of any kind."""
+        """Every record's partition columns, six envelope columns and ``field_count``."""
         leading = F.substring_index("record", ",", len(ENVELOPE_FIELDS))
         records = self.records()
         fields = records.withColumn("fields", split_fields(leading, len(ENVELOPE_FIELDS)))

@@ -182,7 +182,7 @@ class Store:
         return found.select("length", *partition_by)
 
     def unused_writes(self) -> list[str]:
-        """Write folders that the current content does not need, for a retention job to review."""
+        """Write folders that the current content does not need, for a retention job."""
         unused = []
         for section in files.list_names(self.spark, self.path):
             used = {folder.split("/")[0] for folder in self.folders(section)}

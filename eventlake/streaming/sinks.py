@@ -56,7 +56,7 @@ def update_table(
         table.refresh()
         stored = table.notes.get("batch", -1)
         if number < stored:
-            raise RuntimeError(f"{path} holds batch {stored}, but its saved progress is at {number}")
+            raise RuntimeError(f"{path} holds batch {stored}, but its progress is at {number}")
         if number == stored:
             # A stateful batch must still run for Spark to save its state.
             batch.write.format("noop").mode("append").save()
@@ -84,7 +84,9 @@ def set_rejects_aside(table: Table, parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, out: str, every: str | None) -> StreamingQuery:
+def _start(
+    rows: DataFrame, writer: DataStreamWriter, out: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{out}/_progress")
     # A stream keeps the settings that are in force when it starts.

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.schemas import PAYLOAD_SHAPES
 from tests.support import utc
 
 TIME = pa.timestamp("us", "UTC")
@@ -70,7 +71,7 @@ def digest(seed: object) -> bytes:
 
 
 def event(event_type: str, **changes) -> dict:
-    """A valid event. ``payload__size=3`` changes ``payload.size``, and ``MISSING`` removes a key."""
+    """A valid event. ``payload__size=3`` changes ``payload.size``; ``MISSING`` removes a key."""
     issue = {
         "id": 70,
         "number": 7,
@@ -82,7 +83,13 @@ def event(event_type: str, **changes) -> dict:
         "user": {"login": "bob", "id": 2},
         "labels": [{"name": "a;b"}, {"name": "c"}],
     }
-    repo = {"full_name": "ann/tools", "owner": {"login": "ann"}, "license": {"key": "o"}, "forks": 3}
+    repo = {
+        "full_name": "ann/tools",
+        "owner": {"login": "ann"},
+        "license": {"key": "open"},
+        "forks": 3,
+    }
+    comment = {"id": 9, "body": "Hi"}
     payloads = {
         "PushEvent": {
             "head": digest("head").hex(),
@@ -95,7 +102,7 @@ def event(event_type: str, **changes) -> dict:
             ],
         },
         "IssuesEvent": {"action": "opened", "issue": issue},
-        "IssueCommentEvent": {"action": "created", "issue": issue, "comment": {"id": 9, "body": "Hi"}},
+        "IssueCommentEvent": {"action": "created", "issue": issue, "comment": comment},
         "PullRequestEvent": {
             "action": "closed",
             "pull_request": {
@@ -112,7 +119,13 @@ def event(event_type: str, **changes) -> dict:
             },
         },
         "ForkEvent": {"forkee": {"name": "tools", "owner": {"login": "bob"}}},
-        "CreateEvent": {"ref_type": "tag", "ref": "v1", "master_branch": "trunk", "description": "d"},
+        "CreateEvent": {
+            "ref_type": "tag",
+            "ref": "v1",
+            "master_branch": "trunk",
+            "description": "Tools",
+            "pusher_type": "user",
+        },
     }
     document = {
         "id": "101",
@@ -145,7 +158,7 @@ def changed(document, path: list, value):
 
 
 def mutated_lines() -> Iterator[str]:
-    """Each type of event with each of its values in turn removed or replaced by every other kind."""
+    """Each type of event, with each value in turn removed or replaced by every other kind."""
 
     def paths(value, prefix=()):
         members = value.items() if isinstance(value, dict) else enumerate(value)
@@ -154,9 +167,10 @@ def mutated_lines() -> Iterator[str]:
             if isinstance(member, dict | list):
                 yield from paths(member, (*prefix, key))
 
-    substitutes = [MISSING, None, "", "7", "{}", UNSAFE_TEXT, 0, -(2**63), 2**63, 1.5, False, {}, []]
-    for name in ("Push", "Watch", "Issues", "IssueComment", "PullRequest", "Fork", "Create", "Other"):
-        document = event(f"{name}Event")
+    texts, numbers = ["", "7", "{}", UNSAFE_TEXT], [0, -(2**63), 2**63, 1.5]
+    substitutes = [MISSING, None, *texts, *numbers, False, {}, []]
+    for event_type in (*PAYLOAD_SHAPES, "WatchEvent", "OtherEvent"):
+        document = event(event_type)
         for path in paths(document):
             for value in substitutes:
                 yield json.dumps(changed(document, path, value), ensure_ascii=False)
@@ -170,7 +184,7 @@ def unusual_lines() -> list[str]:
         *[push[:-1], push[:60], push + " x", push + push, f"{push},{push}", push + "]"],
         *[push + ',{"":"1"}]}', push + ',"x":1', "\ufeff" + push, push.replace('"', "'")],
         *[push.replace("ann", "a\tn"), push.replace('"size": 2', '"size": 02')],
-        *[push.replace('"size": 2', '"size": 2e0'), push.replace('"login": "ann"', '"login": 1e99')],
+        *[push.replace('"size": 2', '"size": 2e0'), push.replace('"ann"', "1e99")],
         *[push.replace('"actor"', '"Actor"'), push.replace("PushEvent", "pushevent")],
         *[f" \t{push} ", push.replace("PushEvent", "Push\\u0045vent")],
         push.replace('"head"', '"he\\u0061d"'),
@@ -214,8 +228,9 @@ def push_line(number: int, quoted: bool = True, **changes) -> str:
 
 
 def issue_line(number: int, updated_at: str = "2016-01-02 00:00:00") -> str:
+    envelope = f'"{number}",1,"ann",5,"ann/tools","2016-01-02T00:00:00Z"'
     times = f'"2016-01-01T00:00:00Z","{updated_at}"'
-    return f'"{number}",1,"ann",5,"a/t","2016-01-02T00:00:00Z","opened",70,7,"u"," t ","open",{times},"bob",""'
+    return f'{envelope},"opened",70,7,"u"," t ","open",{times},"bob",""'
 
 
 def unusual_push_lines() -> list[str]:
@@ -282,8 +297,8 @@ def awkward_tables() -> dict[str, list]:
 
 
 def awkward_pushes(chance: random.Random) -> list[dict]:
-    edges = ["2015-06-01", "2015-09-30T23:59:59.999999", "2015-10-01", "2016-02-29T23:30", "2019-01-01"]
-    times = [*map(utc, edges), utc("1969-12-31T23:59:59.5")]
+    edges = ["2015-06-01", "2015-09-30T23:59:59.999999", "2015-10-01", "2016-02-29T23:30"]
+    times = [*map(utc, edges), utc("2019-01-01"), utc("1969-12-31T23:59:59.5")]
     times += [utc("2015-05-01") + timedelta(hours=chance.randrange(9000)) for _ in range(25)]
     hashes = [bytes(20), b"\xff" * 20, b"\x7f" * 20, *map(digest, range(40))]
     rows = [
@@ -309,7 +324,8 @@ def awkward_pushes(chance: random.Random) -> list[dict]:
 
 def awkward_feed(chance: random.Random) -> list[tuple]:
     start, day = utc("2018-09-29"), timedelta(days=1)
-    delays = [timedelta(seconds=2)] * 5 + [day, day + timedelta(microseconds=1), 70 * day, -40 * day]
+    delays = [day, day + timedelta(microseconds=1), 70 * day, -40 * day]
+    delays += [timedelta(seconds=2)] * 5
     rows = [(utc("2018-09-19T11:00"), line) for line in unusual_push_lines()]
     for _ in range(400):
         created = start + timedelta(minutes=30 * chance.randrange(150), seconds=chance.randrange(2))
@@ -340,11 +356,12 @@ def _awkward_archives(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     for _ in range(60):
         shared = {"created_at": chance.choice(TIME_TEXTS[:4]), "repo__id": chance.randrange(3)}
         forked, forker = (chance.choice("abcdefghijklmnopqrst") for _ in range(2))
+        number = chance.randrange(9)
         varied = [
             event_line("PushEvent", repo__name=chance.choice(REPO_NAMES), **shared),
             event_line("IssuesEvent", payload__issue__id=chance.randrange(9), **shared),
             event_line("IssueCommentEvent", payload__issue__id=chance.randrange(3, 12), **shared),
-            event_line("PullRequestEvent", payload__pull_request__number=chance.randrange(9), **shared),
+            event_line("PullRequestEvent", payload__pull_request__number=number, **shared),
             event_line(
                 "ForkEvent",
                 repo__name=f"{forked}/tools",

@@ -176,7 +176,8 @@ def test_stopped_run_is_invisible_and_a_restart_completes_it(spark, mixed_days,
         publish.publish_complete_days(spark, mixed_days, out, SEPTEMBER, resume=True)
     assert rows_per_folder(spark, out) == {("2018-09-01", "pushevent"): 2}
 
-    assert publish.publish_complete_days(spark, mixed_days, out, SEPTEMBER, resume=True).count() == 28
+    report = publish.publish_complete_days(spark, mixed_days, out, SEPTEMBER, resume=True)
+    assert report.count() == 28
     output = FlatOutput(spark, out)
     assert set(finished) < set(output.paths("pushevent"))
     assert list(rows_per_folder(spark, out).values()) == [2, 2]

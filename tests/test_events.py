@@ -21,11 +21,9 @@ def flat_row(spark, kind, **changes):
 
 def test_reasons_equal_those_of_a_plain_python_check(spark):
     # Extensions of JSON that some parsers accept.
-    lax = [event_line("WatchEvent", payload={"x": float("nan")}), event_line("WatchEvent")[:-1] + ",}"]
-    lines = ALL_LINES + lax
+    lines = ALL_LINES + [event_line("WatchEvent")[:-1] + end for end in (',"x":NaN}', ",}")]
     reasons = dict(parse_events(archive_frame(spark, lines)).select("line_id", "reason").collect())
-    wrong = [(reasons[n], line) for n, line in enumerate(lines) if reasons[n] != reject_reason(line)]
-    assert not wrong
+    assert not [line for n, line in enumerate(lines) if reasons[n] != reject_reason(line)]
     assert set(reasons.values()) == {None, "bad_json", "bad_envelope", "bad_payload"}
 
 

@@ -76,14 +76,14 @@ def test_importing_again_doubles_rows_and_leaves_earlier_files_alone(spark, fold
 @pytest.mark.parametrize("layout", ["monthly", "file_month"])
 def test_months_outside_the_bounds_refuse_their_file(spark, folder, path, layout):
     table = load.create_table(spark, path, find_layout(layout, months=["2015-01", "2015-06"]))
-    report = load.import_files(table, folder, "2015")
-    assert dict(report.select("file_path", "reason").collect()) == {JUNE: None, JULY: "out_of_range"}
+    report = load.import_files(table, folder, "2015").select("file_path", "reason")
+    assert dict(report.collect()) == {JUNE: None, JULY: "out_of_range"}
 
 
 @pytest.mark.parametrize(
     "step", [(Table, "append"), (load, "quarantine"), (files, "create_text")], ids=lambda s: s[1]
 )
-def test_a_stop_at_any_step_neither_loses_nor_doubles_a_file(spark, folder, path, monkeypatch, step):
+def test_a_stop_neither_loses_nor_doubles_a_file(spark, folder, path, monkeypatch, step):
     def stop(*_):
         raise KeyboardInterrupt
 

@@ -13,7 +13,7 @@ from eventlake.sources.archives import open_archives, preferred_source, scan_cal
 from eventlake.sources.calendar import Period
 from eventlake.sources.flat_files import scan_dataset
 from tests.samples import write_day, write_lines
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, utc
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,8 @@ def deliver(spark, tmp_path):
     folder, out = tmp_path / "feed", str(tmp_path / "out")
 
     def run(job, received_at: str, lines: list[str], **options) -> str:
-        file = write_lines(folder / f"{received_at.replace(':', '')}_pushevent.csv.gz", lines, "\r\n")
+        name = f"{received_at.replace(':', '')}_pushevent.csv.gz"
+        file = write_lines(folder / name, lines, "\r\n")
         os.utime(file, (utc(received_at).timestamp(),) * 2)
         job(stream_push_files(spark, str(folder)), out, **options).awaitTermination()
         return out
@@ -149,5 +150,5 @@ def test_reject_folders_are_merged_as_batches_add_up(spark, deliver, monkeypatch
     for day in range(1, 8):
         path = deliver(summaries.stream_actor_sessions, f"2018-09-0{day}", [f"junk {day}"])
     table = Table.open(spark, path)
-    assert sorted(row.line for row in table.rejects().collect()) == [f"junk {n}" for n in range(1, 8)]
+    assert_same_rows(table.rejects().select("line"), [(f"junk {n}",) for n in range(1, 8)])
     assert len(table.folders("rejects")) == 3
