@@ -85,11 +85,12 @@ def push_chain_roots(push: DataFrame) -> DataFrame:
     links = heads.join(parents, ["repo_id", "before"], "left").select(
         "repo_id",
         "created_at",
+        "id",
         F.concat("head", repo).alias("node"),
         F.when(F.col("parent_pushed") < pushed, F.concat("before", repo)).alias("parent"),
     )
     # A parent is usually the push just before, so in this order chains rarely leave a block.
-    nearby = ["repo_id", "created_at", "node"]
+    nearby = ["repo_id", "created_at", "id", "node"]
     roots = resolve_roots(links.repartitionByRange(*nearby).sortWithinPartitions(*nearby))
     return roots.select(
         F.substr("node", F.lit(HASH_BYTES + 1)).cast("string").cast("bigint").alias("repo_id"),

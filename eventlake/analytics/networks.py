@@ -42,10 +42,12 @@ def repo_communities(push: DataFrame) -> DataFrame:
     links = pairs.join(materialize(anchors, "anchors"), "actor_id")
     components = connected_components(links.select("repo_id", "anchor"))
 
-    alone = pairs.select("repo_id", F.col("repo_id").alias("community"))
-    labelled = alone.unionByName(components.toDF("repo_id", "community"))
-    members = labelled.groupBy("repo_id").agg(F.min("community").alias("community"))
+    repos = pairs.select(F.col("repo_id").alias("node")).distinct()
+    members = repos.join(components, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
     members = materialize(members, "members")
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    sized = members.join(materialize(sizes, "sizes"), "community")
-    return sized.select("repo_id", "community", "community_size")
+    communities = members.groupBy("component").agg(
+        F.min("node").alias("community"), F.count("*").alias("community_size")
+    )
+    described = members.join(materialize(communities, "communities"), "component")
+    return described.select(F.col("node").alias("repo_id"), "community", "community_size")

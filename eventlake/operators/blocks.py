@@ -1,28 +1,43 @@
-"""Regroup a task's Arrow batches into blocks that are large enough to be useful, yet bounded."""
+"""Hand a task's rows to NumPy in blocks that are large enough to be useful, yet bounded."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this function with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import DataFrame
 
 BLOCK_ROWS = 1_000_000
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in non-empty blocks of fewer than twice ``rows``."""
-    held, count = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            held.append(batch.slice(start, rows))
-            count += held[-1].num_rows
-            if count >= rows:
-                yield pa.concat_batches(held)
-                held, count = [], 0
-    if held:
-        yield pa.concat_batches(held)
+def map_blocks(
+    rows: DataFrame,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """Apply ``transform`` to non-empty runs of fewer than twice ``block_rows`` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                held.append(batch.slice(start, block_rows))
+                count += held[-1].num_rows
+                if count >= block_rows:
+                    yield transform(pa.concat_batches(held))
+                    held, count = [], 0
+        if held:
+            yield transform(pa.concat_batches(held))
+
+    return rows.mapInArrow(run, schema)
+
+
+def fill_blocks(rows: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Spread at most ``count`` distinct rows over as few tasks as give each about one block.
+
+    The fewer the blocks, the more links of a graph fall inside one.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(math.ceil(count / block_rows), most), *rows.columns)

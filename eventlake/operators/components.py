@@ -1,15 +1,15 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by repeated contraction.
 
-The steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) never add edges
-and converge in a polylogarithmic number of passes. Each is an aggregate and a join, so a hub's
-neighbours are never gathered in one task. Between passes, tasks collapse the components among
-their own edges with NumPy, which saves most passes.
+In each pass, tasks collapse the components among their own edges with NumPy, and then every node
+merges into its neighbour of lowest rank (Łącki et al., "Connected Components at Scale via Local
+Contractions", 2018). Ranks are scrambled ids, so the graph shrinks by a constant factor per pass
+however its nodes are numbered. Merging is an aggregate and two joins, so a hub's neighbours are
+never gathered in one task.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,70 +17,63 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.blocks import BLOCK_ROWS, in_blocks
+from eventlake.operators.blocks import BLOCK_ROWS, fill_blocks, map_blocks
 from eventlake.session import materialize
 
 # Tasks receive these functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# 2**64 divided by the golden ratio. It is odd, so multiplying by it permutes the 64-bit integers.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``node`` and ``component``, the least node connected to it, for two columns of 64-bit ids.
+    """``node`` and ``component`` for edges given as two columns of 64-bit ids.
 
-    Nodes that are the least of their component have no row.
+    A component is named after one of its nodes, and that node may have no row.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_collapse_block, in_blocks(batches, block_rows))
-
+    merges = []
     while True:
-        edges = materialize(edges.mapInArrow(collapse, "high bigint, low bigint"), "edges")
-        if _is_star_forest(edges):
-            return edges.toDF("node", "component").distinct()
-        edges = _small_star(materialize(_large_star(edges), "edges"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = [("high", "low"), ("low", "high")]
-    pairs = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends]
-    return edges.select(F.inline(F.array(*pairs)))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    least, greatest = F.min("neighbour"), F.max("neighbour")
-    unsettled = ((least < F.col("node")) & (least != greatest)).alias("unsettled")
-    return _both_ways(edges).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's greater neighbours to the least of its neighbourhood."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(least, "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the least of them."""
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(moved.alias("high"), "least")
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("least")), "least")
+        schema = "node bigint, centre bigint, rank bigint"
+        stars = materialize(map_blocks(edges, _collapse_block, schema, block_rows), "stars")
+        remaining = stars.count()
+        if remaining == 0:
+            break
+        merged = stars.groupBy("node").agg(F.min_by("centre", "rank").alias("component"))
+        merges.append(materialize(merged, "merges"))
+        contracted = _rename(_rename(stars, "node", merges[-1]), "centre", merges[-1])
+        edges = contracted.where(F.col("node") != F.col("centre")).select("node", "centre")
+        edges = fill_blocks(edges.distinct(), remaining, block_rows)
+
+    components = merges.pop() if merges else stars.drop("rank").toDF("node", "component")
+    for merged in reversed(merges):
+        resolved = _rename(merged, "component", components)
+        components = materialize(resolved.unionByName(components).distinct(), "components")
+    return components
+
+
+def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their component, where they have one."""
+    found = rows.join(components.toDF(column, "renamed"), column, "left")
+    return found.withColumn(column, F.coalesce("renamed", column)).select(*rows.columns)
 
 
 def _collapse_block(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace the block's edges by one from each node to the least node of its component."""
+    """Replace the block's edges by one from each node to its component's node of lowest rank."""
     ends = np.concatenate([column.to_numpy() for column in block.columns])
-    nodes, numbered = np.unique(ends, return_inverse=True)
+    scrambled = (ends.view(np.uint64) * _SCRAMBLE).view(np.int64)
+    ranks, first_seen, numbered = np.unique(scrambled, return_index=True, return_inverse=True)
+    nodes = ends[first_seen]
+
     left, right = np.split(numbered, 2)
-    label = np.arange(len(nodes))
+    centre = np.arange(len(nodes))
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
-        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
-        while (label != (onward := label[label])).any():
-            label = onward
-        left, right = label[left], label[right]
-    moved = label != np.arange(len(nodes))
-    return pa.record_batch([nodes[moved], nodes[label[moved]]], names=["high", "low"])
+        np.minimum.at(centre, np.maximum(left, right), np.minimum(left, right))
+        while (centre != (onward := centre[centre])).any():
+            centre = onward
+        left, right = centre[left], centre[right]
+
+    moved = centre != np.arange(len(nodes))
+    columns = [nodes[moved], nodes[centre[moved]], ranks[centre[moved]]]
+    return pa.record_batch(columns, names=["node", "centre", "rank"])

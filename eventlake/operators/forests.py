@@ -9,7 +9,6 @@ over the data, however deep the chains.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.blocks import BLOCK_ROWS, in_blocks
+from eventlake.operators.blocks import BLOCK_ROWS, fill_blocks, map_blocks
 from eventlake.session import materialize
 
 # Tasks receive these functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Beyond any real depth. Paths around a cycle stop growing here instead of overflowing.
+_ENDLESS = 1 << 41
+
 
 def resolve_roots(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``node``, ``root`` and ``depth`` for links with one ``parent`` per distinct ``node``.
@@ -32,22 +34,24 @@ def resolve_roots(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     runs into a cycle, root and depth are null. Any arrangement of ``links`` gives the same result,
     but one that keeps children near their parents is fastest.
     """
-    node_type = links.schema["node"].dataType.simpleString()
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_shorten_block, in_blocks(batches, block_rows))
-
-    schema = f"node {node_type}, ancestor {node_type}, depth bigint, settled boolean"
-    paths = materialize(links.select("node", "parent").mapInArrow(shorten, schema), "paths")
+    is_root = F.col("parent").isNull()
+    paths = links.select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("settled"),
+    )
+    paths = _shorten(paths, block_rows)
 
     if not _waiting(paths).isEmpty():
         awaited = _waiting(paths).select(F.col("ancestor").alias("node")).distinct()
         junctions = materialize(paths.join(awaited, "node", "left_semi"), "junctions")
         # Every step settles the open path nearest to a root. So once a step settles nothing, all
         # that remain lead into cycles.
-        earlier, waiting = None, _waiting(junctions).count()
+        total, earlier, waiting = junctions.count(), None, _waiting(junctions).count()
         while waiting not in (0, earlier):
-            junctions = materialize(_jump(junctions, junctions), "junctions")
+            doubled = fill_blocks(_jump(junctions, junctions), total, block_rows)
+            junctions = _shorten(doubled, block_rows)
             earlier, waiting = waiting, _waiting(junctions).count()
         paths = _jump(paths, junctions)
 
@@ -72,26 +76,36 @@ def _jump(paths: DataFrame, junctions: DataFrame) -> DataFrame:
         extended.select(
             "node",
             F.when(is_root, F.col("ancestor")).otherwise(F.col("further")).alias("ancestor"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
+            F.least(F.col("depth") + F.zeroifnull("steps"), F.lit(_ENDLESS)).alias("depth"),
             (is_root | F.col("ends")).alias("settled"),
         )
     )
 
 
+def _shorten(paths: DataFrame, block_rows: int) -> DataFrame:
+    schema = paths.schema.simpleString()
+    return materialize(map_blocks(paths, _shorten_block, schema, block_rows), "paths")
+
+
 def _shorten_block(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Walk from each node to a root, or to the first ancestor outside the block."""
-    node, parent = block.columns
-    parent_row = pc.index_in(parent, node).fill_null(-1).to_numpy()
-    leaves_block = parent_row < 0
-    last = np.where(leaves_block, np.arange(len(node)), parent_row)
-    depth = (~leaves_block).astype(np.int64)
+    """Extend each path until it is settled or leads out of the block."""
+    node, ancestor, depth, settled = block.columns
+    depth, settled = depth.to_numpy(), settled.to_numpy(zero_copy_only=False)
+    next_row = pc.index_in(ancestor, node).fill_null(-1).to_numpy()
+    is_last = settled | (next_row < 0)
+
+    last = np.where(is_last, np.arange(len(node)), next_row)
+    steps = np.where(is_last, 0, depth)
     for _ in range(len(node).bit_length()):
-        if leaves_block[last].all():
+        if is_last[last].all():
             break
-        depth, last = depth + depth[last], last[last]
-
-    in_cycle = ~leaves_block[last]
-    at_root = parent.is_null().to_numpy(zero_copy_only=False)[last]
-    ancestor = pc.coalesce(parent, node).take(pa.array(last, mask=in_cycle))
-    columns = [node, ancestor, pa.array(depth + ~at_root), pa.array(at_root | in_cycle)]
-    return pa.record_batch(columns, names=["node", "ancestor", "depth", "settled"])
+        steps, last = steps + steps[last], last[last]
+
+    in_cycle = ~is_last[last]
+    columns = [
+        node,
+        ancestor.take(pa.array(last, mask=in_cycle)),
+        np.where(in_cycle, 0, np.minimum(steps + depth[last], _ENDLESS)),
+        in_cycle | settled[last],
+    ]
+    return pa.record_batch(columns, names=block.schema.names)

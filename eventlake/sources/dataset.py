@@ -48,14 +48,8 @@ class Dataset:
     def archives(self, with_listing: bool = False) -> LineTable:
         listing = self.table("archive_files") if with_listing else None
         rows = self.table("archive_lines")
-        return LineTable("file_name", rows, listing, deal_out=self._leaves_cores_idle(rows))
-
-    def replies(self) -> DataFrame:
-        rows = self.table("archive_replies")
-        return rows.repartition(cores(self.spark), "url") if self._leaves_cores_idle(rows) else rows
+        leaves_cores_idle = 2 * rows.rdd.getNumPartitions() <= cores(self.spark)
+        return LineTable("file_name", rows, listing, deal_out=leaves_cores_idle)
 
     def flat_files(self) -> LineTable:
         return LineTable("file_path", self.table("flat_lines"))
-
-    def _leaves_cores_idle(self, scan: DataFrame) -> bool:
-        return 2 * scan.rdd.getNumPartitions() <= cores(self.spark)

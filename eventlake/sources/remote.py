@@ -122,6 +122,8 @@ def reply_lines(replies: DataFrame) -> DataFrame:
     pieces = replies.select("url", "http_status", "body").mapInArrow(
         _decode, "file_name string, status string, lines_before bigint, lines array<string>"
     )
+    # One task has to decompress a body, but all can share in parsing its pieces.
+    pieces = pieces.repartition("file_name", "lines_before")
     lines = pieces.select("*", F.posexplode_outer("lines").alias("place", "line"))
     line_id = F.col("lines_before") + F.col("place") + 1
     return lines.select("file_name", "status", line_id.alias("line_id"), "line")

@@ -49,8 +49,12 @@ def test_components_of_paths_hubs_and_random_edges(spark, block_rows):
     chance = random.Random(block_rows)
     path = chance.sample(range(1000, 2000), 300)
     edges = [*zip(path, path[1:]), (5000, 5000), (-(2**63), 2**63 - 1)]
+    edges += [(node, node + 1) for node in range(6000, 6300)]
     edges += [(9999, leaf) for leaf in range(3000, 3300)] * 2
     edges += [(chance.randrange(400), chance.randrange(400)) for _ in range(220)]
     chance.shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), block_rows)
-    assert_same_rows(found, [pair for pair in least_connected(edges).items() if pair[0] != pair[1]])
+    component, least = dict(found.collect()), least_connected(edges)
+    assert len(component) == found.count()
+    assert all(least[component.get(node, node)] == least[node] for node in least)
+    assert len({component.get(node, node) for node in least}) == len(set(least.values()))
