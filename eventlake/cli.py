@@ -43,6 +43,7 @@ ARGUMENTS = {
     "out": {"help": "output folder"},
     "table": {"help": "folder of a push table"},
     "period": {"type": Period.parse, "help": "YYYY-MM-DD, YYYY-MM or YYYY"},
+    "batch": {"help": "name of the output; a rerun replaces it"},
     "urls": {"nargs": "+", "help": "archive addresses"},
     "statement": {"help": "Spark SQL that calls the table push"},
     "job": {"choices": FEED_JOBS},
@@ -135,6 +136,12 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     convert.convert_period(spark, args.period, source, args.out, strict=args.strict, **_csv(args))
 
 
+@command("convert-files", "archives", "out", "batch", "--kinds", "--no-gzip")
+def _convert_files(spark: SparkSession, args: Namespace) -> None:
+    """Convert a file, folder or wildcard of JSON lines, whatever the names."""
+    convert.convert_files(spark, args.archives, args.out, args.batch, **_csv(args))
+
+
 @command("publish", "archives", "out", *CALENDAR, "--resume", "--kinds", "--no-gzip")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert the days whose 24 archives are all there and valid, and report on every day."""

@@ -22,7 +22,7 @@ from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
 from eventlake.storage.files import has_entries
 from eventlake.storage.flat_output import FlatOutput
-from eventlake.storage.store import Partition
+from eventlake.storage.store import Partition, PartitionFilter
 
 DAY_KEYS = ("month", "day")
 ADDRESSES = "addresses"
@@ -88,6 +88,28 @@ def daily_records(lines: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
+def convert_files(
+    spark: SparkSession,
+    source: ArchiveSource,
+    out: str,
+    batch: str,
+    *,
+    kinds: Sequence[Kind] = DEFAULT_KINDS,
+    gzip: bool = True,
+) -> FlatOutput:
+    """Convert a file, a folder or a wildcard, whatever the names, into CSV files named ``batch``.
+
+    An earlier batch of that name is replaced. Batches and days need different output folders.
+    """
+    this_batch = _named(batch)
+    converted = csv_records(open_archives(spark, source).lines(), kinds)
+    output = FlatOutput(spark, out)
+    with cached(converted.withColumn("batch", F.lit(batch))) as records, output.change():
+        output.replace_records(records, ["batch"], this_batch, gzip)
+        output.replace_rejects(records, ["batch"], this_batch)
+    return output
+
+
 def convert_addresses(
     spark: SparkSession,
     addresses: Sequence[str] | DataFrame,
@@ -124,12 +146,7 @@ def convert_replies(
     A failed reply writes nothing and does not affect the others. Returns, and stores, a row per
     ``url`` with its ``status``, ``line_count``, ``invalid_lines`` and ``pushes_written``.
     """
-    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_', '.' and '-'")
-
-    def this_batch(partition: Partition) -> bool:
-        return partition["batch"] == batch
-
+    this_batch = _named(batch)
     # Each reply has one row without a line, which carries its status into the report.
     is_line = ~F.col("reason").eqNullSafe("unreadable_file") & (F.col("kind") != COMMIT.name)
     converted = csv_records(remote.reply_lines(replies), kinds).withColumn("batch", F.lit(batch))
@@ -142,6 +159,11 @@ def convert_replies(
         )
         output.replace_records(records, ["batch"], this_batch, gzip)
         output.replace_rejects(records.where(is_line), ["batch"], this_batch)
-        output.retire(ADDRESSES, this_batch)
-        output.add(ADDRESSES, report, ["batch"])
+        output.add(ADDRESSES, report, ["batch"], replacing=this_batch)
     return output.section(ADDRESSES, this_batch).drop("batch")
+
+
+def _named(batch: str) -> PartitionFilter:
+    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_', '.' and '-'")
+    return lambda partition: partition["batch"] == batch

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.analytics.workload import look_up
@@ -12,6 +12,7 @@ from eventlake.operators.frames import union_all, with_hex_hashes
 from eventlake.operators.records import parse_records, split_records
 from eventlake.plans import load
 from eventlake.plans.upkeep import compact_table
+from eventlake.queries.measures import row_count, time_span
 from eventlake.queries.workload import WORKLOAD
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
@@ -148,16 +149,6 @@ def resume_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def row_count() -> Column:
-    """The aggregate ``row_count``."""
-    return F.count("*").alias("row_count")
-
-
-def time_span() -> list[Column]:
-    """The aggregates ``first_at`` and ``last_at``."""
-    return [F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")]
-
-
 def _loaded(spark: SparkSession, data_dir: str, layout: layouts.Layout, **options) -> Table:
     table = load.create_table(spark, scratch_path(spark, layout.name), layout)
     load.import_files(table, Dataset(spark, data_dir).flat_files(), **options)

@@ -6,6 +6,8 @@ import re
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
+# The true values behind the queries that return estimates.
+EXACT_FOLDER = SQL_FOLDER / "exact"
 
 # Relations in ``sql/shared`` that any statement may select from. Each may use those before it.
 SHARED_RELATIONS = (

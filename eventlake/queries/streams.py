@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.frames import with_hex_hashes
-from eventlake.queries.loads import row_count
+from eventlake.queries.measures import row_count
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
 from eventlake.sources.dataset import Dataset

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.frames import union_all, with_hex_hashes
 from eventlake.plans import repair, upkeep
-from eventlake.queries.loads import row_count, time_span
+from eventlake.queries.measures import row_count, time_span
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
 from eventlake.sources.dataset import Dataset

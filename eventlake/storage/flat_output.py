@@ -39,18 +39,14 @@ class FlatOutput(Store):
         columns = [*keys, "kind"]
         rows = records.where(F.col("record").isNotNull()).select("record", *columns)
         options = {**_VERBATIM, "compression": "gzip" if gzip else "none"}
-        with self.change():
-            self.retire(CSV, where)
-            self.add(CSV, rows.hint("rebalance", *columns), columns, "csv", **options)
+        self.add(CSV, rows.hint("rebalance", *columns), columns, "csv", where, **options)
 
     def replace_rejects(
         self, records: DataFrame, keys: Sequence[str], where: PartitionFilter
     ) -> None:
         """Quarantine the rejected lines among ``records``, in place of those of an earlier run."""
         rows = records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, *keys)
-        with self.change():
-            self.retire(REJECTS, where)
-            self.add(REJECTS, rows.hint("rebalance", *keys), keys)
+        self.add(REJECTS, rows.hint("rebalance", *keys), keys, replacing=where)
 
     def records(self) -> DataFrame:
         """Every published ``record`` as text, with its partition columns."""

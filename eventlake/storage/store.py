@@ -108,18 +108,19 @@ class Store:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        replacing: PartitionFilter | None = None,
         **options: str,
     ) -> None:
-        """Write ``rows`` to a new folder and add it to a section."""
+        """Write ``rows`` to a new folder and add it to a section, in place of those it replaces."""
         write, columns = f"write={uuid.uuid4().hex[:16]}", list(partition_by)
         target = f"{self.path}/{section}/{write}"
-        with settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.format(file_format).options(**options).partitionBy(*columns).save(target)
-        written = [write]
-        if columns:
-            written = [f"{write}/{p}" for p in files.partition_folders(self.spark, target, columns)]
-        with self.change():
+        with self.change(), settings(rows.sparkSession, WRITE_SETTINGS):
             self.declare(section, rows.schema)
+            rows.write.format(file_format).options(**options).partitionBy(*columns).save(target)
+            if replacing:
+                self.retire(section, replacing)
+            found = files.partition_folders(self.spark, target, columns) if columns else [""]
+            written = [f"{write}/{partition}".rstrip("/") for partition in found]
             self._state["sections"][section]["folders"] += written
 
     def declare(self, section: str, schema: T.StructType) -> None:

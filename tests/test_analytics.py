@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from eventlake.analytics import sketches, workload
 from eventlake.operators.frames import with_hex_hashes
 from eventlake.queries import insights
+from eventlake.queries.statements import EXACT_FOLDER, statements
 from eventlake.schemas import PUSH
 from eventlake.sources.dataset import Dataset
 from tests.brute_force import least_connected
 from tests.samples import frame, push_row
 from tests.support import assert_same_rows, physical_plan, rows_of, run_duckdb, sample_dir
 
-DAY = "(created_at AT TIME ZONE 'UTC')::DATE"
+EXACT = statements(EXACT_FOLDER)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -77,14 +78,7 @@ def test_communities_equal_those_of_a_plain_search(spark, many_tasks, data_dir):
 
 
 def test_active_counts_are_within_five_percent(spark, data_dir):
-    _, exact = run_duckdb(
-        f"""
-        SELECT period, count(*), count(DISTINCT actor_id), count(DISTINCT repo_id)
-        FROM push, unnest([strftime({DAY}, '%Y-%m'), strftime({DAY}, '%Y'), 'all']) p(period)
-        GROUP BY ALL ORDER BY 1
-        """,
-        data_dir,
-    )
+    _, exact = run_duckdb(EXACT["active_counts"], data_dir)
     estimated = sorted(insights.approx_active_counts(spark, data_dir).collect())
     for got, wanted in zip(estimated, exact, strict=True):
         assert got[:2] == wanted[:2]
@@ -101,27 +95,14 @@ def test_summaries_of_separate_loads_can_be_combined(push):
 
 
 def test_rolling_actors_are_within_five_percent(spark, data_dir):
-    _, exact = run_duckdb(
-        f"""
-        WITH rows AS (SELECT {DAY} AS day, actor_id FROM push)
-        SELECT days.day, count(*) FILTER (rows.day = days.day), count(DISTINCT actor_id)
-        FROM (SELECT DISTINCT day FROM rows) days
-        JOIN rows ON rows.day BETWEEN days.day - 27 AND days.day
-        GROUP BY ALL ORDER BY 1
-        """,
-        data_dir,
-    )
+    _, exact = run_duckdb(EXACT["rolling_actors"], data_dir)
     estimated = sorted(insights.approx_rolling_actors(spark, data_dir).collect())
     for got, wanted in zip(estimated, exact, strict=True):
         assert got[:2] == wanted[:2] and is_close(got.actors_28d, wanted[2])
 
 
 def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
-    _, months = run_duckdb(
-        f"SELECT strftime({DAY}, '%Y-%m'), list(size) FROM push WHERE size IS NOT NULL "
-        "GROUP BY ALL ORDER BY 1",
-        data_dir,
-    )
+    _, months = run_duckdb(EXACT["sizes_by_month"], data_dir)
     estimated = sorted(insights.approx_size_quantiles(spark, data_dir).collect())
     for got, (month, sizes) in zip(estimated, months, strict=True):
         assert (got.month, got.pushes) == (month, len(sizes))

@@ -1,4 +1,7 @@
-"""The command line, from archives to answers."""
+"""The command line, from archives to answers.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 import itertools
 import shlex

@@ -1,4 +1,7 @@
-"""Conversion of archive folders and addresses to CSV files and Parquet tables."""
+"""Conversion of archive folders and addresses to CSV files and Parquet tables.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 import csv
 import gzip
@@ -108,6 +111,19 @@ def test_strict_conversion_stops_and_leaves_the_earlier_output(spark, source, ou
     assert rows_per_folder(spark, out) == {("2018-09-19", "watchevent"): 1}
 
 
+def test_files_of_any_name_convert_as_a_named_batch(spark, source, out):
+    write_lines(source / "a.json", [WATCH_LINE])
+    write_lines(source / "b.json.gz", [WATCH_LINE, "{"])
+    for batch, names in [("one", "*.json*"), ("both", "*.json*"), ("one", "a.json")]:
+        output = convert.convert_files(spark, f"{source}/{names}", out, batch)
+    assert dict(output.records().groupBy("batch").count().collect()) == {"one": 1, "both": 2}
+    assert [row.batch for row in output.rejects().collect()] == ["both"]
+    with pytest.raises(ValueError, match="other columns"):
+        convert.convert_day(spark, "2018-09-19", str(source), out)
+    with pytest.raises(ValueError, match="batch name"):
+        convert.convert_files(spark, str(source), out, "../up")
+
+
 def test_converted_files_can_be_imported(spark, source, out, tmp_path):
     write_day(source, "2018-09-19", [PUSH_LINE, WATCH_LINE])
     write_day(source, "2018-09-20", [PUSH_LINE])

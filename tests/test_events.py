@@ -1,4 +1,7 @@
-"""Validation and flattening of archive lines."""
+"""Validation and flattening of archive lines.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,7 @@
-"""Column expressions."""
+"""Column expressions.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""Importing folders of flat files, and looking after the loaded table."""
+"""Importing folders of flat files, and looking after the loaded table.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -7,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.plans import load, repair, upkeep
+from eventlake.queries.statements import EXACT_FOLDER, statements
 from eventlake.queries.upkeep import analyze_table
 from eventlake.schemas import ISSUE, PUSH
 from eventlake.sources.dataset import Dataset
@@ -172,14 +176,9 @@ def test_compaction_splits_a_large_month_into_files_near_the_target(spark, path,
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_statistics_are_exact_but_for_the_distinct_count(spark, awkward_dir, dataset):
     data_dir = awkward_dir if dataset == "awkward" else sample_dir("sf0.1")
-    as_text = dict.fromkeys(["head", "before"], "lower(hex({}))")
-    as_text["created_at"] = "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')"
-    statistics = analyze_table(spark, data_dir).collect()
-    assert [row.column_name for row in statistics] == PUSH.columns
-    for name, *exact, estimate in statistics:
-        ends = [as_text.get(name, "{}::VARCHAR").format(f"{end}({name})") for end in ("min", "max")]
-        figures = ["count(*)", f"count(*) - count({name})", *ends, f"count(DISTINCT {name})"]
-        _, [(*expected, distinct)] = run_duckdb(f"SELECT {', '.join(figures)} FROM push", data_dir)
+    _, truth = run_duckdb(statements(EXACT_FOLDER)["column_statistics"], data_dir)
+    statistics = sorted(analyze_table(spark, data_dir).collect())
+    for (*exact, estimate), (*expected, distinct) in zip(statistics, truth, strict=True):
         assert exact == expected
         assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
 

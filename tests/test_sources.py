@@ -1,4 +1,7 @@
-"""Calendar selections, folders of files and remote hosts."""
+"""Calendar selections, folders of files and remote hosts.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 import gzip
 import io

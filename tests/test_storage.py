@@ -1,4 +1,7 @@
-"""Atomic outputs, table layouts and monthly indexes."""
+"""Atomic outputs, table layouts and monthly indexes.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 from types import SimpleNamespace
 

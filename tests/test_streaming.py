@@ -1,4 +1,7 @@
-"""Streams give the batch answer whatever the batch sizes, arrival order and restarts."""
+"""Streams give the batch answer whatever the batch sizes, arrival order and restarts.
+
+All input built here, including what is deliberately damaged, is made up for the tests.
+"""
 
 import os
 import shutil
