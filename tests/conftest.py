@@ -6,6 +6,7 @@ import pytest
 
 from eventlake.session import build_session, settings
 from tests import samples
+from tests.support import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            # Hundreds of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -30,13 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Spread even a few rows over many tasks and shuffle every join, as a cluster would."""
-    values = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "13",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, values):
+    with settings(spark, MANY_TASKS):
         yield
 
 

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from eventlake.sources.dataset import TABLE_SCHEMAS
 from eventlake.storage.table import ROWS, Table
 
+# Spread even a few rows over many tasks and shuffle every join, as a cluster would.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "13",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale, such as ``sf0.01``."""

@@ -1,33 +1,46 @@
 """Every query that has a statement returns the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventlake.queries.catalog import all_queries
 from eventlake.queries.statements import statements
-from tests.support import assert_same_as_sql, physical_plan, sample_dir
+from eventlake.session import settings
+from tests.support import MANY_TASKS, assert_same_as_sql, physical_plan, sample_dir
 
 QUERIES, STATEMENTS = all_queries(), statements()
 ROWS_WITHOUT_DATA = {"analyze_table": 10, "forecast_daily_pushes": 92, "layout_footprints": 6}
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    assert assert_same_as_sql(result, STATEMENTS[name], data_dir) > 0
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, many_tasks, awkward_dir, name):
-    assert assert_same_as_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_same_as_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
+CASES = [
+    *((tables, name) for tables in ("sample", "awkward") for name in STATEMENTS),
+    *(("empty", name) for name in QUERIES),
+]
+
+
+def check(session, tables: str, data_dir: str, name: str) -> None:
+    with settings(session, MANY_TASKS if tables == "awkward" else {}):
+        result = QUERIES[name](session, data_dir)
+        if name in STATEMENTS:
+            assert assert_same_as_sql(result, STATEMENTS[name], data_dir) or tables == "empty"
+        else:
+            assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, empty_dir):
+    """The selected cases, run a few at a time in sessions of their own, as each needs few cores."""
+    folders = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(check, spark.newSession(), tables, folders[tables], name)
+        for tables, name in (item.callspec.params["case"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
