@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from eventlake import schemas
 
 _SCALARS = {schemas.STRING: str, schemas.DIGITS: str, schemas.INTEGER: int, schemas.BOOLEAN: bool}
+_LONGS = range(-(2**63), 2**63)
+_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?"
 
 
 def reject_reason(line: str) -> str | None:
@@ -28,6 +32,26 @@ def reject_reason(line: str) -> str | None:
     return None
 
 
+def typed_push(line: str) -> tuple | str:
+    """The ten typed values of a flat push record, or the reason why it has none."""
+    fields = [f[1:-1] if len(f) > 1 and f[0] == f[-1] == '"' else f for f in line.split(",")]
+    if len(fields) != 10 or any('"' in field for field in fields):
+        return "bad_fields"
+    for place in (0, 1, 3, 8, 9):
+        if not re.fullmatch("-?[0-9]+", fields[place]) or int(fields[place]) not in _LONGS:
+            return "bad_number"
+        fields[place] = int(fields[place])
+    try:
+        moment = datetime.fromisoformat(re.fullmatch(_TIME, fields[5], re.ASCII)[0])
+    except (TypeError, ValueError):
+        return "bad_time"
+    fields[5] = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    if not all(re.fullmatch("[0-9a-fA-F]{40}", field) for field in fields[6:8]):
+        return "bad_hash"
+    fields[6:8] = map(bytes.fromhex, fields[6:8])
+    return tuple(fields)
+
+
 def reply_report(url: str, http_status: int | None, body: bytes | None) -> tuple:
     """``url``, status, lines, invalid lines and pushes."""
     if http_status != 200:
@@ -72,7 +96,7 @@ def _fits(value, shape) -> bool:
         return isinstance(value, dict) and all(_has(value, *member) for member in shape.items())
     if shape == schemas.OPEN_OBJECT:
         return isinstance(value, dict)
-    if type(value) is int and not -(2**63) <= value < 2**63:
+    if type(value) is int and value not in _LONGS:
         return False
     return value is None or type(value) is _SCALARS[shape]
 

@@ -199,6 +199,19 @@ def unusual_lines() -> list[str]:
     ]
 
 
+def mistyped(lines: Iterable[str], count: int, seed: int = 0) -> list[str]:
+    """Lines with one or two characters removed, replaced or inserted at random."""
+    chance, lines = random.Random(seed), list(lines)
+    slips = [*'{}[]",:\\ \t\0-+.0129eEtTZuaF/é😀', "", "", "null", '""', "\\u0041"]
+
+    def slip(line: str) -> str:
+        place = chance.randrange(len(line) + 1)
+        return line[:place] + chance.choice(slips) + line[place + chance.randrange(2) :]
+
+    once = (slip(chance.choice(lines)) for _ in range(count))
+    return [slip(line) if chance.random() < 0.3 else line for line in once]
+
+
 def push_row(number: int, **changes) -> dict:
     """A typed push; times may be given as text."""
     row = {

@@ -11,7 +11,7 @@ from eventlake import schemas
 from eventlake.operators.events import InvalidInput, parse_events, validate_events
 from eventlake.operators.flatten import DROPPED, REJECTED, flatten, route
 from tests.brute_force import reject_reason
-from tests.samples import MISSING, archive_frame, event_line, mutated_lines, unusual_lines
+from tests.samples import MISSING, archive_frame, event_line, mistyped, mutated_lines, unusual_lines
 from tests.support import assert_same_rows, physical_plan
 
 ALL_LINES = [*mutated_lines(), *unusual_lines()]
@@ -25,6 +25,7 @@ def flat_row(spark, kind, **changes):
 def test_reasons_equal_those_of_a_plain_python_check(spark):
     # Extensions of JSON that some parsers accept.
     lines = ALL_LINES + [event_line("WatchEvent")[:-1] + end for end in (',"x":NaN}', ",}")]
+    lines += mistyped(map(event_line, schemas.PAYLOAD_SHAPES), 10_000)
     reasons = dict(parse_events(archive_frame(spark, lines)).select("line_id", "reason").collect())
     assert not [line for n, line in enumerate(lines) if reasons[n] != reject_reason(line)]
     assert set(reasons.values()) == {None, "bad_json", "bad_envelope", "bad_payload"}
