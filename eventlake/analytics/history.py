@@ -12,6 +12,8 @@ from eventlake.session import materialize
 
 # The ``before`` of a push that starts a branch.
 NO_COMMIT = bytes(HASH_BYTES)
+# The hash comes first because Spark sorts fastest when the leading key rarely ties.
+_HEAD_KEY = ["head", "repo_id"]
 
 
 def repo_name_history(push: DataFrame) -> DataFrame:
@@ -55,10 +57,10 @@ def push_chain_breaks(push: DataFrame) -> DataFrame:
     tallies = pushes.groupBy("repo_id", "slice", verdict.alias("verdict"), unexplained).count()
     tallies = materialize(tallies.withColumn("head", F.col("push.before")), "tallies")
 
-    key = ["repo_id", "head"]
-    wanted = materialize(tallies.select(*key).dropna().distinct(), "wanted")
-    first_seen = sliced.join(wanted, key, "left_semi").groupBy(*key).agg(F.min(here).alias("seen"))
-    looked_up = tallies.join(materialize(first_seen, "heads"), key, "left")
+    wanted = materialize(tallies.select(_HEAD_KEY).dropna().distinct(), "wanted")
+    sightings = sliced.join(wanted, _HEAD_KEY, "left_semi")
+    first_seen = sightings.groupBy(_HEAD_KEY).agg(F.min(here).alias("seen"))
+    looked_up = tallies.join(materialize(first_seen, "heads"), _HEAD_KEY, "left")
     by_lookup = F.when(F.col("seen") < F.col("push"), "from_older").otherwise("unknown_parent")
     final = F.coalesce("verdict", by_lookup)
     return looked_up.groupBy("repo_id").agg(
@@ -76,13 +78,13 @@ def push_chain_roots(push: DataFrame) -> DataFrame:
     the same repository strictly earlier, by time and then id.
     """
     first_push = F.min(F.struct("created_at", "id", "before")).alias("first")
-    heads = push.groupBy("repo_id", "head").agg(first_push).select("repo_id", "head", "first.*")
+    heads = push.groupBy(*_HEAD_KEY).agg(first_push).select(*_HEAD_KEY, "first.*")
     heads = materialize(heads, "heads")
 
     pushed = F.struct("created_at", "id")
     parents = heads.select("repo_id", F.col("head").alias("before"), pushed.alias("parent_pushed"))
     repo = F.col("repo_id").cast("string").cast("binary")
-    links = heads.join(parents, ["repo_id", "before"], "left").select(
+    links = heads.join(parents, ["before", "repo_id"], "left").select(
         "repo_id",
         "created_at",
         "id",

@@ -55,8 +55,7 @@ def pushes_by_hour(push: DataFrame, order: str = "hour") -> DataFrame:
     orders = {"hour": ["hour"], "count": ["cnt", "hour"]}
     if order not in orders:
         raise ValueError(f"unknown order {order!r}; choose from {', '.join(orders)}")
-    # There are at most 24 groups, so sorting them needs no shuffle of its own.
-    return _hour_counts(push).coalesce(1).sortWithinPartitions(*orders[order])
+    return _hour_counts(push).orderBy(*orders[order])
 
 
 def top_repos(push: DataFrame, k: int = 5) -> DataFrame:
@@ -117,12 +116,13 @@ def look_up(
     return rows
 
 
-def run_sql(push: DataFrame, statement: str) -> DataFrame:
-    """Run Spark SQL in which ``push`` names the ten typed columns.
+def run_sql(push: DataFrame, statement: str, **others: DataFrame) -> DataFrame:
+    """Run Spark SQL in which ``push`` names the ten typed columns, beside any ``others``.
 
     A faulty statement raises Spark's own error. Time functions follow the session's zone.
     """
-    push.select(*PUSH.columns).createOrReplaceTempView("push")
+    for name, rows in {"push": push.select(*PUSH.columns), **others}.items():
+        rows.createOrReplaceTempView(name)
     return push.sparkSession.sql(statement)
 
 

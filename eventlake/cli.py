@@ -22,7 +22,7 @@ from eventlake.sources.calendar import Period
 from eventlake.storage.indexes import read_indexes
 from eventlake.storage.layouts import LAYOUTS, Layout, find_layout
 from eventlake.storage.store import Store
-from eventlake.storage.table import Table
+from eventlake.storage.table import REJECTS, Table
 from eventlake.streaming import ingest, summaries
 from eventlake.streaming.sources import stream_archives, stream_push_files
 
@@ -66,6 +66,7 @@ ARGUMENTS = {
     "--chunk-days": {"type": int, "default": 7, "help": "width of a time chunk"},
     "--months": {"nargs": 2, "default": [], "metavar": "YYYY-MM", "help": "range to accept"},
     "--indexes": {"metavar": "WILDCARD", "help": "read monthly indexes, such as push*"},
+    "--also": {"nargs": 2, "action": "append", "metavar": ("NAME", "TABLE"), "help": "more tables"},
     "--login": {"required": True, "help": "actor to count"},
     "--owner": {"help": "repository owner to count; default: the login"},
     "--between": {"nargs": 2, "default": [], "metavar": "TIME", "help": "half-open time range"},
@@ -248,10 +249,11 @@ def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     return compare.compare_answers(tables, _parameters(args))
 
 
-@command("sql", "table", "statement", "--indexes")
+@command("sql", "table", "statement", "--indexes", "--also")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer an SQL query."""
-    return workload.run_sql(_pushes(spark, args), args.statement)
+    others = {name: Table.open(spark, path).read() for name, path in args.also or ()}
+    return workload.run_sql(_pushes(spark, args), args.statement, **others)
 
 
 @command("preview", "table", "--limit", "--indexes")
@@ -286,6 +288,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+@command("rejects", "out")
+def _rejects(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the lines that were set aside from a table or a conversion."""
+    return Store(spark, args.out).section(REJECTS)
+
+
 @command("unused", "out")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of a table or output that its current content no longer needs."""

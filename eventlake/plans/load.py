@@ -17,14 +17,13 @@ from eventlake.schemas import ISSUE, KINDS, PUSH, Kind
 from eventlake.session import cached
 from eventlake.sources.flat_files import FlatSource, holds, lines_of, open_flat_files
 from eventlake.storage.layouts import FILE_MONTH, PLAIN, Layout, find_layout
-from eventlake.storage.table import REJECTS, Table
+from eventlake.storage.table import Table
 
 IMPORTS = "imports"
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
 EVENT_TABLES = {"push_event": PUSH, "issue_event": ISSUE}
 LENIENT_COLUMNS = ("size", "distinct_size")
-REJECT_COLUMNS = ("line_id", "file_path", "reason", "line")
 
 _REASONS = (*LINE_FAULTS, "bad_file_month", "out_of_range")
 
@@ -80,7 +79,7 @@ def import_files(
         if not lenient:
             rows = rows.join(report.where(F.col("status") == REFUSED), "file_path", "left_anti")
         table.append(rows)
-        quarantine(table, lines)
+        table.quarantine(lines)
     return report
 
 
@@ -104,12 +103,6 @@ def check_lines(lines: DataFrame, table: Table, optional: tuple[str, ...] = ())
     return rows.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def quarantine(table: Table, checked: DataFrame) -> None:
-    """Add the lines that have a ``reason`` to the table's ``rejects``."""
-    rejects = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    table.add(REJECTS, rejects.hint("rebalance"))
-
-
 def file_states(table: Table) -> DataFrame:
     """The latest report on each file that any import of the table has seen."""
     reports = table.section(IMPORTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.times import utc_day
 from eventlake.operators.records import parse_records, split_records
-from eventlake.plans.load import check_lines, quarantine
+from eventlake.plans.load import check_lines
 from eventlake.schemas import PUSH
 from eventlake.session import cached, materialize
 from eventlake.sources.flat_files import FlatSource, lines_of, open_flat_files
@@ -36,7 +36,7 @@ def merge_pushes(
     """
     checked = check_lines(lines_of(open_flat_files(table.spark, source, pattern)), table)
     with cached(checked) as lines, table.change():
-        quarantine(table, lines)
+        table.quarantine(lines)
         winner = F.max_by(F.struct(*table.columns), F.struct(*latest_by)).alias("winner")
         latest = lines.where(F.col("reason").isNull()).groupBy("id").agg(winner)
         winners = materialize(table.layout.with_partition(latest.select("winner.*")), "winners")

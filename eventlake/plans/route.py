@@ -12,7 +12,6 @@ from eventlake.functions.times import month_text, utc_day
 from eventlake.operators.events import REJECT_COLUMNS
 from eventlake.operators.flatten import REJECTED, route
 from eventlake.operators.records import typed_events
-from eventlake.plans.load import quarantine
 from eventlake.schemas import DEFAULT_KINDS, KINDS, Kind
 from eventlake.session import cached
 from eventlake.sources.archives import ArchiveSource, open_archives
@@ -88,4 +87,4 @@ def load_archives(table: Table, source: ArchiveSource, period: Period | None = N
     checked = typed.withColumn("line", F.when(~is_good, F.col("line")))
     with cached(checked) as rows, table.change():
         table.append(rows.where(is_good))
-        quarantine(table, rows.withColumnRenamed("file_name", "file_path"))
+        table.quarantine(rows.withColumnRenamed("file_name", "file_path"))

@@ -21,6 +21,11 @@ ROWS = "rows"
 REJECTS = "rejects"
 STATISTICS = "statistics"
 
+REJECT_SCHEMA = (
+    "line_id bigint, file_path string, received_at timestamp, reason string, line string"
+)
+MAX_LOOSE_REJECT_FOLDERS = 100
+
 
 class Table(Store):
     """Rows in one layout, kept together with their import reports, rejects and statistics.
@@ -132,6 +137,23 @@ class Table(Store):
         """Take some partitions, or all rows, out of the table."""
         self.retire(ROWS, self._among(partitions))
 
+    def quarantine(self, lines: DataFrame) -> None:
+        """Add the lines that have a ``reason`` to the table's ``rejects``."""
+        schema = T.StructType.fromDDL(REJECT_SCHEMA)
+        rejects = lines.where(F.col("reason").isNotNull()).to(schema)
+        with self.change():
+            self.declare(REJECTS, schema)
+            if rejects.isEmpty():
+                return
+            # A stream adds a folder with each batch, so every so often the newer ones are merged.
+            merged = self.notes.get("merged_reject_folders", 0)
+            loose = {partition_of(folder)["write"] for folder in self.folders(REJECTS)[merged:]}
+            if len(loose) >= MAX_LOOSE_REJECT_FOLDERS:
+                rejects = rejects.union(self.section(REJECTS, lambda p: p["write"] in loose))
+                self.retire(REJECTS, lambda p: p["write"] in loose)
+                self.notes["merged_reject_folders"] = merged + 1
+            self.add(REJECTS, rejects.hint("rebalance"))
+
     def _among(self, partitions: Collection[str] | None) -> PartitionFilter:
         column = self.layout.partition_by
         return lambda found: partitions is None or column is None or found[column] in partitions

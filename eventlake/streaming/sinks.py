@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.schemas import PUSH
 from eventlake.session import settings
-from eventlake.storage.store import WRITE_SETTINGS, partition_of
-from eventlake.storage.table import REJECTS, Table
-
-MAX_LOOSE_FOLDERS = 100
+from eventlake.storage.store import WRITE_SETTINGS
+from eventlake.storage.table import Table
 
 # State is kept on the executors' disks, and only its changes are uploaded with each batch.
 STATE_SETTINGS = {
@@ -70,17 +67,7 @@ def update_table(
 
 def set_rejects_aside(table: Table, parsed: DataFrame) -> DataFrame:
     """Add the lines that have a ``reason`` to the table's ``rejects``, and return the others."""
-    rejects = parsed.where(F.col("reason").isNotNull()).drop(*PUSH.columns)
-    table.declare(REJECTS, rejects.schema)
-    if not rejects.isEmpty():
-        # Each batch adds a folder. Every so often, those since the last merged one are merged.
-        merged = table.notes.get("merged_reject_folders", 0)
-        loose = {partition_of(folder)["write"] for folder in table.folders(REJECTS)[merged:]}
-        if len(loose) >= MAX_LOOSE_FOLDERS:
-            rejects = rejects.unionByName(table.section(REJECTS, lambda p: p["write"] in loose))
-            table.retire(REJECTS, lambda p: p["write"] in loose)
-            table.notes["merged_reject_folders"] = merged + 1
-        table.add(REJECTS, rejects.hint("rebalance"))
+    table.quarantine(parsed)
     return parsed.where(F.col("reason").isNull())
 
 

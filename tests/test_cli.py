@@ -60,6 +60,8 @@ def test_rebuild_and_repair(run, capsys):
     run("import @flat @push --lenient")
     run("dedup @push @clean")
     assert len(run("preview @clean --limit 9")) == 1
+    surplus = "'SELECT id FROM push EXCEPT ALL SELECT id FROM clean'"
+    assert run(f"sql @push {surplus} --also clean @clean") == [(1,)]
     assert run("merge @flat @push") == [("replaced", 1)]
     assert [row.in_both for row in run("reconcile @flat @push")] == [1]
     run("unused @push")
@@ -71,6 +73,8 @@ def test_streams(run):
     assert run("sql @indexes 'SELECT id FROM push' --indexes 'push*'") == [(1,)]
     run("stream dedup @flat @distinct")
     assert len(run("preview @distinct")) == 1
+    run("import @flat @distinct --lenient")
+    assert len(run("rejects @distinct")) == 2
     run("stream-archives @archives @tables")
 
 

@@ -85,7 +85,7 @@ def test_months_outside_the_bounds_refuse_their_file(spark, folder, path, layout
 
 
 @pytest.mark.parametrize(
-    "step", [(Table, "append"), (load, "quarantine"), (files, "create_text")], ids=lambda s: s[1]
+    "step", [(Table, "append"), (Table, "quarantine"), (files, "create_text")], ids=lambda s: s[1]
 )
 def test_a_stop_neither_loses_nor_doubles_a_file(spark, folder, path, monkeypatch, step):
     def stop(*_):

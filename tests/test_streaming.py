@@ -17,7 +17,7 @@ from eventlake.queries.statements import statements
 from eventlake.sources.dataset import Dataset
 from eventlake.storage.indexes import read_indexes, read_quarantine
 from eventlake.storage.table import Table
-from eventlake.streaming import ingest, sinks, summaries
+from eventlake.streaming import ingest, summaries
 from eventlake.streaming.sources import stream_archives, stream_push_files
 from tests.samples import archive_frame, event_line, push_line, write_lines
 from tests.support import assert_same_as_sql, assert_same_rows, data_files, utc
@@ -149,7 +149,7 @@ def test_deduplicated_chunks_are_compacted_as_batches_add_up(spark, deliver):
 
 
 def test_reject_folders_are_merged_as_batches_add_up(spark, deliver, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_LOOSE_FOLDERS", 2)
+    monkeypatch.setattr("eventlake.storage.table.MAX_LOOSE_REJECT_FOLDERS", 2)
     for day in range(1, 8):
         path = deliver(summaries.stream_actor_sessions, f"2018-09-0{day}", [f"junk {day}"])
     table = Table.open(spark, path)
