@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import HASH_BYTES, hash_text
 from eventlake.operators.forests import resolve_roots
+from eventlake.operators.joins import join_lookup
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.session import materialize
 
@@ -31,7 +32,7 @@ def repo_name_history(push: DataFrame) -> DataFrame:
 
     # Most repositories keep their name, and their pushes need no sorting.
     steady = repos.where(~F.col("renamed")).select("repo_id", F.lit(1).alias("version"), "only.*")
-    renamed = push.join(repos.where("renamed"), "repo_id", "left_semi")
+    renamed = join_lookup(push, repos.where("renamed"), ["repo_id"], "left_semi")
     return _name_runs(renamed).unionByName(steady, allowMissingColumns=True)
 
 
@@ -58,9 +59,9 @@ def push_chain_breaks(push: DataFrame) -> DataFrame:
     tallies = materialize(tallies.withColumn("head", F.col("push.before")), "tallies")
 
     wanted = materialize(tallies.select(_HEAD_KEY).dropna().distinct(), "wanted")
-    sightings = sliced.join(wanted, _HEAD_KEY, "left_semi")
+    sightings = join_lookup(sliced, wanted, _HEAD_KEY, "left_semi")
     first_seen = sightings.groupBy(_HEAD_KEY).agg(F.min(here).alias("seen"))
-    looked_up = tallies.join(materialize(first_seen, "heads"), _HEAD_KEY, "left")
+    looked_up = join_lookup(tallies, materialize(first_seen, "heads"), _HEAD_KEY, "left")
     by_lookup = F.when(F.col("seen") < F.col("push"), "from_older").otherwise("unknown_parent")
     final = F.coalesce("verdict", by_lookup)
     return looked_up.groupBy("repo_id").agg(
@@ -84,7 +85,7 @@ def push_chain_roots(push: DataFrame) -> DataFrame:
     pushed = F.struct("created_at", "id")
     parents = heads.select("repo_id", F.col("head").alias("before"), pushed.alias("parent_pushed"))
     repo = F.col("repo_id").cast("string").cast("binary")
-    links = heads.join(parents, ["before", "repo_id"], "left").select(
+    links = join_lookup(heads, parents, ["before", "repo_id"], "left").select(
         "repo_id",
         "created_at",
         "id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.components import connected_components
 from eventlake.operators.events import event_time, valid_events
 from eventlake.operators.forests import resolve_roots
+from eventlake.operators.joins import join_lookup
 from eventlake.schemas import FORK
 from eventlake.session import materialize
 
@@ -39,7 +40,7 @@ def repo_communities(push: DataFrame) -> DataFrame:
     pairs = materialize(push.select("actor_id", "repo_id").distinct(), "pairs")
     # Linking an actor's repositories to one of them connects the same as linking all pairs.
     anchors = pairs.groupBy("actor_id").agg(F.min("repo_id").alias("anchor"))
-    links = pairs.join(materialize(anchors, "anchors"), "actor_id")
+    links = join_lookup(pairs, materialize(anchors, "anchors"), ["actor_id"])
     components = connected_components(links.select("repo_id", "anchor"))
 
     repos = pairs.select(F.col("repo_id").alias("node")).distinct()
@@ -49,5 +50,5 @@ def repo_communities(push: DataFrame) -> DataFrame:
     communities = members.groupBy("component").agg(
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )
-    described = members.join(materialize(communities, "communities"), "component")
+    described = join_lookup(members, materialize(communities, "communities"), ["component"])
     return described.select(F.col("node").alias("repo_id"), "community", "community_size")

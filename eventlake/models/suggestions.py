@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.events import event_time, valid_events
 from eventlake.operators.frames import top_per_group
+from eventlake.operators.joins import join_lookup
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.schemas import FORK, WATCH
 from eventlake.session import materialize
@@ -45,7 +46,7 @@ def recommend_repos(liked: DataFrame, k: int = 10, smoothing: float = 50.0) -> D
     actors = _most_telling(liked, shelves, k, smoothing)
 
     # At most `own` entries of a shelf are ruled out, so its first `k + own` hold the best k others.
-    candidates = _positions(actors, k).join(shelves, ["shelf", "position"])
+    candidates = join_lookup(_positions(actors, k), shelves, ["shelf", "position"])
     because_of = F.when(F.col("shelf") != _POPULAR, F.col("telling"))
     scored = candidates.groupBy("actor_id", "repo_id").agg(
         F.max("score").alias("score"), F.max(because_of).alias("because_of")
@@ -62,17 +63,18 @@ def _shelves(liked: DataFrame, smoothing: float) -> DataFrame:
 
     # An actor links their latest repository with each of their others, in both directions.
     latest = F.max(F.struct("time", "repo_id"))["repo_id"].alias("latest")
-    links = liked.join(materialize(liked.groupBy("actor_id").agg(latest), "latest"), "actor_id")
+    actors = materialize(liked.groupBy("actor_id").agg(latest), "latest")
+    links = join_lookup(liked, actors, ["actor_id"])
     ends = [("latest", "repo_id"), ("repo_id", "latest")]
     both = [F.struct(F.col(a).alias("shelf"), F.col(b).alias("repo_id")) for a, b in ends]
     pairs = links.where(F.col("repo_id") != F.col("latest")).select(F.inline(F.array(*both)))
-    linked = (
+    repeated = (
         pairs.groupBy(F.col("shelf").cast("string").alias("shelf"), "repo_id")
         .agg((F.count("*") - 1).alias("support"))
         .where(F.col("support") > 0)
-        .join(popular, "repo_id")
-        .withColumn("score", F.col("score") + F.col("support"))
     )
+    linked = join_lookup(repeated, popular, ["repo_id"])
+    linked = linked.withColumn("score", F.col("score") + F.col("support"))
 
     entries = linked.unionByName(popular.withColumn("shelf", F.lit(_POPULAR)), True)
     ordered = SlicedOrder("shelf", ["shortfall", "repo_id"])
@@ -93,7 +95,7 @@ def _most_telling(liked: DataFrame, shelves: DataFrame, k: int, smoothing: float
     )
     best = F.max(F.when(F.col("focus").isNotNull(), F.struct("focus", "repo_id")))
     return (
-        liked.join(materialize(focus, "focus"), "repo_id", "left")
+        join_lookup(liked, materialize(focus, "focus"), ["repo_id"], "left")
         .groupBy("actor_id")
         .agg(F.count("*").alias("own"), best["repo_id"].alias("telling"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.blocks import BLOCK_ROWS, fill_blocks, map_blocks
+from eventlake.operators.joins import join_lookup
 from eventlake.session import materialize
 
 # Tasks receive these functions with their closure, so executors need not have the package.
@@ -54,7 +55,7 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
 
 def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their component, where they have one."""
-    found = rows.join(components.toDF(column, "renamed"), column, "left")
+    found = join_lookup(rows, components.toDF(column, "renamed"), [column], "left")
     return found.withColumn(column, F.coalesce("renamed", column)).select(*rows.columns)
 
 

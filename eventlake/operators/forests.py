@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.blocks import BLOCK_ROWS, fill_blocks, map_blocks
+from eventlake.operators.joins import join_lookup
 from eventlake.session import materialize
 
 # Tasks receive these functions with their closure, so executors need not have the package.
@@ -70,7 +71,7 @@ def _waiting(paths: DataFrame) -> DataFrame:
 def _jump(paths: DataFrame, junctions: DataFrame) -> DataFrame:
     """Extend each open path by the path of the node at which it ends."""
     onward = junctions.toDF("ancestor", "further", "steps", "ends")
-    extended = _waiting(paths).join(onward, "ancestor", "left")
+    extended = join_lookup(_waiting(paths), onward, ["ancestor"], "left")
     is_root = F.col("ends").isNull()
     return paths.where("settled").unionByName(
         extended.select(

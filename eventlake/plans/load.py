@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from eventlake.functions.text import base_name
 from eventlake.functions.times import partition_name, utc_month
 from eventlake.operators.frames import union_all
+from eventlake.operators.joins import join_lookup
 from eventlake.operators.records import LINE_FAULTS, parse_records
 from eventlake.plans.upkeep import finish_table
 from eventlake.schemas import ISSUE, KINDS, PUSH, Kind
@@ -65,8 +66,8 @@ def import_files(
     kind = _kind_of(table)
     files = open_flat_files(table.spark, source, pattern)
     if resume and table.has(IMPORTS):
-        loaded = table.section(IMPORTS).where(F.col("status") == LOADED).select("file_path")
-        files = files.narrow(lambda rows: rows.join(loaded, "file_path", "left_anti"))
+        loaded = table.section(IMPORTS).where(F.col("status") == LOADED)
+        files = files.narrow(lambda rows: join_lookup(rows, loaded, ["file_path"], "left_anti"))
 
     checked = check_lines(lines_of(files, kind), table, LENIENT_COLUMNS if lenient else ())
     with cached(checked) as lines, table.change():
@@ -77,7 +78,8 @@ def import_files(
 
         rows = lines.where(F.col("reason").isNull())
         if not lenient:
-            rows = rows.join(report.where(F.col("status") == REFUSED), "file_path", "left_anti")
+            refused = report.where(F.col("status") == REFUSED)
+            rows = join_lookup(rows, refused, ["file_path"], "left_anti")
         table.append(rows)
         table.quarantine(lines)
     return report

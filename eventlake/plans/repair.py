@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import utc_day
+from eventlake.operators.joins import join_lookup
 from eventlake.operators.records import parse_records, split_records
 from eventlake.plans.load import check_lines
 from eventlake.schemas import PUSH
@@ -43,10 +44,10 @@ def merge_pushes(
 
         # Finding the stored rows reads only their ids.
         keys = ["id", *table.layout.partition_columns]
-        hits = table.read().select(*keys).join(winners, "id", "left_semi").distinct()
+        hits = join_lookup(table.read().select(*keys), winners, ["id"], "left_semi").distinct()
         hits = materialize(hits, "hits")
         touched = table.partitions_of(hits.unionByName(winners.select(*keys)))
-        kept = table.read(touched).join(winners, "id", "left_anti")
+        kept = join_lookup(table.read(touched), hits, ["id"], "left_anti")
         table.replace(kept.unionByName(winners), touched)
 
         replaced = hits.select("id", F.lit("replaced").alias("outcome")).distinct()

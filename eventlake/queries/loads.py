@@ -54,8 +54,9 @@ def load_columnar(spark: SparkSession, data_dir: str, codec: str = "zstd") -> Da
 def load_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the 48 partitions of 2015 to 2018 holds, empty ones included."""
     table = _loaded(spark, data_dir, layouts.find_layout(layouts.MONTHLY, months=FOUR_YEARS))
-    stored = table.read().groupBy("partition_name")
-    held = stored.agg(row_count(), F.sum("size").alias("total_size"), *time_span())
+    # Sizes may use all 64 bits, so a partial sum could overflow where the total does not.
+    total_size = F.sum(F.col("size").cast("decimal(19)")).cast("bigint").alias("total_size")
+    held = table.read().groupBy("partition_name").agg(row_count(), total_size, *time_span())
     months = Period(2015, 2018, day=1).days(spark)
     declared = months.select(partition_name("day").alias("partition_name"))
     return declared.join(held, "partition_name", "left").fillna(0)

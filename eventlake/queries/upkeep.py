@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.frames import union_all, with_hex_hashes
+from eventlake.operators.joins import join_lookup
 from eventlake.plans import repair, upkeep
 from eventlake.queries.measures import row_count, time_span
 from eventlake.schemas import PUSH
@@ -39,7 +40,7 @@ def merge_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     table = Table.from_rows(dataset.push(), scratch_path(spark, "push"), MONTHLY)
     outcomes = repair.merge_pushes(table, dataset.flat_files(), latest_by=["line_id"])
-    rows = table.read().select(*PUSH.columns).join(outcomes, "id", "left")
+    rows = join_lookup(table.read().select(*PUSH.columns), outcomes, ["id"], "left")
     return with_hex_hashes(rows.fillna("kept", "outcome"))
 
 

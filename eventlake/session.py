@@ -20,9 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Split a hot join key even where that costs the next step a shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
 # Adaptive execution merges shuffle partitions that are too small but cannot split those of an
 # aggregation, so a cluster starts from many.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
@@ -79,14 +76,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, until the application ends, and read them back.
 
-    The result outlives any executor and has no lineage. It also makes a good join side: Spark
-    knows its true size, so it broadcasts it only when it is small, and otherwise shuffles it
-    afresh, which adaptive execution needs in order to split a hot key on the other side.
+    The result outlives any executor and has no lineage, and Spark knows its true size.
     """
     spark = rows.sparkSession
     path = f"{make_temporary_folder(spark, scratch_path(spark, label))}/rows"
-    with settings(spark, SKEW_SETTINGS):
-        rows.write.options(**options or {}).parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

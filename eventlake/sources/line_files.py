@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.operators.joins import join_lookup
 from eventlake.session import cores, settings
 from eventlake.sources.bodies import is_readable
 from eventlake.storage.files import qualified_uri
@@ -47,7 +48,8 @@ class LineTable:
         if self.listing is None and condition is None:
             return self
         listing = self.files() if condition is None else self.files().where(condition)
-        return replace(self, rows=self.rows.join(listing, self.key, "left_semi"), listing=listing)
+        rows = join_lookup(self.rows, listing, [self.key], "left_semi")
+        return replace(self, rows=rows, listing=listing)
 
     def files(self) -> DataFrame:
         """One row per file."""

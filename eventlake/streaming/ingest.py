@@ -79,7 +79,7 @@ def stream_dedup(
             pushes = set_rejects_aside(table, batch).select(*PUSH.columns)
             stored = table.read(table.partitions_of(pushes))
             # Spark can broadcast a small batch's ids, and then shuffles no stored row but these.
-            suspects = stored.join(pushes.select("id"), "id", "left_semi")
+            suspects = stored.join(pushes.select("id").distinct(), "id", "left_semi")
             table.append(pushes.distinct().join(suspects, PUSH.columns, "left_anti"))
         appends = table.writes_per_partition()
         if crowded := {chunk for chunk, count in appends.items() if count >= max_appends}:

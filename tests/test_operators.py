@@ -8,9 +8,27 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_components
 from eventlake.operators.forests import resolve_roots
+from eventlake.operators.joins import join_lookup
 from eventlake.operators.ordered import SlicedOrder
 from tests.brute_force import least_connected, walk_to_root
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_splits_copies(spark, many_tasks, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, 8).when(number % 5 > 0, number)
+    rows = spark.range(0, 9000, numPartitions=30).select(key.alias("key"))
+    lookup = spark.range(1, 9000, 2).select(number.cast("int").alias("key"), "id")
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 3000
+
+
+def test_a_small_lookup_is_broadcast(spark):
+    plan = physical_plan(join_lookup(spark.range(10**12), spark.range(10), ["id"]))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
 def test_sliced_windows_equal_whole_ones_and_split_a_hot_key(spark, many_tasks):
