@@ -36,6 +36,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     * ``bad_envelope``: a key common to all events is missing or has the wrong type;
     * ``bad_payload``: a key that the event's type requires is missing or has the wrong type.
 
+    ``event.id`` and a pull request's owners are variants; cast them to string for their text.
     Works on batches and streams alike.
     """
     return _parsed(lines, tuple(PAYLOAD_SHAPES))

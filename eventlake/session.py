@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
 # Adaptive execution merges shuffle partitions that are too small but cannot split those of an
 # aggregation, so a cluster starts from many.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
+# The most cores counted on from a cluster that grows on demand.
+ELASTIC_CORES = 2048
 
 
 def build_session(
@@ -40,8 +42,11 @@ def build_session(
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once, or can be expected to once it has grown."""
+    now = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        return now
+    return max(now, min(int(spark.conf.get("spark.sql.shuffle.partitions")), ELASTIC_CORES))
 
 
 @contextmanager

@@ -43,19 +43,13 @@ def preferred_source(spark: SparkSession, folder: str | None, host: str) -> str:
 
 def scan_calendar(spark: SparkSession, source: ArchiveSource, period: Period) -> DataFrame:
     """Every archive of the period: whether it is ``present``, and its ``line_count``."""
-    archives = open_archives(spark, source, period)
-    counts = archives.lines().groupBy("file_name").agg(F.count("line").alias("lines"))
-    listed = archives.files().select("file_name", F.lit(True).alias("listed")).distinct()
-    found = listed.join(counts, "file_name", "left")
-    return (
-        period.archives(spark)
-        .join(found, "file_name", "left")
-        .select(
-            "file_name",
-            "hour_start",
-            F.col("listed").isNotNull().alias("present"),
-            F.coalesce("lines", F.lit(0)).alias("line_count"),
-        )
+    found = open_archives(spark, source, period).line_counts()
+    expected = period.archives(spark).join(found, "file_name", "left")
+    return expected.select(
+        "file_name",
+        "hour_start",
+        F.col("line_count").isNotNull().alias("present"),
+        F.zeroifnull("line_count").alias("line_count"),
     )
 
 

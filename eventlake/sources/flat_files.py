@@ -46,10 +46,7 @@ def scan_dataset(
     spark: SparkSession, source: FlatSource, pattern: str = "", kind: Kind = PUSH
 ) -> DataFrame:
     """Each matching file, whether an import of ``kind`` takes or skips it, and its line count."""
-    files = open_flat_files(spark, source, pattern)
-    lines = files.lines().select("file_path", F.lit(1).alias("lines"))
-    listed = files.files().select("file_path", F.lit(0).alias("lines"))
-    counts = lines.unionByName(listed).groupBy("file_path").agg(F.sum("lines").alias("line_count"))
+    counts = open_flat_files(spark, source, pattern).line_counts()
     action = F.when(holds(kind), "import").otherwise("skip")
     return counts.select("file_path", action.alias("action"), "line_count")
 

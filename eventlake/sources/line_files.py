@@ -19,7 +19,7 @@ from eventlake.sources.bodies import is_readable
 from eventlake.storage.files import qualified_uri
 from eventlake.storage.store import listing_settings
 
-# Larger files do not fit in one row. They are not checked ahead, and fail the job if damaged.
+# Larger files are too big for one row. They are not checked ahead, and fail the job if damaged.
 MAX_CHECKED_BYTES = 256 << 20
 
 
@@ -64,6 +64,13 @@ class LineTable:
             rows = rows.repartition(cores(rows.sparkSession), "line_id")
         return rows.select("line_id", self.key, "line")
 
+    def line_counts(self) -> DataFrame:
+        """The name and ``line_count`` of each of the ``files``."""
+        counts = self.rows.groupBy(self.key).agg(F.count("*").alias("line_count"))
+        if self.listing is None:
+            return counts
+        return self.listing.select(self.key).distinct().join(counts, self.key, "left").fillna(0)
+
 
 @dataclass(frozen=True)
 class LineFolder:
@@ -104,6 +111,12 @@ class LineFolder:
         return scan.select("path", F.col("content").alias("body"))
 
     def lines(self) -> DataFrame:
+        return self._as_table().lines()
+
+    def line_counts(self) -> DataFrame:
+        return self._as_table().line_counts()
+
+    def _as_table(self) -> LineTable:
         spark, sizes = self.listing.sparkSession, self._sizes()
         checked = [path for path, size in sizes.items() if size <= MAX_CHECKED_BYTES]
         damaged = _damaged(spark, checked) if self.verify and checked else set()
@@ -114,7 +127,7 @@ class LineFolder:
             rows = rows.unionByName(names, allowMissingColumns=True)
         # One task has to decompress a gzip file, even if it is far more than a core's share.
         lopsided = max(sizes.values(), default=0) * cores(spark) > 2 * sum(sizes.values())
-        return LineTable(self.key, rows, deal_out=lopsided).lines()
+        return LineTable(self.key, rows, self.files(), deal_out=lopsided)
 
     def _sizes(self) -> dict[str, int]:
         """One entry per file, as in the file index that Spark itself keeps in memory."""
