@@ -6,7 +6,7 @@ into a string field. A ``VARIANT`` keeps both differences, at several times the
 and ``conforms`` are for the few others.
 
 Both of Spark's parsers stop after the first value and ignore what follows. To notice trailing
-text, a line is parsed inside ``[line, checksum]``, and the checksum must come out second.
+text, a line is parsed inside ``[line, hash of line]``, and the hash must come out second.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def merge_shapes(left: Shape, right: Shape) -> Shape:
 
 def quick_parse(line: Column, shape: dict) -> Column:
     """The line parsed by ``from_json``. Store this in a column and pass it to ``quick_value``."""
-    wrapped = F.concat(F.lit('{"pair":['), line, F.lit(',{"":'), _checksum(line), F.lit("}]}"))
+    wrapped = F.concat(F.lit('{"pair":['), line, F.lit(',{"":'), _line_hash(line), F.lit("}]}"))
     schema = spark_type({"pair": [{**shape, "": STRING}], "fault": STRING})
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
@@ -61,7 +61,7 @@ def quick_parse(line: Column, shape: dict) -> Column:
 def quick_value(parsed: Column, line: Column, shape: dict) -> Column:
     """The line as a struct; null unless it is one JSON object that was read without fault."""
     value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
-    is_whole = parsed["fault"].isNull() & (end[""] == _checksum(line))
+    is_whole = parsed["fault"].isNull() & (end[""] == _line_hash(line))
     return F.when(is_whole, F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)]))
 
 
@@ -80,10 +80,10 @@ def surely_conforms(value: Column, shape: Shape) -> Column:
 
 def exact_parse(line: Column, use: Callable[[Column], Column]) -> Column:
     """``use(document)``, for the line as a variant if it is exactly one JSON value, else null."""
-    wrapped = F.concat(F.lit("["), line, F.lit(","), _checksum(line), F.lit("]"))
+    wrapped = F.concat(F.lit("["), line, F.lit(","), _line_hash(line), F.lit("]"))
 
     def document(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _checksum(line)
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _line_hash(line)
         return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
     # Lambdas over a one-element array name a value, so that it is computed once for all its uses.
@@ -116,7 +116,7 @@ def conforms(document: Column, shape: Shape, path: str = "$") -> Column:
     return reduce(and_, checks)
 
 
-def _checksum(line: Column) -> Column:
+def _line_hash(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 
 
