@@ -37,7 +37,10 @@ class Dataset:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", max_files).parquet(pattern)
+        rows = reader.option("maxFilesPerTrigger", max_files).parquet(pattern)
+        if name == "archive_lines" and self.archives().deal_out:
+            return rows.repartition(cores(self.spark), "line_id")
+        return rows
 
     def push(self) -> DataFrame:
         return self.table("push")

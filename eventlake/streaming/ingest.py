@@ -51,7 +51,7 @@ def stream_convert_archives(
     """
     hourly = lines.where(archive_day(F.col("file_name")).isNotNull())
     rows = by_event_month(route(hourly, kinds)).where(F.col("kind") != DROPPED)
-    return append_files(rows, out, ROUTED_PARTITIONS, every)
+    return append_files(rows.hint("rebalance", *ROUTED_PARTITIONS), out, ROUTED_PARTITIONS, every)
 
 
 def read_converted(spark: SparkSession, out: str) -> DataFrame:

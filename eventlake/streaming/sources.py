@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schemas import PUSH
+from eventlake.session import cores
 from eventlake.sources.line_files import decoded, path_below, without_cr
 
 MAX_FILES_PER_BATCH = 1000
 
+# How much of a gzip file one task parses. JSON packs far more work into a byte than CSV does.
+_ARCHIVE_SHARE_BYTES = 2 << 20
+_PUSH_FILE_SHARE_BYTES = 64 << 20
+
 
 def stream_push_files(
     spark: SparkSession,
@@ -24,7 +29,7 @@ def stream_push_files(
 
     Gives ``file_path``, ``received_at`` (the file's time), ``line`` and a null ``line_id``.
     """
-    return _text(spark, root, names, max_files).select(
+    return _text(spark, root, names, max_files, _PUSH_FILE_SHARE_BYTES).select(
         F.lit(None).cast("bigint").alias("line_id"),
         path_below(spark, root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -36,15 +41,18 @@ def stream_archives(
     spark: SparkSession, root: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of gzipped JSON archives: ``file_name``, ``line`` and a null ``line_id``."""
-    return _text(spark, root, "*.json.gz", max_files).select(
+    return _text(spark, root, "*.json.gz", max_files, _ARCHIVE_SHARE_BYTES).select(
         F.lit(None).cast("bigint").alias("line_id"),
         decoded(F.col("_metadata.file_name")).alias("file_name"),
         without_cr(F.col("value")).alias("line"),
     )
 
 
-def _text(spark: SparkSession, root: str, names: str, max_files: int) -> DataFrame:
+def _text(spark: SparkSession, root: str, names: str, max_files: int, share: int) -> DataFrame:
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
     # By default, a file dated a week before the newest one seen would be ignored.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.text(root, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    lines = reader.text(root, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    # One task has to decompress a file, but several can share the rest of the work on a large one.
+    part = F.pmod(F.xxhash64("value"), F.ceil(F.col("_metadata.file_size") / share))
+    return lines.repartition(4 * cores(spark), "_metadata.file_path", part)
