@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.analytics import workload
 from eventlake.functions.times import DAY_SECONDS
-from eventlake.operators.events import validate_events
+from eventlake.operators.events import InvalidInput, validate_events
 from eventlake.operators.frames import with_hex_hashes
 from eventlake.operators.records import parse_records, split_records
 from eventlake.plans import compare, convert, load, publish, repair, route, upkeep
@@ -93,7 +93,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
 
-    result = args.run(spark or build_session(), args)
+    try:
+        result = args.run(spark or build_session(), args)
+    except (InvalidInput, FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
@@ -131,10 +134,13 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command("convert", "period", "archives", "out", "--host", "--kinds", "--no-gzip", "--strict")
-def _convert(spark: SparkSession, args: Namespace) -> None:
-    """Convert a day, month or year of archives to flat CSV files."""
+def _convert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert a day, month or year of archives to flat CSV files, and count the rejects."""
     source = archives.preferred_source(spark, args.archives, args.host or args.archives)
-    convert.convert_period(spark, args.period, source, args.out, strict=args.strict, **_csv(args))
+    output = convert.convert_period(
+        spark, args.period, source, args.out, strict=args.strict, **_csv(args)
+    )
+    return output.rejects().groupBy("day", "reason").count().orderBy("day", "reason")
 
 
 @command("convert-files", "archives", "out", "batch", "--kinds", "--no-gzip")

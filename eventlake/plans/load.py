@@ -81,7 +81,7 @@ def import_files(
             refused = report.where(F.col("status") == REFUSED)
             rows = join_lookup(rows, refused, ["file_path"], "left_anti")
         table.append(rows)
-        table.quarantine(lines)
+        table.quarantine(lines, only_new=resume)
     return report
 
 

@@ -37,7 +37,7 @@ def merge_pushes(
     """
     checked = check_lines(lines_of(open_flat_files(table.spark, source, pattern)), table)
     with cached(checked) as lines, table.change():
-        table.quarantine(lines)
+        table.quarantine(lines, only_new=True)
         winner = F.max_by(F.struct(*table.columns), F.struct(*latest_by)).alias("winner")
         latest = lines.where(F.col("reason").isNull()).groupBy("id").agg(winner)
         winners = materialize(table.layout.with_partition(latest.select("winner.*")), "winners")

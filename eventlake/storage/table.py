@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.times import instant
 from eventlake.operators.frames import empty_frame
+from eventlake.operators.joins import join_lookup
 from eventlake.schemas import PUSH
 from eventlake.storage.layouts import PLAIN, Layout, find_layout
 from eventlake.storage.store import PartitionFilter, Store, partition_of
@@ -137,10 +138,18 @@ class Table(Store):
         """Take some partitions, or all rows, out of the table."""
         self.retire(ROWS, self._among(partitions))
 
-    def quarantine(self, lines: DataFrame) -> None:
-        """Add the lines that have a ``reason`` to the table's ``rejects``."""
+    def quarantine(self, lines: DataFrame, only_new: bool = False) -> None:
+        """Add the lines that have a ``reason`` to the table's ``rejects``.
+
+        ``only_new`` leaves out those that an earlier job set aside from the same file.
+        """
         schema = T.StructType.fromDDL(REJECT_SCHEMA)
         rejects = lines.where(F.col("reason").isNotNull()).to(schema)
+        if only_new and self.folders(REJECTS):
+            digest = F.sha2(F.coalesce("line", "reason"), 256).alias("digest")
+            known = self.rejects().select("file_path", digest).distinct()
+            rejects = join_lookup(rejects.select("*", digest), known, known.columns, "left_anti")
+            rejects = rejects.to(schema)
         with self.change():
             self.declare(REJECTS, schema)
             if rejects.isEmpty():

@@ -81,3 +81,16 @@ def test_streams(run):
 def test_a_ready_made_query_is_printed(spark, capsys):
     cli.main(["query", "count_by_owner", sample_dir("sf0.001")], spark)
     assert "|first|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("convert 2018-09-20 @archives @csv --strict", "missing archive 2018-09-20-1.json.gz"),
+        ("import @flat @absent", "no table at"),
+    ],
+)
+def test_faulty_input_ends_with_a_message_and_a_failure_code(run, capsys, command, message):
+    with pytest.raises(SystemExit) as ending:
+        run(command)
+    assert ending.value.code == 1 and message in capsys.readouterr().err

@@ -99,6 +99,7 @@ def test_a_stop_neither_loses_nor_doubles_a_file(spark, folder, path, monkeypatc
     for _ in range(2):
         load.import_files(Table.open(spark, path), folder, resume=True)
         assert ids(spark, path) == [1, 1, 2, 3]
+        assert Table.open(spark, path).rejects().count() == 2
 
 
 def test_a_refused_file_loads_once_it_is_repaired(spark, folder, path):
@@ -206,3 +207,4 @@ def test_merging_is_idempotent_and_moves_corrected_rows(spark, folder, path, lay
     merged = table.read()
     assert {row.outcome for row in repair.merge_pushes(table, folder).collect()} == {"replaced"}
     assert_same_rows(table.read(), merged)
+    assert table.rejects().count() == 2
