@@ -23,6 +23,7 @@ def repo_name_history(push: DataFrame) -> DataFrame:
     Pushes are ordered by time, id and name. ``version`` numbers the runs from 1, and ``valid_to``
     is the next run's ``valid_from``, or null.
     """
+    push = push.select("repo_id", "created_at", "id", "repo_name")
     names = push.groupBy("repo_id", "repo_name").agg(
         F.min("created_at").alias("valid_from"), F.count("*").alias("pushes")
     )

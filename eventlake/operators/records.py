@@ -51,6 +51,11 @@ def split_records(parsed: DataFrame, kind: Kind = PUSH) -> tuple[DataFrame, Data
     return parsed.where(is_good).drop("line", "reason"), parsed.where(~is_good).drop(*kind.columns)
 
 
+def forget_good_text(parsed: DataFrame) -> DataFrame:
+    """Null the ``line`` of rows without a ``reason``. Only rejects need it, and it is bulky."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def typed_events(lines: DataFrame, kind: Kind = PUSH) -> DataFrame:
     """As ``parse_records``, but straight from archive lines. Text is cleaned as in a conversion.
 

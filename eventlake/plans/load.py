@@ -12,7 +12,7 @@ from eventlake.functions.text import base_name
 from eventlake.functions.times import partition_name, utc_month
 from eventlake.operators.frames import union_all
 from eventlake.operators.joins import join_lookup
-from eventlake.operators.records import LINE_FAULTS, parse_records
+from eventlake.operators.records import LINE_FAULTS, forget_good_text, parse_records
 from eventlake.plans.upkeep import finish_table
 from eventlake.schemas import ISSUE, KINDS, PUSH, Kind
 from eventlake.session import cached
@@ -101,8 +101,7 @@ def check_lines(lines: DataFrame, table: Table, optional: tuple[str, ...] = ())
     if layout.months:
         first, last = (F.lit(f"{bound}-01").cast("date") for bound in layout.months)
         reasons.append(F.when(~month.between(first, last), "out_of_range"))
-    rows = rows.withColumn("reason", F.coalesce(*reasons))
-    return rows.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return forget_good_text(rows.withColumn("reason", F.coalesce(*reasons)))
 
 
 def file_states(table: Table) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from eventlake.functions.times import month_text, utc_day
 from eventlake.operators.events import REJECT_COLUMNS
 from eventlake.operators.flatten import REJECTED, route
-from eventlake.operators.records import typed_events
+from eventlake.operators.records import forget_good_text, typed_events
 from eventlake.schemas import DEFAULT_KINDS, KINDS, Kind
 from eventlake.session import cached
 from eventlake.sources.archives import ArchiveSource, open_archives
@@ -83,8 +83,6 @@ def load_archives(table: Table, source: ArchiveSource, period: Period | None = N
     table's ``rejects``.
     """
     typed = typed_events(open_archives(table.spark, source, period).lines())
-    is_good = F.col("reason").isNull()
-    checked = typed.withColumn("line", F.when(~is_good, F.col("line")))
-    with cached(checked) as rows, table.change():
-        table.append(rows.where(is_good))
+    with cached(forget_good_text(typed)) as rows, table.change():
+        table.append(rows.where(F.col("reason").isNull()))
         table.quarantine(rows.withColumnRenamed("file_name", "file_path"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.times import DAY_SECONDS, index_name, utc_day
 from eventlake.operators.flatten import DROPPED, route
-from eventlake.operators.records import parse_records
+from eventlake.operators.records import forget_good_text, parse_records
 from eventlake.plans.route import ROUTED_PARTITIONS, ROUTED_SCHEMA, by_event_month
 from eventlake.plans.upkeep import compact_table
 from eventlake.schemas import DEFAULT_KINDS, PUSH, Kind
@@ -85,10 +85,10 @@ def stream_dedup(
         if crowded := {chunk for chunk, count in appends.items() if count >= max_appends}:
             compact_table(table, partitions=crowded)
 
-    return update_table(parse_records(lines), path, update, every)
+    return update_table(forget_good_text(parse_records(lines)), path, update, every)
 
 
 def _index_rows(lines: DataFrame) -> DataFrame:
     is_good = F.col("reason").isNull()
     pushes = {name: F.when(is_good, F.col(name)) for name in PUSH.columns}
-    return parse_records(lines).withColumns({**pushes, "line": F.when(~is_good, F.col("line"))})
+    return forget_good_text(parse_records(lines).withColumns(pushes))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.times import hour_start, month_text, time_bucket, utc_day, utc_month
 from eventlake.operators.frames import top_per_group
-from eventlake.operators.records import parse_records, split_records
+from eventlake.operators.records import forget_good_text, parse_records, split_records
 from eventlake.session import cached
 from eventlake.storage.layouts import PLAIN, Layout
 from eventlake.storage.table import Table
@@ -163,7 +163,8 @@ def _create(lines: DataFrame, path: str, layout: Layout, schema: str) -> None:
 def _timely(lines: DataFrame, max_delay: timedelta) -> DataFrame:
     delay = F.unix_micros("received_at") - F.unix_micros("created_at")
     too_late = F.when(delay > max_delay // timedelta(microseconds=1), "too_late")
-    return parse_records(lines).withColumn("reason", F.coalesce("reason", too_late))
+    parsed = parse_records(lines).withColumn("reason", F.coalesce("reason", too_late))
+    return forget_good_text(parsed)
 
 
 def _latest_heads(heads: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def test_months_outside_the_bounds_refuse_their_file(spark, folder, path, layout
     "step", [(Table, "append"), (Table, "quarantine"), (files, "create_text")], ids=lambda s: s[1]
 )
 def test_a_stop_neither_loses_nor_doubles_a_file(spark, folder, path, monkeypatch, step):
-    def stop(*_):
+    def stop(*arguments, **options):
         raise KeyboardInterrupt
 
     load.import_files(load.create_table(spark, path), folder, "2015-06", resume=True)
