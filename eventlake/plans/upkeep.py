@@ -38,18 +38,22 @@ def compact_table(
 ) -> None:
     """Rewrite fragmented partitions into files near ``target_bytes``, in the layout's order.
 
-    A partition is fragmented if it has several files and their mean size is at most half the
-    target. The others, and any outside ``partitions``, are not read. No row changes, and readers
-    see the old files until all new ones are complete.
+    A partition is fragmented if its files' mean size is at most half the target, or if it should
+    be sorted but comes from several writes. The others, and any outside ``partitions``, are not
+    read. No row changes, and readers see the old files until all new ones are complete.
     """
+    layout, writes = table.layout, table.writes_per_partition()
+
+    def is_fragmented(partition: str, files: int, size: int) -> bool:
+        out_of_order = bool(layout.partition_by and layout.sort_by) and writes[partition] > 1
+        return files > 1 and (out_of_order or 2 * size <= files * target_bytes)
+
     # One row per partition.
     fragmented = {
         row.partition: row.bytes
-        for row in file_counts(table).where(F.col("files") > 1).collect()
-        if 2 * row.bytes <= row.files * target_bytes
-        and (partitions is None or row.partition in partitions)
+        for row in file_counts(table).collect()
+        if is_fragmented(*row) and (partitions is None or row.partition in partitions)
     }
-    layout = table.layout
     small = {p for p, size in fragmented.items() if size <= target_bytes and layout.partition_by}
     large = fragmented.keys() - small
 

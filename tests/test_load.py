@@ -160,6 +160,17 @@ def test_compaction_sorts_and_merges_only_fragmented_months(spark, path):
     assert set(data_files(table)) == {tidy, merged}
 
 
+def test_compaction_restores_the_order_across_full_files_of_several_appends(spark, path):
+    table = Table.create(spark, path, "clustered")
+    for first in (0, 1):
+        rows = [push_row(n, repo_name=f"{n:04d}") for n in range(first, 4000, 2)]
+        one_file = frame(spark, "push", rows).coalesce(1)
+        table.append_distributed(table.layout.with_partition(one_file))
+    upkeep.compact_table(table, target_bytes=data_files(table)[0].stat().st_size)
+    parts = [pq.ParquetFile(file).read()["id"].to_pylist() for file in data_files(table)]
+    assert len(parts) > 1 and sum(parts, []) == list(range(4000))
+
+
 @pytest.mark.parametrize("layout", ["plain", "monthly", "clustered"])
 def test_compaction_splits_a_large_month_into_files_near_the_target(spark, path, layout):
     push = Dataset(spark, sample_dir("sf0.1")).push()
