@@ -206,6 +206,14 @@ def _finish(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.finish_table(Table.open(spark, args.table))
 
 
+@command("statistics", "table")
+def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a table's column statistics, without a scan if the stored ones are current."""
+    table = Table.open(spark, args.table)
+    stored = table.statistics()
+    return upkeep.analyze_table(table) if stored is None else stored
+
+
 @command("rebuild", "files", "table", "--filter", "--lenient", *LAYOUT)
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table by a new one: create, import and finish."""

@@ -18,8 +18,7 @@ def unpack_once(rows: DataFrame, column: str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
     per mention. It does not do that through a generator, so the fields come from a one-row one.
     """
-    others = [name for name in rows.columns if name != column]
-    return rows.select(*others, F.inline(F.array(column)))
+    return rows.selectExpr(f"* EXCEPT ({column})", f"inline(array({column}))")
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -35,7 +35,8 @@ def test_convert_load_and_query(run):
     assert [row.action for row in run("scan @csv --filter pushevent")] == ["import"]
     run("create @push --layout clustered --codec gzip")
     run("import @csv @push --filter 2018-")
-    assert len(run("finish @push")) == 10
+    collected = run("finish @push")
+    assert len(collected) == 10 and run("statistics @push") == collected
     assert run("sql @push 'SELECT count(*) AS n FROM push'") == [(2,)]
     assert ("regexp", "", 2) in run("workload @push --login ann")
     assert len(run("preview @push --limit 2")) == 2
