@@ -66,7 +66,9 @@ def utc_text(moment: Column | str) -> Column:
 
 def month_text(day: Column | str) -> Column:
     """A date's month as ``2015-06``."""
-    return F.date_format(day, "yyyy-MM")
+    # date_format would take a detour through the session's time zone.
+    iso_date = (F.col(day) if isinstance(day, str) else day).cast("string")
+    return F.substring(iso_date, 1, len("YYYY-MM"))
 
 
 def month_key(day: Column | str) -> Column:
@@ -76,9 +78,9 @@ def month_key(day: Column | str) -> Column:
 
 def partition_name(day: Column | str) -> Column:
     """A date's month as ``push_y2015m06``."""
-    return F.date_format(day, "'push_y'yyyy'm'MM")
+    return F.concat(F.lit("push_y"), F.translate(month_text(day), "-", "m"))
 
 
 def index_name(day: Column | str) -> Column:
     """A date's month as ``push_2015.06``."""
-    return F.date_format(day, "'push_'yyyy.MM")
+    return F.concat(F.lit("push_"), F.translate(month_text(day), "-", "."))
