@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.storage.files import make_temporary_folder
+from eventlake.storage.files import OwnFolder, literal_path, make_temporary_folder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Imports and streams run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans over an analysed table use its row count and column statistics.
+    "spark.sql.cbo.enabled": "true",
 }
 
 # Adaptive execution merges shuffle partitions that are too small but cannot split those of an
@@ -86,12 +88,24 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None =
     spark = rows.sparkSession
     path = f"{make_temporary_folder(spark, scratch_path(spark, label))}/rows"
     rows.write.options(**options or {}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialize``, but the space is freed when the block ends."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{scratch_path(spark, label)}-")
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(literal_path(folder.path))
+    finally:
+        folder.remove()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several outputs of one job; lost blocks are recomputed."""
+    """Keep a stream's bounded batch for its several outputs; lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

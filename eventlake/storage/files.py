@@ -2,11 +2,43 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. ``path`` is qualified, and ``modified`` in milliseconds since 1970."""
+
+    path: str
+    is_folder: bool
+    length: int
+    modified: int
+
+
+class OwnFolder:
+    """A folder with a new, unique name. Only what lies in such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self.path = f"{prefix}{uuid.uuid4().hex[:16]}"
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one folder below it."""
+        if ".." in part.split("/"):
+            raise ValueError(f"{part} is not below {self.path}")
+        system, path = _locate(self._spark, f"{self.path}/{part}")
+        system.delete(path, True)
+
+
+def literal_path(location: str) -> str:
+    """A path for a reader that would take brackets, braces, ``*`` and ``?`` as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a path."""
     system, path = _locate(spark, location)
@@ -29,9 +61,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def partition_folders(spark: SparkSession, folder: str, columns: list[str]) -> list[str]:
     """The ``column=value/...`` paths, relative to ``folder``, that a partitioned write made."""
-    system, pattern = _locate(spark, "/".join([folder, *(f"{name}=*" for name in columns)]))
-    found = (status.getPath().toString() for status in system.globStatus(pattern))
-    return sorted("/".join(path.split("/")[-len(columns) :]) for path in found)
+    return matching(spark, folder, "/".join(f"{name}=*" for name in columns))
+
+
+def matching(spark: SparkSession, folder: str, wildcard: str) -> list[str]:
+    """The paths, relative to ``folder``, that match. The folder's own name is taken literally."""
+    system, pattern = _locate(spark, f"{literal_path(folder)}/{wildcard}")
+    found = (status.getPath().toString() for status in system.globStatus(pattern) or ())
+    return sorted("/".join(path.split("/")[-1 - wildcard.count("/") :]) for path in found)
+
+
+def hidden_entries(spark: SparkSession, root: str) -> Iterator[Entry]:
+    """What Spark's listings pass over at any depth: names that begin with ``_`` or a dot."""
+    system, level = _locate(spark, root)
+    while len(system.globStatus(level.suffix("/*")) or ()):
+        for status in system.globStatus(level.suffix("/[_.]*")):
+            path, modified = status.getPath().toString(), status.getModificationTime()
+            yield Entry(path, status.isDirectory(), status.getLen(), modified)
+        level = level.suffix("/*")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free, making the folders above it."""
+    system, path = _locate(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_locate(spark, source)[1], path):
+        raise FileExistsError(f"cannot move {source} to {target}")
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
@@ -74,5 +129,5 @@ def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from eventlake.schemas import PUSH
 from eventlake.session import settings
-from eventlake.storage.files import exists
+from eventlake.storage.files import exists, literal_path
 from eventlake.storage.layouts import Layout
 from eventlake.storage.store import WRITE_SETTINGS, listing_settings
 
@@ -59,4 +59,4 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def _read(spark: SparkSession, root: str) -> DataFrame:
     with settings(spark, listing_settings(spark)):
-        return spark.read.schema(INDEX_SCHEMA).parquet(root)
+        return spark.read.schema(INDEX_SCHEMA).parquet(literal_path(root))

@@ -8,14 +8,15 @@ current::
     _current/00000002.json
 
 Writing that file is the last step of a change. Until then readers see the earlier content, and a
-job that stops leaves only folders that nothing names. Nothing is ever deleted or overwritten.
+job that stops leaves only folders that nothing names. Nothing is ever overwritten, and only
+``free_unused`` deletes: on request, and only what the same application wrote.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -40,7 +41,10 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
+# What this application has published, by store: the section, the write and a partition in it.
+_own_folders: dict[str, set[tuple[str, files.OwnFolder, str]]] = defaultdict(set)
 
 
 def partition_of(folder: str) -> Partition:
@@ -65,9 +69,8 @@ class Store:
         self.path = path.rstrip("/")
         self._changing = False
         self._state = {"version": 0, "sections": {}, "notes": {}}
-        names = files.list_names(spark, f"{self.path}/_current")
-        if latest := max((name for name in names if name.endswith(".json")), default=None):
-            self._state = json.loads(files.read_text(spark, f"{self.path}/_current/{latest}"))
+        self._written: set[tuple[str, files.OwnFolder, str]] = set()
+        self.refresh()
 
     @property
     def notes(self) -> dict:
@@ -78,9 +81,17 @@ class Store:
         return section in self._state["sections"]
 
     def refresh(self) -> None:
-        """Catch up with what other jobs have published since."""
-        while files.exists(self.spark, newer := self._pointer(self._state["version"] + 1)):
-            self._state = json.loads(files.read_text(self.spark, newer))
+        """Catch up with what other jobs have published since.
+
+        Versions have no gaps, so doubling and halving the step finds the last without a listing.
+        """
+        version, step = self._state["version"], 1
+        while files.exists(self.spark, self._pointer(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step if files.exists(self.spark, self._pointer(version + step)) else 0
+        if version != self._state["version"]:
+            self._state = json.loads(files.read_text(self.spark, self._pointer(version)))
 
     @contextmanager
     def change(self) -> Iterator[None]:
@@ -95,11 +106,12 @@ class Store:
                 self._state["version"] += 1
                 pointer = self._pointer(self._state["version"])
                 files.create_text(self.spark, pointer, json.dumps(self._state, indent=1))
+                _own_folders[self.path] |= self._written
         except BaseException:
             self._state = earlier
             raise
         finally:
-            self._changing = False
+            self._changing, self._written = False, set()
 
     def add(
         self,
@@ -111,16 +123,20 @@ class Store:
         **options: str,
     ) -> None:
         """Write ``rows`` to a new folder and add it to a section, in place of those it replaces."""
-        write, columns = f"write={uuid.uuid4().hex[:16]}", list(partition_by)
-        target = f"{self.path}/{section}/{write}"
+        own, columns = files.OwnFolder(self.spark, f"{self.path}/{section}/write="), [*partition_by]
         with self.change(), settings(rows.sparkSession, WRITE_SETTINGS):
             self.declare(section, rows.schema)
-            rows.write.format(file_format).options(**options).partitionBy(*columns).save(target)
+            rows.write.format(file_format).options(**options).partitionBy(*columns).save(own.path)
             if replacing:
                 self.retire(section, replacing)
-            found = files.partition_folders(self.spark, target, columns) if columns else [""]
-            written = [f"{write}/{partition}".rstrip("/") for partition in found]
-            self._state["sections"][section]["folders"] += written
+            found = files.partition_folders(self.spark, own.path, columns) if columns else [""]
+            self._written |= {(section, own, partition) for partition in found}
+            self.include(section, [_folder_name(own, partition) for partition in found])
+
+    def include(self, section: str, folders: Sequence[str]) -> None:
+        """Add folders that already lie in a declared section to its current content."""
+        with self.change():
+            self._state["sections"][section]["folders"] += folders
 
     def declare(self, section: str, schema: T.StructType) -> None:
         """Make a section exist, so that it can be read even while it is empty."""
@@ -166,32 +182,59 @@ class Store:
         """The current rows of a section, or of its matching partitions."""
         schema = schema or self.schema(section)
         base = f"{self.path}/{section}"
-        paths = [f"{base}/{folder}" for folder in self.folders(section, where)]
-        if not paths:
+        folders = self.folders(section, where)
+        if not folders:
             return empty_frame(self.spark, schema)
-        with_write = T.StructType([*schema, T.StructField("write", T.StringType())])
-        reader = self.spark.read.format(file_format).schema(with_write)
+        paths = [files.literal_path(f"{base}/{folder}") for folder in folders]
+        others = [name for name in partition_of(folders[0]) if name not in schema.names]
+        whole = T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in others)])
+        reader = self.spark.read.format(file_format).schema(whole)
         with settings(self.spark, listing_settings(self.spark)):
             return reader.option("basePath", base).load(paths).select(*schema.names)
 
     def listing(self, section: str, partition_by: Sequence[str]) -> DataFrame:
         """The ``length`` and partition, as text, of each current file. No file is opened."""
         partitions = [T.StructField(name, T.StringType()) for name in partition_by]
-        schema = T.StructType([*T.StructType.fromDDL(_FILE_COLUMNS), *partitions])
+        schema = T.StructType([*T.StructType.fromDDL(FILE_COLUMNS), *partitions])
         found = self.section(section, file_format="binaryFile", schema=schema)
         return found.select("length", *partition_by)
 
     def unused_writes(self) -> list[str]:
-        """Write folders that the current content does not need, for a retention job."""
+        """Writes, and partitions of writes, that the current content does not need."""
         unused = []
-        for section in files.list_names(self.spark, self.path):
-            used = {folder.split("/")[0] for folder in self.folders(section)}
-            unused += [
-                f"{self.path}/{section}/{name}"
-                for name in files.list_names(self.spark, f"{self.path}/{section}")
-                if name.startswith("write=") and name not in used
-            ]
-        return unused
+        for section in set(files.list_names(self.spark, self.path)) - {"_current"}:
+            base, used = f"{self.path}/{section}", defaultdict(set)
+            for write, _, partition in (folder.partition("/") for folder in self.folders(section)):
+                used[write].add(partition)
+            for write in files.list_names(self.spark, base):
+                if write.startswith("write=") and write not in used:
+                    unused.append(f"{base}/{write}")
+                elif write.startswith("write=") and (columns := [*partition_of(min(used[write]))]):
+                    found = files.partition_folders(self.spark, f"{base}/{write}", columns)
+                    unused += [f"{base}/{write}/{part}" for part in set(found) - used[write]]
+        return sorted(unused)
+
+    def free_unused(self) -> int:
+        """Delete the folders that this application wrote here and that are no longer current.
+
+        Readers of earlier content then fail. What other applications wrote is never deleted;
+        ``unused_writes`` lists it for a retention job. Returns the number of folders freed.
+        """
+        if self._changing:
+            raise RuntimeError("space can be freed only after a change is published")
+        own = set(_own_folders[self.path])
+        self.refresh()
+        current = {(name, folder) for name in self._state["sections"] for folder in self.folders(name)}
+        unused = {entry for entry in own if (entry[0], _folder_name(*entry[1:])) not in current}
+        in_use = {write for _, write, _ in own - unused}
+        for write, part in {(write, part if write in in_use else "") for _, write, part in unused}:
+            write.remove(part)
+        _own_folders[self.path] -= unused
+        return len(unused)
 
     def _pointer(self, version: int) -> str:
         return f"{self.path}/_current/{version:010d}.json"
+
+
+def _folder_name(write: files.OwnFolder, partition: str) -> str:
+    return f"{write.path.rpartition('/')[2]}/{partition}".rstrip("/")

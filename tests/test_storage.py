@@ -3,6 +3,7 @@
 All input built here, including what is deliberately damaged, is made up for the tests.
 """
 
+import shutil
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from eventlake.plans.compare import compare_footprints, store_in_layouts
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path, settings
 from eventlake.sources.dataset import Dataset
-from eventlake.storage import layouts
+from eventlake.storage import files, layouts
 from eventlake.storage.indexes import read_indexes, write_indexes
 from eventlake.storage.store import Store
 from eventlake.storage.table import Table
@@ -165,8 +166,8 @@ def test_footprints_are_the_files_on_disk(spark, tmp_path):
     push = Dataset(spark, sample_dir("sf0.001")).push()
     tables = store_in_layouts(push, str(tmp_path), ["plain", "monthly"])
     expected = [
-        (name, len({f.parent for f in files}), len(files), sum(f.stat().st_size for f in files))
-        for name, files in zip(tables, map(data_files, tables.values()))
+        (name, len({f.parent for f in found}), len(found), sum(f.stat().st_size for f in found))
+        for name, found in zip(tables, map(data_files, tables.values()))
     ]
     assert_same_rows(compare_footprints(tables), expected)
 
@@ -187,3 +188,31 @@ def test_scratch_paths_lie_in_the_shared_folder_and_never_on_one_machine_of_a_cl
     assert path.startswith("hdfs:///shared/eventlake/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster({}), "step")
+
+
+@pytest.mark.parametrize("name", ["out[1]", "out{a}", "out *?"])
+def test_wildcard_characters_in_a_path_are_ordinary(spark, tmp_path, name):
+    Table.from_rows(frame(spark, "push", [push_row(1)]), f"{tmp_path}/{name}/t", "monthly")
+    assert Table.open(spark, f"{tmp_path}/{name}/t").read().first().partition_name == "push_y2015m06"
+
+
+def test_opening_takes_few_requests_however_many_the_commits(spark, tmp_path, monkeypatch):
+    store, asked, exists = Store(spark, str(tmp_path)), [], files.exists
+    for number in range(1, 101):
+        with store.change():
+            store.notes["number"] = number
+        assert number > 9 or Store(spark, str(tmp_path)).notes == {"number": number}
+    monkeypatch.delattr(files, "list_names")
+    monkeypatch.setattr(files, "exists", lambda *where: asked.append(where) or exists(*where))
+    assert Store(spark, str(tmp_path)).notes == {"number": 100} and len(asked) <= 14
+
+
+def test_only_own_and_replaced_folders_are_freed(spark, tmp_path):
+    rows = frame(spark, "push", [push_row(1), push_row(2, created_at="2016-01-01")])
+    Table.from_rows(rows, f"{tmp_path}/own", "monthly")
+    shutil.copytree(tmp_path / "own", tmp_path / "foreign")
+    for name, freed in (("own", 1), ("foreign", 0)):
+        table = Table.open(spark, f"{tmp_path}/{name}")
+        table.retire_partitions(["push_y2015m06"])
+        assert (table.free_unused(), len(table.unused_writes())) == (freed, 1 - freed)
+        assert [row.id for row in table.read().collect()] == [2]
