@@ -26,7 +26,14 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
 }
+# The variant parser refuses longer strings, and has no option to change that.
+_VARIANT_STRING_CHARS = 20_000_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+_STRING_WITH_HEAD = rf'("{_CHARACTER}{{0,1000}}+){_CHARACTER}*+("?)'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:\d{19}|\d++[.eE])"
 # How objects, lists, booleans and numbers look once from_json has read them into a string field,
 # with a NUL on either side.
 _NOT_SURELY_TEXT = (
@@ -58,6 +65,15 @@ def quick_parse(line: Column, shape: dict) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
+def quick_fields(line: Column, shape: dict) -> Column:
+    """The line as a struct, with null for each member that does not fit the shape."""
+
+    def members(value: Column) -> Column:
+        return F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)])
+
+    return F.get(F.transform(quick_parse(line, shape)["pair"], members), 0)
+
+
 def quick_value(parsed: Column, line: Column, shape: dict) -> Column:
     """The line as a struct; null unless it is one JSON object that was read without fault."""
     value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
@@ -78,9 +94,20 @@ def surely_conforms(value: Column, shape: Shape) -> Column:
     return reduce(and_, checks)
 
 
+def is_oversized(line: Column) -> Column:
+    """Whether a line may hold a string that is too long for a variant."""
+    return F.octet_length(line) > _VARIANT_STRING_CHARS
+
+
 def exact_parse(line: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(document)``, for the line as a variant if it is exactly one JSON value, else null."""
-    wrapped = F.concat(F.lit("["), line, F.lit(","), _line_hash(line), F.lit("]"))
+    """``use(document)``, for the line as a variant if it is exactly one JSON value, else null.
+
+    The document of a line that ``is_oversized`` has its shape but only the heads of its strings.
+    Take that line's values from ``quick_fields``.
+    """
+    abridged = F.regexp_replace(line, _STRING_WITH_HEAD, "$1$2")
+    text = F.when(is_oversized(line), abridged).otherwise(line)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), _line_hash(line), F.lit("]"))
 
     def document(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _line_hash(line)
@@ -90,6 +117,20 @@ def exact_parse(line: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.transform(F.array(F.try_parse_json(wrapped)), document), use)[0]
 
 
+def object_text(value: Column, line: Column, path: str) -> Column:
+    """The JSON text of a variant that was parsed from ``path`` in ``line``, with exact numbers.
+
+    A variant rounds long and fractional numbers. A line that may have any is read again, with its
+    numbers wrapped in marked strings for the duration.
+    """
+    mark = F.concat(F.lit('"'), _line_hash(line), F.lit(":"))
+    wrapped = F.regexp_replace(line, _UP_TO_NUMBER, F.concat(F.lit("$1"), mark, F.lit('$2"')))
+    found = F.get_json_object(wrapped, path)
+    exact = F.regexp_replace(found, F.concat(mark, F.lit('([^"]*)"')), "$1")
+    is_doubtful = value.isNotNull() & line.rlike(_INEXACT_NUMBER)
+    return F.coalesce(F.when(is_doubtful, exact), value.cast("string"))
+
+
 def is_object(document: Column, path: str = "$") -> Column:
     """Whether a variant has a JSON object at ``path``."""
     return F.try_variant_get(document, path, "struct<>").isNotNull()

@@ -26,12 +26,19 @@ def event_time() -> Column:
     return parse_event_time(F.col("event.created_at"))
 
 
+def readable_line() -> Column:
+    """``line``, made valid UTF-8 if its ``reason`` says that it is not."""
+    line = F.col("line")
+    return F.when(F.col("reason") == "bad_encoding", F.make_valid_utf8(line)).otherwise(line)
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """Add the parsed ``event``, a struct, and a ``reason``, which is null for valid events.
 
     The reason is the first that applies:
 
     * ``unreadable_file``: the row stands for a file that could not be decompressed;
+    * ``bad_encoding``: the line is not UTF-8; it is kept with replacement characters;
     * ``bad_json``: the line is not exactly one JSON object;
     * ``bad_envelope``: a key common to all events is missing or has the wrong type;
     * ``bad_payload``: a key that the event's type requires is missing or has the wrong type.
@@ -43,15 +50,15 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 
 def valid_events(lines: DataFrame, *types: str) -> DataFrame:
-    """The valid events of the given types, or of all types if none is given."""
+    """The valid events of the given types, or of all types if none is given, with their lines."""
     if not types:
-        return validate_events(lines)[0]
+        return parse_events(lines).where(F.col("reason").isNull()).drop("reason")
     # A line of a wanted type spells the type out, unless it hides letters in Unicode escapes.
     # Searching the text is far cheaper than parsing it.
     mentions = [F.col("line").contains(text) for text in (*types, "\\u")]
     parsed = _parsed(lines.where(reduce(or_, mentions)), types)
     is_wanted = F.col("reason").isNull() & F.col("event.type").isin(*types)
-    return parsed.where(is_wanted).drop("line", "reason")
+    return parsed.where(is_wanted).drop("reason")
 
 
 def validate_events(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +96,7 @@ def _parsed(lines: DataFrame, types: tuple[str, ...]) -> DataFrame:
     rows = lines
     for step in _parse_steps(types):
         rows = rows.withColumn("parsed", step)
-    return unpack_once(rows, "parsed")
+    return unpack_once(rows, "parsed").withColumn("line", readable_line())
 
 
 @cache
@@ -110,16 +117,19 @@ def _parse_steps(types: tuple[str, ...]) -> tuple[Column, ...]:
         fits = payload_fits(event_type, lambda one: shapes.conforms(document, one, "$.payload"))
         reason = (
             F.when(line.isNull(), "unreadable_file")
+            .when(~F.is_valid_utf8(line), "bad_encoding")
             .when(~shapes.is_object(document), "bad_json")
             .when(~shapes.conforms(document, ENVELOPE_SHAPE), "bad_envelope")
             .when(~fits, "bad_payload")
         )
         event = F.try_variant_get(document, "$", shapes.spark_type(shape))
+        event = F.when(shapes.is_oversized(line), shapes.quick_fields(line, shape)).otherwise(event)
         return F.struct(event.alias("event"), reason.alias("reason"))
 
     is_surely_valid = shapes.surely_conforms(parsed, ENVELOPE_SHAPE) & payload_fits(
         parsed["type"], lambda one: shapes.surely_conforms(parsed["payload"], one)
     )
+    is_surely_valid &= F.is_valid_utf8(line)
     accepted = F.struct(parsed.alias("event"), F.lit(None).cast("string").alias("reason"))
     return (
         shapes.quick_parse(line, shape),

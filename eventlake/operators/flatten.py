@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.csv_text import csv_record
+from eventlake.functions.json_shapes import object_text
 from eventlake.functions.text import join_labels, sanitize_text
 from eventlake.operators.events import event_time, parse_events, valid_events
 from eventlake.schemas import COMMIT, DEFAULT_KINDS, ENVELOPE_FIELDS, Field, Form, Kind
@@ -28,7 +29,7 @@ def flat_value(source: str, field: Field) -> Column:
         case Form.FLAG:
             return value.cast("int")
         case Form.OBJECT:
-            return F.coalesce(value.cast("string"), F.lit(""))
+            return F.coalesce(object_text(value, F.col("line"), f"$.{field.path}"), F.lit(""))
         case Form.LABELS:
             return sanitize_text(join_labels(value["name"]))
         case Form.ID:

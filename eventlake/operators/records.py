@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.csv_text import split_fields
 from eventlake.functions.text import decode_hash, whole_number
 from eventlake.functions.times import parse_event_time
-from eventlake.operators.events import parse_events
+from eventlake.operators.events import parse_events, readable_line
 from eventlake.operators.flatten import flat_value
 from eventlake.operators.frames import unpack_once
 from eventlake.schemas import PUSH, Field, Form, Kind
@@ -23,7 +23,7 @@ TYPE_FAULTS = {
     "bad_time": (Form.TIME,),
     "bad_hash": (Form.HASH,),
 }
-LINE_FAULTS = ("unreadable_file", "bad_fields", *TYPE_FAULTS)
+LINE_FAULTS = ("unreadable_file", "bad_encoding", "bad_fields", *TYPE_FAULTS)
 
 
 def parse_records(lines: DataFrame, kind: Kind = PUSH, optional: Sequence[str] = ()) -> DataFrame:
@@ -33,6 +33,7 @@ def parse_records(lines: DataFrame, kind: Kind = PUSH, optional: Sequence[str] =
     empty, which gives null. The reason is null for a good line, else the first that applies:
 
     * ``unreadable_file``: the row stands for a file that could not be decompressed;
+    * ``bad_encoding``: the line is not UTF-8; it is kept with replacement characters;
     * ``bad_fields``: the wrong number of fields, or a double quote inside one;
     * ``bad_number``, ``bad_time``, ``bad_hash``: a field does not fit its column's type.
 
@@ -42,7 +43,8 @@ def parse_records(lines: DataFrame, kind: Kind = PUSH, optional: Sequence[str] =
         raise ValueError(f"{kind.name} records hold quoted JSON; read them with read_flat_csv")
     split = lines.withColumn("fields", split_fields(F.col("line"), len(kind.fields)))
     typed = unpack_once(split.withColumn("typed", _typed_fields(kind)), "typed")
-    return typed.withColumn("reason", _line_fault(kind, tuple(optional))).drop("fields")
+    judged = typed.withColumn("reason", _line_fault(kind, tuple(optional)))
+    return judged.withColumn("line", readable_line()).drop("fields")
 
 
 def split_records(parsed: DataFrame, kind: Kind = PUSH) -> tuple[DataFrame, DataFrame]:
@@ -110,6 +112,7 @@ def _line_fault(kind: Kind, optional: tuple[str, ...]) -> Column:
             unfit[field] &= F.col("fields")[position] != ""
     return (
         F.when(F.col("line").isNull(), "unreadable_file")
+        .when(~F.is_valid_utf8("line"), "bad_encoding")
         .when(F.col("fields").isNull(), "bad_fields")
         .otherwise(_type_fault(unfit))
     )

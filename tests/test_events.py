@@ -101,3 +101,26 @@ def test_lines_are_parsed_once_without_shuffle_or_python(spark, awkward_dir):
         plan = physical_plan(rows.where("repo_id > 0"))
         assert plan.count("from_json") == 1
         assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_a_string_of_any_length_stays_whole(spark):
+    body = "x" * 21_000_000
+    lines = [
+        event_line("IssueCommentEvent", payload__comment__body=body),
+        event_line("IssueCommentEvent", payload__comment__body=body, payload__commits=5, id=None),
+        event_line("IssueCommentEvent", payload__comment__body=body, payload__action=1),
+        event_line("IssueCommentEvent", payload__comment__body=body)[:-9],
+    ]
+    parsed = parse_events(archive_frame(spark, lines)).selectExpr(
+        "line_id", "reason", "if(reason IS NULL, length(event.payload.comment.body), 0)"
+    )
+    expected = [(None, len(body)), (None, len(body)), ("bad_payload", 0), ("bad_json", 0)]
+    assert_same_rows(parsed, [(number, *row) for number, row in enumerate(expected)])
+
+
+def test_numbers_inside_an_owner_are_not_rounded(spark):
+    owner = '{"n":' + "123456" * 7 + ',"far":[1e400,-0.10],"text":"1.5, \\"2\\""}'
+    line = event_line("PullRequestEvent", payload__pull_request__base__repo__owner="@")
+    lines = archive_frame(spark, [line.replace('"@"', owner)])
+    row = flatten(lines, schemas.PULL_REQUEST).first()
+    assert (row.base_owner, row.head_owner) == (owner, '{"login":"ann"}')
