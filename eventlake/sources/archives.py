@@ -13,7 +13,7 @@ from eventlake.sources.calendar import Period
 from eventlake.sources.line_files import LineFiles, LineFolder, LineTable
 from eventlake.storage.files import has_entries
 
-ArchiveSource = str | LineFiles
+ArchiveSource = str | list[str] | LineFiles
 
 
 def open_archives(
@@ -21,11 +21,12 @@ def open_archives(
 ) -> LineFiles:
     """The hourly archives of a period or, without one, every file of the source, strays included.
 
-    ``source`` is a folder, the base address of a host, or files that are already open.
+    ``source`` is a folder, a list of paths, the base address of a host, or files that are already
+    open. An hour counts once, even if subfolders hold further copies of its archive.
     """
-    if isinstance(source, str):
-        if remote.is_remote(source):
-            return _download_period(spark, source, period)
+    if isinstance(source, str) and remote.is_remote(source):
+        return _download_period(spark, source, period)
+    if isinstance(source, str | list):
         source = LineFolder.open(spark, source, "file_name")
     if period is None:
         return source
@@ -33,7 +34,8 @@ def open_archives(
         # However large the table, a single day lies in a few of its splits.
         source = replace(source, deal_out=True)
     selected = period.selects(F.col("file_name"))
-    return source.narrow(lambda rows: rows.where(selected))
+    chosen = source.narrow(lambda rows: rows.where(selected))
+    return chosen.one_per_name() if isinstance(chosen, LineFolder) else chosen
 
 
 def preferred_source(spark: SparkSession, folder: str | None, host: str) -> str:
@@ -43,7 +45,7 @@ def preferred_source(spark: SparkSession, folder: str | None, host: str) -> str:
 
 def scan_calendar(spark: SparkSession, source: ArchiveSource, period: Period) -> DataFrame:
     """Every archive of the period: whether it is ``present``, and its ``line_count``."""
-    found = open_archives(spark, source, period).line_counts()
+    found = open_archives(spark, source, period).derive(lambda files: files.line_counts())
     expected = period.archives(spark).join(found, "file_name", "left")
     return expected.select(
         "file_name",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import codecs
+import io
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 from pyspark import cloudpickle
 
@@ -16,12 +18,13 @@ PIECE_BYTES = 4 << 20
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 
-def content(name: str, body: bytes) -> Iterator[bytes]:
+def content(name: str, body: bytes | BinaryIO) -> Iterator[bytes]:
     """The body in pieces, gunzipped if its name ends in ``.gz`` in any case.
 
     Raises ``zlib.error`` unless a gzipped body is one or more complete members and nothing else.
     """
-    pieces = (body[start : start + PIECE_BYTES] for start in range(0, len(body), PIECE_BYTES))
+    stream = io.BytesIO(body) if isinstance(body, bytes) else body
+    pieces = iter(lambda: stream.read(PIECE_BYTES), b"")
     if not name.lower().endswith(".gz"):
         yield from pieces
         return

@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +69,10 @@ class Period:
         return inside
 
     def selects(self, file_name: Column) -> Column:
-        """Whether a file is one of the period's archives. The prefix test reaches the scan."""
-        rest = ""
-        if self.month:
-            rest = f"{self.month:02d}-" + (f"{self.day:02d}-" if self.day else "")
-        years = range(self.first_year, self.last_year + 1)
-        prefixed = reduce(or_, [file_name.startswith(f"{year:04d}-{rest}") for year in years])
-        return prefixed & self.includes(archive_day(file_name))
+        """Whether a file is one of the period's archives. The range of names reaches the scan."""
+        first = f"{self.first_year:04d}-{self.month or 1:02d}-{self.day or 1:02d}-"
+        last = f"{self.last_year:04d}-{self.month or 12:02d}-{self.day or 31:02d}-~"
+        return file_name.between(first, last) & self.includes(archive_day(file_name))
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per ``day``."""
@@ -96,3 +91,6 @@ class Period:
             .select("day", hours)
             .select(name.alias("file_name"), F.timestamp_seconds(start).alias("hour_start"))
         )
+
+
+ALL_TIME = Period(1, 9999)

@@ -46,7 +46,7 @@ def scan_dataset(
     spark: SparkSession, source: FlatSource, pattern: str = "", kind: Kind = PUSH
 ) -> DataFrame:
     """Each matching file, whether an import of ``kind`` takes or skips it, and its line count."""
-    counts = open_flat_files(spark, source, pattern).line_counts()
+    counts = open_flat_files(spark, source, pattern).derive(lambda files: files.line_counts())
     action = F.when(holds(kind), "import").otherwise("skip")
     return counts.select("file_path", action.alias("action"), "line_count")
 

@@ -5,22 +5,39 @@ Jobs choose files by name before they read any, and so work the same on both.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import TypeVar
+from urllib.parse import unquote, urlsplit
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_lookup
-from eventlake.session import cores, settings
-from eventlake.sources.bodies import is_readable
-from eventlake.storage.files import qualified_uri
+from eventlake.session import cores, materialize, settings
+from eventlake.storage.files import exists, hidden_entries, literal_path, qualified_uri
 from eventlake.storage.store import listing_settings
 
-# Larger files are too big for one row. They are not checked ahead, and fail the job if damaged.
-MAX_CHECKED_BYTES = 256 << 20
+Result = TypeVar("Result")
+
+_log = logging.getLogger(__name__)
+
+_DATA_FILE = re.compile(r"\.(csv|json|gz)\Z", re.IGNORECASE)
+_FAILED_READ = re.compile(r"Encountered error while reading file (\S+)\.\s")
+# How the JVM's gzip decoders say that their input is damaged, as opposed to out of reach.
+_DAMAGE = re.compile(
+    "Unexpected end of input stream|not a gzip file|gzip (stream|header|data)"
+    "|incorrect (header|data|length) check|stored gzip size doesn't match"
+    "|invalid (block|stored|code|distance|literal|bit)|too many length or distance"
+)
+_FILES_PER_CHECK = 256
+_CHECKS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -51,6 +68,14 @@ class LineTable:
         rows = join_lookup(self.rows, listing, [self.key], "left_semi")
         return replace(self, rows=rows, listing=listing)
 
+    def read(self, job: Callable[[LineFiles], Result]) -> Result:
+        """Run a job that reads these files. It must change nothing if it fails."""
+        return job(self)
+
+    def derive(self, query: Callable[[LineFiles], DataFrame]) -> DataFrame:
+        """The result of a query on these files, safe to use outside ``read``."""
+        return query(self)
+
     def files(self) -> DataFrame:
         """One row per file."""
         return self.rows.select(self.key).distinct() if self.listing is None else self.listing
@@ -76,25 +101,69 @@ class LineTable:
 class LineFolder:
     """Files at any depth under a folder, gzipped or plain by suffix; used like a ``LineTable``.
 
-    With ``verify``, the chosen files are first decompressed once as a check. A damaged one then
-    gives a single row with a null ``line``, and does not fail the job or load in part.
+    Files are taken to be sound, so clean input is decompressed once. Only if a job meets damage are
+    they checked, and then it runs again. A file that cannot be read, whatever its size, gives a
+    single row with a null ``line``, and neither fails the job nor loads in part.
     """
 
     key: str
     name: Column
     listing: DataFrame
-    verify: bool = True
+    damaged: frozenset[str] = frozenset()
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, key: str, verify: bool = True) -> LineFolder:
-        """Name files by ``file_name`` or, for any other ``key``, by their path below ``root``."""
+    def open(cls, spark: SparkSession, root: str | list[str], key: str) -> LineFolder:
+        """Name files by ``file_name`` or, for any other ``key``, by their path below ``root``.
+
+        Files named by ``file_name`` may have several roots, each a file, a folder or a wildcard.
+        Spark cannot open a file whose own name begins with ``_`` or a dot, so that is unreadable.
+        """
+        roots = [root] if isinstance(root, str) else root
         name = decoded(F.col("_metadata.file_name"))
         if key != "file_name":
-            name = path_below(spark, root)
+            name = path_below(spark, *roots)
+        patterns = [literal_path(each) if exists(spark, each) else each for each in roots]
+        hidden = [entry for pattern in patterns for entry in hidden_entries(spark, pattern)]
+        patterns += [literal_path(entry.path) for entry in hidden if entry.is_folder]
         with settings(spark, listing_settings(spark)):
-            scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+            scan = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
         modified_at = F.col("modificationTime").alias("modified_at")
-        return cls(key, name, scan.select(name.alias(key), modified_at, "path", "length"), verify)
+        listing = scan.select(name.alias(key), modified_at, "path", "length")
+
+        closed = [entry for entry in hidden if not entry.is_folder and _DATA_FILE.search(entry.path)]
+        if closed:
+            above = len(unquote(qualified_uri(spark, roots[0])).rstrip("/"))
+            rows = spark.createDataFrame(closed, "path string, _ boolean, length long, time long")
+            own = F.substring_index("path", "/", -1)
+            own = own if key == "file_name" else F.substr("path", F.lit(above + 2))
+            listing = listing.union(rows.select(own, F.timestamp_millis("time"), "path", "length"))
+        return cls(key, name, listing, frozenset(entry.path for entry in closed))
+
+    def one_per_name(self) -> LineFolder:
+        """Of files with one name, keep the one nearest to the root, and warn of the others."""
+        depth = F.regexp_count("path", F.lit("/"))
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(depth, "path"))
+        ranked = self.listing.withColumn("place", place)
+        copies = ranked.where("place > 1").select("path").collect()
+        for (path,) in copies:
+            _log.warning("%s is ignored: another file has the same name", path)
+        return replace(self, listing=ranked.where("place = 1").drop("place")) if copies else self
+
+    def read(self, job: Callable[[LineFiles], Result]) -> Result:
+        try:
+            return job(self)
+        except (Py4JJavaError, PySparkException) as error:
+            if not _damaged_path(error):
+                raise
+        paths = sorted(self._sizes().keys() - self.damaged)
+        groups = [paths[at : at + _FILES_PER_CHECK] for at in range(0, len(paths), _FILES_PER_CHECK)]
+        spark = self.listing.sparkSession
+        with settings(spark, listing_settings(spark)), ThreadPoolExecutor(_CHECKS_AT_ONCE) as pool:
+            damaged = self.damaged.union(*pool.map(partial(_find_damaged, spark), groups))
+        return job(replace(self, damaged=damaged))
+
+    def derive(self, query: Callable[[LineFiles], DataFrame]) -> DataFrame:
+        return self.read(lambda files: materialize(query(files), "derived"))
 
     def narrow(self, choose: Callable[[DataFrame], DataFrame]) -> LineFolder:
         return replace(self, listing=choose(self.listing))
@@ -118,12 +187,10 @@ class LineFolder:
 
     def _as_table(self) -> LineTable:
         spark, sizes = self.listing.sparkSession, self._sizes()
-        checked = [path for path, size in sizes.items() if size <= MAX_CHECKED_BYTES]
-        damaged = _damaged(spark, checked) if self.verify and checked else set()
-        text = _scan(spark, "text", sizes.keys() - damaged, lineSep="\n")
+        text = _scan(spark, "text", sizes.keys() - self.damaged, lineSep="\n")
         rows = text.select(self.name.alias(self.key), without_cr(F.col("value")).alias("line"))
-        if damaged:
-            names = _scan(spark, "binaryFile", damaged).select(self.name.alias(self.key))
+        if damaged := sizes.keys() & self.damaged:
+            names = self.listing.where(F.col("path").isin(*damaged)).select(self.key)
             rows = rows.unionByName(names, allowMissingColumns=True)
         # One task has to decompress a gzip file, even if it is far more than a core's share.
         lopsided = max(sizes.values(), default=0) * cores(spark) > 2 * sum(sizes.values())
@@ -150,20 +217,35 @@ def path_below(spark: SparkSession, root: str) -> Column:
 
 def without_cr(line: Column) -> Column:
     """A line that was split at LF, without the CR of a CRLF line end."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Counting in bytes leaves a line that is not UTF-8 as it is.
+    rest = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), rest).otherwise(line)
 
 
 def _scan(spark: SparkSession, file_format: str, paths: Iterable[str], **options: str) -> DataFrame:
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
-    reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+    strict = {"recursiveFileLookup": True, "ignoreCorruptFiles": False}
+    reader = spark.read.format(file_format).options(**strict, **options)
     with settings(spark, listing_settings(spark)):
-        return reader.load(literal)
-
-
-def _damaged(spark: SparkSession, paths: list[str]) -> set[str]:
-    @F.pandas_udf("boolean")
-    def readable(path: pd.Series, body: pd.Series) -> pd.Series:
-        return pd.Series(map(is_readable, path, body), dtype=bool)
-
-    failed = _scan(spark, "binaryFile", paths).where(~readable("path", "content"))
-    return {row.path for row in failed.select("path").collect()}
+        return reader.load([literal_path(path) for path in sorted(paths)])
+
+
+def _damaged_path(error: Exception) -> str | None:
+    """The path, without scheme and host, of the damaged file that made a job fail."""
+    failed = _FAILED_READ.search(message := str(error))
+    return unquote(urlsplit(failed[1]).path) if failed and _DAMAGE.search(message) else None
+
+
+def _find_damaged(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Decompress files as a stream. A failure names one; the others are checked in two halves."""
+    if not paths:
+        return set()
+    try:
+        _scan(spark, "text", paths, lineSep="\n").count()
+        return set()
+    except (Py4JJavaError, PySparkException) as error:
+        named = _damaged_path(error)
+        culprit = min((path for path in paths if named and path.endswith(named)), key=len, default="")
+        if not culprit:
+            raise
+    others = [path for path in paths if path != culprit]
+    return {culprit} | _find_damaged(spark, others[::2]) | _find_damaged(spark, others[1::2])

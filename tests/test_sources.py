@@ -11,12 +11,12 @@ from datetime import date
 
 import pytest
 
-from eventlake.sources import bodies, remote
+from eventlake.sources import bodies, line_files, remote
 from eventlake.sources.archives import open_archives, preferred_source, scan_calendar
 from eventlake.sources.calendar import Period
 from eventlake.sources.flat_files import scan_dataset
 from tests.samples import write_day, write_lines
-from tests.support import assert_same_rows, utc
+from tests.support import assert_same_rows, physical_plan, utc
 
 
 @pytest.mark.parametrize(
@@ -140,3 +140,35 @@ def test_requests_retry_only_passing_faults(monkeypatch, answers, expected, requ
     monkeypatch.setattr(remote.time, "sleep", lambda seconds: None)
     assert remote.request("https://host.example/a.json.gz", attempts=3, timeout=1) == expected
     assert len(answers) - len(pending) == requests
+
+
+def test_sound_files_are_read_once_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(line_files, "_find_damaged")
+    write_day(tmp_path, "2018-09-19", ["a"])
+    lines = open_archives(spark, str(tmp_path)).read(lambda files: files.lines())
+    assert lines.count() == 1 and "Python" not in physical_plan(lines)
+
+
+def test_every_kind_of_damage_costs_only_its_own_file(spark, tmp_path):
+    chance = random.Random(1)
+    body = gzip.compress("".join(f"{chance.random()}\n" for _ in range(20_000)).encode())
+    damaged = {
+        "cut [1] +%41.gz": body[: len(body) // 2],
+        "no-trailer.gz": body[:-3],
+        "checksum.gz": body[:-8] + bytes(4) + body[-4:],
+        "length.gz": body[:-4] + bytes(4),
+        "scrambled.gz": body[:10] + b"\xff" * 50 + body[60:],
+        "page.gz": b"<html>The service is busy.</html>",
+    }
+    for name, content in {**damaged, "sound.gz": body + body}.items():
+        (tmp_path / name).write_bytes(content)
+    lines = open_archives(spark, str(tmp_path)).derive(lambda files: files.lines())
+    counts = lines.groupBy("file_name", lines.line.isNull()).count()
+    assert_same_rows(counts, [("sound.gz", False, 40_000), *((name, True, 1) for name in damaged)])
+
+
+def test_names_that_spark_would_hide_are_found(spark, tmp_path):
+    names = ["_old/a_pushevent.csv.gz", "x/.y/_z/b_pushevent.csv.gz", "x/_c_pushevent.csv.gz"]
+    for name in [*names, "_SUCCESS"]:
+        write_lines(tmp_path / name, ["a"])
+    assert_same_rows(scan_dataset(spark, str(tmp_path)), [(name, "import", 1) for name in names])
