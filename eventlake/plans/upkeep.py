@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import hash_text
-from eventlake.functions.times import utc_text
+from eventlake.functions.times import instant, utc_text
 from eventlake.session import cores
 from eventlake.storage.store import TARGET_FILE_BYTES
-from eventlake.storage.table import ROWS, STATISTICS, Table
+from eventlake.storage.table import ROWS, STATISTICS, TIME_QUANTILES, Table
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 _MERGE_LANES = 512
+# Each end of a time range is then off by about a thousandth of the rows at most.
+_QUANTILES = 1000
 
 
 def finish_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -70,13 +73,29 @@ def compact_table(
 
 
 def analyze_table(table: Table) -> DataFrame:
-    """Collect ``column_statistics`` and keep them with the table until its rows next change."""
+    """Collect ``column_statistics``, and quantiles of any event time, and return the former.
+
+    Both are kept with the table, for the optimizer and for estimates, until its rows next change.
+    """
     with table.change():
-        table.retire(STATISTICS)
-        table.add(STATISTICS, column_statistics(table.read().select(*table.columns)))
+        table.retire_statistics()
+        rows = table.read().select(*table.columns)
+        table.add(STATISTICS, column_statistics(rows))
+        if "created_at" in table.columns:
+            table.add(TIME_QUANTILES, _time_quantiles(rows))
     return table.section(STATISTICS)
 
 
+def estimate_rows_between(table: Table, start: datetime | str, end: datetime | str) -> DataFrame:
+    """One row: the ``estimate`` of an analysed table's rows in a half-open time range.
+
+    Only the statistics are read, and they follow the times however unevenly these are spread.
+    """
+    inside = (F.col("time") >= instant(start)) & (F.col("time") < instant(end))
+    estimate = F.round(F.zeroifnull(F.sum("rows"))).cast("bigint").alias("estimate")
+    return table.section(TIME_QUANTILES).where(inside).agg(estimate)
+
+
 def column_statistics(rows: DataFrame) -> DataFrame:
     """One row per column, from a single scan.
 
@@ -90,6 +109,18 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     return lanes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def _time_quantiles(rows: DataFrame) -> DataFrame:
+    """Event times that each stand for some ``rows``, a fixed number of them per lane of tasks."""
+    middles = ", ".join(f"{(n + 0.5) / _QUANTILES}D" for n in range(_QUANTILES))
+    times = F.percentile_approx(F.unix_micros("created_at"), F.expr(f"array({middles})"))
+    laned = rows.select("created_at", F.pmod(F.spark_partition_id(), _MERGE_LANES).alias("lane"))
+    lanes = laned.groupBy("lane").agg(
+        times.alias("times"), (F.count("created_at") / _QUANTILES).alias("rows")
+    )
+    points = lanes.select(F.explode("times").alias("time"), "rows")
+    return points.withColumn("time", F.timestamp_micros("time"))
+
+
 def _rewrite(table: Table, partitions: Collection[str], rows: DataFrame) -> None:
     table.retire_partitions(partitions)
     table.append_distributed(rows)

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from eventlake.functions.times import instant
 from eventlake.operators.frames import empty_frame
 from eventlake.operators.joins import join_lookup
 from eventlake.schemas import PUSH
+from eventlake.storage import catalog
+from eventlake.storage.files import qualified_uri
 from eventlake.storage.layouts import PLAIN, Layout, find_layout
 from eventlake.storage.store import PartitionFilter, Store, partition_of
 
 ROWS = "rows"
 REJECTS = "rejects"
 STATISTICS = "statistics"
+TIME_QUANTILES = "time_quantiles"
 
 REJECT_SCHEMA = (
     "line_id bigint, file_path string, received_at timestamp, reason string, line string"
@@ -87,9 +91,31 @@ class Table(Store):
             self.declare(ROWS, stored)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The declared columns and the partition key, of all or of some partitions."""
+        """The declared columns and the partition key, of all or of some partitions.
+
+        A whole table with current statistics is planned with them. That takes an entry in the
+        session's catalog; with a shared metastore, make it yourself with ``register``.
+        """
+        is_private = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if partitions is None and self.has(STATISTICS) and self.folders(ROWS) and is_private:
+            name = f"eventlake_{partition_of(self.folders(STATISTICS)[0])['write']}"
+            if not self.spark.catalog.tableExists(name):
+                self.register(name)
+            return self.spark.table(name).select(*self.schema(ROWS).names)
         return self.section(ROWS, self._among(partitions))
 
+    def register(self, name: str) -> None:
+        """Enter the current rows, with any statistics, in the catalog as a new external table."""
+        folders = {folder: partition_of(folder) for folder in self.folders(ROWS)}
+        if not folders:
+            raise FileNotFoundError(f"{self.path} has no rows to register")
+        base = unquote(qualified_uri(self.spark, f"{self.path}/{ROWS}"))
+        catalog.register_table(self.spark, name, base, self.schema(ROWS), folders)
+        if (columns := self.statistics()) is not None:
+            files = self.listing(ROWS, self.layout.partition_columns)
+            size = files.agg(F.sum("length")).first()[0] or 0
+            catalog.attach_statistics(self.spark, name, size, columns.collect())
+
     def between(self, start: datetime | str, end: datetime | str) -> DataFrame:
         """The rows with ``start <= created_at < end``, read from only the partitions in range."""
         return self.read().where(self.layout.time_range(instant(start), instant(end)))
@@ -126,7 +152,7 @@ class Table(Store):
         options = {"compression": layout.codec, **layout.parquet_options}
         with self.change():
             self.add(ROWS, layout.sort(rows), layout.partition_columns, **options)
-            self.retire(STATISTICS)
+            self.retire_statistics()
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows``, which may be computed from this table, in place of those partitions."""
@@ -136,7 +162,15 @@ class Table(Store):
 
     def retire_partitions(self, partitions: Collection[str] | None = None) -> None:
         """Take some partitions, or all rows, out of the table."""
-        self.retire(ROWS, self._among(partitions))
+        with self.change():
+            self.retire(ROWS, self._among(partitions))
+            self.retire_statistics()
+
+    def retire_statistics(self) -> None:
+        """Forget all statistics, as every change of the rows does."""
+        with self.change():
+            self.retire(STATISTICS)
+            self.retire(TIME_QUANTILES)
 
     def quarantine(self, lines: DataFrame, only_new: bool = False) -> None:
         """Add the lines that have a ``reason`` to the table's ``rejects``.
