@@ -95,6 +95,8 @@ def push_chain_roots(push: DataFrame) -> DataFrame:
     )
     # A parent is usually the push just before, so in this order chains rarely leave a block.
     nearby = ["repo_id", "created_at", "id", "node"]
+    # Choosing the ranges reads the rows once more, which must not repeat the join.
+    links = materialize(links, "links")
     roots = resolve_roots(links.repartitionByRange(*nearby).sortWithinPartitions(*nearby))
     return roots.select(
         F.substr("node", F.lit(HASH_BYTES + 1)).cast("string").cast("bigint").alias("repo_id"),

@@ -15,8 +15,9 @@ from eventlake.operators.joins import join_lookup
 from eventlake.operators.records import LINE_FAULTS, forget_good_text, parse_records
 from eventlake.plans.upkeep import finish_table
 from eventlake.schemas import ISSUE, KINDS, PUSH, Kind
-from eventlake.session import cached
+from eventlake.session import staged
 from eventlake.sources.flat_files import FlatSource, holds, lines_of, open_flat_files
+from eventlake.sources.line_files import LineFiles
 from eventlake.storage.layouts import FILE_MONTH, PLAIN, Layout, find_layout
 from eventlake.storage.table import Table
 
@@ -25,6 +26,8 @@ LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
 EVENT_TABLES = {"push_event": PUSH, "issue_event": ISSUE}
 LENIENT_COLUMNS = ("size", "distinct_size")
+# How many rows each row of a deduplicated table stands for.
+COPIES = "copies"
 
 _REASONS = (*LINE_FAULTS, "bad_file_month", "out_of_range")
 
@@ -63,14 +66,18 @@ def import_files(
     for other kinds, ``skipped``), ``line_count``, ``bad_lines``, a ``reason`` if any line is bad,
     and the number of this ``run``.
     """
-    kind = _kind_of(table)
     files = open_flat_files(table.spark, source, pattern)
     if resume and table.has(IMPORTS):
         loaded = table.section(IMPORTS).where(F.col("status") == LOADED)
         files = files.narrow(lambda rows: join_lookup(rows, loaded, ["file_path"], "left_anti"))
+    return files.read(lambda readable: _import(table, readable, lenient, resume))
+
 
+def _import(table: Table, files: LineFiles, lenient: bool, resume: bool) -> DataFrame:
+    """A file's verdict comes after its last line, so typed rows wait on shared storage."""
+    kind = _kind_of(table)
     checked = check_lines(lines_of(files, kind), table, LENIENT_COLUMNS if lenient else ())
-    with cached(checked) as lines, table.change():
+    with staged(checked, "typed") as lines, table.change():
         run = table.notes["imports"] = table.notes.get("imports", 0) + 1
         verdicts = _file_verdicts(files.files(), lines, kind, lenient)
         table.add(IMPORTS, verdicts.withColumn("run", F.lit(run)), ["run"])
@@ -86,13 +93,19 @@ def import_files(
 
 
 def check_lines(lines: DataFrame, table: Table, optional: tuple[str, ...] = ()) -> DataFrame:
-    """The table's columns for each line, and a ``reason`` and the ``line`` if it cannot be stored.
+    """The table's columns for each line, with a ``reason`` and the ``line`` if it is unfit."""
+    return fit_to_table(parse_records(lines, _kind_of(table), optional), table)
+
+
+def fit_to_table(rows: DataFrame, table: Table) -> DataFrame:
+    """Complete typed rows for a table, and give a ``reason`` to those that its layout refuses.
 
-    Beyond the faults that ``parse_records`` finds, a month outside the layout's ``months`` is
-    ``out_of_range``, and a file name that should give the month but does not is ``bad_file_month``.
+    A month outside the layout's ``months`` is ``out_of_range``, and a file name that should give
+    the month but does not is ``bad_file_month``.
     """
     layout = table.layout
-    rows = parse_records(lines, _kind_of(table), optional)
+    if COPIES in table.columns:
+        rows = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
     month, reasons = utc_month("created_at"), [F.col("reason")]
     if layout.partition_by == FILE_MONTH.partition_by:
         month = _file_month(F.col("file_path"))
@@ -158,7 +171,8 @@ def load_event_tables(
 
 
 def _kind_of(table: Table) -> Kind:
-    held = [name for name in table.columns if name not in ("file_path", FILE_MONTH.partition_by)]
+    extras = ("file_path", FILE_MONTH.partition_by, COPIES)
+    held = [name for name in table.columns if name not in extras]
     for kind in KINDS.values():
         if kind.columns == held:
             return kind

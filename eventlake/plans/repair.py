@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import utc_day
 from eventlake.operators.joins import join_lookup
 from eventlake.operators.records import parse_records, split_records
-from eventlake.plans.load import check_lines
+from eventlake.plans.load import COPIES, check_lines
 from eventlake.schemas import PUSH
-from eventlake.session import cached, materialize
+from eventlake.session import materialize, staged
 from eventlake.sources.flat_files import FlatSource, lines_of, open_flat_files
-from eventlake.storage.layouts import PLAIN, Layout, find_layout
+from eventlake.sources.line_files import LineFiles
+from eventlake.storage.layouts import PLAIN, Layout
 from eventlake.storage.table import Table
 
 LAST_MERGE = "last_merge"
-REPEATED_IDS = "repeated_ids"
 
 
 def merge_pushes(
@@ -35,8 +35,12 @@ def merge_pushes(
 
     Returns, and stores, each merged ``id`` with its ``outcome``: ``replaced`` or ``inserted``.
     """
-    checked = check_lines(lines_of(open_flat_files(table.spark, source, pattern)), table)
-    with cached(checked) as lines, table.change():
+    files = open_flat_files(table.spark, source, pattern)
+    return files.read(lambda readable: _merge(table, readable, latest_by))
+
+
+def _merge(table: Table, files: LineFiles, latest_by: Sequence[str]) -> DataFrame:
+    with staged(check_lines(lines_of(files), table), "typed") as lines, table.change():
         table.quarantine(lines, only_new=True)
         winner = F.max_by(F.struct(*table.columns), F.struct(*latest_by)).alias("winner")
         latest = lines.where(F.col("reason").isNull()).groupBy("id").agg(winner)
@@ -57,7 +61,7 @@ def merge_pushes(
 
 
 def one_row_per_id(push: DataFrame) -> DataFrame:
-    """The least row of each id, by time and then by the other columns.
+    """The least row of each id, by time and then by the other columns, and its ``copies``.
 
     A null size counts as greater than any number. The choice is an aggregate, so tasks shrink even
     a huge group of copies to one row before the shuffle.
@@ -65,8 +69,9 @@ def one_row_per_id(push: DataFrame) -> DataFrame:
     order = ["created_at", "actor_id", "actor_login", "repo_id", "repo_name", "head", "before"]
     for size in ("size", "distinct_size"):
         order += [F.col(size).isNull().alias(f"no_{size}"), size]
-    least = push.groupBy("id").agg(F.min(F.struct(*order)).alias("least"))
-    return least.select("id", "least.*").select(*PUSH.columns)
+    least, copies = F.min(F.struct(*order)).alias("least"), F.count("*").alias(COPIES)
+    chosen = push.groupBy("id").agg(least, copies)
+    return chosen.select("id", "least.*", COPIES).select(*PUSH.columns, COPIES)
 
 
 def dedup_pushes(push: DataFrame, destination: str, layout: Layout | str = PLAIN) -> DataFrame:
@@ -74,25 +79,21 @@ def dedup_pushes(push: DataFrame, destination: str, layout: Layout | str = PLAIN
 
     Returns the stored rows, each with the number of ``copies`` that its id had.
     """
-    table = Table(push.sparkSession, destination)
-    copies = push.groupBy("id").agg(F.count("*").alias("copies"))
-    with table.change():
-        table.recreate(find_layout(layout), PUSH.table_schema)
-        table.append(one_row_per_id(push))
-        table.add(REPEATED_IDS, copies.where(F.col("copies") > 1))
-    stored = table.read().select(*PUSH.columns)
-    return stored.join(table.section(REPEATED_IDS), "id", "left").fillna(1, "copies")
+    table = Table.from_rows(one_row_per_id(push), destination, layout)
+    return table.read().select(*table.columns)
 
 
 def reconcile(push: DataFrame, source: FlatSource, pattern: str = "") -> DataFrame:
     """Per event ``day``, count the ids ``only_in_files``, ``only_in_table`` and ``in_both``."""
-    lines = lines_of(open_flat_files(push.sparkSession, source, pattern))
-    filed, _ = split_records(parse_records(lines))
 
     def side(rows: DataFrame, in_files: bool) -> DataFrame:
         return rows.select("id", utc_day("created_at").alias("day"), F.lit(in_files).alias("filed"))
 
-    pairs = side(filed, True).unionByName(side(push, False)).groupBy("day", "id")
+    def good_lines(files: LineFiles) -> DataFrame:
+        return side(split_records(parse_records(lines_of(files)))[0], True)
+
+    filed = open_flat_files(push.sparkSession, source, pattern).derive(good_lines)
+    pairs = filed.unionByName(side(push, False)).groupBy("day", "id")
     seen = pairs.agg(F.max("filed").alias("in_files"), (~F.min("filed")).alias("in_table"))
     return seen.groupBy("day").agg(
         F.count_if(~F.col("in_table")).alias("only_in_files"),

@@ -11,11 +11,13 @@ from pyspark.sql import types as T
 from eventlake.functions.times import month_text, utc_day
 from eventlake.operators.events import REJECT_COLUMNS
 from eventlake.operators.flatten import REJECTED, route
-from eventlake.operators.records import forget_good_text, typed_events
+from eventlake.operators.records import typed_events
+from eventlake.plans.load import fit_to_table
 from eventlake.schemas import DEFAULT_KINDS, KINDS, Kind
-from eventlake.session import cached
+from eventlake.session import staged
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
+from eventlake.sources.line_files import LineFiles
 from eventlake.storage.store import Store
 from eventlake.storage.table import Table
 
@@ -47,11 +49,15 @@ def route_events(
     the events of other types (``kind=dropped``), so nothing is cached and every line is accounted
     for. Take a single table from the result with ``routed_table``.
     """
-    rows = by_event_month(route(open_archives(spark, source, period).lines(), kinds))
     store = Store(spark, out)
-    with store.change():
-        store.retire(EVENTS)
-        store.add(EVENTS, rows.hint("rebalance", *ROUTED_PARTITIONS), ROUTED_PARTITIONS)
+
+    def rebuild(files: LineFiles) -> None:
+        rows = by_event_month(route(files.lines(), kinds))
+        with store.change():
+            store.retire(EVENTS)
+            store.add(EVENTS, rows.hint("rebalance", *ROUTED_PARTITIONS), ROUTED_PARTITIONS)
+
+    open_archives(spark, source, period).read(rebuild)
     return store.section(EVENTS)
 
 
@@ -79,10 +85,14 @@ def routed_rejects(routed: DataFrame) -> DataFrame:
 def load_archives(table: Table, source: ArchiveSource, period: Period | None = None) -> None:
     """Append the archives' pushes, cleaned and typed, to a push table.
 
-    Invalid lines and pushes that do not fit the table's types are quarantined one by one, in the
-    table's ``rejects``.
+    Invalid lines, and pushes that do not fit the table's types or months, are quarantined one by
+    one in the table's ``rejects``.
     """
-    typed = typed_events(open_archives(table.spark, source, period).lines())
-    with cached(forget_good_text(typed)) as rows, table.change():
-        table.append(rows.where(F.col("reason").isNull()))
-        table.quarantine(rows.withColumnRenamed("file_name", "file_path"))
+
+    def load(files: LineFiles) -> None:
+        typed = typed_events(files.lines()).withColumnRenamed("file_name", "file_path")
+        with staged(fit_to_table(typed, table), "typed") as rows, table.change():
+            table.append(rows.where(F.col("reason").isNull()))
+            table.quarantine(rows)
+
+    open_archives(table.spark, source, period).read(load)

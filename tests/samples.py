@@ -33,6 +33,7 @@ ARROW_SCHEMAS = {
         "distinct_size": pa.int64(),
     },
     "archive_lines": {"line_id": pa.int64(), "file_name": pa.string(), "line": pa.string()},
+    "rough_lines": {"line_id": pa.int64(), "file_name": pa.string(), "line": pa.string()},
     "archive_files": {"file_name": pa.string(), "modified_at": TIME},
     "archive_replies": {
         "reply_id": pa.int64(),
@@ -272,9 +273,9 @@ def archive_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
 
 
 def write_lines(path: Path, lines: Iterable[str], end: str = "\n") -> Path:
-    """A text file, gzipped if its name says so."""
+    """A text file, gzipped if its name says so. ``"\\udce9"`` stands for the stray byte E9."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    body = "".join(line + end for line in lines).encode()
+    body = "".join(line + end for line in lines).encode(errors="surrogateescape")
     path.write_bytes(gzip.compress(body) if path.name.lower().endswith(".gz") else body)
     return path
 
@@ -303,6 +304,7 @@ def awkward_tables() -> dict[str, list]:
         "push": awkward_pushes(chance),
         "archive_files": files,
         "archive_lines": _numbered(lines),
+        "rough_lines": _numbered([(n.replace("2018-09-19", "2015-08-31"), t) for n, t in lines]),
         "archive_replies": _numbered(_awkward_replies()),
         "flat_lines": _numbered(_awkward_flat_lines(chance)),
         "push_feed": _numbered(awkward_feed(chance)),

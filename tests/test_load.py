@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.plans import load, repair, upkeep
+from eventlake.analytics.workload import run_sql
+from eventlake.functions.times import instant
+from eventlake.plans import load, repair, retention, upkeep
 from eventlake.queries.statements import EXACT_FOLDER, statements
 from eventlake.queries.upkeep import analyze_table
 from eventlake.schemas import ISSUE, PUSH
@@ -18,7 +20,7 @@ from eventlake.storage import files
 from eventlake.storage.layouts import LAYOUTS, find_layout
 from eventlake.storage.table import Table
 from tests.samples import frame, issue_line, push_line, push_row, write_lines
-from tests.support import assert_same_rows, data_files, run_duckdb, sample_dir
+from tests.support import assert_same_rows, data_files, physical_plan, run_duckdb, sample_dir
 
 JUNE, JULY = "2015-06-01_pushevent.csv.gz", "a/b/2015-07-01_pushevent.csv.gz"
 
@@ -219,3 +221,63 @@ def test_merging_is_idempotent_and_moves_corrected_rows(spark, folder, path, lay
     assert {row.outcome for row in repair.merge_pushes(table, folder).collect()} == {"replaced"}
     assert_same_rows(table.read(), merged)
     assert table.rejects().count() == 2
+
+
+def test_a_stray_byte_is_one_bad_line(spark, tmp_path, path):
+    write_lines(tmp_path / "flat" / JUNE, [*map(push_line, range(100)), push_line(7) + "\udce9"], "\r\n")
+    report = load.import_files(load.create_table(spark, path), f"{tmp_path}/flat", lenient=True)
+    assert report.drop("run").collect() == [(JUNE, "loaded", 101, 1, "bad_encoding")]
+    assert ids(spark, path) == list(range(100))
+
+
+def test_deduplicating_takes_one_shuffle_and_the_copy_takes_imports(spark, folder, path):
+    rows = frame(spark, "push", [push_row(7)] * 3)
+    assert physical_plan(repair.one_row_per_id(rows)).count(") Exchange") == 1
+    repair.dedup_pushes(rows, path)
+    load.import_files(table := Table.open(spark, path), folder, "2015-07")
+    assert dict(table.read().select("id", "copies").collect()) == {7: 3, 3: 1}
+
+
+@pytest.mark.parametrize("layout", ["plain", "month_end"])
+def test_later_queries_are_planned_with_the_statistics(spark, tmp_path, capsys, layout):
+    rows, path = frame(spark, "push", [push_row(n, repo_id=n % 7) for n in range(70)]), f"{tmp_path}/it's"
+    Table.from_rows(rows.limit(5), path, layout)
+    upkeep.analyze_table(Table.from_rows(rows, path, layout))
+    push = Table.open(spark, path).read()
+    assert_same_rows(push.select(*PUSH.columns), rows)
+    run_sql(push, "SELECT repo_id, count(*) FROM push GROUP BY 1").explain("cost")
+    plan = capsys.readouterr().out
+    assert "rowCount=70)" in plan and "rowCount=7)" in plan
+
+
+def test_time_ranges_are_estimated_without_the_rows(spark, path):
+    push = Dataset(spark, sample_dir("sf0.01")).push()
+    burst = F.when(F.col("id") % 3 == 0, instant("2016-05-05")).otherwise(F.col("created_at"))
+    table = Table.from_rows(push.withColumn("created_at", burst).repartition(5), path)
+    upkeep.analyze_table(table)
+    ranges = [("2015-06-01", "2016-05-05"), ("2016-05-05", "2016-05-05T00:00:01"), ("2030-01-01",) * 2]
+    truth, total = [table.between(*bounds).count() for bounds in ranges], push.count()
+    for file in data_files(table):
+        file.write_bytes(b"opening this would fail the query")
+    for bounds, rows in zip(ranges, truth):
+        assert abs(upkeep.estimate_rows_between(table, *bounds).first()[0] - rows) < 0.005 * total
+
+
+def test_expiry_survives_a_stop_and_takes_in_late_rows(spark, path, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    def expire(horizon: str) -> list:
+        summary = retention.expire_old_months(table, f"{tmp_path}/summary", horizon, free=True)
+        return summary.read().select("pushes", "commits").collect()
+
+    rows = [push_row(1), push_row(1, distinct_size=None), push_row(2, created_at="2016-01-01")]
+    table = Table.from_rows(frame(spark, "push", rows), path, "clustered")
+    expired, later = data_files(table)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "retire", stop)
+        expire("2016-01-01")
+    assert ids(spark, path) == [1, 1, 2]
+    table.append(frame(spark, "push", [push_row(3)]))
+    assert expire("2016-01-01") == expire("2016-01-01") == expire("2015-01-01") == [(3, 2)]
+    assert data_files(table) == [later] and not expired.exists()
