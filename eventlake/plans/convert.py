@@ -1,12 +1,14 @@
 """Convert JSON archives to flat CSV files.
 
-Each job parses its lines once, keeps the much smaller records for its outputs, and publishes the
-CSV files and the quarantined lines together.
+Each job parses its lines once and writes records and rejected lines in that same pass, so nothing
+is held on the executors, however long the period.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -16,17 +18,20 @@ from pyspark.sql import functions as F
 from eventlake.operators.events import InvalidInput, refuse_rejects
 from eventlake.operators.flatten import REJECTED, csv_records
 from eventlake.schemas import COMMIT, DEFAULT_KINDS, PUSH, Kind
-from eventlake.session import cached
+from eventlake.session import staged
 from eventlake.sources import remote
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
+from eventlake.sources.line_files import LineFiles
 from eventlake.storage.files import has_entries
-from eventlake.storage.flat_output import FlatOutput
+from eventlake.storage.flat_output import FlatOutput, NamedOutputs
 from eventlake.storage.store import Partition, PartitionFilter
 
 DAY_KEYS = ("month", "day")
 ADDRESSES = "addresses"
 
+_ARCHIVE_SUFFIX = r"(\.json)?(\.gz)?\z"
+
 
 def convert_day(
     spark: SparkSession, day: str, source: ArchiveSource, out: str, **options
@@ -58,7 +63,7 @@ def convert_period(
     """Write one CSV table per day and kind, replacing the period's days and no others.
 
     A line belongs to the day in its file's name. Invalid lines are quarantined and missing hours
-    are passed over; with ``strict``, either raises ``InvalidInput`` before anything is written.
+    are passed over; with ``strict``, either raises ``InvalidInput`` and nothing is published.
     """
     archives = open_archives(spark, source, period)
     if strict:
@@ -70,11 +75,15 @@ def convert_period(
         return date.fromisoformat(partition["day"]) in period
 
     output = FlatOutput(spark, out)
-    with cached(daily_records(archives.lines(), kinds)) as records, output.change():
-        if strict:
-            refuse_rejects(records.where(F.col("kind") == REJECTED))
-        output.replace_records(records, DAY_KEYS, in_period, gzip)
-        output.replace_rejects(records, DAY_KEYS, in_period)
+
+    def convert(files: LineFiles) -> None:
+        with output.draft(daily_records(files.lines(), kinds), DAY_KEYS, gzip) as draft:
+            if strict:
+                refuse_rejects(draft.rejects())
+            output.replace_rejects(draft, in_period)
+            output.publish(draft, in_period)
+
+    archives.read(convert)
     return output
 
 
@@ -101,15 +110,58 @@ def convert_files(
 
     An earlier batch of that name is replaced. Batches and days need different output folders.
     """
-    this_batch = _named(batch)
-    converted = csv_records(open_archives(spark, source).lines(), kinds)
-    output = FlatOutput(spark, out)
-    with cached(converted.withColumn("batch", F.lit(batch))) as records, output.change():
-        output.replace_records(records, ["batch"], this_batch, gzip)
-        output.replace_rejects(records, ["batch"], this_batch)
+    this_batch, output = _named(batch), FlatOutput(spark, out)
+
+    def convert(files: LineFiles) -> None:
+        records = csv_records(files.lines(), kinds).withColumn("batch", F.lit(batch))
+        with output.draft(records, ["batch"], gzip) as draft:
+            output.replace_rejects(draft, this_batch)
+            output.publish(draft, this_batch)
+
+    open_archives(spark, source).read(convert)
     return output
 
 
+def convert_each_file(
+    spark: SparkSession,
+    source: ArchiveSource,
+    out: str | None = None,
+    *,
+    kinds: Sequence[Kind] = DEFAULT_KINDS,
+    gzip: bool = True,
+) -> list[NamedOutputs]:
+    """Convert ``<stem>.json.gz`` into ``<stem>_<kind>.csv.gz``, for files of any name.
+
+    The outputs go to the folder ``out`` or, for a list of paths, by default beside their inputs.
+    Files with one stem share their outputs. A rerun replaces those of the files that it is given
+    and touches no others. Returns the outputs of each folder.
+    """
+    if out is None:
+        if not isinstance(source, list):
+            raise ValueError("give an output folder, or a list of files to write beside")
+        siblings = defaultdict(list)
+        for path in source:
+            siblings[posixpath.dirname(path) or "."].append(path)
+        return [
+            convert_each_file(spark, paths, folder, kinds=kinds, gzip=gzip)[0]
+            for folder, paths in siblings.items()
+        ]
+
+    archives, output = open_archives(spark, source), NamedOutputs(spark, out)
+    stem = F.regexp_replace("file_name", _ARCHIVE_SUFFIX, "")
+    # One row per input file. A digest, unlike the stem itself, is safe in the name of a folder.
+    stems = dict(archives.files().select(F.sha2(stem, 256), stem).collect())
+
+    def convert(files: LineFiles) -> None:
+        records = csv_records(files.lines(), kinds).withColumn("input", F.sha2(stem, 256))
+        with output.draft(records, ["input"], gzip) as draft:
+            output.replace_rejects(draft, lambda partition: partition["input"] in stems)
+            output.publish_stems(draft, {f"input={key}": name for key, name in stems.items()})
+
+    archives.read(convert)
+    return [output]
+
+
 def convert_addresses(
     spark: SparkSession,
     addresses: Sequence[str] | DataFrame,
@@ -148,18 +200,22 @@ def convert_replies(
     """
     this_batch = _named(batch)
     # Each reply has one row without a line, which carries its status into the report.
-    is_line = ~F.col("reason").eqNullSafe("unreadable_file") & (F.col("kind") != COMMIT.name)
+    is_content = ~F.col("reason").eqNullSafe("unreadable_file")
+    is_line = is_content & (F.col("kind") != COMMIT.name)
     converted = csv_records(remote.reply_lines(replies), kinds).withColumn("batch", F.lit(batch))
     output = FlatOutput(replies.sparkSession, out)
-    with cached(converted) as records, output.change():
+    with (
+        staged(converted, "records") as records,
+        output.draft(records.where(is_content), ["batch"], gzip) as draft,
+    ):
         report = records.groupBy(F.col("file_name").alias("url"), "status", "batch").agg(
             F.count_if(is_line).alias("line_count"),
             F.count_if(is_line & (F.col("kind") == REJECTED)).alias("invalid_lines"),
             F.count_if(F.col("kind") == PUSH.name).alias("pushes_written"),
         )
-        output.replace_records(records, ["batch"], this_batch, gzip)
-        output.replace_rejects(records.where(is_line), ["batch"], this_batch)
         output.add(ADDRESSES, report, ["batch"], replacing=this_batch)
+        output.replace_rejects(draft, this_batch)
+        output.publish(draft, this_batch)
     return output.section(ADDRESSES, this_batch).drop("batch")
 
 

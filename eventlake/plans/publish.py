@@ -12,9 +12,9 @@ from eventlake.functions.times import instant
 from eventlake.operators.flatten import REJECTED
 from eventlake.plans.convert import DAY_KEYS, daily_records
 from eventlake.schemas import PUSH, Kind
-from eventlake.session import cached
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import ARCHIVES_PER_DAY, Period, archive_day
+from eventlake.sources.line_files import LineFiles
 from eventlake.storage.flat_output import FlatOutput
 
 DAYS = "days"
@@ -53,21 +53,21 @@ def publish_complete_days(
         archives = archives.narrow(lambda rows: rows.join(done, is_done, "left_anti"))
         days = days.join(done, F.col("day") == F.col("done"), "left_anti")
 
-    with cached(daily_records(archives.lines(), kinds)) as records, output.change():
-        run = output.notes["runs"] = output.notes.get("runs", 0) + 1
-        verdicts = _day_verdicts(days, archives.files(), records)
-        output.add(DAYS, verdicts.withColumn("run", F.lit(run)), ["run"])
-        report = output.section(DAYS, lambda partition: partition["run"] == str(run))
-
-        # The report has one row per calendar day.
-        status = dict(report.select(F.col("day").cast("string"), "status").collect())
-        clean = report.where(F.col("status") == PUBLISHED).select(F.col("day").cast("string"))
-        complete = records.join(F.broadcast(clean), "day", "left_semi")
-        output.replace_records(
-            complete, DAY_KEYS, lambda partition: status.get(partition["day"]) == PUBLISHED, gzip
-        )
-        output.replace_rejects(records, DAY_KEYS, lambda partition: partition["day"] in status)
-    return report
+    def publish(files: LineFiles) -> DataFrame:
+        with output.draft(daily_records(files.lines(), kinds), DAY_KEYS, gzip) as draft:
+            run = output.notes["runs"] = output.notes.get("runs", 0) + 1
+            counted = draft.records(REJECTED).union(draft.records(PUSH.name))
+            verdicts = _day_verdicts(days, files.files(), counted)
+            output.add(DAYS, verdicts.withColumn("run", F.lit(run)), ["run"])
+            report = output.section(DAYS, lambda partition: partition["run"] == str(run))
+
+            # The report has one row per calendar day.
+            status = dict(report.select(F.col("day").cast("string"), "status").collect())
+            output.replace_rejects(draft, lambda partition: partition["day"] in status)
+            output.publish(draft, lambda partition: status.get(partition["day"]) == PUBLISHED)
+        return report
+
+    return archives.read(publish)
 
 
 def published_days(output: FlatOutput) -> DataFrame:

@@ -1,19 +1,49 @@
-"""Converted events as headerless UTF-8 CSV files, one folder per batch and kind."""
+"""Converted events as headerless UTF-8 CSV files that any tool can find by their names::
+
+    csv/month=2018-09/day=2018-09-19/kind=pushevent/2018-09-19_pushevent.csv.gz
+    csv/month=2018-09/day=2018-09-19/kind=pushevent/2018-09-19.part2_pushevent.csv.gz
+
+One Spark write puts all records and rejected lines into a draft. Each day or batch is then moved
+into place as one folder. Files that it replaces are not deleted: they move to ``_replaced`` and
+get that word as their suffix, so a search by suffix finds every row once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.csv_text import field_count, split_fields
 from eventlake.operators.events import REJECT_COLUMNS
-from eventlake.schemas import ENVELOPE_FIELDS
-from eventlake.storage.store import PartitionFilter, Store
+from eventlake.operators.flatten import DROPPED, REJECTED
+from eventlake.operators.frames import empty_frame
+from eventlake.schemas import ENVELOPE_FIELDS, KINDS
+from eventlake.session import settings
+from eventlake.sources.line_files import decoded
+from eventlake.storage import files
+from eventlake.storage.store import (
+    WRITE_SETTINGS,
+    PartitionFilter,
+    Store,
+    listing_settings,
+    partition_of,
+)
 from eventlake.storage.table import REJECTS
 
 CSV = "csv"
+REPLACED = "_replaced"
+
+_MOVES_AT_ONCE = 16
+_REJECT = "line_id bigint, file_name string, reason string, line string"
 
 # Records arrive fully rendered. The writer must neither quote nor trim them, and a tab, which no
 # record holds, keeps it from seeing more than one column.
@@ -26,27 +56,103 @@ _VERBATIM = {
 }
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Records that are written but not published: part names by ``key=.../kind=...`` folder."""
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    parts: Mapping[str, list[str]]
+
+    @property
+    def schema(self) -> T.StructType:
+        return _text_schema("record", *self.keys, "kind")
+
+    def records(self, kind: str) -> DataFrame:
+        """The records of one kind. No other file is opened."""
+        folders = [folder for folder in self.parts if partition_of(folder)["kind"] == kind]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with settings(self.spark, listing_settings(self.spark)):
+            return reader.text([files.literal_path(f"{self.path}/{name}") for name in folders])
+
+    def rejects(self) -> DataFrame:
+        """The rejected lines, with their file, reason and keys."""
+        reject = F.from_json("record", _REJECT, {"maxStringLen": str(2**31 - 1)})
+        return self.records(REJECTED).select(F.inline(F.array(reject)), *self.keys)
+
+    def units(self) -> dict[str, list[str]]:
+        """The folder of each day or batch that has records, and their kinds."""
+        kinds = defaultdict(list)
+        for unit, _, kind in (folder.rpartition("/kind=") for folder in self.parts):
+            if kind != REJECTED:
+                kinds[unit].append(kind)
+        return dict(kinds)
+
+    def final_names(self, unit: str, kind: str, stem: str) -> Iterator[tuple[str, str]]:
+        """The path of each part of one output, and the name under which it is published."""
+        folder = f"{unit}/kind={kind}"
+        for number, name in enumerate(self.parts[folder], 1):
+            part = f".part{number}" if number > 1 else ""
+            yield f"{self.path}/{folder}/{name}", f"{stem}{part}_{kind}{name[name.index('.csv') :]}"
+
+
 class FlatOutput(Store):
-    """CSV files under ``csv/<write>/month=/day=/kind=``, and the lines that were rejected."""
+    """CSV files in one folder per day or batch, and the lines that were rejected."""
 
-    def replace_records(
-        self, records: DataFrame, keys: Sequence[str], where: PartitionFilter, gzip: bool = True
-    ) -> None:
-        """Put the output of ``csv_records`` in place of the matching partitions.
+    @contextmanager
+    def draft(self, records: DataFrame, keys: Sequence[str], gzip: bool = True) -> Iterator[Draft]:
+        """Write the output of ``csv_records``, for the block to publish as much of as it wants.
 
-        A kind without rows gets no folder, and a large one is split into several files.
+        A kind without rows gets no file, and a large one is split into several.
         """
         columns = [*keys, "kind"]
-        rows = records.where(F.col("record").isNotNull()).select("record", *columns)
-        options = {**_VERBATIM, "compression": "gzip" if gzip else "none"}
-        self.add(CSV, rows.hint("rebalance", *columns), columns, "csv", where, **options)
+        record = F.coalesce("record", F.to_json(F.struct(*REJECT_COLUMNS))).alias("record")
+        rows = records.where(F.col("kind") != DROPPED).select(record, *columns)
+        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).options(**_VERBATIM)
+        folder = files.OwnFolder(self.spark, f"{self.path}/_draft-")
+        try:
+            with settings(records.sparkSession, WRITE_SETTINGS):
+                writer.csv(folder.path, compression="gzip" if gzip else "none")
+            parts = defaultdict(list)
+            for path in files.matching(self.spark, folder.path, "*=*/" * len(columns) + "part-*"):
+                parts[path.rpartition("/")[0]].append(path.rpartition("/")[2])
+            with self.change():
+                yield Draft(self.spark, folder.path, keys, dict(parts))
+        finally:
+            folder.remove()
+
+    def publish(self, draft: Draft, where: PartitionFilter) -> None:
+        """Put the draft's matching days or batches in place of all matching ones.
+
+        Each appears whole. If the job stops half way, running it again completes the others.
+        """
+        self.declare(CSV, draft.schema)
+        fresh = {unit: kinds for unit, kinds in draft.units().items() if where(partition_of(unit))}
+        present = files.partition_folders(self.spark, f"{self.path}/{CSV}", [*draft.keys])
+        stale, shelf = {unit for unit in present if where(partition_of(unit))}, self._new_shelf()
 
-    def replace_rejects(
-        self, records: DataFrame, keys: Sequence[str], where: PartitionFilter
-    ) -> None:
-        """Quarantine the rejected lines among ``records``, in place of those of an earlier run."""
-        rows = records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, *keys)
-        self.add(REJECTS, rows.hint("rebalance", *keys), keys, replacing=where)
+        def swap(unit: str) -> None:
+            if unit in stale:
+                files.move(self.spark, f"{self.path}/{CSV}/{unit}", old := f"{shelf}/{unit}")
+                for part in files.matching(self.spark, old, "kind=*/*"):
+                    files.move(self.spark, f"{old}/{part}", f"{old}/{part}{REPLACED}")
+            if unit in fresh:
+                stem = unit.rpartition("=")[2]
+                for kind in fresh[unit]:
+                    for path, name in draft.final_names(unit, kind, stem):
+                        files.move(self.spark, path, f"{path.rpartition('/')[0]}/{name}")
+                files.move(self.spark, f"{draft.path}/{unit}", f"{self.path}/{CSV}/{unit}")
+
+        _for_each(stale | fresh.keys(), swap)
+        self.retire(CSV, where)
+        self.include(CSV, [f"{unit}/kind={kind}" for unit in fresh for kind in fresh[unit]])
+
+    def replace_rejects(self, draft: Draft, where: PartitionFilter) -> None:
+        """Quarantine the draft's rejected lines, in place of those of an earlier run."""
+        self.add(REJECTS, draft.rejects(), draft.keys, replacing=where)
 
     def records(self) -> DataFrame:
         """Every published ``record`` as text, with its partition columns."""
@@ -72,3 +178,76 @@ class FlatOutput(Store):
         """The folders that hold the current files of a kind, for any CSV reader."""
         folders = self.folders(CSV, lambda partition: partition["kind"] == kind)
         return [f"{self.path}/{CSV}/{folder}" for folder in folders]
+
+    def unused_writes(self) -> list[str]:
+        shelves = files.list_names(self.spark, f"{self.path}/{REPLACED}")
+        return [*super().unused_writes(), *(f"{self.path}/{REPLACED}/{name}" for name in shelves)]
+
+    def _new_shelf(self) -> str:
+        return f"{self.path}/{REPLACED}/{uuid.uuid4().hex[:16]}"
+
+
+class NamedOutputs(FlatOutput):
+    """CSV files ``<stem>_<kind>.csv.gz`` that lie directly in a folder, among any other files."""
+
+    def publish_stems(self, draft: Draft, stems: Mapping[str, str]) -> None:
+        """Replace all files of some stems, given by the name of their folder in the draft."""
+        kinds, shelf = draft.units(), self._new_shelf()
+        parts = {
+            stem: [part for kind in kinds.get(unit, ()) for part in draft.final_names(unit, kind, stem)]
+            for unit, stem in stems.items()
+        }
+        earlier = self.notes.get("outputs", {})
+        outputs = {**earlier, **{stem: [name for _, name in parts[stem]] for stem in parts}}
+        _refuse_clashes(outputs.values())
+        present = set(files.list_names(self.spark, self.path))
+
+        def swap(stem: str) -> None:
+            for name in present.intersection([*earlier.get(stem, ()), *outputs[stem]]):
+                files.move(self.spark, f"{self.path}/{name}", f"{shelf}/{name}{REPLACED}")
+            for path, name in parts[stem]:
+                files.move(self.spark, path, f"{self.path}/{name}")
+
+        _for_each(parts, swap)
+        self.notes["outputs"] = outputs
+
+    def records(self) -> DataFrame:
+        """Every published ``record`` with its ``kind`` and ``output_name``, that of its first part."""
+        named = [
+            (name, stem + name[name.index("_", len(stem)) :])
+            for stem, names in self.notes.get("outputs", {}).items()
+            for name in names
+        ]
+        if not named:
+            return empty_frame(self.spark, _text_schema("record", "output_name", "kind"))
+        with settings(self.spark, listing_settings(self.spark)):
+            text = self.spark.read.text([files.literal_path(f"{self.path}/{n}") for n, _ in named])
+        rows = text.select(decoded(F.col("_metadata.file_name")).alias("name"), "value")
+        rows = rows.join(self.spark.createDataFrame(_two_columns(named)), "name")
+        kind = F.regexp_extract("output_name", rf"_({'|'.join(KINDS)})\.csv(\.gz)?\z", 1)
+        return rows.select(F.col("value").alias("record"), "output_name", kind.alias("kind"))
+
+    def paths(self, kind: str) -> list[str]:
+        names = (name for names in self.notes.get("outputs", {}).values() for name in names)
+        own = (name for name in names if name.removesuffix(".gz").endswith(f"_{kind}.csv"))
+        return [f"{self.path}/{name}" for name in own]
+
+
+def _text_schema(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _two_columns(named: list[tuple[str, str]]) -> pa.Table:
+    return pa.table([*map(list, zip(*named))], ["name", "output_name"])
+
+
+def _refuse_clashes(outputs: Iterable[list[str]]) -> None:
+    counts = Counter(name for names in outputs for name in names)
+    if clashes := [name for name, count in counts.items() if count > 1]:
+        raise FileExistsError(f"two inputs would both write {clashes[0]}")
+
+
+def _for_each(items: Collection[str], action: Callable[[str], None]) -> None:
+    """A move is a request to the store, so several wait side by side."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(action, items))

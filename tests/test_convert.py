@@ -15,11 +15,13 @@ from eventlake.operators.events import InvalidInput
 from eventlake.operators.flatten import flatten
 from eventlake.plans import convert, load, publish, route
 from eventlake.queries.conversions import convert_remote_archives
+from eventlake.session import settings
 from eventlake.sources import remote
 from eventlake.sources.calendar import Period
 from eventlake.sources.flat_files import read_flat_csv
 from eventlake.storage import files
 from eventlake.storage.flat_output import FlatOutput
+from eventlake.storage.layouts import find_layout
 from tests.brute_force import reject_reason, reply_report
 from tests.samples import (
     archive_frame,
@@ -47,7 +49,7 @@ def out(tmp_path) -> str:
 
 
 def written_files(output: FlatOutput, kind: str) -> list[Path]:
-    return [file for folder in output.paths(kind) for file in Path(folder).glob("part-*")]
+    return [file for folder in output.paths(kind) for file in Path(folder).glob("2018-*")]
 
 
 def rows_per_folder(spark, out: str) -> dict:
@@ -256,3 +258,64 @@ def test_pushes_that_do_not_fit_the_table_are_quarantined(spark, source, out):
     route.load_archives(table, str(source))
     assert table.read().count() == 1
     assert dict(table.rejects().select("reason", "line").collect()) == faults
+
+
+def lines_by_name(folder: str | Path, wildcard: str) -> dict[str, int]:
+    """What a tool that knows nothing of this library finds."""
+    found = sorted(Path(folder).rglob(wildcard))
+    assert len({file.name for file in found}) == len(found)
+    return {file.name: len(gzip.decompress(file.read_bytes()).splitlines()) for file in found}
+
+
+def test_a_search_by_suffix_finds_each_row_once_after_reruns(spark, source, tmp_path):
+    out = str(tmp_path / "out[1]")
+    write_day(source, "2018-09-19", [PUSH_LINE] * 3)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        convert.convert_day(spark, "2018-09-19", str(source), out)
+    assert lines_by_name(out, "*pushevent.csv.gz") == {
+        "2018-09-19_pushevent.csv.gz": 2,
+        "2018-09-19.part2_pushevent.csv.gz": 1,
+    }
+    output = convert.convert_day(spark, "2018-09-19", str(source), out)
+    assert lines_by_name(out, "*pushevent.csv.gz") == {"2018-09-19_pushevent.csv.gz": 3}
+    assert sum(lines_by_name(output.unused_writes()[-1], "2*pushevent*_replaced").values()) == 3
+    assert rows_per_folder(spark, out)["2018-09-19", "pushevent"] == 3
+
+
+def test_a_backup_folder_doubles_nothing(spark, source, out, caplog):
+    write_day(source, "2018-09-01", [PUSH_LINE])
+    write_day(source / "1-backup", "2018-09-01", [PUSH_LINE] * 5)
+    report = publish.publish_complete_days(spark, str(source), out, Period.of(2018, 9, 1))
+    assert report.select("archives_found", "pushes_written").collect() == [(24, 1)]
+    assert caplog.text.count("1-backup") == 24
+
+
+def test_a_stray_byte_costs_only_its_own_line(spark, source, out):
+    write_day(source, "2018-09-19", [WATCH_LINE] * 100 + [WATCH_LINE.replace("ann", "\udce9")])
+    output = convert.convert_day(spark, "2018-09-19", str(source), out)
+    assert rows_per_folder(spark, out) == {("2018-09-19", "watchevent"): 100}
+    rejected = ("bad_encoding", WATCH_LINE.replace("ann", "\ufffd"))
+    assert output.rejects().select("reason", "line").collect() == [rejected]
+
+
+def test_each_file_gets_outputs_beside_it_and_can_be_converted_again(spark, source):
+    inputs = {"a_1.json": [WATCH_LINE, "{"], "a_1.json.gz": [WATCH_LINE], "b [2].gz": [PUSH_LINE]}
+    paths = [str(write_lines(source / name, lines)) for name, lines in inputs.items()]
+    convert.convert_each_file(spark, paths)
+    untouched = (source / "a_1_watchevent.csv.gz").stat().st_mtime_ns
+    write_lines(source / "b [2].gz", [WATCH_LINE] * 3)
+    (output,) = convert.convert_each_file(spark, paths[-1:])
+    expected = {"a_1_watchevent.csv.gz": 2, "b [2]_watchevent.csv.gz": 3}
+    assert lines_by_name(source, "*.csv.gz") == expected
+    assert dict(output.records().groupBy("output_name").count().collect()) == expected
+    assert (source / "a_1_watchevent.csv.gz").stat().st_mtime_ns == untouched
+    assert output.rejects().select("file_name", "reason").collect() == [("a_1.json", "bad_json")]
+
+
+def test_archives_respect_the_months_of_a_table(spark, source, out):
+    early = event_line("PushEvent", created_at="2015-02-28T23:59:59Z")
+    write_lines(source / "a.json.gz", [PUSH_LINE, early])
+    table = load.create_table(spark, out, find_layout("monthly", months=["2015-01", "2015-02"]))
+    route.load_archives(table, str(source))
+    assert list(table.writes_per_partition()) == ["push_y2015m02"]
+    assert table.rejects().select("reason", "line").collect() == [("out_of_range", PUSH_LINE)]
