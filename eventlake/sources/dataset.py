@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.schemas import PUSH
-from eventlake.session import cores
 from eventlake.sources.line_files import LineTable
+from eventlake.streaming.sources import BATCH_BYTES
 
 TABLE_SCHEMAS = {
     "push": PUSH.table_schema,
     "archive_lines": "line_id bigint, file_name string, line string",
+    "rough_lines": "line_id bigint, file_name string, line string",
     "archive_files": "file_name string, modified_at timestamp",
     "archive_replies": (
         "reply_id bigint, fetched_at timestamp, url string, http_status int, body binary"
@@ -32,15 +33,12 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, max_files: int = 1000) -> DataFrame:
-        """A table as a stream of at most ``max_files`` files per batch."""
+    def stream(self, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A table as a stream. A batch is one file, or as many as fit in ``max_bytes``."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        rows = reader.option("maxFilesPerTrigger", max_files).parquet(pattern)
-        if name == "archive_lines" and self.archives().deal_out:
-            return rows.repartition(cores(self.spark), "line_id")
-        return rows
+        return reader.option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
     def push(self) -> DataFrame:
         return self.table("push")
@@ -50,9 +48,7 @@ class Dataset:
 
     def archives(self, with_listing: bool = False) -> LineTable:
         listing = self.table("archive_files") if with_listing else None
-        rows = self.table("archive_lines")
-        leaves_cores_idle = 2 * rows.rdd.getNumPartitions() <= cores(self.spark)
-        return LineTable("file_name", rows, listing, deal_out=leaves_cores_idle)
+        return LineTable("file_name", self.table("archive_lines"), listing)
 
     def flat_files(self) -> LineTable:
         return LineTable("file_path", self.table("flat_lines"))

@@ -51,7 +51,7 @@ def stream_convert_archives(
     """
     hourly = lines.where(archive_day(F.col("file_name")).isNotNull())
     rows = by_event_month(route(hourly, kinds)).where(F.col("kind") != DROPPED)
-    return append_files(rows.hint("rebalance", *ROUTED_PARTITIONS), out, ROUTED_PARTITIONS, every)
+    return append_files(rows, out, ROUTED_PARTITIONS, every)
 
 
 def read_converted(spark: SparkSession, out: str) -> DataFrame:
@@ -78,8 +78,11 @@ def stream_dedup(
         with cached(batch):
             pushes = set_rejects_aside(table, batch).select(*PUSH.columns)
             stored = table.read(table.partitions_of(pushes))
-            # Spark can broadcast a small batch's ids, and then shuffles no stored row but these.
-            suspects = stored.join(pushes.select("id").distinct(), "id", "left_semi")
+            # Spark can broadcast a small batch's hashes, and then shuffles no stored row but these.
+            # Stored rows are distinct, so no hash is hot, even where an id is.
+            digest = F.xxhash64(*PUSH.columns).alias("digest")
+            digests = pushes.select(digest).distinct()
+            suspects = stored.select("*", digest).join(digests, "digest", "left_semi")
             table.append(pushes.distinct().join(suspects, PUSH.columns, "left_anti"))
         appends = table.writes_per_partition()
         if crowded := {chunk for chunk, count in appends.items() if count >= max_appends}:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.session import settings
+from eventlake.storage.files import literal_path
 from eventlake.storage.store import WRITE_SETTINGS
 from eventlake.storage.table import Table
 
@@ -29,9 +30,14 @@ STATE_SETTINGS = {
 def append_files(
     rows: DataFrame, out: str, partition_by: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Append to partitioned Parquet. One commit covers all partitions of a batch."""
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", out)
-    return _start(rows, writer, out, every)
+    """Append to partitioned Parquet, in one file per partition unless that would be too large.
+
+    One commit covers all partitions of a batch.
+    """
+    if literal_path(out) != out:
+        raise ValueError(f"Spark's readers would take {out} for a wildcard and miss its commits")
+    writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet")
+    return _start(rows, writer.partitionBy(*partition_by).option("path", out), out, every)
 
 
 def update_table(

@@ -1,58 +1,96 @@
-"""Files that arrive in a folder, as streams of lines in bounded batches.
+"""Files that arrive in a folder, as streams of numbered lines in batches of bounded size.
+
+Spark tracks which files are new. Tasks open them through ``pyarrow.fs``, a piece at a time, because
+Spark's own text stream can neither number lines nor get past a damaged file without hiding it.
+Such a file gives one row with a null ``line``, which the jobs set aside as ``unreadable_file``.
 
 The jobs take any stream with the same columns, so a message queue fits as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+import zlib
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schemas import PUSH
 from eventlake.session import cores
+from eventlake.sources.bodies import content, split_lines
 from eventlake.sources.line_files import decoded, path_below, without_cr
+from eventlake.storage.files import literal_path
+from eventlake.storage.store import FILE_COLUMNS
+
+# Tasks receive these functions with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_FILES_PER_BATCH = 1000
+# A batch is one file, or as many as fit in this many stored bytes.
+BATCH_BYTES = 1 << 30
 
-# How much of a gzip file one task parses. JSON packs far more work into a byte than CSV does.
-_ARCHIVE_SHARE_BYTES = 2 << 20
-_PUSH_FILE_SHARE_BYTES = 64 << 20
+_PIECES = "name string, received_at timestamp, lines_before bigint, lines array<binary>"
 
 
 def stream_push_files(
-    spark: SparkSession,
-    root: str,
-    names: str = f"*{PUSH.file_suffix}",
-    max_files: int = MAX_FILES_PER_BATCH,
+    spark: SparkSession, root: str, names: str = f"*{PUSH.file_suffix}", max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The lines of the files, at any depth, whose name matches the wildcard ``names``.
 
-    Gives ``file_path``, ``received_at`` (the file's time), ``line`` and a null ``line_id``.
+    Gives ``line_id`` (the place in the file), ``file_path``, ``received_at`` (the file's time) and
+    ``line``. ``root`` may be the output folder of a conversion.
     """
-    return _text(spark, root, names, max_files, _PUSH_FILE_SHARE_BYTES).select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        path_below(spark, root).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        without_cr(F.col("value")).alias("line"),
-    )
+    lines = _lines(spark, root, names, path_below(spark, root), max_bytes)
+    return lines.withColumnRenamed("name", "file_path")
 
 
-def stream_archives(
-    spark: SparkSession, root: str, max_files: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of gzipped JSON archives: ``file_name``, ``line`` and a null ``line_id``."""
-    return _text(spark, root, "*.json.gz", max_files, _ARCHIVE_SHARE_BYTES).select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        decoded(F.col("_metadata.file_name")).alias("file_name"),
-        without_cr(F.col("value")).alias("line"),
-    )
+def stream_archives(spark: SparkSession, root: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of gzipped JSON archives: ``line_id``, ``file_name`` and ``line``."""
+    lines = _lines(spark, root, "*.json.gz", decoded(F.col("_metadata.file_name")), max_bytes)
+    return lines.drop("received_at").withColumnRenamed("name", "file_name")
 
 
-def _text(spark: SparkSession, root: str, names: str, max_files: int, share: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+def _lines(spark: SparkSession, root: str, names: str, name: Column, max_bytes: int) -> DataFrame:
+    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS)
     # By default, a file dated a week before the newest one seen would be ignored.
-    reader = reader.option("maxFileAge", "36500d")
-    lines = reader.text(root, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    # One task has to decompress a file, but several can share the rest of the work on a large one.
-    part = F.pmod(F.xxhash64("value"), F.ceil(F.col("_metadata.file_size") / share))
-    return lines.repartition(4 * cores(spark), "_metadata.file_path", part)
+    reader = reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    arrivals = reader.load(literal_path(root), pathGlobFilter=names, recursiveFileLookup=True)
+    arrivals = arrivals.select(
+        name.alias("name"), F.col("modificationTime").alias("received_at"), "_metadata.file_path"
+    )
+    # One task has to decompress a file, but all can share in parsing its pieces.
+    pieces = arrivals.mapInArrow(_read_files, _PIECES)
+    pieces = pieces.repartition(cores(spark), "name", "lines_before")
+    return pieces.select("*", F.posexplode_outer("lines").alias("place", "line")).select(
+        (F.col("lines_before") + F.col("place") + 1).alias("line_id"),
+        "name",
+        "received_at",
+        without_cr(F.col("line").cast("string")).alias("line"),
+    )
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, uri in enumerate(batch["file_path"].to_pylist()):
+            file, before = batch.select(["name", "received_at"]).take([row]), 0
+            for lines in _pieces(uri):
+                piece = file.append_column("lines_before", pa.array([before]))
+                yield piece.append_column("lines", pa.array([lines], pa.list_(pa.binary())))
+                before += len(lines)
+
+
+def _pieces(uri: str) -> Iterator[list[bytes]]:
+    """A file's lines in runs, or one empty run if it is damaged, so that none loads in part."""
+    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with system.open_input_file(path) as file:
+        try:
+            deque(content(path, file), maxlen=0)
+        except zlib.error:
+            yield []
+            return
+        file.seek(0)
+        yield from filter(None, split_lines(content(path, file)))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.times import hour_start, month_text, time_bucket, utc_day, utc_month
 from eventlake.operators.frames import top_per_group
-from eventlake.operators.records import forget_good_text, parse_records, split_records
+from eventlake.operators.records import forget_good_text, parse_records
 from eventlake.session import cached
 from eventlake.storage.layouts import PLAIN, Layout
 from eventlake.storage.table import Table
@@ -24,13 +24,12 @@ from eventlake.streaming.sinks import set_rejects_aside, update_table
 
 MAX_DELAY = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
-RECENT = "recent"
 
 _HOURS = "hour_start timestamp, pushes bigint, commits bigint, month string"
 _RANKING = "month string, place int, repo_name string, cnt bigint"
 _HEADS = (
-    "repo_id bigint, pushed_at timestamp, id bigint, line_id bigint, repo_name string, "
-    "actor_login string, head binary, pushes bigint, bucket int"
+    "repo_id bigint, pushed_at timestamp, id bigint, file_path string, line_id bigint, "
+    "repo_name string, actor_login string, head binary, pushes bigint, month string"
 )
 _SESSIONS = (
     "actor_id bigint, session_start timestamp, session_end timestamp, pushes bigint, "
@@ -71,58 +70,54 @@ def stream_top_repos(
     """Keep the ``k`` most-pushed repository names of every event ``month``.
 
     Spark's state store holds the counts and hands over those that a batch changed. Counts only
-    grow, so the new ranking follows from these and the old ranking alone.
+    grow, so the new ranking follows from these and the old ranking alone. Bad lines pass through
+    the aggregate as groups of their own, and go to ``rejects``.
     """
     _create(lines, path, PLAIN, _RANKING)
-    pushes, _ = split_records(parse_records(lines))
-    counts = pushes.groupBy(utc_month("created_at").alias("month"), "repo_name").count()
-    counts = counts.select(month_text("month").alias("month"), "repo_name", "count")
+    is_good = F.col("reason").isNull()
+    counts = parse_records(lines).groupBy(
+        F.when(is_good, utc_month("created_at")).alias("month"),
+        F.when(is_good, F.col("repo_name")).alias("repo_name"),
+        F.when(~is_good, F.struct(*lines.columns, "reason")).alias("reject"),
+    )
 
-    def update(table: Table, changed: DataFrame) -> None:
-        contenders = table.read().select("month", "repo_name", "cnt").union(changed)
-        latest = contenders.groupBy("month", "repo_name").agg(F.max("cnt").alias("cnt"))
-        table.replace(top_per_group(latest, "month", [F.desc("cnt"), "repo_name"], k))
+    def update(table: Table, batch: DataFrame) -> None:
+        with cached(batch):
+            good = set_rejects_aside(table, batch.select("*", "reject.*"))
+            changed = good.select(month_text("month"), "repo_name", "count")
+            contenders = table.read().select("month", "repo_name", "cnt").union(changed)
+            latest = contenders.groupBy("month", "repo_name").agg(F.max("cnt").alias("cnt"))
+            table.replace(top_per_group(latest, "month", [F.desc("cnt"), "repo_name"], k))
 
-    return update_table(counts, path, update, every, output_mode="update")
+    return update_table(counts.count(), path, update, every, output_mode="update")
 
 
-def stream_repo_heads(
-    lines: DataFrame, path: str, every: str | None = None, buckets: int = 16, upsert_every: int = 10
-) -> StreamingQuery:
+def stream_repo_heads(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per repository, with its latest push and its number of ``pushes``.
 
-    Latest means by event time, then id, then ``line_id``, so a late old push replaces nothing.
-    Repositories are hashed into ``buckets``, and an upsert rewrites the buckets that it touches. A
-    busy feed touches all, so only each ``upsert_every``-th batch upserts, and those in between are
-    stored beside the table. ``read_repo_heads`` always includes them.
+    Latest means by event time, then id, then any ``file_path``, then ``line_id``, so a late old
+    push replaces nothing. Every batch is upserted. The table is partitioned by the month of the
+    last push, and only months that lose or gain a repository are rewritten. Bad lines go to
+    ``rejects``.
     """
-    _create(lines, path, Layout(f"{buckets}_repo_buckets", "bucket"), _HEADS)
-    pushes, _ = split_records(parse_records(lines))
-    heads = pushes.withColumns(
-        {
-            "pushed_at": F.col("created_at"),
-            "pushes": F.lit(1),
-            "bucket": F.pmod(F.xxhash64("repo_id"), buckets).cast("int"),
-        }
-    )
+    _create(lines, path, Layout("repo_heads", "month"), _HEADS)
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.lit(None).cast("string"))
 
     def update(table: Table, batch: DataFrame) -> None:
-        table.add(RECENT, _latest_heads(batch))
-        if table.notes["batch"] % upsert_every == 0:
-            recent = table.section(RECENT)
-            touched = table.partitions_of(recent)
-            table.replace(_latest_heads(table.read(touched).unionByName(recent)), touched)
-            table.retire(RECENT)
+        with cached(batch):
+            pushes = set_rejects_aside(table, batch).withColumnRenamed("created_at", "pushed_at")
+            fresh = _latest_heads(pushes.withColumn("pushes", F.lit(1)))
+            repos = pushes.select("repo_id").distinct()
+            with cached(table.read().join(repos, "repo_id", "left_semi")) as old:
+                _exchange_rows(table, old, _latest_heads(fresh.unionByName(old)), ["repo_id"])
 
-    return update_table(heads, path, update, every)
+    return update_table(forget_good_text(parse_records(lines)), path, update, every)
 
 
 def read_repo_heads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``repo_id``, as of the last batch of ``stream_repo_heads``."""
-    table = Table.open(spark, path)
-    heads = table.read()
-    if table.has(RECENT):
-        heads = _latest_heads(heads.unionByName(table.section(RECENT)))
+    """The table of ``stream_repo_heads``, without the columns that only break ties."""
+    heads = Table.open(spark, path).read()
     return heads.select("repo_id", "repo_name", "actor_login", "head", "pushed_at", "pushes")
 
 
@@ -135,9 +130,8 @@ def stream_actor_sessions(
 ) -> StreamingQuery:
     """Keep each actor's work sessions, open ones included. A pause of more than ``gap`` ends one.
 
-    The table is partitioned by the day on which a session ends. A batch can only extend or join
-    sessions that end at most ``gap`` before its earliest push, so a live feed rewrites the last two
-    days or so. Bad and too-late lines go to ``rejects``.
+    The table is partitioned by the day on which a session ends. A batch rewrites only the days of
+    the sessions that it starts, extends or joins. Bad and too-late lines go to ``rejects``.
     """
     _create(lines, path, Layout("sessions", "end_day"), _SESSIONS)
     gap_seconds = int(gap.total_seconds())
@@ -150,8 +144,10 @@ def stream_actor_sessions(
             if first_day is None:
                 return
             days = {day for day in table.writes_per_partition() if day >= first_day}
-            spans = _bursts(pushes, gap_seconds).unionByName(table.read(days).drop("end_day"))
-            table.replace(_sessions(spans, gap_seconds), days)
+            bursts = _bursts(pushes, gap_seconds)
+            with cached(_within_gap(table.read(days), bursts, gap_seconds)) as old:
+                joined = _sessions(bursts.unionByName(old.drop("end_day")), gap_seconds)
+                _exchange_rows(table, old, joined, ["actor_id", "session_start"])
 
     return update_table(_timely(lines, max_delay), path, update, every)
 
@@ -167,12 +163,34 @@ def _timely(lines: DataFrame, max_delay: timedelta) -> DataFrame:
     return forget_good_text(parsed)
 
 
+def _exchange_rows(table: Table, old: DataFrame, new: DataFrame, key: list[str]) -> None:
+    """Put ``new`` rows in place of the stored ``old`` ones, rewriting only their partitions."""
+    column = table.layout.partition_by
+    with cached(new):
+        touched = table.partitions_of(old.select(column).union(new.select(column)))
+        kept = table.read(touched).join(old.select(key), key, "left_anti")
+        table.replace(kept.unionByName(new.select(*table.columns)), touched)
+
+
 def _latest_heads(heads: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("pushed_at", "id", "line_id", "repo_name", "actor_login", "head"))
-    repos = heads.groupBy("repo_id", "bucket").agg(
-        latest.alias("latest"), F.sum("pushes").alias("pushes")
+    order = ["pushed_at", "id", "file_path", "line_id", "repo_name", "actor_login", "head"]
+    repos = heads.groupBy("repo_id").agg(
+        F.max(F.struct(*order)).alias("latest"), F.sum("pushes").alias("pushes")
+    )
+    month = month_text(utc_day("latest.pushed_at")).alias("month")
+    return repos.select("repo_id", "latest.*", "pushes", month)
+
+
+def _within_gap(sessions: DataFrame, bursts: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that a burst comes near. An actor has at most one of either per gap of time."""
+    reaches = bursts.select(
+        F.col("actor_id").alias("actor"),
+        (F.unix_seconds("session_start") - gap_seconds).alias("first"),
+        (F.unix_seconds("session_end") + gap_seconds).alias("last"),
     )
-    return repos.select("repo_id", "latest.*", "pushes", "bucket")
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    touches = (start <= F.col("last")) & (end >= F.col("first"))
+    return sessions.join(reaches, (F.col("actor_id") == F.col("actor")) & touches, "left_semi")
 
 
 def _bursts(pushes: DataFrame, gap_seconds: int) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from eventlake import schemas
 from eventlake.operators.flatten import flatten
+from eventlake.plans.convert import convert_day
 from eventlake.plans.route import routed_rejects, routed_table
 from eventlake.queries import streams
 from eventlake.queries.statements import statements
@@ -19,7 +20,7 @@ from eventlake.storage.indexes import read_indexes, read_quarantine
 from eventlake.storage.table import Table
 from eventlake.streaming import ingest, summaries
 from eventlake.streaming.sources import stream_archives, stream_push_files
-from tests.samples import archive_frame, event_line, push_line, write_lines
+from tests.samples import archive_frame, event_line, push_line, write_day, write_lines
 from tests.support import assert_same_as_sql, assert_same_rows, data_files, utc
 
 STATEMENTS = {name: text for name, text in statements().items() if name.startswith("stream_")}
@@ -42,7 +43,7 @@ def test_small_unordered_batches_and_replays_change_nothing(
         arrivals.mkdir()
         for part in sorted(Path(data_dir, f"{source}.parquet").iterdir()):
             shutil.copy(part, arrivals)
-            job(Dataset(spark, str(tmp_path)).stream(source, max_files=1), out).awaitTermination()
+            job(Dataset(spark, str(tmp_path)).stream(source, max_bytes=1), out).awaitTermination()
             forget_last_commit(out)
         return out
 
@@ -133,11 +134,60 @@ def test_a_line_from_the_future_does_not_shut_out_later_ones(spark, deliver):
     assert_same_rows(counts, [(utc("2030-01-01"), 1), (utc("2018-09-01T11:00"), 2)])
 
 
-def test_heads_are_stored_once_per_repository_after_an_upsert(spark, deliver):
-    for day, (time, name) in enumerate([("10", "old"), ("12", "new"), ("11", "late")], 1):
-        line = at(f"2018-09-01T{time}:00:00", repo_name=name)
-        path = deliver(summaries.stream_repo_heads, f"2018-09-0{day}", [line], upsert_every=2)
-    assert Table.open(spark, path).read().select("repo_name", "pushes").collect() == [("new", 3)]
+def test_stored_heads_are_current_after_every_batch_and_dormant_ones_stay(spark, deliver):
+    job = summaries.stream_repo_heads
+    path = deliver(job, "2018-08-01", [at("2018-08-01T00:00:00", repo_id=6), "junk"])
+    (dormant,) = data_files(Table.open(spark, path))
+    batches = [("09", ["old"], "old", 1), ("11", ["z", "a"], "a", 3), ("10", ["late"], "a", 4)]
+    for day, (month, names, *expected) in enumerate(batches, 1):
+        lines = [at(f"2018-{month}-01T00:00:00", repo_name=name) for name in names]
+        table = Table.open(spark, deliver(job, f"2018-12-0{day}", lines))
+        assert_same_rows(table.read().where("repo_id = 5").select("repo_name", "pushes"), [expected])
+    assert dormant in data_files(table) and table.rejects().count() == 1
+
+
+def test_an_old_line_rewrites_only_its_own_day_of_sessions(spark, deliver):
+    job = summaries.stream_actor_sessions
+    path = deliver(job, "2018-09-01T12:00", [at(f"2018-09-0{day}T11:00:00") for day in range(1, 6)])
+    before = set(data_files(Table.open(spark, path)))
+    deliver(job, "2018-09-01T13:00", [at("2018-09-01T02:00:00")])
+    table = Table.open(spark, path)
+    assert (table.read().count(), len(before - set(data_files(table)))) == (6, 1)
+
+
+def test_rankings_keep_their_bad_lines(spark, deliver):
+    deliver(summaries.stream_top_repos, "2018-09-01", [push_line(1), "junk", "junk"])
+    table = Table.open(spark, deliver(summaries.stream_top_repos, "2018-09-02", [push_line(2)]))
+    assert table.read().select("cnt").collect() == [(2,)] and table.rejects().count() == 2
+
+
+def test_a_damaged_file_is_set_aside_and_a_batch_writes_one_file_per_month(spark, tmp_path):
+    folder, root = tmp_path / "feed [1] +%41", tmp_path / "indexes"
+    lines = [at(f"2018-0{month}-01T00:00:00") for month in (1, 2, 3)]
+    for number in range(12):
+        cut = write_lines(folder / f"{number}_pushevent.csv.gz", [*lines, "\udce9"][: 3 + number])
+    cut.write_bytes(cut.read_bytes()[:-9])
+    ingest.stream_backfill(stream_push_files(spark, str(folder)), str(root)).awaitTermination()
+    assert read_indexes(spark, str(root)).count() == 33
+    reasons = read_quarantine(spark, str(root)).groupBy("reason").count()
+    assert dict(reasons.collect()) == {"bad_encoding": 10, "unreadable_file": 1}
+    assert len(list(root.rglob("*.parquet"))) == 4
+
+
+def test_converted_days_are_replayed_once_in_batches_of_bounded_size(spark, tmp_path):
+    out, root = f"{tmp_path}/csv", f"{tmp_path}/indexes"
+
+    def convert_and_replay(*days: str) -> int:
+        for day in days:
+            write_day(tmp_path / "archives", day, [event_line("PushEvent")] * 2, hours=[0])
+            convert_day(spark, day, f"{tmp_path}/archives", out)
+        query = ingest.stream_backfill(stream_push_files(spark, out, max_bytes=1), root)
+        query.awaitTermination()
+        return sum(batch.numInputRows > 0 for batch in query.recentProgress)
+
+    assert convert_and_replay("2018-09-01", "2018-09-02") == 2
+    assert convert_and_replay("2018-09-02") == 0
+    assert read_indexes(spark, root).count() == 4
 
 
 def test_deduplicated_chunks_are_compacted_as_batches_add_up(spark, deliver):
