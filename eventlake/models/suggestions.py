@@ -1,26 +1,30 @@
 """Suggest repositories to each actor, from what people watch and fork.
 
-Every repository gets a shelf, "those who liked this also liked...", smoothed towards overall
-popularity, and each actor is served from the most telling shelf among their own repositories.
-Learning and serving both take time in proportion to the number of interests: no step forms all
-pairs of an actor's repositories or scores every repository for every actor. The top ``k`` are still
-exactly those that scoring everything would give.
+Implicit-feedback matrix factorisation (Hu, Koren and Volinsky, "Collaborative Filtering for
+Implicit Feedback Datasets", 2008) learns from all interests. Its factors are not negative, so each
+is a topic with a shelf of its strongest repositories. An actor's candidates are the shelves of
+their strongest topics and the most popular repositories. So the work grows with the number of
+interests and actors, and never with actors times repositories.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.operators.events import event_time, valid_events
-from eventlake.operators.frames import top_per_group
+from eventlake.operators.frames import empty_frame, top_per_group
 from eventlake.operators.joins import join_lookup
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.schemas import FORK, WATCH
 from eventlake.session import materialize
 
-_POPULAR = "popular"
-_POSITIONS_PER_ROW = 4096
+_SUGGESTIONS = "actor_id bigint, place int, repo_id bigint, score double"
+_POPULAR = -1
+_TOPICS_PER_ACTOR = 3
+_INTERESTS_PER_BLOCK = 2_000_000
 
 
 def interests(lines: DataFrame) -> DataFrame:
@@ -34,82 +38,64 @@ def interests(lines: DataFrame) -> DataFrame:
     return known.groupBy("actor_id", "repo_id").agg(F.max("time").alias("time"))
 
 
-def recommend_repos(liked: DataFrame, k: int = 10, smoothing: float = 50.0) -> DataFrame:
+def recommend_repos(
+    liked: DataFrame, k: int = 10, topics: int = 12, shelf_size: int = 50, prior: float = 20.0
+) -> DataFrame:
     """Up to ``k`` repositories per actor of ``interests``, none of which is among their own.
 
-    A repository's ``score`` is ``smoothing`` times its share of all interests, plus the number of
-    actors beyond the first who link it to the actor's most telling repository. Where there are
-    such actors, ``because_of`` names that repository. Ties go to the smaller id.
+    The ``score`` adds the predicted preference, weighted by the actor's number of interests, and
+    ``prior`` times the repository's popularity relative to the most popular one. So the less is
+    known of an actor, the more popularity decides. Ties go to the smaller id.
     """
-    liked = materialize(liked, "interests")
-    shelves = _shelves(liked, smoothing)
-    actors = _most_telling(liked, shelves, k, smoothing)
-
-    # At most `own` entries of a shelf are ruled out, so its first `k + own` hold the best k others.
-    candidates = join_lookup(_positions(actors, k), shelves, ["shelf", "position"])
-    because_of = F.when(F.col("shelf") != _POPULAR, F.col("telling"))
-    scored = candidates.groupBy("actor_id", "repo_id").agg(
-        F.max("score").alias("score"), F.max(because_of).alias("because_of")
-    )
+    liked = materialize(liked.select("actor_id", "repo_id"), "interests")
+    if not (count := liked.count()):
+        return empty_frame(liked.sparkSession, T.StructType.fromDDL(_SUGGESTIONS))
+    actors, repos = _factorise(liked, topics, blocks=1 + count // _INTERESTS_PER_BLOCK)
+    shelves = _shelves(repos, max(shelf_size, 2 * k))
+
+    strengths = F.transform("taste", lambda weight, topic: F.struct(weight, topic.alias("topic")))
+    strongest = F.slice(F.sort_array(strengths, asc=False)["topic"], 1, _TOPICS_PER_ACTOR)
+    browsing = actors.withColumn("topic", F.explode(F.array_append(strongest, _POPULAR)))
+    products = F.zip_with("taste", "appeal", lambda taste, appeal: taste * appeal)
+    preference = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    score = F.col("interests") * preference + prior * F.col("popularity")
+    # There are at most (topics + 1) shelves of fixed size.
+    candidates = browsing.join(F.broadcast(shelves), "topic")
+    scored = candidates.groupBy("actor_id", "repo_id").agg(F.max(score).alias("score"))
     fresh = scored.join(liked, ["actor_id", "repo_id"], "left_anti")
     best = top_per_group(fresh, "actor_id", [F.desc("score"), "repo_id"], k)
-    return best.select("actor_id", "place", "repo_id", "score", "because_of")
-
-
-def _shelves(liked: DataFrame, smoothing: float) -> DataFrame:
-    """Rankings by ``score``: one of all repositories, and one of those linked to each."""
-    share = smoothing * F.count("*") / max(liked.count(), 1)
-    popular = materialize(liked.groupBy("repo_id").agg(share.alias("score")), "popular")
-
-    # An actor links their latest repository with each of their others, in both directions.
-    latest = F.max(F.struct("time", "repo_id"))["repo_id"].alias("latest")
-    actors = materialize(liked.groupBy("actor_id").agg(latest), "latest")
-    links = join_lookup(liked, actors, ["actor_id"])
-    ends = [("latest", "repo_id"), ("repo_id", "latest")]
-    both = [F.struct(F.col(a).alias("shelf"), F.col(b).alias("repo_id")) for a, b in ends]
-    pairs = links.where(F.col("repo_id") != F.col("latest")).select(F.inline(F.array(*both)))
-    repeated = (
-        pairs.groupBy(F.col("shelf").cast("string").alias("shelf"), "repo_id")
-        .agg((F.count("*") - 1).alias("support"))
-        .where(F.col("support") > 0)
+    return best.select("actor_id", "place", "repo_id", "score")
+
+
+def _factorise(liked: DataFrame, topics: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Each actor's ``taste`` and count of ``interests``; each repository's ``appeal`` and ``fans``."""
+    actors, repos = _numbered(liked, "actor_id"), _numbered(liked, "repo_id")
+    matrix = join_lookup(liked, actors.selectExpr("actor_id", "id AS user"), ["actor_id"])
+    matrix = join_lookup(matrix, repos.selectExpr("repo_id", "id AS item"), ["repo_id"])
+    learner = ALS(rank=topics, maxIter=8, regParam=0.1, alpha=5.0, seed=1)
+    learner.setImplicitPrefs(True).setNonnegative(True).setNumBlocks(blocks)
+    model = learner.fit(matrix.select("user", "item", F.lit(1.0).alias("rating")))
+    actors = actors.join(model.userFactors, "id").select("actor_id", "features", "count")
+    repos = repos.join(model.itemFactors, "id").select("repo_id", "features", "count")
+    return (
+        materialize(actors.toDF("actor_id", "taste", "interests"), "tastes"),
+        materialize(repos.toDF("repo_id", "appeal", "fans"), "appeals"),
     )
-    linked = join_lookup(repeated, popular, ["repo_id"])
-    linked = linked.withColumn("score", F.col("score") + F.col("support"))
-
-    entries = linked.unionByName(popular.withColumn("shelf", F.lit(_POPULAR)), True)
-    ordered = SlicedOrder("shelf", ["shortfall", "repo_id"])
-    ranked = ordered.with_position(ordered.cut(entries.withColumn("shortfall", -F.col("score"))))
-    return materialize(ranked.drop("slice", "shortfall"), "shelves")
 
 
-def _most_telling(liked: DataFrame, shelves: DataFrame, k: int, smoothing: float) -> DataFrame:
-    """Per actor: the number of ``own`` repositories, and the most ``telling`` of them, if any.
-
-    That is the one whose shelf has the greatest share of its support on the first ``k`` entries.
-    """
-    on_top = F.sum(F.when(F.col("position") <= k, F.col("support")).otherwise(0))
-    focus = (
-        shelves.where(F.col("shelf") != _POPULAR)
-        .groupBy(F.col("shelf").try_cast("bigint").alias("repo_id"))
-        .agg((on_top / (F.sum("support") + smoothing)).alias("focus"))
-    )
-    best = F.max(F.when(F.col("focus").isNotNull(), F.struct("focus", "repo_id")))
-    return (
-        join_lookup(liked, materialize(focus, "focus"), ["repo_id"], "left")
-        .groupBy("actor_id")
-        .agg(F.count("*").alias("own"), best["repo_id"].alias("telling"))
-    )
+def _numbered(liked: DataFrame, key: str) -> DataFrame:
+    """Each value of a 64-bit key, its ``count``, and the dense 32-bit ``id`` that ALS needs."""
+    ordered = SlicedOrder("everyone", [key])
+    counted = liked.groupBy(key).count().withColumn("everyone", F.lit(True))
+    ranked = ordered.with_position(ordered.cut(counted))
+    return materialize(ranked.select(key, "count", F.col("position").cast("int").alias("id")), key)
 
 
-def _positions(actors: DataFrame, k: int) -> DataFrame:
-    """Positions 1 to ``k + own`` on each actor's shelves, in two steps to split long runs."""
-    depth = F.col("own") + k
-    starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
-    runs = actors.withColumn("start", F.explode(starts)).repartition("actor_id", "start")
-    positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, depth))
-    shelves = F.array_compact(F.array(F.lit(_POPULAR), F.col("telling").cast("string")))
-    return (
-        runs.withColumn("shelf", F.explode(shelves))
-        .withColumn("position", F.explode(positions))
-        .select("actor_id", "telling", "shelf", "position")
-    )
+def _shelves(repos: DataFrame, size: int) -> DataFrame:
+    """The strongest repositories of each ``topic``, and the most popular ones."""
+    repos = repos.withColumn("popularity", F.col("fans") / repos.agg(F.max("fans")).first()[0])
+    weights = F.array_prepend("appeal", F.col("popularity").cast("float"))
+    entries = repos.select("*", F.posexplode(weights).alias("topic", "weight"))
+    entries = entries.withColumn("topic", F.col("topic") + _POPULAR)
+    best = top_per_group(entries, "topic", [F.desc("weight"), "repo_id"], size)
+    return best.select("topic", "repo_id", "appeal", "popularity")

@@ -158,34 +158,18 @@ def test_suggestions_find_planted_tastes(spark):
     assert model > 2 * naive
 
 
-def test_suggestions_keep_up_with_popularity_where_tastes_are_faint(spark, dataset):
-    model, naive = hit_rates(spark, rows_of(suggestions.interests(dataset.archive_lines())))
-    assert model >= 0.95 * naive > 0
-
-
-def test_suggestions_equal_scoring_every_repository_for_every_actor(spark, many_tasks):
-    collector = [(-1, repo, utc("2018-08-01")) for repo in (9999, *range(1000, 6000))]
-    liked = planted_interests(120) + collector
-    own, latest, links = defaultdict(set), {}, Counter()
-    for actor, repo, _ in sorted(liked, key=lambda row: (row[2], row[1])):
-        own[actor].add(repo)
-        latest[actor] = repo
-    for actor, repo, _ in liked:
-        if repo != latest[actor]:
-            links.update([(latest[actor], repo), (repo, latest[actor])])
-    fans = Counter(row[1] for row in liked)
-
-    def shelf(of: int | None) -> list[tuple]:
-        support = {repo: max(links[of, repo] - 1, 0) for repo in fans}
-        entries = [(repo, 50 * fans[repo] / len(liked) + n, n) for repo, n in support.items()]
-        return sorted(entries, key=lambda entry: (-entry[1], entry[0]))
-
-    supports = {of: [entry[2] for entry in shelf(of)] for (of, _), n in links.items() if n > 1}
-    focus = {of: sum(each[:10]) / (sum(each) + 50) for of, each in supports.items()}
-    expected = []
-    for actor, repos in own.items():
-        telling = max(repos & focus.keys(), key=lambda repo: (focus[repo], repo), default=None)
-        fresh = [entry[:2] for entry in shelf(telling) if entry[0] not in repos]
-        expected += [(actor, place, *entry) for place, entry in enumerate(fresh[:10], 1)]
-    suggested = suggestions.recommend_repos(spark.createDataFrame(liked, INTERESTS))
-    assert_same_rows(suggested.drop("because_of"), expected)
+@pytest.mark.parametrize("table", ["archive_lines", "rough_lines"])
+def test_suggestions_are_no_worse_than_popularity(spark, dataset, table):
+    liked = suggestions.interests(dataset.table(table)).dropna()
+    model, naive = hit_rates(spark, rows_of(liked))
+    assert model >= naive > 0
+
+
+def test_all_of_an_actors_interests_shape_the_suggestions(spark, many_tasks):
+    liked = planted_interests() + [(-1, repo, None) for repo in (0, 1, 2, 3, 300, 301, 302, 303)]
+    liked += [(1 << 62, repo, None) for repo in range(1000, 4000)]
+    rows = suggestions.recommend_repos(spark.createDataFrame(liked, INTERESTS), k=14).collect()
+    assert not {(row.actor_id, row.repo_id) for row in rows} & {row[:2] for row in liked}
+    assert set(Counter(row.actor_id for row in rows).values()) == {14}
+    topics = Counter(row.repo_id // 100 for row in rows if row.actor_id == -1)
+    assert min(topics[0], topics[3]) >= 4
