@@ -13,7 +13,7 @@ from eventlake.functions.times import DAY_SECONDS
 from eventlake.operators.events import InvalidInput, validate_events
 from eventlake.operators.frames import with_hex_hashes
 from eventlake.operators.records import parse_records, split_records
-from eventlake.plans import compare, convert, load, publish, repair, route, upkeep
+from eventlake.plans import compare, convert, load, publish, repair, retention, route, upkeep
 from eventlake.queries.catalog import all_queries
 from eventlake.schemas import KINDS
 from eventlake.session import build_session
@@ -24,10 +24,12 @@ from eventlake.storage.layouts import LAYOUTS, Layout, find_layout
 from eventlake.storage.store import Store
 from eventlake.storage.table import REJECTS, Table
 from eventlake.streaming import ingest, summaries
-from eventlake.streaming.sources import stream_archives, stream_push_files
+from eventlake.streaming.sources import BATCH_BYTES, stream_archives, stream_push_files
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+FREE_EVERY_SECONDS = 3600
+
 FEED_JOBS = {
     "monthly": ingest.stream_to_monthly,
     "dedup": ingest.stream_dedup,
@@ -45,6 +47,11 @@ ARGUMENTS = {
     "period": {"type": Period.parse, "help": "YYYY-MM-DD, YYYY-MM or YYYY"},
     "batch": {"help": "name of the output; a rerun replaces it"},
     "urls": {"nargs": "+", "help": "archive addresses"},
+    "paths": {"nargs": "+", "help": "files of JSON lines, gzipped or plain"},
+    "summary": {"help": "folder of the table of daily totals"},
+    "horizon": {"help": "YYYY-MM-01; earlier months expire"},
+    "start": {"help": "first time of the range"},
+    "end": {"help": "first time after the range"},
     "statement": {"help": "Spark SQL that calls the table push"},
     "job": {"choices": FEED_JOBS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -52,6 +59,9 @@ ARGUMENTS = {
     "--year": {"type": int, "help": "default: every year since 2015"},
     "--month": {"type": int, "help": "default: every month"},
     "--day": {"type": int, "help": "default: every day"},
+    "--out": {"help": "output folder; default: beside each input"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "stored bytes per batch"},
+    "--free": {"action": "store_true", "help": "delete what this run wrote and then replaced"},
     "--host": {"help": "base address to download from if the archive folder is empty"},
     "--local-folder": {"help": "folder that answers instead of the addresses unless it is empty"},
     "--batch": {"default": "download", "help": "name of the output; a rerun replaces it"},
@@ -130,7 +140,8 @@ def _calendar(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("validate", "archives", "--strict")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the archive lines that are not valid events."""
-    return validate_events(archives.open_archives(spark, args.archives).lines(), args.strict)[1]
+    source = archives.open_archives(spark, args.archives)
+    return source.derive(lambda files: validate_events(files.lines(), args.strict)[1])
 
 
 @command("convert", "period", "archives", "out", "--host", "--kinds", "--no-gzip", "--strict")
@@ -149,6 +160,12 @@ def _convert_files(spark: SparkSession, args: Namespace) -> None:
     convert.convert_files(spark, args.archives, args.out, args.batch, **_csv(args))
 
 
+@command("convert-each", "paths", "--out", "--kinds", "--no-gzip")
+def _convert_each(spark: SparkSession, args: Namespace) -> None:
+    """Convert files of JSON lines into CSV files named after each."""
+    convert.convert_each_file(spark, args.paths, args.out, **_csv(args))
+
+
 @command("publish", "archives", "out", *CALENDAR, "--resume", "--kinds", "--no-gzip")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert the days whose 24 archives are all there and valid, and report on every day."""
@@ -181,8 +198,8 @@ def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("check", "files", "--filter")
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines of push files that would fail a load."""
-    lines = flat_files.lines_of(flat_files.open_flat_files(spark, args.files, args.filter))
-    return split_records(parse_records(lines))[1]
+    source = flat_files.open_flat_files(spark, args.files, args.filter)
+    return source.derive(lambda files: split_records(parse_records(flat_files.lines_of(files)))[1])
 
 
 @command("create", "table", *LAYOUT)
@@ -214,6 +231,18 @@ def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.analyze_table(table) if stored is None else stored
 
 
+@command("estimate", "table", "start", "end")
+def _estimate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate the rows of a time range from a finished table's statistics alone."""
+    return upkeep.estimate_rows_between(Table.open(spark, args.table), args.start, args.end)
+
+
+@command("expire", "table", "summary", "horizon")
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Reduce a monthly table's old months to daily totals. `unused` then lists their folders."""
+    retention.expire_old_months(Table.open(spark, args.table), args.summary, args.horizon)
+
+
 @command("rebuild", "files", "table", "--filter", "--lenient", *LAYOUT)
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table by a new one: create, import and finish."""
@@ -276,23 +305,28 @@ def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
     return workload.preview(_pushes(spark, args), args.limit)
 
 
-@command("stream", "job", "files", "out", "--every")
+@command("stream", "job", "files", "out", "--every", "--batch-bytes", "--free")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep an output up to date from the push files that arrive in a folder."""
-    lines = stream_push_files(spark, args.files)
-    FEED_JOBS[args.job](lines, args.out, args.every).awaitTermination()
+    lines = stream_push_files(spark, args.files, max_bytes=args.batch_bytes)
+    query, ended = FEED_JOBS[args.job](lines, args.out, args.every), False
+    while not ended:
+        ended = query.awaitTermination(FREE_EVERY_SECONDS)
+        if args.free:
+            Store(spark, args.out).free_unused()
 
 
-@command("backfill", "files", "out")
+@command("backfill", "files", "out", "--batch-bytes")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replay push files into monthly indexes, going on from where an earlier run stopped."""
-    ingest.stream_backfill(stream_push_files(spark, args.files), args.out).awaitTermination()
+    lines = stream_push_files(spark, args.files, max_bytes=args.batch_bytes)
+    ingest.stream_backfill(lines, args.out).awaitTermination()
 
 
-@command("stream-archives", "archives", "out", "--every")
+@command("stream-archives", "archives", "out", "--every", "--batch-bytes")
 def _stream_archives(spark: SparkSession, args: Namespace) -> None:
     """Flatten the hourly archives that arrive in a folder."""
-    lines = stream_archives(spark, args.archives)
+    lines = stream_archives(spark, args.archives, args.batch_bytes)
     ingest.stream_convert_archives(lines, args.out, args.every).awaitTermination()
 
 

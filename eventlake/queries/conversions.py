@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from eventlake.analytics import audits
 from eventlake.analytics.workload import run_workload, top_repos
+from eventlake.operators.frames import with_hex_hashes
 from eventlake.plans import convert, publish, route
 from eventlake.plans.load import create_table, rebuild_table
+from eventlake.queries.measures import row_count
 from eventlake.queries.workload import WORKLOAD
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
 from eventlake.sources import archives, remote
-from eventlake.sources.calendar import Period
+from eventlake.sources.calendar import ALL_TIME, Period
 from eventlake.sources.dataset import Dataset
+from eventlake.sources.line_files import LineTable
 from eventlake.storage.flat_output import FlatOutput
+from eventlake.storage.indexes import read_indexes
+from eventlake.streaming.ingest import stream_backfill
+from eventlake.streaming.sources import stream_push_files
 
 
 def scan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,26 @@ def convert_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def convert_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every archive on its own, and one of them again; what each output holds."""
+    source, out = Dataset(spark, data_dir).archives(), scratch_path(spark, "files")
+    convert.convert_each_file(spark, source, out)
+    is_noon = F.col("file_name").rlike(r"\A2018-09-19-12(\.json)?(\.gz)?\z")
+    (output,) = convert.convert_each_file(spark, source.narrow(lambda r: r.where(is_noon)), out)
+    outputs = output.envelopes().groupBy("output_name", "kind")
+    return outputs.agg(row_count(), F.count_distinct("repo_id").alias("repo_count"))
+
+
+def convert_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the rough archives, and one day again, then stream those files; the indexed pushes."""
+    source = LineTable("file_name", Dataset(spark, data_dir).table("rough_lines"))
+    out, root = scratch_path(spark, "days"), scratch_path(spark, "indexes")
+    convert.convert_period(spark, ALL_TIME, source, out, kinds=[PUSH])
+    convert.convert_day(spark, "2015-08-31", source, out, kinds=[PUSH])
+    stream_backfill(stream_push_files(spark, out), root).awaitTermination()
+    return with_hex_hashes(read_indexes(spark, root).select("index_name", *PUSH.columns))
+
+
 def publish_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complete days of 2015 to 2018; each day's verdict and the rows in its files."""
     source, out = Dataset(spark, data_dir).archives(with_listing=True), scratch_path(spark, "days")

@@ -36,6 +36,9 @@ def _complete(statement: str) -> str:
         if any(re.search(rf"\b{name}\b", text) for text in (statement, *definitions)):
             body = (SQL_FOLDER / "shared" / f"{name}.sql").read_text()
             definitions.insert(0, f"{name} AS (\n{body})")
+    # A first line such as "-- archive_lines: rough_lines" lets one table stand in for another.
+    if stand_in := re.match(r"-- (\w+): (\w+)\n", statement):
+        definitions.insert(0, "{} AS (FROM {})".format(*stand_in.groups()))
     if not definitions:
         return statement
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.times import instant
 from eventlake.operators.frames import union_all, with_hex_hashes
 from eventlake.operators.joins import join_lookup
-from eventlake.plans import repair, upkeep
+from eventlake.plans import repair, retention, upkeep
 from eventlake.queries.measures import row_count, time_span
+from eventlake.queries.workload import WORKLOAD
 from eventlake.schemas import PUSH
 from eventlake.session import scratch_path
 from eventlake.sources.dataset import Dataset
@@ -23,6 +25,37 @@ def analyze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.analyze_table(table)
 
 
+def estimate_query_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the pushes before 2017, then the rest; what the statistics say after each import."""
+    push = Dataset(spark, data_dir).push()
+    table = Table.create(spark, scratch_path(spark, "push"))
+    is_early, estimates = F.col("created_at") < instant("2017-01-01"), []
+    for number, chosen in enumerate((is_early, ~is_early), 1):
+        table.append(push.where(chosen))
+        columns = upkeep.analyze_table(table)
+        measures = {
+            "rows": columns.where("column_name = 'id'").select("row_count"),
+            "repo_names": columns.where("column_name = 'repo_name'").select("distinct_count"),
+            "before_hashes": columns.where("column_name = 'before'").select("distinct_count"),
+            "rows_in_range": upkeep.estimate_rows_between(table, WORKLOAD.start, WORKLOAD.end),
+        }
+        estimates += [one.select(F.lit(number), F.lit(name), "*") for name, one in measures.items()]
+    return union_all(one.toDF("after_import", "measure", "estimate") for one in estimates)
+
+
+def expire_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the months before 2016, then before 2017; daily totals from summary and table."""
+    table = Table.from_rows(Dataset(spark, data_dir).push(), scratch_path(spark, "push"), MONTHLY)
+    summary_path = scratch_path(spark, "summary")
+    for horizon in ("2016-01-01", "2017-01-01"):
+        summary = retention.expire_old_months(table, summary_path, horizon, free=True)
+    kept = {"summary": summary.read(), "detail": retention.daily_totals(table.read())}
+    return union_all(
+        totals.select("day", "repo_id", F.lit(form).alias("kept_as"), "pushes", "commits")
+        for form, totals in kept.items()
+    )
+
+
 def scan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one index per month; what a wildcard for all, and one for 2016, finds in each."""
     root = scratch_path(spark, "indexes")

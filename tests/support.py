@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from eventlake.sources.dataset import TABLE_SCHEMAS
@@ -23,6 +24,8 @@ MANY_TASKS = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -10,7 +10,12 @@ from eventlake.session import settings
 from tests.support import MANY_TASKS, assert_same_as_sql, physical_plan, sample_dir
 
 QUERIES, STATEMENTS = all_queries(), statements()
-ROWS_WITHOUT_DATA = {"analyze_table": 10, "forecast_daily_pushes": 92, "layout_footprints": 6}
+ROWS_WITHOUT_DATA = {
+    "analyze_table": 10,
+    "estimate_query_sizes": 8,
+    "forecast_daily_pushes": 92,
+    "layout_footprints": 6,
+}
 CASES = [
     *((tables, name) for tables in ("sample", "awkward") for name in STATEMENTS),
     *(("empty", name) for name in QUERIES),
