@@ -63,27 +63,18 @@ def format_preferences(
     ordered by role and text. Other columns are ignored.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    part = F.call_function("div", F.col("message.turn"), F.lit(turns_per_part)).alias("part")
-    gathered = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
-        for side in SIDES
-    ]
-    parts = turns.groupBy("pair", part).agg(*gathered)
-    differs = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
-    parts = materialize(parts.withColumn("fork", F.array_position(differs, True)), "turns")
-
-    # Only the parts after a fork need to hear of it from another row.
-    forks = parts.groupBy("pair").agg(
-        F.min(F.when(F.col("fork") > 0, F.col("part"))).alias("forked_in"),
-        F.max("part").alias("last_part"),
-    )
-    earlier = materialize(forks.where("forked_in < last_part").drop("last_part"), "forks")
-    shared = (
-        F.when(F.col("part") > F.col("forked_in"), 0)
-        .when(F.col("fork") > 0, F.col("fork") - 1)
-        .otherwise(F.size("chosen"))
-    )
-    parts = join_lookup(parts, earlier, ["pair"], "left").withColumn("shared", shared.cast("int"))
+    turns = turns.withColumn("part", F.expr(f"message.turn div {turns_per_part:d}"))
+    shared = F.when(F.col("fork") > 0, F.col("fork") - 1).otherwise(F.size("chosen"))
+    parts = _parts(turns)
+
+    # Only a conversation of several parts can have forked in an earlier row.
+    lengthy = materialize(turns.where("part != 0").select("pair").distinct(), "lengthy")
+    if not lengthy.isEmpty():
+        forked = _parts(join_lookup(turns, lengthy, ["pair"], "left_semi")).where("fork > 0")
+        forks = materialize(forked.groupBy("pair").agg(F.min("part").alias("forked_in")), "forks")
+        parts = join_lookup(parts, forks, ["pair"], "left")
+        shared = F.when(F.col("part") > F.col("forked_in"), 0).otherwise(shared)
+    parts = parts.withColumn("shared", shared.cast("int"))
 
     def text_of(messages: Column) -> Column:
         return F.array_join(F.transform(messages, lambda turn: template.render(turn)), "")
@@ -111,6 +102,17 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     return conversations.select(pair, F.lit(side).alias("side"), message.alias("message"))
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    """Both sides' turns of each part, and the place from 1 of the first that differs, or 0."""
+    gathered = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
+        for side in SIDES
+    ]
+    differs = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
+    parts = turns.groupBy("pair", "part").agg(*gathered)
+    return parts.withColumn("fork", F.array_position(differs, True))
+
+
 def _mask(messages: Column, template: ChatTemplate) -> Column:
     def trained_ranges(offsets: Column) -> Column:
         def trained_range(turn: Column, i: Column) -> Column:
