@@ -4,7 +4,7 @@ Rules with checksums find seeds: e-mail addresses, IP addresses, card numbers an
 The words around a mention are its patterns, such as ``reach me at _``. A pattern is as reliable as
 the values it occurs with, and a value as the best pattern it occurs in; the two are scored in turn
 (Pantel and Pennacchiotti, "Espresso", 2006). Identifiers in reliable patterns are personal data
-too, and they vouch for further patterns in the next round.
+too, wherever else they occur, and they vouch for further patterns in the next iteration.
 
 Only built-in functions are used. The stored graph holds values as hashes, never as text.
 """
@@ -44,7 +44,7 @@ class Bootstrap:
     a trust of one, and other values the confidence of their best reliable pattern.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.8
     doubt: float = 1.0
 
@@ -127,7 +127,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per seed and candidate: ``doc``, ``start``, ``rank``, ``end``, ``value``, ``patterns``.
+    """Each seed and candidate: ``doc``, ``start``, ``rank``, ``end``, ``value``, ``patterns``.
 
     ``rank`` is the kind's place in ``SEED_KINDS``, or one beyond them for a candidate.
     """
@@ -143,18 +143,18 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Each reliable ``pattern`` with its ``confidence``, from the rows of ``find_mentions``."""
-    if bootstrap.rounds < 1:
-        raise ValueError("at least one round is needed")
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    edges = materialize(edges, "edges")
+    if bootstrap.iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    edges = materialize(_edges(mentions).distinct(), "edges")
     sizes = edges.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
     # Most patterns have too few values to become reliable, even if all of them were trusted.
-    sizes = sizes.where((F.col("size") - bootstrap.doubt) / F.col("size") >= bootstrap.min_confidence)
-    graph = materialize(join_lookup(edges, materialize(sizes, "sizes"), ["pattern"]), "graph")
-    seeds = mentions.where(F.col("rank") < _CANDIDATE_RANK).select("value", F.lit(1.0).alias("trust"))
+    at_best = (F.col("size") - bootstrap.doubt) / F.col("size")
+    sizes = materialize(sizes.where(at_best >= bootstrap.min_confidence), "sizes")
+    graph = materialize(join_lookup(edges, sizes, ["pattern"]), "graph")
+    seeds = _seed_values(mentions).withColumn("trust", F.lit(1.0))
 
     vouched, known = seeds, 0
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         trust = materialize(vouched.groupBy("value").agg(F.max("trust").alias("trust")), "trust")
         # Decimals add up to the same sum in any order.
         total = F.sum(F.col("trust").cast("decimal(10, 9)")).cast("double")
@@ -170,13 +170,19 @@ def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return reliable
 
 
+def _edges(mentions: DataFrame) -> DataFrame:
+    return mentions.select(F.explode("patterns").alias("pattern"), "value")
+
+
+def _seed_values(mentions: DataFrame) -> DataFrame:
+    return mentions.where(F.col("rank") < _CANDIDATE_RANK).select("value")
+
+
 def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(find_mentions(docs.select("doc_id", "text")), "mentions")
-    place = ["doc", "start", "rank", "end"]
-    is_seed = F.col("rank") < _CANDIDATE_RANK
-    candidates = mentions.where(~is_seed).select(*place, F.explode("patterns").alias("pattern"))
-    patterns = learn_patterns(mentions, bootstrap)
-    discovered = join_lookup(candidates, patterns, ["pattern"], "left_semi").select(place)
+    extracted = join_lookup(_edges(mentions), learn_patterns(mentions, bootstrap), ["pattern"])
+    values = _seed_values(mentions).union(extracted.select("value")).distinct()
+    found = join_lookup(mentions, materialize(values, "values"), ["value"], "left_semi")
 
     # The key includes the text's hash, so a group is at most the distinct spans of one text.
     names = F.array(*(F.lit(kind.name) for kind in _KINDS))
@@ -184,7 +190,6 @@ def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
         lambda span: F.struct(names[span["rank"]], span["start"], span["end"]),
     )
-    found = mentions.where(is_seed).select(place).union(discovered)
     found = materialize(found.groupBy("doc").agg(spans.cast(_SPANS).alias("spans")), "spans")
     docs = with_lookup(docs, row_key(), found, name)
     return docs.withColumn(name, F.coalesce(name, F.array().cast(_SPANS)))

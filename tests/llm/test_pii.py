@@ -66,19 +66,19 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark):
     # The first pattern extracts these, and they vouch for a second one.
     lines += [f"{lead} 555 01{i:02d}" for i in range(9) for lead in ("reach me at", "my pager:")]
     lines += ["my pager: user0@example.com"] * 3 + [f"my pager: +1 555 010 9{i:03d}" for i in range(7)]
-    lines += ["my pager: PG-77-12345"]
+    lines += ["my pager: PG-77-12345", "elsewhere too PG-77-12345"]
     # Order numbers rarely are personal data, however often one such mention is copied.
     lines += [f"order number {90000 + i}" for i in range(9)] + ["order number 10.1.1.1"] * 99
     docs = frame(spark, [(i, f"{prose(i, 5)} {line}\n{prose(-i, 5)}") for i, line in enumerate(lines)])
 
-    def discovered(rounds: int) -> set[str]:
-        rows = records(pii.find_personal_data(docs, pii.Bootstrap(rounds=rounds)))
+    def discovered(iterations: int) -> list[str]:
+        rows = records(pii.find_personal_data(docs, pii.Bootstrap(iterations)))
         spans = [(row["text"], span) for row in rows for span in row["pii_spans"]]
-        return {text[s["start"] : s["end"]] for text, s in spans if s["kind"] == pii.DISCOVERED}
+        return sorted(t[s["start"] : s["end"]] for t, s in spans if s["kind"] == pii.DISCOVERED)
 
-    direct = {f"555 01{i:02d}" for i in range(9)}
+    direct = sorted([f"555 01{i:02d}" for i in range(9)] * 2)
     assert discovered(1) == direct
-    assert discovered(3) == direct | {"PG-77-12345"}
+    assert discovered(3) == direct + ["PG-77-12345"] * 2
 
 
 def test_redaction_changes_only_the_spans(spark):
