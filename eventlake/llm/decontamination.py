@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.columns import let, running_maxima, whole_text
-from eventlake.llm.frames import spare_name, with_spans_replaced
+from eventlake.llm.columns import let, row_key, running_maxima, whole_text
+from eventlake.llm.frames import spare_name, with_lookup, with_spans_replaced
 from eventlake.llm.suffix_automaton import SuffixAutomaton
 from eventlake.llm.tasks import map_texts, per_worker
 from eventlake.llm.words import NOT_ALPHANUMERIC, Words
+from eventlake.operators.frames import union_all
 from eventlake.session import materialize
 
 WINDOW_WORDS = 10
@@ -100,20 +101,26 @@ def _with_matches(
         matcher = per_worker(docs.sparkSession, _Matcher, *own.to_pydict().values(), window_words)
         return map_texts(lambda texts: matcher().match(texts), _MATCHES)
 
-    docs = docs.withColumn(name, matches_of(0))
+    if shards == 1:
+        return docs.withColumn(name, matches_of(0))
+
+    # Each further shard is a job of its own that stores only its hits, so that a worker holds one
+    # automaton at a time. A key then has at most one distinct row per shard.
+    passes = (docs.select(row_key(), matches_of(n)).toDF("key", "found") for n in range(1, shards))
+    hits = union_all(materialize(each.where("size(found.spans) > 0"), "hits") for each in passes)
+    gathered = hits.groupBy("key").agg(F.collect_set("found"))
     further = spare_name(docs, "_further")
-    old, new = F.col(name), F.col(further)
-    merged = F.struct(
-        old["n_words"].alias("n_words"),
-        F.greatest(old["longest_match"], new["longest_match"]).alias("longest_match"),
-        F.array_union(old["item_ids"], new["item_ids"]).alias("item_ids"),
-        F.sort_array(F.concat(old["spans"], new["spans"])).alias("spans"),
+    docs = with_lookup(docs, row_key(), gathered, further).withColumn(name, matches_of(0))
+    return docs.withColumn(name, F.coalesce(F.aggregate(further, name, _merge), name)).drop(further)
+
+
+def _merge(one: Column, other: Column) -> Column:
+    return F.struct(
+        one["n_words"].alias("n_words"),
+        F.greatest(one["longest_match"], other["longest_match"]).alias("longest_match"),
+        F.array_union(one["item_ids"], other["item_ids"]).alias("item_ids"),
+        F.sort_array(F.concat(one["spans"], other["spans"])).alias("spans"),
     )
-    for shard in range(1, shards):
-        # Storing each pass keeps one automaton at a time in a worker's memory.
-        docs = materialize(docs, "matched").withColumn(further, matches_of(shard))
-        docs = docs.withColumn(name, merged).drop(further)
-    return docs
 
 
 def _words_covered(spans: Column) -> Column:
