@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Tasks run the online
-updates on their share of the examples, and their states are averaged after each round (McDonald et
+updates on their share of the examples, and their states are averaged after each epoch (McDonald et
 al., "Distributed Training Strategies for the Structured Perceptron", 2010).
 
 A word enters the n-grams twice: as itself, and as its shape, which carries over to words that no
@@ -32,8 +32,8 @@ THRESHOLD = 0.5
 
 _LEARNER_BYTES = 8 << 20
 _MAX_LEARNERS = 64
-# A learner repeats its examples until it has made this many updates in a round.
-_UPDATES_PER_ROUND = 2500
+# A learner repeats its examples until it has made this many updates in an epoch.
+_UPDATES_PER_EPOCH = 2500
 # This bounds the weights that are broadcast, and the learners' states that are gathered.
 _MAX_HASH_BITS = 22
 # Repeats are counted by powers of two, up to this many classes.
@@ -60,7 +60,7 @@ class Settings:
     beta: float = 1.0
     l1: float = 0.05
     l2: float = 0.1
-    rounds: int = 3
+    epochs: int = 3
 
     def __post_init__(self):
         if not 1 <= self.hash_bits <= _MAX_HASH_BITS:
@@ -105,8 +105,8 @@ class QualityClassifier:
         learners = min(math.ceil(size / _LEARNER_BYTES), _MAX_LEARNERS)
         state = np.zeros((2, 1 << settings.hash_bits), np.float32)
         shares = sample.withColumn("learner", F.pmod("draw", F.lit(learners)))
-        for _ in range(settings.rounds if learners else 0):
-            state = _averaged_round(shares, state, settings)
+        for _ in range(settings.epochs if learners else 0):
+            state = _averaged_epoch(shares, state, settings)
         return cls(settings, settings.weights(*state))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def ftrl_update(
     state[1][buckets] = grown
 
 
-def _averaged_round(shares: DataFrame, state: np.ndarray, settings: Settings) -> np.ndarray:
+def _averaged_epoch(shares: DataFrame, state: np.ndarray, settings: Settings) -> np.ndarray:
     start = shares.sparkSession.sparkContext.broadcast(state)
 
     def learn(share: pa.Table) -> pa.Table:
@@ -193,7 +193,7 @@ def _learn(share: pa.Table, start: np.ndarray, settings: Settings) -> np.ndarray
         examples += [(buckets[a:b], values[a:b]) for a, b in pairwise(bounds)]
 
     state, labels = start.astype(np.float64), share["label"].to_pylist()
-    for _ in range(math.ceil(_UPDATES_PER_ROUND / len(labels))):
+    for _ in range(math.ceil(_UPDATES_PER_EPOCH / len(labels))):
         for (buckets, values), label in zip(examples, labels):
             ftrl_update(state, buckets, values, label, settings)
     return state
