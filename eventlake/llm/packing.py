@@ -45,23 +45,24 @@ class Slots(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, id_bytes: int = 4
 ) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut only those that exceed ``capacity``.
 
     The columns are ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids``
-    as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row
-    is a document, even if its id is null or repeats. Other columns are ignored.
+    as little-endian unsigned integers of ``id_bytes`` bytes; an id that does not fit fails the job.
+    A null or empty text is the end id alone. Every row is a document, even if its id is null or
+    repeats. Other columns are ignored.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
+    if capacity < 1 or id_bytes not in (2, 4):
+        raise ValueError("capacity must be positive, and id_bytes 2 or 4")
     encoder = TokenizerFile.read(tokenizer_path).on_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 tokens = encoder().encode(batch["text"][block])
-                yield _cut_block(batch["doc_id"][block], tokens, end_id, capacity)
+                yield _cut_block(batch["doc_id"][block], tokens, end_id, capacity, id_bytes)
 
     return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(run, PIECE_SCHEMA)
 
@@ -154,10 +155,13 @@ def _small_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> Da
 
 
 def _cut_block(
-    doc_ids: pa.Array, tokens: pa.LargeListArray, end_id: int, capacity: int
+    doc_ids: pa.Array, tokens: pa.LargeListArray, end_id: int, capacity: int, id_bytes: int
 ) -> pa.RecordBatch:
     bounds = tokens.offsets.to_numpy()
-    ids = np.insert(tokens.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    ids = np.insert(tokens.values.to_numpy(), bounds[1:], end_id)
+    if int(ids.max()) >> 8 * id_bytes:
+        raise ValueError(f"the id {ids.max()} does not fit in {id_bytes} bytes")
+    ids = ids.astype(f"<u{id_bytes}", copy=False)
     sizes = np.diff(bounds) + 1
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)

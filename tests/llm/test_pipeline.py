@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 from eventlake.llm.queries import read_table
 from eventlake.session import materialize
 from tests.llm.corpus import frame, odd_docs, records, sample_table
+from tests.llm.test_tokens import WORDS, library
 from tests.support import sample_dir
 
 
@@ -47,6 +50,8 @@ def test_each_stage_catches_its_case_and_spares_clean_documents(spark):
     assert redacted == {**clean, 5001: fresh[0], 5005: f"{fresh[3]} [EMAIL]"}
     firsts = [row for row in results["best_fit_packing"] if row["piece"] == 0]
     assert len(firsts) == len(results["pii_redaction"]) > 140
+    (packed,) = [np.frombuffer(row["ids"], "<u2") for row in firsts if row["doc_id"] == 5005]
+    assert packed.tolist() == [*library(WORDS)(redacted[5005]), 1][:4096]
 
 
 def test_no_documents(spark):
