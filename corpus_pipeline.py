@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm.decontamination import remove_contamination
+from eventlake.llm.packing import cut_pieces, pack_pieces
 from eventlake.llm.pii import redact_personal_data
-from eventlake.llm.queries import packing_layout, read_table, train_classifier
+from eventlake.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table, train_classifier
 from eventlake.llm.simhash import drop_near_duplicates
 from eventlake.session import materialize
 
@@ -38,8 +39,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_layout(docs)
+    """Every piece of every document, as 16-bit token ids, with its place in a sequence."""
+    return pack_pieces(cut_pieces(docs, PACKING_TOKENIZER, PACKING_END_ID, id_bytes=2))
 
 
 STAGES = [
