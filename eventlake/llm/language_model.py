@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.columns import doc_id, whole_text
 from eventlake.llm.ngram_trie import Level, NgramTrie, count_levels
-from eventlake.llm.packets import PACKET_SCHEMA, pack, sum_by_key, unpack
+from eventlake.llm.packets import PACKET_SCHEMA, deliver, pack, sum_by_key, unpack
 from eventlake.llm.tasks import per_worker, text_blocks
 from eventlake.llm.words import Words, scramble
 from eventlake.session import materialize, settings
@@ -110,8 +110,7 @@ class LanguageModel:
 
         counts = texts.mapInArrow(lambda batches: worker().send_counts(batches), PACKET_SCHEMA)
         # Every shard gets a file, even an empty one, so that a missing file is always an error.
-        calls = spark.range(statistics.shards).select("id", F.lit(None).cast("binary"))
-        sharded = counts.union(calls).repartition("lane").sortWithinPartitions("lane")
+        sharded = deliver(counts, statistics.shards, whole_lanes=True)
         built = sharded.mapInArrow(lambda batches: worker().build_tries(batches), "bytes bigint")
         with settings(spark, _FREE_SHUFFLES):
             size = built.agg(F.sum("bytes")).collect()[0][0]
@@ -134,15 +133,15 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         worker = per_worker(spark, _Worker, self.path, asdict(self.statistics))
-        lanes = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lanes = max(self.statistics.shards, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
         texts = docs.select(doc_id(), whole_text().alias("text"))
         asked = texts.mapInArrow(lambda batches: worker().send_questions(batches), PACKET_SCHEMA)
         # Any task can open any shard, so one that is asked a lot may be split over several.
-        asked = asked.hint("rebalance", "lane").sortWithinPartitions("lane")
+        asked = deliver(asked, self.statistics.shards)
         answers = asked.mapInArrow(lambda batches: worker().answer(batches, lanes), PACKET_SCHEMA)
-        answers = answers.hint("rebalance", "lane").sortWithinPartitions("lane")
         return (
-            answers.mapInArrow(_add_answers, _SUMS)
+            deliver(answers, lanes)
+            .mapInArrow(_add_answers, _SUMS)
             .groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
             .agg(
                 F.sum("n_tokens").alias("n_tokens"),
@@ -191,6 +190,10 @@ def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(sum_by_key([doc_ids], [*counts, unigram.view(np.float64)]), names)
 
 
+def _deal(keys: np.ndarray, lanes: int) -> np.ndarray:
+    return (scramble(keys) % np.uint64(lanes)).view(np.int64)
+
+
 class _Worker:
     """The steps of training and scoring that run in tasks."""
 
@@ -210,7 +213,7 @@ class _Worker:
             for block in text_blocks(batch["text"], _BLOCK_BYTES):
                 owners, paths = self._paths(batch["text"][block])
                 *paths, counts = sum_by_key(paths, [np.ones_like(owners)])
-                yield pack(self._shards(paths), [*paths, counts])
+                yield pack(self._shards(paths), [*paths, counts], self._model.shards)
 
     def build_tries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the trie of each shard. Any attempt writes the same bytes, so retries are safe."""
@@ -235,7 +238,7 @@ class _Worker:
             for block in text_blocks(batch["text"], _BLOCK_BYTES):
                 owners, paths = self._paths(batch["text"][block])
                 columns = sum_by_key([doc_ids[block][owners], *paths], [np.ones_like(owners)])
-                yield pack(self._shards(columns[1:]), columns)
+                yield pack(self._shards(columns[1:]), columns, self._model.shards)
 
     def answer(self, batches: Iterator[pa.RecordBatch], lanes: int) -> Iterator[pa.RecordBatch]:
         """Packets of each shard's sums per document, by document."""
@@ -249,7 +252,7 @@ class _Worker:
                 values = [chunk[-1] * value for value in (1, counts == 0, costs, unigram)]
                 sums = sum_by_key(chunk[:1], values)
                 # Neighbouring ids share a lane, which keeps the steps between them short.
-                yield pack((scramble(sums[0] >> 6) % np.uint64(lanes)).view(np.int64), sums)
+                yield pack(_deal(sums[0] >> 6, lanes), sums, lanes)
 
     def _paths(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """For each token: the number of its text; its id, the id before it, and so on."""
@@ -265,7 +268,7 @@ class _Worker:
 
     def _shards(self, paths: list[np.ndarray]) -> np.ndarray:
         salt = np.where(paths[0] < len(self._common_counts), paths[1], 0).view(np.uint64)
-        return (scramble(scramble(paths[0]) + salt) % np.uint64(self._model.shards)).view(np.int64)
+        return _deal(scramble(paths[0]) + salt, self._model.shards)
 
     def _with_common_words(self, levels: list[Level]) -> list[Level]:
         """Give a shard a top node, with the whole corpus's count, for every common word."""

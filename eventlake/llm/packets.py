@@ -2,27 +2,36 @@
 
 A Spark row costs 8 bytes per field and 12 more, which for one row per word would be several times
 the corpus. Here a table is a matrix of 64-bit integers with one matrix row per column.
+
+A block is cut into at most ``FAN_OUT`` packets, so that these stay large. Where there are more
+lanes, a packet goes to a range of them first and is cut again there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKET_SCHEMA = "lane bigint, packet binary"
+FAN_OUT = 1024
 
 # Values take two bytes. This one says that the value is among the wide ones after them.
 _ESCAPE = 0xFFFF
 _CHUNK_ROWS = 1 << 20
 
 
-def pack(lanes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One packet for each lane that has rows. The first column is sorted and stored as steps."""
+def pack(lanes: np.ndarray, columns: Sequence[np.ndarray], lane_count: int) -> pa.RecordBatch:
+    """Packets for ``deliver``. In each, the first column is sorted and stored as steps."""
+    if (span := _lanes_per_packet(lane_count)) > 1:
+        lanes, columns = lanes - lanes % span, [*columns, lanes % span]
     order = np.argsort(columns[0])
     narrow = lanes.astype(np.min_scalar_type(lanes.max(initial=0)))
     order = order[np.argsort(narrow[order], stable=True)]
@@ -38,6 +47,21 @@ def pack(lanes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch([lanes[firsts], pa.array(packets, pa.binary())], ["lane", "packet"])
 
 
+def deliver(packets: DataFrame, lane_count: int, whole_lanes: bool = False) -> DataFrame:
+    """Shuffle packets to their lanes, and sort them by lane. A busy lane is split over tasks.
+
+    With ``whole_lanes``, every lane turns up in exactly one task, even if it has no rows.
+    """
+    span = lane_count
+    while (span := _lanes_per_packet(span)) > 1:
+        gathered = packets.hint("rebalance", "lane").sortWithinPartitions("lane")
+        packets = gathered.mapInArrow(partial(_relay, lane_count=span), PACKET_SCHEMA)
+    if not whole_lanes:
+        return packets.hint("rebalance", "lane").sortWithinPartitions("lane")
+    empty = packets.sparkSession.range(lane_count).select("id", F.lit(None).cast("binary"))
+    return packets.union(empty).repartition("lane").sortWithinPartitions("lane")
+
+
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Each lane of packets that are sorted by lane, with its rows in tables of bounded size."""
     rows = (row for batch in batches for row in zip(batch["lane"].to_pylist(), batch["packet"]))
@@ -53,6 +77,19 @@ def sum_by_key(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list
     return [column.to_numpy() for column in summed.columns]
 
 
+def _lanes_per_packet(lane_count: int) -> int:
+    span = 1
+    while span * FAN_OUT < lane_count:
+        span *= FAN_OUT
+    return span
+
+
+def _relay(batches: Iterator[pa.RecordBatch], lane_count: int) -> Iterator[pa.RecordBatch]:
+    for first_lane, chunks in unpack(batches):
+        for chunk in chunks:
+            yield pack(first_lane + chunk[-1], chunk[:-1], lane_count)
+
+
 def _chunks(packets: Iterable[pa.Buffer]) -> Iterator[np.ndarray]:
     decompressor, held, count = zstandard.ZstdDecompressor(), [], 0
     for packet in packets:

@@ -90,13 +90,14 @@ def test_trie_finds_the_longest_stored_prefix(stored, asked):
 @given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(-(1 << 63), (1 << 63) - 1)] * 2)))
 def test_packets_round_trip(rows):
     lanes, *columns = np.array(rows, np.int64).reshape(-1, 3).T
-    lanes_read = packets.unpack([packets.pack(lanes, columns)])
+    lanes_read = packets.unpack([packets.pack(lanes, columns, 4)])
     back = [(lane, *row) for lane, chunks in lanes_read for chunk in chunks for row in chunk.T]
     assert sorted(back) == sorted(rows)
 
 
-@pytest.mark.parametrize(("order", "common_words"), [(2, 65_000), (3, 25)])
-def test_scores_match_the_formula(spark, tmp_path, order, common_words):
+@pytest.mark.parametrize(("order", "common_words", "fan_out"), [(2, 65_000, 1024), (3, 25, 2)])
+def test_scores_match_the_formula(spark, tmp_path, monkeypatch, order, common_words, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
     training = [*odd_docs(), *((i, prose(i, 80)) for i in range(40))]
     scored = [*training, *((500 + i, prose(500 + i, 60, 9000)) for i in range(20))]
     path = str(tmp_path / "a model")
