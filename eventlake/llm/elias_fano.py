@@ -48,7 +48,7 @@ class EliasFano:
     """A sorted sequence of ``n`` integers from 0 to ``u``, in about ``2 + log2(u / n)`` bits each.
 
     The low bits of the values are packed. Their high parts are written in unary: value ``i`` sets
-    bit ``high + i``, so the ``h``-th clear bit closes the bucket of the values with high part ``h``.
+    bit ``high + i``, so the ``h``-th clear bit ends the values with the high part ``h``.
     """
 
     def __init__(self, words: np.ndarray):

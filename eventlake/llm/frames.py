@@ -53,7 +53,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """``text`` and ``label`` of at most ``max_rows`` documents, and a ``draw`` that shuffles them.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of ids that have
-    both, are ignored. The sample depends on the ids alone. Of several texts with one id, one counts.
+    both, are ignored. The sample depends on the ids alone. Of texts that share an id, one counts.
     """
     agreed = (
         labels.where(F.col("label").cast("double").isin(0, 1) & F.col("doc_id").isNotNull())

@@ -304,7 +304,8 @@ class _Worker:
     def _open(self, shard: int) -> NgramTrie:
         """Map a shard into memory, or fetch it if its store is not mounted."""
         mounted = isinstance(self._system, fs.LocalFileSystem)
-        with (pa.memory_map if mounted else self._system.open_input_file)(self._file(shard)) as file:
+        open_file = pa.memory_map if mounted else self._system.open_input_file
+        with open_file(self._file(shard)) as file:
             return NgramTrie(file.read_buffer())
 
     def _file(self, shard: int) -> str:

@@ -5,9 +5,9 @@ of its distinct ones. Texts are covered by windows of three strides that begin o
 each stretch of up to two strides lies whole in some window. Templates are grouped by the power of
 two that they need as stride, which keeps a window from being much larger than its templates.
 
-That bounds from below the Jaccard similarity ``j`` of a matching template and its window. With ``b``
-bands of ``r`` hashes they fail to collide with probability at most ``(1 - j**r)**b``, and each group
-gets the bands that push this under the wanted limit. Nothing is shuffled.
+That bounds from below the Jaccard similarity ``j`` of a matching template and its window. With
+``b`` bands of ``r`` hashes they fail to collide with probability at most ``(1 - j**r)**b``, and
+each group gets the bands that push this under the wanted limit. Nothing is shuffled.
 """
 
 from __future__ import annotations

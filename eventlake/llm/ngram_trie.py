@@ -19,7 +19,7 @@ from eventlake.llm.words import offsets_of
 
 
 class Level(NamedTuple):
-    """A level before it is encoded. ``words`` are keys at the top and numbers of top nodes below."""
+    """A level before it is encoded. ``words`` are keys at the top, else numbers of top nodes."""
 
     parents: np.ndarray
     words: np.ndarray

@@ -121,8 +121,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 def _with_leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """Add ``leader``: the least ``rank`` among the rows whose fingerprints are connected."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "distinct")
-    components = connected_components(close_pairs(distinct, max_distance))
-    members = join_lookup(distinct, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
+    groups = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "group")
+    members = join_lookup(distinct, groups, ["fingerprint"], "left")
     members = materialize(members.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
     leaders = members.groupBy("group").agg(F.min("rank").alias("leader"))
     led = join_lookup(members, leaders, ["group"]).select("fingerprint", "leader")

@@ -61,7 +61,7 @@ class SuffixAutomaton:
         return new
 
     def _solid_target(self, state: int, word: int) -> int:
-        """The state whose longest string is that of ``state`` plus ``word``, split off if needed."""
+        """The state whose longest string is that of ``state`` plus ``word``; cloned if needed."""
         target, length = self._moves[state][word], self._longest[state] + 1
         if self._longest[target] == length:
             return target

@@ -43,7 +43,8 @@ def test_matches_are_exact(spark, window, shard_bytes):
         return "".join(draw.choice(["a", "B", "é"]) + draw.choice(" ,\n") for _ in range(words))
 
     items = [(i, babble(draw.choice([4, 5, 7, 12, 30]))) for i in range(30)]
-    items += [(30, None), (31, "?!"), (None, "two words"), (3, babble(9)), items[0], (40, items[1][1])]
+    items += [(30, None), (31, "?!"), (None, "two words"), (3, babble(9))]
+    items += [items[0], (40, items[1][1])]
     docs = [(i, f"{babble(i)} other {babble(9)}{items[i % 30][1]}") for i in range(60)]
     docs += odd_docs()
     result = find_contamination(frame(spark, docs), benchmark_of(spark, items), window, shard_bytes)

@@ -65,11 +65,13 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark):
     lines = [f"Reach me at user{i}@example.com" for i in range(80)]
     # The first pattern extracts these, and they vouch for a second one.
     lines += [f"{lead} 555 01{i:02d}" for i in range(9) for lead in ("reach me at", "my pager:")]
-    lines += ["my pager: user0@example.com"] * 3 + [f"my pager: +1 555 010 9{i:03d}" for i in range(7)]
+    lines += ["my pager: user0@example.com"] * 3
+    lines += [f"my pager: +1 555 010 9{i:03d}" for i in range(7)]
     lines += ["my pager: PG-77-12345", "elsewhere too PG-77-12345"]
     # Order numbers rarely are personal data, however often one such mention is copied.
     lines += [f"order number {90000 + i}" for i in range(9)] + ["order number 10.1.1.1"] * 99
-    docs = frame(spark, [(i, f"{prose(i, 5)} {line}\n{prose(-i, 5)}") for i, line in enumerate(lines)])
+    texts = (f"{prose(i, 5)} {line}\n{prose(-i, 5)}" for i, line in enumerate(lines))
+    docs = frame(spark, list(enumerate(texts)))
 
     def discovered(iterations: int) -> list[str]:
         rows = records(pii.find_personal_data(docs, pii.Bootstrap(iterations)))

@@ -28,7 +28,8 @@ def assert_accurate_on_held_out(kept: dict[int, bool]) -> None:
         row for row in corpus.sample_table("labels") if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1
     ]
     for quality, least in ((0, 0.8), (1, 0.98)):
-        own = [kept[r["doc_id"]] for r in held_out if r["quality"] == quality and r["doc_id"] in kept]
+        ids = {row["doc_id"] for row in held_out if row["quality"] == quality}
+        own = [kept[doc_id] for doc_id in ids & kept.keys()]
         assert len(own) >= 5 and own.count(bool(quality)) >= least * len(own)
 
 
@@ -65,7 +66,8 @@ def test_statistics_and_the_order_of_rules(spark):
     for row in rows:
         expected = plain_statistics(row["text"])
         assert {name: row[name] for name in expected} == expected
-        failed = str(symbols) if row["doc_id"] == 3 else str(brief) if row["n_words"] <= 65 else None
+        first = symbols if row["doc_id"] == 3 else brief if row["n_words"] <= 65 else None
+        failed = first and str(first)
         assert (row["failed_rule"], row["kept"]) == (failed, not (failed or row["base_failed"]))
 
 

@@ -71,7 +71,7 @@ def test_anchors_find_every_close_pair_once(spark, distance):
         value = draw.getrandbits(64)
         for _ in range(6):
             values.add(value := value ^ 1 << draw.randrange(64))
-    pairs = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    pairs = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint bigint")
     found = [sorted(row) for row in simhash.close_pairs(table, distance).collect()]
     assert assert_same_rows(found, [sorted(map(signed, pair)) for pair in pairs]) > 500
