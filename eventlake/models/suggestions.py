@@ -68,7 +68,7 @@ def recommend_repos(
 
 
 def _factorise(liked: DataFrame, topics: int, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Each actor's ``taste`` and count of ``interests``; each repository's ``appeal`` and ``fans``."""
+    """Actors with ``taste`` and ``interests``, and repositories with ``appeal`` and ``fans``."""
     actors, repos = _numbered(liked, "actor_id"), _numbered(liked, "repo_id")
     matrix = join_lookup(liked, actors.selectExpr("actor_id", "id AS user"), ["actor_id"])
     matrix = join_lookup(matrix, repos.selectExpr("repo_id", "id AS item"), ["repo_id"])

@@ -47,7 +47,8 @@ def expire_old_months(table: Table, summary_path: str, horizon: str, free: bool
     _drop_absorbed(table, summary)
 
     # Every month key rises with the month, also as text of equal length.
-    (limit,) = table.partitions_of(table.spark.range(1).select(instant(horizon).alias("created_at")))
+    at_horizon = table.spark.range(1).select(instant(horizon).alias("created_at"))
+    (limit,) = table.partitions_of(at_horizon)
     if old := table.folders(ROWS, lambda partition: partition[column].zfill(len(limit)) < limit):
         expired = daily_totals(table.read({partition_of(folder)[column] for folder in old}))
         with staged(expired.withColumn("month", month_text("day")), "totals") as totals:

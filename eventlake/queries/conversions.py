@@ -61,7 +61,7 @@ def convert_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the rough archives, and one day again, then stream those files; the indexed pushes."""
+    """Convert the rough archives, and one day again, then stream the files; the indexed rows."""
     source = LineTable("file_name", Dataset(spark, data_dir).table("rough_lines"))
     out, root = scratch_path(spark, "days"), scratch_path(spark, "indexes")
     convert.convert_period(spark, ALL_TIME, source, out, kinds=[PUSH])

@@ -29,6 +29,8 @@ Result = TypeVar("Result")
 _log = logging.getLogger(__name__)
 
 _DATA_FILE = re.compile(r"\.(csv|json|gz)\Z", re.IGNORECASE)
+# Where Spark and this library keep unfinished output and commit logs, which are not input.
+_WORK_FOLDER = re.compile(r"/(_temporary|_spark_metadata|_current|_draft-[0-9a-f]+)(/|\Z)")
 _FAILED_READ = re.compile(r"Encountered error while reading file (\S+)\.\s")
 # How the JVM's gzip decoders say that their input is damaged, as opposed to out of reach.
 _DAMAGE = re.compile(
@@ -124,13 +126,14 @@ class LineFolder:
             name = path_below(spark, *roots)
         patterns = [literal_path(each) if exists(spark, each) else each for each in roots]
         hidden = [entry for pattern in patterns for entry in hidden_entries(spark, pattern)]
+        hidden = [entry for entry in hidden if not _WORK_FOLDER.search(entry.path)]
         patterns += [literal_path(entry.path) for entry in hidden if entry.is_folder]
         with settings(spark, listing_settings(spark)):
             scan = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
         modified_at = F.col("modificationTime").alias("modified_at")
         listing = scan.select(name.alias(key), modified_at, "path", "length")
 
-        closed = [entry for entry in hidden if not entry.is_folder and _DATA_FILE.search(entry.path)]
+        closed = [each for each in hidden if not each.is_folder and _DATA_FILE.search(each.path)]
         if closed:
             above = len(unquote(qualified_uri(spark, roots[0])).rstrip("/"))
             rows = spark.createDataFrame(closed, "path string, _ boolean, length long, time long")
@@ -156,7 +159,7 @@ class LineFolder:
             if not _damaged_path(error):
                 raise
         paths = sorted(self._sizes().keys() - self.damaged)
-        groups = [paths[at : at + _FILES_PER_CHECK] for at in range(0, len(paths), _FILES_PER_CHECK)]
+        groups = [paths[i : i + _FILES_PER_CHECK] for i in range(0, len(paths), _FILES_PER_CHECK)]
         spark = self.listing.sparkSession
         with settings(spark, listing_settings(spark)), ThreadPoolExecutor(_CHECKS_AT_ONCE) as pool:
             damaged = self.damaged.union(*pool.map(partial(_find_damaged, spark), groups))
@@ -244,8 +247,8 @@ def _find_damaged(spark: SparkSession, paths: list[str]) -> set[str]:
         return set()
     except (Py4JJavaError, PySparkException) as error:
         named = _damaged_path(error)
-        culprit = min((path for path in paths if named and path.endswith(named)), key=len, default="")
-        if not culprit:
+        if not (suspects := [path for path in paths if named and path.endswith(named)]):
             raise
+    culprit = min(suspects, key=len)
     others = [path for path in paths if path != culprit]
     return {culprit} | _find_damaged(spark, others[::2]) | _find_damaged(spark, others[1::2])

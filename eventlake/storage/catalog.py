@@ -11,7 +11,11 @@ from eventlake.storage.store import Partition
 
 
 def register_table(
-    spark: SparkSession, name: str, base: str, schema: T.StructType, folders: Mapping[str, Partition]
+    spark: SparkSession,
+    name: str,
+    base: str,
+    schema: T.StructType,
+    folders: Mapping[str, Partition],
 ) -> None:
     """Declare an external Parquet table that consists of exactly some folders below ``base``."""
     keys = [*next(iter(folders.values()))]

@@ -193,10 +193,10 @@ class NamedOutputs(FlatOutput):
     def publish_stems(self, draft: Draft, stems: Mapping[str, str]) -> None:
         """Replace all files of some stems, given by the name of their folder in the draft."""
         kinds, shelf = draft.units(), self._new_shelf()
-        parts = {
-            stem: [part for kind in kinds.get(unit, ()) for part in draft.final_names(unit, kind, stem)]
-            for unit, stem in stems.items()
-        }
+        parts = {stem: [] for stem in stems.values()}
+        for unit, stem in stems.items():
+            for kind in kinds.get(unit, ()):
+                parts[stem] += draft.final_names(unit, kind, stem)
         earlier = self.notes.get("outputs", {})
         outputs = {**earlier, **{stem: [name for _, name in parts[stem]] for stem in parts}}
         _refuse_clashes(outputs.values())
@@ -212,7 +212,7 @@ class NamedOutputs(FlatOutput):
         self.notes["outputs"] = outputs
 
     def records(self) -> DataFrame:
-        """Every published ``record`` with its ``kind`` and ``output_name``, that of its first part."""
+        """Every published ``record``, its ``kind``, and its first part's ``output_name``."""
         named = [
             (name, stem + name[name.index("_", len(stem)) :])
             for stem, names in self.notes.get("outputs", {}).items()
@@ -223,7 +223,8 @@ class NamedOutputs(FlatOutput):
         with settings(self.spark, listing_settings(self.spark)):
             text = self.spark.read.text([files.literal_path(f"{self.path}/{n}") for n, _ in named])
         rows = text.select(decoded(F.col("_metadata.file_name")).alias("name"), "value")
-        rows = rows.join(self.spark.createDataFrame(_two_columns(named)), "name")
+        outputs = pa.table([*map(list, zip(*named))], ["name", "output_name"])
+        rows = rows.join(self.spark.createDataFrame(outputs), "name")
         kind = F.regexp_extract("output_name", rf"_({'|'.join(KINDS)})\.csv(\.gz)?\z", 1)
         return rows.select(F.col("value").alias("record"), "output_name", kind.alias("kind"))
 
@@ -237,10 +238,6 @@ def _text_schema(*names: str) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def _two_columns(named: list[tuple[str, str]]) -> pa.Table:
-    return pa.table([*map(list, zip(*named))], ["name", "output_name"])
-
-
 def _refuse_clashes(outputs: Iterable[list[str]]) -> None:
     counts = Counter(name for names in outputs for name in names)
     if clashes := [name for name, count in counts.items() if count > 1]:

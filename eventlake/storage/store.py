@@ -224,7 +224,8 @@ class Store:
             raise RuntimeError("space can be freed only after a change is published")
         own = set(_own_folders[self.path])
         self.refresh()
-        current = {(name, folder) for name in self._state["sections"] for folder in self.folders(name)}
+        sections = self._state["sections"]
+        current = {(name, folder) for name in sections for folder in self.folders(name)}
         unused = {entry for entry in own if (entry[0], _folder_name(*entry[1:])) not in current}
         in_use = {write for _, write, _ in own - unused}
         for write, part in {(write, part if write in in_use else "") for _, write, part in unused}:

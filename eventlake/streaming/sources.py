@@ -37,7 +37,10 @@ _PIECES = "name string, received_at timestamp, lines_before bigint, lines array<
 
 
 def stream_push_files(
-    spark: SparkSession, root: str, names: str = f"*{PUSH.file_suffix}", max_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    root: str,
+    names: str = f"*{PUSH.file_suffix}",
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The lines of the files, at any depth, whose name matches the wildcard ``names``.
 

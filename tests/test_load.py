@@ -224,7 +224,8 @@ def test_merging_is_idempotent_and_moves_corrected_rows(spark, folder, path, lay
 
 
 def test_a_stray_byte_is_one_bad_line(spark, tmp_path, path):
-    write_lines(tmp_path / "flat" / JUNE, [*map(push_line, range(100)), push_line(7) + "\udce9"], "\r\n")
+    lines = [*map(push_line, range(100)), push_line(7) + "\udce9"]
+    write_lines(tmp_path / "flat" / JUNE, lines, "\r\n")
     report = load.import_files(load.create_table(spark, path), f"{tmp_path}/flat", lenient=True)
     assert report.drop("run").collect() == [(JUNE, "loaded", 101, 1, "bad_encoding")]
     assert ids(spark, path) == list(range(100))
@@ -240,7 +241,8 @@ def test_deduplicating_takes_one_shuffle_and_the_copy_takes_imports(spark, folde
 
 @pytest.mark.parametrize("layout", ["plain", "month_end"])
 def test_later_queries_are_planned_with_the_statistics(spark, tmp_path, capsys, layout):
-    rows, path = frame(spark, "push", [push_row(n, repo_id=n % 7) for n in range(70)]), f"{tmp_path}/it's"
+    rows = frame(spark, "push", [push_row(n, repo_id=n % 7) for n in range(70)])
+    path = f"{tmp_path}/it's"
     Table.from_rows(rows.limit(5), path, layout)
     upkeep.analyze_table(Table.from_rows(rows, path, layout))
     push = Table.open(spark, path).read()
@@ -255,7 +257,8 @@ def test_time_ranges_are_estimated_without_the_rows(spark, path):
     burst = F.when(F.col("id") % 3 == 0, instant("2016-05-05")).otherwise(F.col("created_at"))
     table = Table.from_rows(push.withColumn("created_at", burst).repartition(5), path)
     upkeep.analyze_table(table)
-    ranges = [("2015-06-01", "2016-05-05"), ("2016-05-05", "2016-05-05T00:00:01"), ("2030-01-01",) * 2]
+    ranges = [("2015-06-01", "2016-05-05"), ("2016-05-05", "2016-05-05T00:00:01")]
+    ranges.append(("2030-01-01", "2031-01-01"))
     truth, total = [table.between(*bounds).count() for bounds in ranges], push.count()
     for file in data_files(table):
         file.write_bytes(b"opening this would fail the query")

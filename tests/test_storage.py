@@ -192,8 +192,9 @@ def test_scratch_paths_lie_in_the_shared_folder_and_never_on_one_machine_of_a_cl
 
 @pytest.mark.parametrize("name", ["out[1]", "out{a}", "out *?"])
 def test_wildcard_characters_in_a_path_are_ordinary(spark, tmp_path, name):
-    Table.from_rows(frame(spark, "push", [push_row(1)]), f"{tmp_path}/{name}/t", "monthly")
-    assert Table.open(spark, f"{tmp_path}/{name}/t").read().first().partition_name == "push_y2015m06"
+    path = f"{tmp_path}/{name}/t"
+    Table.from_rows(frame(spark, "push", [push_row(1)]), path, "monthly")
+    assert Table.open(spark, path).read().first().partition_name == "push_y2015m06"
 
 
 def test_opening_takes_few_requests_however_many_the_commits(spark, tmp_path, monkeypatch):

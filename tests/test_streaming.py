@@ -142,7 +142,8 @@ def test_stored_heads_are_current_after_every_batch_and_dormant_ones_stay(spark,
     for day, (month, names, *expected) in enumerate(batches, 1):
         lines = [at(f"2018-{month}-01T00:00:00", repo_name=name) for name in names]
         table = Table.open(spark, deliver(job, f"2018-12-0{day}", lines))
-        assert_same_rows(table.read().where("repo_id = 5").select("repo_name", "pushes"), [expected])
+        stored = table.read().where("repo_id = 5").select("repo_name", "pushes")
+        assert_same_rows(stored, [expected])
     assert dormant in data_files(table) and table.rejects().count() == 1
 
 
