@@ -65,20 +65,15 @@ def quick_parse(line: Column, shape: dict) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def quick_fields(line: Column, shape: dict) -> Column:
-    """The line as a struct, with null for each member that does not fit the shape."""
-
-    def members(value: Column) -> Column:
-        return F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)])
-
-    return F.get(F.transform(quick_parse(line, shape)["pair"], members), 0)
-
-
 def quick_value(parsed: Column, line: Column, shape: dict) -> Column:
-    """The line as a struct; null unless it is one JSON object that was read without fault."""
+    """The line as a struct; null unless it is one JSON object that was read without fault.
+
+    A line that ``is_oversized`` gives what could be read in any case, so ``conforms`` must decide.
+    """
     value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
     is_whole = parsed["fault"].isNull() & (end[""] == _line_hash(line))
-    return F.when(is_whole, F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)]))
+    members = F.struct(*[value[name].alias(name) for name, _, _ in _members(shape)])
+    return F.when(is_whole | is_oversized(line), members)
 
 
 def surely_conforms(value: Column, shape: Shape) -> Column:
@@ -103,7 +98,7 @@ def exact_parse(line: Column, use: Callable[[Column], Column]) -> Column:
     """``use(document)``, for the line as a variant if it is exactly one JSON value, else null.
 
     The document of a line that ``is_oversized`` has its shape but only the heads of its strings.
-    Take that line's values from ``quick_fields``.
+    Take that line's values from ``quick_value``.
     """
     abridged = F.regexp_replace(line, _STRING_WITH_HEAD, "$1$2")
     text = F.when(is_oversized(line), abridged).otherwise(line)

@@ -123,13 +123,13 @@ def _parse_steps(types: tuple[str, ...]) -> tuple[Column, ...]:
             .when(~fits, "bad_payload")
         )
         event = F.try_variant_get(document, "$", shapes.spark_type(shape))
-        event = F.when(shapes.is_oversized(line), shapes.quick_fields(line, shape)).otherwise(event)
+        event = F.when(shapes.is_oversized(line), parsed).otherwise(event)
         return F.struct(event.alias("event"), reason.alias("reason"))
 
     is_surely_valid = shapes.surely_conforms(parsed, ENVELOPE_SHAPE) & payload_fits(
         parsed["type"], lambda one: shapes.surely_conforms(parsed["payload"], one)
     )
-    is_surely_valid &= F.is_valid_utf8(line)
+    is_surely_valid &= F.is_valid_utf8(line) & ~shapes.is_oversized(line)
     accepted = F.struct(parsed.alias("event"), F.lit(None).cast("string").alias("reason"))
     return (
         shapes.quick_parse(line, shape),
