@@ -3,37 +3,20 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import GAP, find_contamination, remove_contamination
+from tests.llm.brute_force import WORD, plain_overlap
 from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records, words_of
 from tests.support import assert_same_rows
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
-def plain_overlap(text, items, window):
-    owners = defaultdict(set)
-    for item_id, item in items:
-        words = words_of(item, WORD)
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[tuple(words[start : start + window])].add(item_id)
-    words, hit, found = words_of(text, WORD), set(), set()
-    for size in {len(key) for key in owners}:
-        for start in range(len(words) - size + 1):
-            if (key := tuple(words[start : start + size])) in owners:
-                hit.update(range(start, start + size))
-                found |= owners[key]
-    return len(words), len(hit), sorted(map(str, found - {None}))
-
-
 @pytest.mark.parametrize(("window", "shard_bytes"), [(6, 1 << 20), (10, 400), (1, 1 << 20)])
 def test_matches_are_exact(spark, window, shard_bytes):
     # Few distinct words make items share substrings and contain each other.

@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from eventlake.llm import pii
+from tests.llm.brute_force import plain_seeds
 from tests.llm.corpus import assert_extras_kept, assert_native, frame, odd_docs, prose, records
 from tests.support import assert_same_rows
 
-PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 FRAGMENTS = [
     *"@@..--__  \n+()%é😀07",
     *("ann", "a@b.c", "example.com", "1.2.3.4", "256", "0000255", "+1 (555) 010-0199"),
@@ -24,26 +18,6 @@ FRAGMENTS = [
 ]
 
 
-def is_valid(kind: str, match: str) -> bool:
-    digits = [int(digit) for digit in re.findall("[0-9]", match)]
-    if kind == "ip":
-        return all(float(part) <= 255 for part in match.split("."))
-    if kind == "card":
-        luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-        return 14 <= len(digits) <= 19 and luhn % 10 == 0
-    return kind == "email" or 10 <= len(digits) <= 15
-
-
-def plain_seeds(text: str | None) -> list[tuple]:
-    found = [
-        (kind, *match.span())
-        for kind, pattern in PATTERNS.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(kind, match[0])
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def test_seeds_match_the_plain_patterns(spark):
     draw = random.Random(1)
     docs = [(i, "".join(draw.choices(FRAGMENTS, k=25))) for i in range(600)] + odd_docs()

@@ -7,8 +7,8 @@ import numpy as np
 import corpus_pipeline
 from eventlake.llm.queries import read_table
 from eventlake.session import materialize
+from tests.llm.brute_force import WORDS, library
 from tests.llm.corpus import frame, odd_docs, records, sample_table
-from tests.llm.test_tokens import WORDS, library
 from tests.support import sample_dir
 
 

@@ -10,11 +10,18 @@ import numpy as np
 import pytest
 
 from eventlake.llm import queries
+from tests.llm.brute_force import (
+    BYTES,
+    PATTERNS,
+    WORDS,
+    library,
+    plain_fingerprint,
+    plain_groups,
+    plain_overlap,
+    plain_seeds,
+    smallest_ids,
+)
 from tests.llm.corpus import records, sample_table
-from tests.llm.test_decontamination import plain_overlap
-from tests.llm.test_pii import PATTERNS, plain_seeds
-from tests.llm.test_simhash import plain_fingerprint, plain_groups, smallest_ids
-from tests.llm.test_tokens import BYTES, WORDS, library
 from tests.support import assert_same_rows, sample_dir
 
 

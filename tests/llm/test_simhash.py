@@ -6,10 +6,10 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from eventlake.llm import simhash
-from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records, words_of
+from tests.llm.brute_force import plain_fingerprint, plain_groups, smallest_ids
+from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records
 from tests.support import assert_same_rows
 
 
@@ -17,21 +17,6 @@ def signed(value: int) -> int:
     return int.from_bytes(value.to_bytes(8), signed=True)
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = words_of(text)
-    shingles = [words[i : i + 3] for i in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def plain_groups(fingerprints: list[int]) -> list[int]:
-    group = list(range(len(fingerprints)))
-    for i, j in combinations(range(len(fingerprints)), 2):
-        if (fingerprints[i] ^ fingerprints[j]).bit_count() <= 2:
-            group = [group[i] if other == group[j] else other for other in group]
-    return group
-
-
 @pytest.fixture(scope="module")
 def corpus():
     """Odd rows, many copies, and a text that drifts a word at a time; with the right answers."""
@@ -43,11 +28,6 @@ def corpus():
     return docs, fingerprints, plain_groups(fingerprints)
 
 
-def smallest_ids(docs, groups) -> dict:
-    ids = {group: [i for (i, _), own in zip(docs, groups) if own == group] for group in groups}
-    return {group: min(set(own) - {None}, default=None) for group, own in ids.items()}
-
-
 def test_groups_match_all_pairs(spark, corpus):
     docs, fingerprints, groups = corpus
     assert len(set(groups)) < len(set(fingerprints)) - 5

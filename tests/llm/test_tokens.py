@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import random
 from collections import Counter, defaultdict
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,36 +16,16 @@ from pyspark.sql import functions as F
 from eventlake.llm import packing, tokenization
 from eventlake.llm.token_counts import count_tokens
 from eventlake.llm.tokenization import Encoder, TokenizerFile
+from tests.llm.brute_force import BYTES, PIECES, WORDS, best_fit, library
 from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records
 from tests.support import assert_same_rows
 
-BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
     *"aZé日😀1.,!?;:'s \n\t\r  　\u0085́\x00\x1cΣİ",
     *("  ", " the", "'ll", "word", "<|endoftext|>", "<|startoftext|>"),
 ]
 
 
-@cache
-def library(name: str):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name == PIECES:
-        return sentencepiece.SentencePieceProcessor(model_file=path).encode
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def best_fit(lengths: list[int], capacity: int) -> list[int]:
-    fills = []
-    for length in sorted(lengths, reverse=True):
-        fitting = [i for i, fill in enumerate(fills) if fill + length <= capacity]
-        if fitting:
-            fills[max(fitting, key=fills.__getitem__)] += length
-        else:
-            fills.append(length)
-    return sorted(fills)
-
-
 @pytest.mark.parametrize("name", [BYTES, WORDS, PIECES])
 def test_encoder_gives_the_librarys_ids(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_MEMO_BYTES", 100_000)
