@@ -28,7 +28,12 @@ def register_table(
         ", ".join(f"`{key}` = {_quoted(value)}" for key, value in partition.items())
         for partition in folders.values()
     )
-    spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({each})' for each in partitions)}")
+    try:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({one})' for one in partitions)}")
+    except BaseException:
+        # Without its partitions the entry would read as empty. Dropping it touches no file.
+        spark.sql(f"DROP TABLE {name}")
+        raise
 
 
 def attach_statistics(spark: SparkSession, name: str, size: int, columns: Sequence[Row]) -> None:

@@ -13,7 +13,7 @@ from eventlake.analytics.workload import run_sql
 from eventlake.functions.times import instant
 from eventlake.plans import load, repair, retention, upkeep
 from eventlake.queries.statements import EXACT_FOLDER, statements
-from eventlake.queries.upkeep import analyze_table
+from eventlake.queries.upkeep import analyze_table, estimate_query_sizes
 from eventlake.schemas import ISSUE, PUSH
 from eventlake.sources.dataset import Dataset
 from eventlake.storage import files
@@ -266,6 +266,18 @@ def test_time_ranges_are_estimated_without_the_rows(spark, path):
         assert abs(upkeep.estimate_rows_between(table, *bounds).first()[0] - rows) < 0.005 * total
 
 
+@pytest.mark.parametrize("dataset", ["sample", "empty"])
+def test_estimates_follow_each_import(spark, empty_dir, dataset):
+    data_dir = empty_dir if dataset == "empty" else sample_dir("sf0.01")
+    _, truth = run_duckdb(statements(EXACT_FOLDER)["query_sizes"], data_dir)
+    estimates = {row[:2]: row.estimate for row in estimate_query_sizes(spark, data_dir).collect()}
+    for number, rows, repo_names, before_hashes, in_range in truth:
+        assert estimates[number, "rows"] == rows
+        assert estimates[number, "repo_names"] == pytest.approx(repo_names, rel=0.05)
+        assert estimates[number, "before_hashes"] == pytest.approx(before_hashes, rel=0.05)
+        assert abs(estimates[number, "rows_in_range"] - in_range) <= 0.005 * rows
+
+
 def test_expiry_survives_a_stop_and_takes_in_late_rows(spark, path, tmp_path, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt
