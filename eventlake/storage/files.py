@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -81,12 +81,17 @@ def hidden_entries(spark: SparkSession, root: str) -> Iterator[Entry]:
         level = level.suffix("/*")
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is free, making the folders above it."""
-    system, path = _locate(spark, target)
-    system.mkdirs(path.getParent())
-    if system.exists(path) or not system.rename(_locate(spark, source)[1], path):
-        raise FileExistsError(f"cannot move {source} to {target}")
+def move_into(spark: SparkSession, folder: str, sources: Mapping[str, str]) -> None:
+    """Move files or folders, given by their new name, into a folder where those names are free."""
+    if not sources:
+        return
+    system, parent = _locate(spark, folder)
+    system.mkdirs(parent)
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for name, source in sources.items():
+        target = path_of(f"{folder}/{name}")
+        if system.exists(target) or not system.rename(path_of(source), target):
+            raise FileExistsError(f"cannot move {source} to {folder}/{name}")
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:

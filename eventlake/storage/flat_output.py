@@ -92,11 +92,11 @@ class Draft:
         return dict(kinds)
 
     def final_names(self, unit: str, kind: str, stem: str) -> Iterator[tuple[str, str]]:
-        """The path of each part of one output, and the name under which it is published."""
+        """The name under which each part of one output is published, and its path in the draft."""
         folder = f"{unit}/kind={kind}"
         for number, name in enumerate(self.parts[folder], 1):
             part = f".part{number}" if number > 1 else ""
-            yield f"{self.path}/{folder}/{name}", f"{stem}{part}_{kind}{name[name.index('.csv') :]}"
+            yield f"{stem}{part}_{kind}{name[name.index('.csv') :]}", f"{self.path}/{folder}/{name}"
 
 
 class FlatOutput(Store):
@@ -135,16 +135,20 @@ class FlatOutput(Store):
         stale, shelf = {unit for unit in present if where(partition_of(unit))}, self._new_shelf()
 
         def swap(unit: str) -> None:
+            above, _, own = f"{self.path}/{CSV}/{unit}".rpartition("/")
             if unit in stale:
-                files.move(self.spark, f"{self.path}/{CSV}/{unit}", old := f"{shelf}/{unit}")
-                for part in files.matching(self.spark, old, "kind=*/*"):
-                    files.move(self.spark, f"{old}/{part}", f"{old}/{part}{REPLACED}")
+                files.move_into(self.spark, shelf, {own: f"{above}/{own}"})
+                old = files.matching(self.spark, f"{shelf}/{own}", "kind=*/*")
+                renamed = {f"{part}{REPLACED}": f"{shelf}/{own}/{part}" for part in old}
+                files.move_into(self.spark, f"{shelf}/{own}", renamed)
             if unit in fresh:
-                stem = unit.rpartition("=")[2]
-                for kind in fresh[unit]:
-                    for path, name in draft.final_names(unit, kind, stem):
-                        files.move(self.spark, path, f"{path.rpartition('/')[0]}/{name}")
-                files.move(self.spark, f"{draft.path}/{unit}", f"{self.path}/{CSV}/{unit}")
+                renamed = {
+                    f"kind={kind}/{name}": path
+                    for kind in fresh[unit]
+                    for name, path in draft.final_names(unit, kind, own.partition("=")[2])
+                }
+                files.move_into(self.spark, f"{draft.path}/{unit}", renamed)
+                files.move_into(self.spark, above, {own: f"{draft.path}/{unit}"})
 
         _for_each(stale | fresh.keys(), swap)
         self.retire(CSV, where)
@@ -193,20 +197,20 @@ class NamedOutputs(FlatOutput):
     def publish_stems(self, draft: Draft, stems: Mapping[str, str]) -> None:
         """Replace all files of some stems, given by the name of their folder in the draft."""
         kinds, shelf = draft.units(), self._new_shelf()
-        parts = {stem: [] for stem in stems.values()}
+        parts = {stem: {} for stem in stems.values()}
         for unit, stem in stems.items():
             for kind in kinds.get(unit, ()):
-                parts[stem] += draft.final_names(unit, kind, stem)
+                parts[stem].update(draft.final_names(unit, kind, stem))
         earlier = self.notes.get("outputs", {})
-        outputs = {**earlier, **{stem: [name for _, name in parts[stem]] for stem in parts}}
+        outputs = {**earlier, **{stem: list(parts[stem]) for stem in parts}}
         _refuse_clashes(outputs.values())
         present = set(files.list_names(self.spark, self.path))
 
         def swap(stem: str) -> None:
-            for name in present.intersection([*earlier.get(stem, ()), *outputs[stem]]):
-                files.move(self.spark, f"{self.path}/{name}", f"{shelf}/{name}{REPLACED}")
-            for path, name in parts[stem]:
-                files.move(self.spark, path, f"{self.path}/{name}")
+            old = present.intersection([*earlier.get(stem, ()), *outputs[stem]])
+            renamed = {f"{name}{REPLACED}": f"{self.path}/{name}" for name in old}
+            files.move_into(self.spark, shelf, renamed)
+            files.move_into(self.spark, self.path, parts[stem])
 
         _for_each(parts, swap)
         self.notes["outputs"] = outputs
