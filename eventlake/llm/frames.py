@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.columns import doc_id, replace_spans, whole_text
+from eventlake.llm.presence import KeyFilter
 from eventlake.operators.joins import join_lookup
 
 
@@ -27,10 +28,22 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` what a table of distinct keys and their values holds for ``key``, or null."""
+def with_lookup(
+    rows: DataFrame, key: Column, lookup: DataFrame, name: str, sparse: bool = False
+) -> DataFrame:
+    """Add as ``name`` what a table of distinct keys and their values holds for ``key``, or null.
+
+    ``sparse`` suits bulky rows of which few are in the table: at the cost of another scan, those
+    that a ``KeyFilter`` rules out bypass the join and are not shuffled.
+    """
     keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    found = join_lookup(keyed, lookup.toDF("key", "value"), ["key"], "left")
+    lookup = lookup.toDF("key", "value")
+    if sparse:
+        keys = KeyFilter.of(lookup, "key")
+        found = join_lookup(keys.possible(keyed), lookup, ["key"], "left")
+        found = found.unionByName(keys.absent(keyed), allowMissingColumns=True)
+    else:
+        found = join_lookup(keyed, lookup, ["key"], "left")
     value = spare_name(rows, f"_{name}")
     found = found.select("row.*", F.col("value").alias(value))
     return found.withColumn(name, F.col(value)).drop(value)

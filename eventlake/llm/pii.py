@@ -112,7 +112,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     ``SEED_KINDS``. Seeds of different kinds may overlap; a span of the kind ``DISCOVERED`` overlaps
     nothing. Null and empty texts have no spans. Every row stays, whatever its id.
     """
-    return _with_spans(docs, "pii_spans", bootstrap)
+    found = with_lookup(docs, row_key(), _spans_by_document(docs, bootstrap), "pii_spans")
+    return found.withColumn("pii_spans", F.coalesce("pii_spans", F.array().cast(_SPANS)))
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -122,7 +123,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     and those without a span, null texts included, stay exactly as they are.
     """
     name = spare_name(docs, "_spans")
-    found = _with_spans(docs, name, bootstrap)
+    found = with_lookup(docs, row_key(), _spans_by_document(docs, bootstrap), name, sparse=True)
     return with_spans_replaced(found, F.col(name), _placeholder).drop(name)
 
 
@@ -178,7 +179,7 @@ def _seed_values(mentions: DataFrame) -> DataFrame:
     return mentions.where(F.col("rank") < _CANDIDATE_RANK).select("value")
 
 
-def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
+def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(find_mentions(docs.select("doc_id", "text")), "mentions")
     extracted = join_lookup(_edges(mentions), learn_patterns(mentions, bootstrap), ["pattern"])
     values = _seed_values(mentions).union(extracted.select("value")).distinct()
@@ -190,9 +191,7 @@ def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
         lambda span: F.struct(names[span["rank"]], span["start"], span["end"]),
     )
-    found = materialize(found.groupBy("doc").agg(spans.cast(_SPANS).alias("spans")), "spans")
-    docs = with_lookup(docs, row_key(), found, name)
-    return docs.withColumn(name, F.coalesce(name, F.array().cast(_SPANS)))
+    return materialize(found.groupBy("doc").agg(spans.cast(_SPANS).alias("spans")), "spans")
 
 
 def _matches(text: Column, rank: int) -> Column:

@@ -77,12 +77,12 @@ def drop_near_duplicates(
     prints = materialize(prints.groupBy("key", "fingerprint").count(), "fingerprints")
     rank = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     leads = F.col("key") == F.col("leader.key")
-    # Most documents are in neither case, so this table is small and the texts may stay in place.
+    # Most documents are in neither case, so their texts stay in place.
     exceptions = _with_leaders(prints, rank, max_distance).where(~leads | (F.col("count") > 1))
     exceptions = materialize(exceptions.select("key", leads.alias("leads")), "duplicates")
 
     mark = spare_name(docs, "_leads")
-    marked = with_lookup(docs, row_key(), exceptions, mark)
+    marked = with_lookup(docs, row_key(), exceptions, mark, sparse=True)
     kept = marked.where(F.col(mark).isNull()).drop(mark)
     if exceptions.where("leads").isEmpty():
         return kept
