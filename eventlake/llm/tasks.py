@@ -1,4 +1,8 @@
-"""Run NumPy and Arrow code on texts inside tasks, a few megabytes at a time."""
+"""Run NumPy and Arrow code on texts inside tasks, a few megabytes at a time.
+
+The JVM and Python each hold copies of a whole Arrow batch, outside the heap. So these helpers
+lower the session's limit on a batch's bytes, unless the user has set one.
+"""
 
 from __future__ import annotations
 
@@ -14,19 +18,26 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.columns import whole_text
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Charged for every text besides its bytes, which bounds the number of texts in a block too.
 _BYTES_PER_TEXT = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Built = TypeVar("Built")
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut texts into runs of at most ``block_bytes`` plus one text."""
+    """Cut texts into runs of at most ``block_bytes`` plus one text.
+
+    After the last, free memory goes back to the system. Workers outlive their tasks, and the
+    allocators would otherwise hold on to the most that any task has ever needed.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_TEXT
     block = (np.cumsum(sizes) - sizes) // block_bytes
     firsts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*firsts, len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*firsts, len(texts)]))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -35,6 +46,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[block]) for block in text_blocks(texts)])
 
+    _bound_batches(SparkSession.active())
     # Without the mark, Spark would copy the call into every filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(whole_text())
 
@@ -44,6 +56,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
     The arguments are broadcast, so they must be plain data whose size the caller has bounded.
     """
+    _bound_batches(spark)
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get() -> Built:
@@ -53,3 +66,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
         return slot["built"]
 
     return get
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import string
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -132,7 +133,7 @@ class _Memo:
         self, chunks: pa.Array, encode: Callable[[pa.Array], pa.LargeListArray]
     ) -> pa.LargeListArray:
         """The ids of distinct chunks; those not remembered are encoded and added."""
-        if self._chunks.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        if self._chunks.size() + self._ids.size() > _MEMO_BYTES:
             self._forget()
         hashes = map(hash, chunks.to_numpy(zero_copy_only=False))
         slots = np.fromiter(hashes, np.int64, len(chunks)) % self._SLOTS
@@ -141,16 +142,37 @@ class _Memo:
         missing = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
 
         new = chunks.take(missing)
+        new_ids = encode(new)
         entries[missing] = len(self._chunks) + np.arange(len(new))
+        self._chunks.extend(*flat_bytes(new))
+        self._ids.extend(new_ids.values.to_numpy(), new_ids.offsets.to_numpy())
         self._entries[slots[missing]] = entries[missing]
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, encode(new)])
-        return self._ids.take(entries)
+        ids, offsets = flat_bytes(self._ids.take(entries))
+        return pa.LargeListArray.from_arrays(offsets // 4, ids.view(np.uint32))
 
     def _forget(self) -> None:
         self._entries = np.zeros(self._SLOTS, np.int32)
-        self._chunks = pa.array([b""], pa.large_binary())
-        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._chunks, self._ids = _ByteStrings(), _ByteStrings()
+
+
+class _ByteStrings:
+    """A list of byte strings, the first of them empty, that grows in place."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def size(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets.frombytes((len(self._data) + offsets[1:] * values.itemsize).tobytes())
+        self._data += values.tobytes()
+
+    def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
+        return cut_bytes(self._data, np.frombuffer(self._offsets, np.int64)).take(numbers)
 
 
 def _chunk_offsets(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
