@@ -174,26 +174,31 @@ def convert_addresses(
     """Download and convert archives, given as a list or as a DataFrame with a ``url`` column.
 
     If ``local_folder`` holds anything, its files answer instead and nothing is downloaded. See
-    ``convert_replies`` for the options and the report.
+    ``convert_pieces`` for the options and the report.
     """
     if not isinstance(addresses, DataFrame):
         addresses = spark.createDataFrame([(url,) for url in addresses], "url string")
     if local_folder and has_entries(spark, local_folder):
-        replies = remote.local_replies(addresses, local_folder)
+        pieces = remote.local_pieces(addresses, local_folder)
     else:
-        replies = remote.download(addresses, attempts)
-    return convert_replies(replies, out, **options)
+        pieces = remote.download(addresses, attempts)
+    return convert_pieces(pieces, out, **options)
 
 
-def convert_replies(
-    replies: DataFrame,
+def convert_replies(replies: DataFrame, out: str, **options) -> DataFrame:
+    """Convert one recorded reply per address. See ``convert_pieces`` for options and report."""
+    return convert_pieces(remote.reply_pieces(replies), out, **options)
+
+
+def convert_pieces(
+    pieces: DataFrame,
     out: str,
     *,
     batch: str = "download",
     kinds: Sequence[Kind] = (PUSH,),
     gzip: bool = True,
 ) -> DataFrame:
-    """Convert one reply per address into the CSV files named ``batch``, replacing earlier ones.
+    """Convert what ``sources.remote`` read into CSV files named ``batch``, replacing earlier ones.
 
     A failed reply writes nothing and does not affect the others. Returns, and stores, a row per
     ``url`` with its ``status``, ``line_count``, ``invalid_lines`` and ``pushes_written``.
@@ -202,8 +207,8 @@ def convert_replies(
     # Each reply has one row without a line, which carries its status into the report.
     is_content = ~F.col("reason").eqNullSafe("unreadable_file")
     is_line = is_content & (F.col("kind") != COMMIT.name)
-    converted = csv_records(remote.reply_lines(replies), kinds).withColumn("batch", F.lit(batch))
-    output = FlatOutput(replies.sparkSession, out)
+    converted = csv_records(remote.piece_lines(pieces), kinds).withColumn("batch", F.lit(batch))
+    output = FlatOutput(pieces.sparkSession, out)
     with (
         staged(converted, "records") as records,
         output.draft(records.where(is_content), ["batch"], gzip) as draft,

@@ -60,12 +60,11 @@ def _download_period(spark: SparkSession, host: str, period: Period | None) -> L
     if period is None:
         raise ValueError("a host cannot be listed; give the period to download")
     url = F.concat(F.lit(f"{host.rstrip('/')}/"), "file_name").alias("url")
-    replies = remote.download(period.archives(spark).select(url))
-    answered = replies.where(F.col("http_status") == remote.HTTP_OK)
-    lines = remote.reply_lines(answered).where(
-        F.col("line").isNotNull() | (F.col("status") == "bad_body")
-    )
-    listing = answered.select(
-        base_name("url").alias("file_name"), F.col("fetched_at").alias("modified_at")
+    pieces = remote.download(period.archives(spark).select(url))
+    answered = pieces.where(F.col("status") != remote.HTTP_ERROR)
+    lines = remote.piece_lines(answered).where(
+        F.col("line").isNotNull() | (F.col("status") == remote.BAD_BODY)
     )
+    names = answered.select(base_name("file_name").alias("file_name")).distinct()
+    listing = names.withColumn("modified_at", F.current_timestamp())
     return LineTable("file_name", lines.withColumn("file_name", base_name("file_name")), listing)

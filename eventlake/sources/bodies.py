@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+from pyarrow import fs
 from pyspark import cloudpickle
 
 # Tasks receive these functions with their closure, so executors need not have the package.
@@ -18,6 +19,12 @@ PIECE_BYTES = 4 << 20
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 
+def open_file(uri: str) -> BinaryIO:
+    """Open a file by the encoded URI that Spark gives for it."""
+    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system.open_input_file(path)
+
+
 def content(name: str, body: bytes | BinaryIO) -> Iterator[bytes]:
     """The body in pieces, gunzipped if its name ends in ``.gz`` in any case.
 
@@ -39,7 +46,7 @@ def content(name: str, body: bytes | BinaryIO) -> Iterator[bytes]:
         raise zlib.error("gzip data is cut off")
 
 
-def is_readable(name: str, body: bytes) -> bool:
+def is_readable(name: str, body: bytes | BinaryIO) -> bool:
     """Whether the body decompresses to its end and holds UTF-8."""
     decoder = codecs.getincrementaldecoder("utf-8")()
     try:

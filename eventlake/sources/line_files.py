@@ -177,11 +177,6 @@ class LineFolder:
     def files(self) -> DataFrame:
         return self.listing.select(self.key, "modified_at")
 
-    def contents(self) -> DataFrame:
-        """``path`` and ``body``, the undecoded bytes, of each file."""
-        scan = _scan(self.listing.sparkSession, "binaryFile", self._sizes())
-        return scan.select("path", F.col("content").alias("body"))
-
     def lines(self) -> DataFrame:
         return self._as_table().lines()
 

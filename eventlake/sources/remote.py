@@ -1,47 +1,53 @@
-"""Download archives on the executors and turn the replies into lines."""
+"""Read archives by address on the executors, in pieces of a few megabytes.
+
+A piece has ``file_name`` (the address), ``status``, ``lines_before`` and ``lines``. The status is
+``http_error`` unless the reply is a 200, ``bad_body`` if its body is missing, is damaged gzip or is
+not UTF-8, and otherwise ``ok``. Only ``ok`` addresses give lines, and every address gives one piece
+without any, so that none goes unreported.
+"""
 
 from __future__ import annotations
 
 import http.client
+import io
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
-from datetime import datetime, timezone
+import zlib
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlake.functions.text import base_name
+from eventlake.operators.joins import join_lookup
 from eventlake.session import cores, materialize
-from eventlake.sources.bodies import PIECE_BYTES, content, is_readable, split_lines
+from eventlake.sources.bodies import PIECE_BYTES, content, is_readable, open_file, split_lines
 from eventlake.sources.line_files import LineFolder
 
 # Tasks receive these functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HTTP_OK = 200
-HTTP_NOT_FOUND = 404
-_WORTH_RETRYING = (None, 408, 429, 500, 502, 503, 504)
+OK, BAD_BODY, HTTP_ERROR = "ok", "bad_body", "http_error"
+
+_HTTP_OK = 200
+_WORTH_RETRYING = (408, 429, 500, 502, 503, 504)
 
-# By default Parquet looks at a page's size only every hundred rows, too late for whole archives.
+# By default Parquet looks at a page's size only every hundred rows, too late for whole pieces.
 _LARGE_VALUES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(PIECE_BYTES),
     "parquet.enable.dictionary": "false",
 }
 
-_REPLY = pa.schema(
-    {
-        "url": pa.string(),
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "http_status": pa.int32(),
-        "body": pa.binary(),
-    }
-)
 _PIECE = pa.schema(
     {
         "file_name": pa.string(),
@@ -50,6 +56,7 @@ _PIECE = pa.schema(
         "lines": pa.list_(pa.string()),
     }
 )
+_ARRIVAL = _PIECE.append(pa.field("attempt", pa.int32()))
 
 
 def is_remote(location: str) -> bool:
@@ -57,53 +64,56 @@ def is_remote(location: str) -> bool:
     return location.lower().startswith(("http://", "https://"))
 
 
-def request(url: str, attempts: int, timeout: float) -> tuple[int | None, bytes | None]:
-    """The status and body of one address, retrying passing faults. No answer gives no status."""
-    status = None
+def request(url: str, attempts: int, timeout: float) -> Iterator[tuple]:
+    """The pieces of one address as they arrive, each with its attempt, retrying passing faults.
+
+    The outcome is known only at the end, so the last piece alone has a status. It names the attempt
+    that counts.
+    """
+    status, attempt = HTTP_ERROR, 0
     for attempt in range(attempts):
         time.sleep(2**attempt - 1)
         try:
             with urllib.request.urlopen(url, timeout=timeout) as reply:
-                return reply.status or HTTP_OK, reply.read()
+                if (reply.status or _HTTP_OK) == _HTTP_OK:
+                    for run in _runs(url, _StrictReply(reply)):
+                        yield url, None, *run, attempt
+                    status = OK
+        except (zlib.error, UnicodeDecodeError):
+            status = BAD_BODY
         except urllib.error.HTTPError as error:
-            status = error.code
+            if error.code in _WORTH_RETRYING:
+                continue
         except (OSError, ValueError, http.client.HTTPException):
-            status = None
-        if status not in _WORTH_RETRYING:
-            break
-    return status, None
+            continue
+        break
+    yield url, status, 0, [], attempt
 
 
 def download(addresses: DataFrame, attempts: int = 3, timeout: float = 60) -> DataFrame:
-    """One reply per distinct ``url``, stored so that later steps never download again."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url in batch["url"].to_pylist():
-                row = (url, datetime.now(timezone.utc), *request(url, attempts, timeout))
-                yield pa.record_batch([[value] for value in row], schema=_REPLY)
-
-    # Addresses are tiny and slow to serve, so the number of tasks must not follow their size.
-    tasks = 4 * cores(addresses.sparkSession)
-    urls = addresses.select("url").repartition(tasks, "url").distinct()
-    replies = urls.mapInArrow(
-        fetch, "url string, fetched_at timestamp, http_status int, body binary"
-    )
-    return materialize(replies, "replies", _LARGE_VALUES)
-
-
-def local_replies(addresses: DataFrame, folder: str) -> DataFrame:
-    """Answer each distinct ``url`` with the file of the same name in ``folder``, or with 404."""
-    spark = addresses.sparkSession
+    """The pieces of each distinct ``url``, stored so that later steps never download again."""
+    urls = _spread(addresses.select("url")).distinct()
+    arrivals = _map_rows(urls, partial(request, attempts=attempts, timeout=timeout), _ARRIVAL)
+    return completed_pieces(materialize(arrivals, "downloads", _LARGE_VALUES))
+
+
+def completed_pieces(arrivals: DataFrame) -> DataFrame:
+    """What ``request`` gave, without the lines of attempts that broke off or met damage."""
+    outcomes = materialize(arrivals.where(F.col("status").isNotNull()), "outcomes")
+    runs = arrivals.where(F.col("status").isNull()).withColumn("status", F.lit(OK))
+    succeeded = outcomes.where(F.col("status") == OK)
+    kept = join_lookup(runs, succeeded, ["file_name", "attempt"], "left_semi")
+    return outcomes.unionByName(kept).drop("attempt")
+
+
+def local_pieces(addresses: DataFrame, folder: str) -> DataFrame:
+    """Answer each distinct ``url`` with the file of that name in ``folder``, or with an error."""
     urls = addresses.select("url", base_name("url").alias("file_name")).distinct()
-    copies = LineFolder.open(spark, folder, "file_name")
+    copies = LineFolder.open(addresses.sparkSession, folder, "file_name").listing
     # Of several copies in different subfolders, the first answers.
-    paths = copies.listing.groupBy("file_name").agg(F.min("path").alias("path"))
-    located = urls.join(paths, "file_name", "left")
-    bodies = copies.narrow(lambda listing: listing.join(located, "path", "left_semi")).contents()
-    found = located.join(bodies, "path").select("url", F.lit(HTTP_OK).alias("http_status"), "body")
-    absent = located.where(F.col("path").isNull()).select("url", F.lit(HTTP_NOT_FOUND), F.lit(None))
-    return found.union(absent)
+    paths = copies.groupBy("file_name").agg(F.min("path").alias("path"))
+    located = urls.join(paths, "file_name", "left").select("url", "path")
+    return _map_rows(_spread(located), _pieces_of_file, _PIECE)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -112,16 +122,16 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return replies.join(latest.select("last.reply_id"), "reply_id", "left_semi")
 
 
-def reply_lines(replies: DataFrame) -> DataFrame:
-    """``file_name`` (the address), ``status``, ``line_id`` (the place in the file) and ``line``.
+def reply_pieces(replies: DataFrame) -> DataFrame:
+    """The pieces of recorded replies, which have ``url``, ``http_status`` and ``body``."""
+    return _map_rows(replies.select("url", "http_status", "body"), _pieces_of_reply, _PIECE)
+
 
-    The status is ``http_error`` unless the reply is a 200, ``bad_body`` if its body is missing,
-    is damaged gzip or is not UTF-8, and otherwise ``ok``. Only ``ok`` replies give lines, and
-    every reply gives one more row, with a null ``line``, so that none goes unreported.
+def piece_lines(pieces: DataFrame) -> DataFrame:
+    """``file_name``, ``status``, ``line_id`` (the place in the file) and ``line``.
+
+    An address's piece without lines becomes one row with a null ``line``.
     """
-    pieces = replies.select("url", "http_status", "body").mapInArrow(
-        _decode, "file_name string, status string, lines_before bigint, lines array<string>"
-    )
     # One task has to decompress a body, but all can share in parsing its pieces.
     pieces = pieces.repartition("file_name", "lines_before")
     lines = pieces.select("*", F.posexplode_outer("lines").alias("place", "line"))
@@ -129,28 +139,72 @@ def reply_lines(replies: DataFrame) -> DataFrame:
     return lines.select("file_name", "status", line_id.alias("line_id"), "line")
 
 
-def _pieces(url: str, http_status: int | None, body: bytes | None) -> Iterator[tuple]:
-    if http_status != HTTP_OK:
-        yield url, "http_error", 0, []
-    elif body is None or not is_readable(url, body):
-        yield url, "bad_body", 0, []
+class _StrictReply:
+    """Fails if a connection ends before the announced length, which partial reads would hide."""
+
+    def __init__(self, reply: BinaryIO):
+        self._reply = reply
+
+    def read(self, size: int) -> bytes:
+        piece = self._reply.read(size)
+        if not piece and getattr(self._reply, "length", None):
+            raise http.client.IncompleteRead(piece)
+        return piece
+
+
+def _spread(urls: DataFrame) -> DataFrame:
+    """Addresses are tiny and slow to serve, so the number of tasks must not follow their size."""
+    return urls.repartition(4 * cores(urls.sparkSession), "url")
+
+
+def _runs(url: str, body: BinaryIO) -> Iterator[tuple[int, list[str]]]:
+    lines_before = 0
+    for lines in filter(None, split_lines(content(url, body))):
+        yield lines_before, [line.decode() for line in lines]
+        lines_before += len(lines)
+
+
+def _pieces_of_body(url: str, body: BinaryIO) -> Iterator[tuple]:
+    status = OK if is_readable(url, body) else BAD_BODY
+    yield url, status, 0, []
+    if status == OK:
+        body.seek(0)
+        yield from ((url, OK, *run) for run in _runs(url, body))
+
+
+def _pieces_of_file(url: str, path: str | None) -> Iterator[tuple]:
+    if path is None:
+        yield url, HTTP_ERROR, 0, []
+        return
+    with open_file(quote(path, safe="/:@")) as file:
+        yield from _pieces_of_body(url, file)
+
+
+def _pieces_of_reply(url: str, http_status: int | None, body: bytes | None) -> Iterator[tuple]:
+    if http_status != _HTTP_OK:
+        yield url, HTTP_ERROR, 0, []
+    elif body is None:
+        yield url, BAD_BODY, 0, []
     else:
-        yield url, "ok", 0, []
-        lines_before = 0
-        for lines in filter(None, split_lines(content(url, body))):
-            yield url, "ok", lines_before, lines
-            lines_before += len(lines)
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, held_bytes = [], 0
-    for batch in batches:
-        for reply in zip(*batch.columns):
-            for piece in _pieces(*(value.as_py() for value in reply)):
+        yield from _pieces_of_body(url, io.BytesIO(body))
+
+
+def _map_rows(
+    rows: DataFrame, pieces_of: Callable[..., Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """The pieces of every row, handed back to Spark in batches of about one piece's size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            for piece in pieces_of(*(value.as_py() for value in row)):
+                url, _, _, lines, *_ = piece
                 held.append(piece)
-                held_bytes += len(piece[0]) + len(piece[-1]) + sum(map(len, piece[-1]))
+                held_bytes += len(url) + len(lines) + sum(map(len, lines))
                 if held_bytes >= PIECE_BYTES:
-                    yield pa.record_batch(list(zip(*held)), schema=_PIECE)
+                    yield pa.record_batch(list(zip(*held)), schema=schema)
                     held, held_bytes = [], 0
-    if held:
-        yield pa.record_batch(list(zip(*held)), schema=_PIECE)
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))

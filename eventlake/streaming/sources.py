@@ -15,14 +15,13 @@ from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schemas import PUSH
 from eventlake.session import cores
-from eventlake.sources.bodies import content, split_lines
+from eventlake.sources.bodies import content, open_file, split_lines
 from eventlake.sources.line_files import decoded, path_below, without_cr
 from eventlake.storage.files import literal_path
 from eventlake.storage.store import FILE_COLUMNS
@@ -88,12 +87,11 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(uri: str) -> Iterator[list[bytes]]:
     """A file's lines in runs, or one empty run if it is damaged, so that none loads in part."""
-    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with system.open_input_file(path) as file:
+    with open_file(uri) as file:
         try:
-            deque(content(path, file), maxlen=0)
+            deque(content(uri, file), maxlen=0)
         except zlib.error:
             yield []
             return
         file.seek(0)
-        yield from filter(None, split_lines(content(path, file)))
+        yield from filter(None, split_lines(content(uri, file)))

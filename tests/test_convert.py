@@ -216,7 +216,7 @@ def test_one_failed_address_does_not_stop_the_others(spark, source, out):
 
 
 def test_a_local_folder_answers_instead_of_the_addresses(spark, source, out):
-    write_lines(source / "a.json.gz", [PUSH_LINE])
+    write_lines(source / "odd [1] +%41" / "a.json.gz", [PUSH_LINE])
     urls = ["https://host.invalid/a.json.gz", "https://host.invalid/b.json.gz"]
     report = convert.convert_addresses(
         spark, urls, out, local_folder=str(source), kinds=schemas.DEFAULT_KINDS

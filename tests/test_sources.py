@@ -4,10 +4,12 @@ All input built here, including what is deliberately damaged, is made up for the
 """
 
 import gzip
+import http.client
 import io
 import random
 import urllib.error
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -117,31 +119,64 @@ def test_bodies_split_the_same_whatever_the_piece_size(monkeypatch, piece_bytes)
     assert not any(bodies.is_readable("a.gz", body[:-cut]) for cut in (1, 8, 9, 30))
 
 
-@pytest.mark.parametrize(
-    ("answers", "expected", "requests"),
-    [
-        ([503, TimeoutError(), 200], (200, b"data"), 3),
-        ([404, 200], (404, None), 1),
-        ([503, 503, ConnectionResetError(), 200], (None, None), 3),
-    ],
-)
-def test_requests_retry_only_passing_faults(monkeypatch, answers, expected, requests):
-    pending = list(answers)
+def http_reply(body: bytes, missing: int = 0) -> http.client.HTTPResponse:
+    """A reply whose connection ends ``missing`` bytes before the length that it announces."""
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + body)
+    wire.truncate(len(wire.getvalue()) - missing)
+    reply = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    reply.begin()
+    return reply
+
+
+@pytest.fixture
+def pending(monkeypatch) -> list:
+    """The answers that requests get in turn: a reply, an error status or an exception."""
+    answers = []
 
     def answer(url, timeout):
-        outcome = pending.pop(0)
+        outcome = answers.pop(0)
         if isinstance(outcome, Exception):
             raise outcome
-        if outcome != 200:
+        if isinstance(outcome, int):
             raise urllib.error.HTTPError(url, outcome, "refused", None, None)
-        return urllib.response.addinfourl(io.BytesIO(b"data"), {}, url, outcome)
+        return outcome
 
     monkeypatch.setattr(remote.urllib.request, "urlopen", answer)
-    monkeypatch.setattr(remote.time, "sleep", lambda seconds: None)
-    assert remote.request("https://host.example/a.json.gz", attempts=3, timeout=1) == expected
+    monkeypatch.setattr(remote, "time", SimpleNamespace(sleep=lambda seconds: None))
+    return answers
+
+
+@pytest.mark.parametrize(
+    ("answers", "status", "lines", "requests"),
+    [
+        ([503, TimeoutError(), http_reply(b"data")], "ok", ["data"], 3),
+        ([404, http_reply(b"data")], "http_error", [], 1),
+        ([503, 503, ConnectionResetError(), http_reply(b"data")], "http_error", [], 3),
+        ([http_reply(b"\xff"), http_reply(b"data")], "bad_body", [], 1),
+    ],
+)
+def test_requests_retry_only_passing_faults(pending, answers, status, lines, requests):
+    pending += answers
+    *runs, outcome = remote.request("https://host.example/a.json", attempts=3, timeout=1)
+    assert (outcome[1], [line for run in runs for line in run[3]]) == (status, lines)
     assert len(answers) - len(pending) == requests
 
 
+def test_downloads_arrive_in_pieces_and_count_only_if_whole(spark, pending, monkeypatch):
+    monkeypatch.setattr(bodies, "PIECE_BYTES", 64)
+    lines = [f"line {number}" for number in range(300)]
+    body = gzip.compress("\n".join(lines).encode())
+    pending += [http_reply(body, missing=100), http_reply(body), http_reply(body[:-100])]
+    arrivals = [row for url in ("retried.gz", "cut.gz") for row in remote.request(url, 3, 1)]
+    assert max(sum(map(len, row[3])) for row in arrivals) < 2 * 64
+    assert sum(len(row[3]) for row in arrivals) > 2 * len(lines)
+
+    schema = "file_name string, status string, lines_before long, lines array<string>, attempt int"
+    pieces = remote.completed_pieces(spark.createDataFrame(arrivals, schema))
+    expected = [("retried.gz", "ok", *line) for line in [(None, None), *enumerate(lines, 1)]]
+    assert_same_rows(remote.piece_lines(pieces), [*expected, ("cut.gz", "bad_body", None, None)])
+
+
 def test_sound_files_are_read_once_without_python(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(line_files, "_find_damaged")
     write_day(tmp_path, "2018-09-19", ["a"])
