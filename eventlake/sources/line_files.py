@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_lookup
 from eventlake.session import cores, materialize, settings
-from eventlake.storage.files import exists, hidden_entries, literal_path, qualified_uri
+from eventlake.storage.files import Entry, exists, hidden_entries, literal_path, qualified_uri
 from eventlake.storage.store import listing_settings
 
 Result = TypeVar("Result")
@@ -125,8 +125,7 @@ class LineFolder:
         if key != "file_name":
             name = path_below(spark, *roots)
         patterns = [literal_path(each) if exists(spark, each) else each for each in roots]
-        hidden = [entry for pattern in patterns for entry in hidden_entries(spark, pattern)]
-        hidden = [entry for entry in hidden if not _WORK_FOLDER.search(entry.path)]
+        hidden = [entry for pattern in patterns for entry in hidden_input(spark, pattern)]
         patterns += [literal_path(entry.path) for entry in hidden if entry.is_folder]
         with settings(spark, listing_settings(spark)):
             scan = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
@@ -202,6 +201,11 @@ class LineFolder:
 LineFiles = LineTable | LineFolder
 
 
+def hidden_input(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that Spark's listings pass over, other than work folders."""
+    return [each for each in hidden_entries(spark, pattern) if not _WORK_FOLDER.search(each.path)]
+
+
 def decoded(uri_text: Column) -> Column:
     """Undo the percent-encoding of a path."""
     return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))

@@ -9,10 +9,12 @@ The jobs take any stream with the same columns, so a message queue fits as well.
 
 from __future__ import annotations
 
+import logging
 import sys
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from eventlake.schemas import PUSH
 from eventlake.session import cores
 from eventlake.sources.bodies import content, open_file, split_lines
-from eventlake.sources.line_files import decoded, path_below, without_cr
+from eventlake.sources.line_files import decoded, hidden_input, path_below, without_cr
 from eventlake.storage.files import literal_path
 from eventlake.storage.store import FILE_COLUMNS
 
 # Tasks receive these functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_log = logging.getLogger(__name__)
+
 # A batch is one file, or as many as fit in this many stored bytes.
 BATCH_BYTES = 1 << 30
 
@@ -61,6 +65,7 @@ def _lines(spark: SparkSession, root: str, names: str, name: Column, max_bytes:
     # By default, a file dated a week before the newest one seen would be ignored.
     reader = reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
     arrivals = reader.load(literal_path(root), pathGlobFilter=names, recursiveFileLookup=True)
+    _warn_of_hidden_files(spark, root, names)
     arrivals = arrivals.select(
         name.alias("name"), F.col("modificationTime").alias("received_at"), "_metadata.file_path"
     )
@@ -75,6 +80,17 @@ def _lines(spark: SparkSession, root: str, names: str, name: Column, max_bytes:
     )
 
 
+def _warn_of_hidden_files(spark: SparkSession, root: str, names: str) -> None:
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
+    for entry in hidden_input(spark, literal_path(root)):
+        if entry.is_folder:
+            is_wanted = not reader.load(literal_path(entry.path)).isEmpty()
+        else:
+            is_wanted = fnmatchcase(entry.path.rpartition("/")[2], names)
+        if is_wanted:
+            _log.warning("%s is not streamed: its name begins with _ or a dot", entry.path)
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, uri in enumerate(batch["file_path"].to_pylist()):

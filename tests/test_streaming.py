@@ -206,3 +206,13 @@ def test_reject_folders_are_merged_as_batches_add_up(spark, deliver, monkeypatch
     table = Table.open(spark, path)
     assert_same_rows(table.rejects().select("line"), [(f"junk {n}",) for n in range(1, 8)])
     assert len(table.folders("rejects")) == 3
+
+
+def test_input_that_a_stream_cannot_see_is_reported(spark, tmp_path, caplog):
+    for name in ("_old/a", "x/.b", "c"):
+        write_lines(tmp_path / f"{name}_pushevent.csv.gz", [push_line(1)])
+    for name in ("_SUCCESS", "_notes/a.txt"):
+        write_lines(tmp_path / name, ["no pushes"])
+    stream_push_files(spark, str(tmp_path))
+    reported = {record.args[0].partition(f"{tmp_path}/")[2] for record in caplog.records}
+    assert reported == {"_old", "x/.b_pushevent.csv.gz"}
