@@ -15,7 +15,7 @@ from eventlake.llm.language_model import LanguageModel
 from eventlake.llm.quality_classifier import THRESHOLD, QualityClassifier
 from eventlake.llm.token_counts import count_tokens
 from eventlake.session import scratch_path
-from eventlake.storage.files import make_temporary_folder
+from eventlake.storage.files import literal_path, make_temporary_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -25,7 +25,7 @@ PACKING_END_ID = 1
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from eventlake.llm.presence import KeyFilter
 from eventlake.llm.tasks import map_texts
 from eventlake.llm.tokenization import TokenizerFile
 from eventlake.session import materialize
-from eventlake.storage.files import exists
+from eventlake.storage.files import exists, literal_path
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint, tokenizer string"
 
@@ -58,7 +58,7 @@ def count_tokens(
 
 def _stored_counts(spark: SparkSession, cache_path: str, release: str) -> DataFrame:
     if exists(spark, cache_path):
-        entries = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+        entries = spark.read.schema(CACHE_SCHEMA).parquet(literal_path(cache_path))
     else:
         entries = spark.createDataFrame([], CACHE_SCHEMA).limit(0)
     own = entries.where(F.col("tokenizer") == release)

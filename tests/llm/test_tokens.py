@@ -39,7 +39,7 @@ def test_encoder_gives_the_librarys_ids(name, monkeypatch):
 
 
 def test_cache_takes_each_distinct_text_once_per_tokenizer(spark, tmp_path):
-    cache_path = str(tmp_path / "cache")
+    cache_path = str(tmp_path / "cache[1]{a}")
 
     def count(docs, name):
         rows = records(count_tokens(frame(spark, docs), name, cache_path))
