@@ -11,9 +11,10 @@ text repeats it.
 
 from __future__ import annotations
 
+import json
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from eventlake.llm.frames import labelled_sample
 from eventlake.llm.tasks import map_texts, text_blocks
 from eventlake.llm.words import Words, hash_ngrams, scramble
 from eventlake.session import materialize
+from eventlake.storage import files
 
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.5
@@ -109,6 +111,25 @@ class QualityClassifier:
             state = _averaged_epoch(shares, state, settings)
         return cls(settings, settings.weights(*state))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """A model that ``save`` stored."""
+        stored = json.loads(files.read_text(spark, path))
+        settings = Settings(**stored["settings"])
+        weights = np.zeros(1 << settings.hash_bits, np.float32)
+        weights[stored["buckets"]] = stored["weights"]
+        return cls(settings, weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the settings and the weights other than zero in the new JSON file ``path``."""
+        buckets = np.flatnonzero(self.weights)
+        stored = {
+            "settings": asdict(self.settings),
+            "buckets": buckets.tolist(),
+            "weights": self.weights[buckets].tolist(),
+        }
+        files.create_text(spark, path, json.dumps(stored))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the text is good.
 

@@ -128,6 +128,18 @@ def test_classifier_on_odd_rows(spark):
     assert model.keep_good(frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("share_in_use", [0, 0.5])
+def test_a_saved_classifier_comes_back_unchanged(spark, tmp_path, share_in_use):
+    draw, path = np.random.default_rng(2), str(tmp_path / "model[1].json")
+    weights = draw.standard_normal(256, np.float32) * (draw.random(256) < share_in_use)
+    model = QualityClassifier(Settings(ngram_words=3, hash_bits=8), weights)
+    model.save(spark, path)
+    opened = QualityClassifier.open(spark, path)
+    assert opened.settings == model.settings and (opened.weights == weights).all()
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_without_labels_nothing_more_is_rejected(spark):
     docs, labels = frame(spark, [(1, prose(1, 60))]), labels_of(spark, [])
     assert quality_rules.learn_rules(docs, labels) == []
