@@ -3,13 +3,16 @@
 Every worker builds a suffix automaton of the items and streams the documents' words through it, so
 matches are exact and no text is shuffled. Words are split at all ASCII characters other than
 letters and digits, with A to Z in lower case.
+
+A benchmark too large for one automaton is cut into shards. The corpus is then still read a fixed
+number of times: a Bloom filter picks the documents that may match, and only these meet each shard.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.columns import let, row_key, running_maxima, whole_text
+from eventlake.llm.columns import doc_id, let, row_key, running_maxima, whole_text
 from eventlake.llm.frames import spare_name, with_lookup, with_spans_replaced
 from eventlake.llm.suffix_automaton import SuffixAutomaton
 from eventlake.llm.tasks import map_texts, per_worker
+from eventlake.llm.window_filter import WindowFilter
 from eventlake.llm.words import NOT_ALPHANUMERIC, Words
 from eventlake.operators.frames import union_all
 from eventlake.session import materialize
@@ -55,7 +59,7 @@ def find_contamination(
 
     Null and empty texts have no words, and such items match nothing. An item with a null id is
     matched but not listed. Rows are judged one by one, whatever their ids. A benchmark of more than
-    ``shard_bytes`` takes one pass per shard of that size, and then spans may overlap.
+    ``shard_bytes`` is matched in shards of that size, and then spans may overlap.
     """
     name = spare_name(docs, "_matches")
     matched, found = _with_matches(docs, name, benchmark, window_words, shard_bytes), F.col(name)
@@ -96,24 +100,40 @@ def _with_matches(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     shards = math.ceil((size or 1) / shard_bytes)
 
+    def items_of(shard: int) -> pa.Table:
+        return items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
+
     def matches_of(shard: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        matcher = per_worker(docs.sparkSession, _Matcher, *own.to_pydict().values(), window_words)
+        own = items_of(shard).to_pydict().values()
+        matcher = per_worker(docs.sparkSession, _Matcher, *own, window_words)
         return map_texts(lambda texts: matcher().match(texts), _MATCHES)
 
     if shards == 1:
         return docs.withColumn(name, matches_of(0))
 
+    others, windows = range(1, shards), WindowFilter.sized_for(size, window_words)
+    for shard in others:
+        windows.add(items_of(shard)["text"].combine_chunks())
+    suspects = _suspects(docs, windows)
+
     # Each further shard is a job of its own that stores only its hits, so that a worker holds one
     # automaton at a time. A key then has at most one distinct row per shard.
-    passes = (docs.select(row_key(), matches_of(n)).toDF("key", "found") for n in range(1, shards))
+    passes = (suspects.select(row_key(), matches_of(n)).toDF("key", "found") for n in others)
     hits = union_all(materialize(each.where("size(found.spans) > 0"), "hits") for each in passes)
-    gathered = hits.groupBy("key").agg(F.collect_set("found"))
+    gathered = materialize(hits.groupBy("key").agg(F.collect_set("found").alias("found")), "hits")
     further = spare_name(docs, "_further")
-    docs = with_lookup(docs, row_key(), gathered, further).withColumn(name, matches_of(0))
+    docs = with_lookup(docs, row_key(), gathered, further, sparse=True)
+    docs = docs.withColumn(name, matches_of(0))
     return docs.withColumn(name, F.coalesce(F.aggregate(further, name, _merge), name)).drop(further)
 
 
+def _suspects(docs: DataFrame, windows: WindowFilter) -> DataFrame:
+    """Store the ``doc_id`` and ``text`` of the documents that the filter cannot rule out."""
+    shared = per_worker(docs.sparkSession, WindowFilter, *astuple(windows))
+    may_match = map_texts(lambda texts: shared().may_match(texts), "boolean")
+    return materialize(docs.select(doc_id(), "text").where(may_match), "suspects")
+
+
 def _merge(one: Column, other: Column) -> Column:
     return F.struct(
         one["n_words"].alias("n_words"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import GAP, find_contamination, remove_contamination
+from eventlake.llm.window_filter import WindowFilter
 from tests.llm.brute_force import WORD, plain_overlap
 from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records, words_of
 from tests.support import assert_same_rows
@@ -57,6 +59,38 @@ def test_passages_are_cut_out_and_the_rest_stays(spark):
     assert_same_rows(lengths.select("doc_id", "longest_match"), [(1, 25), (2, 25), (4, 0)])
 
 
+@pytest.mark.parametrize("item_bytes", [1, 2000, 40_000])
+def test_a_window_filter_of_any_size_misses_no_match(item_bytes):
+    items = [prose(n, 40) for n in range(200)] + ["Short, item!", "", "?"]
+    windows = WindowFilter.sized_for(item_bytes, 10)
+    for shard in (items[:120], [], items[120:]):
+        windows.add(pa.array(shard, pa.string()))
+    passages = [" ".join(item.split()[n % 31 :][:10]) for n, item in enumerate(items[:200])]
+    leaking = [*passages, *(f"{prose(7, 30)}\n{p.upper()}." for p in [*passages, "short item"])]
+    assert all(windows.may_match(pa.array(leaking)).to_pylist())
+    if item_bytes >= sum(map(len, items)):
+        clean = [prose(1000 + n, 300) for n in range(300)] + ["", "short", "item"]
+        assert windows.may_match(pa.array(clean)).true_count <= 3
+
+
+def test_more_shards_do_not_read_the_corpus_more_often(spark):
+    items = [(n, prose(n, 30)) for n in range(12)]
+    docs = [(n, f"{prose(100 + n, 50)} {items[n][1] if n < 12 else ''}") for n in range(40)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    plain = frame(spark, docs, extra=False)
+    counted = plain.mapInArrow(counting, plain.schema)
+    result = find_contamination(counted, benchmark_of(spark, items), shard_bytes=250)
+    expected = [(n, [str(n)] if n < 12 else []) for n in range(40)]
+    assert_same_rows(result.select("doc_id", "item_ids"), expected)
+    assert reads.value <= 3 * len(docs)
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
     row = find_contamination(frame(spark, [(1, "a b")]), benchmark_of(spark, [])).first()
