@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.columns import let, running_totals, whole_text
+from eventlake.llm.columns import let, running_totals
+from eventlake.llm.frames import with_fields
 from eventlake.operators.joins import join_lookup
 from eventlake.session import materialize
 
@@ -64,8 +65,7 @@ def format_preferences(
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
     turns = turns.withColumn("part", F.expr(f"message.turn div {turns_per_part:d}"))
-    shared = F.when(F.col("fork") > 0, F.col("fork") - 1).otherwise(F.size("chosen"))
-    parts = _parts(turns)
+    parts, shared = _parts(turns), _turns_before(F.col("fork"))
 
     # Only a conversation of several parts can have forked in an earlier row.
     lengthy = materialize(turns.where("part != 0").select("pair").distinct(), "lengthy")
@@ -74,43 +74,77 @@ def format_preferences(
         forks = materialize(forked.groupBy("pair").agg(F.min("part").alias("forked_in")), "forks")
         parts = join_lookup(parts, forks, ["pair"], "left")
         shared = F.when(F.col("part") > F.col("forked_in"), 0).otherwise(shared)
-    parts = parts.withColumn("shared", shared.cast("int"))
+    parts = parts.withColumn("shared", shared)
+    return parts.select("pair.conv_id", "part", *_rendered(F.col("shared"), template))
+
+
+def format_message_lists(
+    pairs: DataFrame, template: ChatTemplate = ChatTemplate(), text_field: str = "content"
+) -> DataFrame:
+    """``format_preferences``, without a shuffle, for rows that each hold a whole pair.
+
+    ``chosen`` and ``rejected`` are arrays of structs with ``role`` and ``text_field``. They are
+    replaced by the completions, and the prompt, counts and masks are added. Every row stays, also a
+    repeated one, with its other columns. A null array has no turns. A null role is ``unknown``, a
+    null text is empty, and a null message is both.
+    """
+
+    def turns_of(side: str) -> Column:
+        messages = F.coalesce(side, F.array())
+        return F.transform(messages, lambda turn, i: _message(i, turn["role"], turn[text_field]))
+
+    result = let(_turns_before(_fork()), lambda shared: F.struct(*_rendered(shared, template)))
+    return with_fields(pairs.withColumns({side: turns_of(side) for side in SIDES}), result)
+
+
+def _rendered(shared: Column, template: ChatTemplate) -> list[Column]:
+    """The prompt of ``shared`` turns and both completions, from the two sides' arrays of turns."""
 
     def text_of(messages: Column) -> Column:
         return F.array_join(F.transform(messages, lambda turn: template.render(turn)), "")
 
-    prompt = F.slice("chosen", 1, F.col("shared"))
-    columns = [text_of(prompt).alias("prompt"), F.col("shared").alias("prompt_turns")]
+    columns = [text_of(F.slice("chosen", 1, shared)).alias("prompt"), shared.alias("prompt_turns")]
     for side in SIDES:
-        rest = F.slice(side, F.col("shared") + 1, F.size(side))
+        rest = F.slice(side, shared + 1, F.size(side))
         columns += [
             text_of(rest).alias(side),
             F.size(rest).alias(f"{side}_turns"),
             let(rest, lambda messages: _mask(messages, template)).alias(f"{side}_mask"),
         ]
-    return parts.select("pair.conv_id", "part", *columns)
+    return columns
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    message = F.struct(
-        F.zeroifnull(F.col("turn").cast("bigint")).alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        whole_text().alias("text"),
+def _message(turn: Column, role: Column, text: Column) -> Column:
+    return F.struct(
+        F.zeroifnull(turn.cast("bigint")).alias("turn"),
+        F.coalesce(role.cast("string"), F.lit("unknown")).alias("role"),
+        F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).alias("text"),
     )
+
+
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    message = _message(F.col("turn"), F.col("role"), F.col("text"))
     # Inside a struct, a null id joins with itself.
     pair = F.struct("conv_id").alias("pair")
     return conversations.select(pair, F.lit(side).alias("side"), message.alias("message"))
 
 
 def _parts(turns: DataFrame) -> DataFrame:
-    """Both sides' turns of each part, and the place from 1 of the first that differs, or 0."""
+    """Both sides' turns of each part, and their ``fork``."""
     gathered = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
         for side in SIDES
     ]
-    differs = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
-    parts = turns.groupBy("pair", "part").agg(*gathered)
-    return parts.withColumn("fork", F.array_position(differs, True))
+    return turns.groupBy("pair", "part").agg(*gathered).withColumn("fork", _fork())
+
+
+def _fork() -> Column:
+    """The place from 1 of the first turn in which the sides differ, or 0."""
+    return F.array_position(F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other)), True)
+
+
+def _turns_before(fork: Column) -> Column:
+    return F.when(fork > 0, fork - 1).otherwise(F.size("chosen")).cast("int")
 
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:
