@@ -60,9 +60,14 @@ def is_readable(name: str, body: bytes | BinaryIO) -> bool:
 
 def split_lines(pieces: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The lines of each piece, split at LF only. An empty rest after the last LF is no line."""
-    rest = b""
+    # A line of many pieces is joined once, not copied and searched again with each of them.
+    unfinished: list[bytes] = []
     for piece in pieces:
-        *lines, rest = (rest + piece).split(b"\n")
+        *lines, rest = piece.split(b"\n")
+        if lines:
+            lines[0] = b"".join([*unfinished, lines[0]])
+            unfinished.clear()
+        unfinished.append(rest)
         yield lines
-    if rest:
-        yield [rest]
+    if last := b"".join(unfinished):
+        yield [last]
