@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.schemas import PUSH
 from eventlake.sources.line_files import LineTable
+from eventlake.storage.files import literal_path
 from eventlake.streaming.sources import BATCH_BYTES
 
 TABLE_SCHEMAS = {
@@ -31,10 +32,14 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = literal_path(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def stream(self, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
         """A table as a stream. A batch is one file, or as many as fit in ``max_bytes``."""
+        if literal_path(self.folder) != self.folder:
+            # Spark would read each file of a batch once for every file in it.
+            raise ValueError(f"cannot stream a table whose path has wildcards: {self.folder}")
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"

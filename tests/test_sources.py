@@ -16,7 +16,9 @@ import pytest
 from eventlake.sources import bodies, line_files, remote
 from eventlake.sources.archives import open_archives, preferred_source, scan_calendar
 from eventlake.sources.calendar import Period
+from eventlake.sources.dataset import Dataset
 from eventlake.sources.flat_files import scan_dataset
+from eventlake.streaming.sources import stream_push_files
 from tests.samples import write_day, write_lines
 from tests.support import assert_same_rows, physical_plan, utc
 
@@ -207,3 +209,28 @@ def test_names_that_spark_would_hide_are_found(spark, tmp_path):
     for name in [*names, "_SUCCESS"]:
         write_lines(tmp_path / name, ["a"])
     assert_same_rows(scan_dataset(spark, str(tmp_path)), [(name, "import", 1) for name in names])
+
+
+def test_a_dataset_folder_is_not_a_pattern(spark, tmp_path):
+    for folder in ("tables[1]", "tables1"):
+        lines = spark.createDataFrame([(1, folder)], "line_id bigint, line string")
+        lines.write.parquet(str(tmp_path / folder / "push_feed.parquet"))
+    dataset = Dataset(spark, str(tmp_path / "tables[1]"))
+    assert_same_rows(dataset.table("push_feed").select("line"), [("tables[1]",)])
+    with pytest.raises(ValueError, match="wildcard"):
+        dataset.stream("push_feed")
+
+
+@pytest.mark.parametrize(("root", "odd_name"), [("in[1]", "c"), ("in", "c[1]"), ("in", "{c}/d")])
+def test_wildcards_in_a_path_stream_no_file_twice(spark, tmp_path, root, odd_name):
+    names, streamed = ("a", "b", odd_name), []
+    for name in names:
+        file = tmp_path / root / f"{name}_pushevent.csv.gz"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(gzip.compress(f"{name}\n{name}\n".encode()))
+
+    lines = stream_push_files(spark, str(tmp_path / root)).select("line_id", "line")
+    writer = lines.writeStream.foreachBatch(lambda batch, _: streamed.extend(batch.collect()))
+    writer = writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(streamed, [(place, name) for name in names for place in (1, 2)])
