@@ -2,20 +2,21 @@
 
 Implicit-feedback matrix factorisation (Hu, Koren and Volinsky, "Collaborative Filtering for
 Implicit Feedback Datasets", 2008) learns from all interests. Its factors are not negative, so each
-is a topic with a shelf of its strongest repositories. An actor's candidates are the shelves of
-their strongest topics and the most popular repositories. So the work grows with the number of
-interests and actors, and never with actors times repositories.
+is a topic with a shelf of repositories, the strongest first. One more shelf holds them all by
+popularity. An actor's shelves are read until nothing further down could enter their suggestions
+(Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2001). The result is that
+of scoring every repository, which happens only for an actor whose scores rule out none.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.operators.events import event_time, valid_events
-from eventlake.operators.frames import empty_frame, top_per_group
+from eventlake.operators.frames import empty_frame, top_per_group, union_all
 from eventlake.operators.joins import join_lookup
 from eventlake.operators.ordered import SlicedOrder
 from eventlake.schemas import FORK, WATCH
@@ -23,7 +24,8 @@ from eventlake.session import materialize
 
 _SUGGESTIONS = "actor_id bigint, place int, repo_id bigint, score double"
 _POPULAR = -1
-_TOPICS_PER_ACTOR = 3
+# Each pass reads this many times as deep as the one before.
+_DEEPENING = 4
 _INTERESTS_PER_BLOCK = 2_000_000
 
 
@@ -41,30 +43,48 @@ def interests(lines: DataFrame) -> DataFrame:
 def recommend_repos(
     liked: DataFrame, k: int = 10, topics: int = 12, shelf_size: int = 50, prior: float = 20.0
 ) -> DataFrame:
-    """Up to ``k`` repositories per actor of ``interests``, none of which is among their own.
+    """For each actor of ``interests``, the best ``k`` of all repositories other than their own.
 
     The ``score`` adds the predicted preference, weighted by the actor's number of interests, and
     ``prior`` times the repository's popularity relative to the most popular one. So the less is
     known of an actor, the more popularity decides. Ties go to the smaller id.
+
+    Shelves are read in pages of ``shelf_size``, which affects the work but not the result.
     """
+    if k < 1 or shelf_size < 1 or prior < 0:
+        raise ValueError("k and shelf_size must be positive, and prior must not be negative")
     liked = materialize(liked.select("actor_id", "repo_id"), "interests")
     if not (count := liked.count()):
         return empty_frame(liked.sparkSession, T.StructType.fromDDL(_SUGGESTIONS))
     actors, repos = _factorise(liked, topics, blocks=1 + count // _INTERESTS_PER_BLOCK)
-    shelves = _shelves(repos, max(shelf_size, 2 * k))
-
-    strengths = F.transform("taste", lambda weight, topic: F.struct(weight, topic.alias("topic")))
-    strongest = F.slice(F.sort_array(strengths, asc=False)["topic"], 1, _TOPICS_PER_ACTOR)
-    browsing = actors.withColumn("topic", F.explode(F.array_append(strongest, _POPULAR)))
-    products = F.zip_with("taste", "appeal", lambda taste, appeal: taste * appeal)
-    preference = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    score = F.col("interests") * preference + prior * F.col("popularity")
-    # There are at most (topics + 1) shelves of fixed size.
-    candidates = browsing.join(F.broadcast(shelves), "topic")
-    scored = candidates.groupBy("actor_id", "repo_id").agg(F.max(score).alias("score"))
-    fresh = scored.join(liked, ["actor_id", "repo_id"], "left_anti")
-    best = top_per_group(fresh, "actor_id", [F.desc("score"), "repo_id"], k)
-    return best.select("actor_id", "place", "repo_id", "score")
+    most_fans = repos.agg(F.max("fans")).first()[0]
+    pages = _shelf_pages(repos, shelf_size)
+    ceilings = _ceilings(pages, topics)
+
+    def score(fans: Column) -> Column:
+        products = F.zip_with("taste", "appeal", lambda taste, appeal: taste * appeal)
+        preference = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return F.col("interests") * preference + prior * (fans / most_fans)
+
+    # An unread repository has fewer fans than the ceiling, or as many and no smaller id.
+    fans, to_beat = F.col("fans"), F.col("to_beat")
+    wins_ties = (to_beat > score(fans - 1)) & (F.col("last_id") < F.col("repo_id"))
+    is_settled = (to_beat > score(fans)) | ((to_beat == score(fans)) & wins_ties)
+
+    depth = F.ceil((k + F.col("interests")) / shelf_size)
+    waiting = actors.withColumns({"read": F.lit(0), "depth": depth, "to_beat": F.lit(0.0)})
+    settled, leading = [], []
+    while not waiting.isEmpty():
+        scored = _browse(waiting, pages).withColumn("score", score(fans))
+        scored = scored.where(F.col("score") >= to_beat).select("actor_id", "repo_id", "score")
+        scored = union_all([scored, *leading]).dropDuplicates(["actor_id", "repo_id"])
+        fresh = scored.join(liked, ["actor_id", "repo_id"], "left_anti")
+        best = top_per_group(fresh, "actor_id", [F.desc("score"), "repo_id"], k)
+        best = materialize(best, "suggestions")
+        waiting = _unsettled(waiting, best.where(F.col("place") == k), ceilings, is_settled)
+        settled.append(best.join(waiting, "actor_id", "left_anti"))
+        leading = [best.join(waiting, "actor_id", "left_semi").drop("place")]
+    return union_all(settled).select("actor_id", "place", "repo_id", "score")
 
 
 def _factorise(liked: DataFrame, topics: int, blocks: int) -> tuple[DataFrame, DataFrame]:
@@ -91,11 +111,50 @@ def _numbered(liked: DataFrame, key: str) -> DataFrame:
     return materialize(ranked.select(key, "count", F.col("position").cast("int").alias("id")), key)
 
 
-def _shelves(repos: DataFrame, size: int) -> DataFrame:
-    """The strongest repositories of each ``topic``, and the most popular ones."""
-    repos = repos.withColumn("popularity", F.col("fans") / repos.agg(F.max("fans")).first()[0])
-    weights = F.array_prepend("appeal", F.col("popularity").cast("float"))
-    entries = repos.select("*", F.posexplode(weights).alias("topic", "weight"))
-    entries = entries.withColumn("topic", F.col("topic") + _POPULAR)
-    best = top_per_group(entries, "topic", [F.desc("weight"), "repo_id"], size)
-    return best.select("topic", "repo_id", "appeal", "popularity")
+def _shelf_pages(repos: DataFrame, size: int) -> DataFrame:
+    """The shelf of each ``topic``, and the popular one, as ordered ``entries`` per ``page``."""
+    weights = F.array_prepend(F.col("appeal").cast("array<double>"), F.col("fans").cast("double"))
+    entries = repos.select("*", F.posexplode(weights).alias("topic", "weight")).where("weight > 0")
+    entries = entries.withColumns({"topic": F.col("topic") + _POPULAR, "order": -F.col("weight")})
+    ordered = SlicedOrder("topic", ["order", "repo_id"])
+    ranked = ordered.with_position(ordered.cut(entries))
+    pages = ranked.groupBy("topic", F.floor((F.col("position") - 1) / size).alias("page"))
+    entry = F.struct("position", "repo_id", "appeal", "fans")
+    return materialize(pages.agg(F.sort_array(F.collect_list(entry)).alias("entries")), "shelves")
+
+
+def _ceilings(pages: DataFrame, topics: int) -> DataFrame:
+    """The most ``appeal`` and ``fans`` of a repository on none of the first ``depth`` pages.
+
+    ``repo_id`` is the next on the popular shelf. There is no row once that has been read whole.
+    """
+    heads = F.map_from_entries(F.collect_list(F.struct("topic", F.col("entries")[0])))
+    by_depth = pages.groupBy(F.col("page").alias("depth")).agg(heads.alias("heads"))
+
+    def head(topic: int) -> Column:
+        return F.try_element_at("heads", F.lit(topic))
+
+    appeal = [F.coalesce(head(n)["appeal"][n], F.lit(0).cast("float")) for n in range(topics)]
+    popular = [head(_POPULAR)[name].alias(name) for name in ("fans", "repo_id")]
+    ceilings = by_depth.select("depth", F.array(*appeal).alias("appeal"), *popular)
+    return materialize(ceilings, "ceilings")
+
+
+def _browse(actors: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each actor with the entries from page ``read`` up to ``depth`` of the shelves that matter."""
+    own_topics = F.array_compact(F.transform("taste", lambda weight, n: F.when(weight > 0, n)))
+    wanted = actors.withColumn("topic", F.explode(F.array_append(own_topics, _POPULAR)))
+    wanted = wanted.withColumn("page", F.explode(F.sequence("read", F.col("depth") - 1)))
+    found = join_lookup(wanted, pages, ["topic", "page"])
+    return found.select(*actors.columns, F.inline("entries"))
+
+
+def _unsettled(
+    actors: DataFrame, last: DataFrame, ceilings: DataFrame, is_settled: Column
+) -> DataFrame:
+    """The actors whose ``last`` place is empty or could still be taken, with a greater depth."""
+    last = last.selectExpr("actor_id", "score AS to_beat", "repo_id AS last_id")
+    judged = join_lookup(actors.drop("to_beat"), ceilings, ["depth"]).join(last, "actor_id", "left")
+    unsettled = judged.where(~is_settled.eqNullSafe(True)).fillna(0.0, "to_beat")
+    deeper = unsettled.withColumns({"read": F.col("depth"), "depth": F.col("depth") * _DEEPENING})
+    return materialize(deeper.select(*actors.columns), "unsettled")

@@ -173,3 +173,37 @@ def test_all_of_an_actors_interests_shape_the_suggestions(spark, many_tasks):
     assert set(Counter(row.actor_id for row in rows).values()) == {14}
     topics = Counter(row.repo_id // 100 for row in rows if row.actor_id == -1)
     assert min(topics[0], topics[3]) >= 4
+
+
+def fully_scored(actors, repos, liked: list[tuple], k: int) -> list[tuple]:
+    """Each actor's first ``k`` places when every repository is scored."""
+    own, most_fans, places = {row[:2] for row in liked}, max(repo.fans for repo in repos), []
+    for actor_id, taste, interests in actors:
+        ranking = []
+        for repo_id, appeal, fans in repos:
+            preference = np.cumsum(np.float32(taste) * np.float32(appeal), dtype=float)[-1]
+            if (actor_id, repo_id) not in own:
+                ranking.append((-(interests * preference + 20 * (fans / most_fans)), repo_id))
+        best = enumerate(sorted(ranking)[:k], 1)
+        places += [(actor_id, place, repo_id, -cost) for place, (cost, repo_id) in best]
+    return sorted(places)
+
+
+def test_suggestions_equal_scoring_every_repository(spark, monkeypatch):
+    liked = planted_interests()
+    ranking = [repo for repo, _ in Counter(row[1] for row in liked).most_common()]
+    # These actors own all repositories but the least popular twelve, three and none.
+    for actor, left in ((-1, 12), (-2, 3), (-3, 0)):
+        liked += [(actor, repo, None) for repo in ranking[: len(ranking) - left]]
+    factorise, factors = suggestions._factorise, []
+
+    def recording(*arguments, **options):
+        factors.extend(factorise(*arguments, **options))
+        return factors
+
+    monkeypatch.setattr(suggestions, "_factorise", recording)
+    rows = suggestions.recommend_repos(spark.createDataFrame(liked, INTERESTS)).collect()
+    counts = Counter(row.actor_id for row in rows)
+    assert [counts[actor] for actor in (-1, -2, -3)] == [10, 3, 0]
+    actors, repos = (table.collect() for table in factors)
+    assert sorted(map(tuple, rows)) == fully_scored(actors, repos, liked, 10)
