@@ -41,7 +41,8 @@ _NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
         " except in compliance with the License. You may obtain a copy of the License at"
     ),
-    "BSD-2-Clause": (
+    # All BSD variants open alike, so the opening alone names none of them.
+    "LicenseRef-BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met"
     ),
@@ -66,9 +67,76 @@ _GNU_VARIANTS = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+# What follows the openings of the short licences.
+_MIT_REST = (
+    "and to permit persons to whom the Software is furnished to do so, subject to the following"
+    " conditions: The above copyright notice and this permission notice shall be included in all"
+    " copies or substantial portions of the Software."
+)
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,'
+    " INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR"
+    " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR"
+    " OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF"
+    " OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_ISC_REST = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS'
+    " SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL"
+    " THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY"
+    " DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF"
+    " CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE"
+    " OR PERFORMANCE OF THIS SOFTWARE."
+)
+_UNLICENSE_REST = (
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,"
+    " either in source code form or as a compiled binary, for any purpose, commercial or"
+    " non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author"
+    " or authors of this software dedicate any and all copyright interest in the software to the"
+    " public domain. We make this dedication for the benefit of the public at large and to the"
+    " detriment of our heirs and successors. We intend this dedication to be an overt act of"
+    " relinquishment in perpetuity of all present and future rights to this software under"
+    " copyright law."
+)
+_BSD_SOURCE = (
+    "Redistributions of source code must retain the above copyright notice, this list of"
+    " conditions and the following disclaimer."
+)
+_BSD_BINARY = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS'
+    " OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
+    " MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,"
+    " EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF"
+    " SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
+    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR"
+    " TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,"
+    " EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_BSD_TWO_CLAUSES = f"{_NOTICES['LicenseRef-BSD']}: 1. {_BSD_SOURCE} 2. {_BSD_BINARY}"
+_WHOLE_TEXTS = {
+    "MIT": f"{_NOTICES['MIT']}, {_MIT_REST} {_NO_WARRANTY.format('AUTHORS OR COPYRIGHT HOLDERS')}",
+    "ISC": f"{_NOTICES['ISC']} {_ISC_REST}",
+    "BSD-2-Clause": f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": (
+        f"{_BSD_TWO_CLAUSES} 3. Neither the name of the copyright holder"
+        f" {_NOTICES['BSD-3-Clause']} {_BSD_DISCLAIMER}"
+    ),
+    "Unlicense": (
+        f"{_NOTICES['Unlicense']} {_UNLICENSE_REST} {_NO_WARRANTY.format('AUTHORS')}"
+        " For more information, please refer to https://unlicense.org"
+    ),
+}
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     *_NOTICES.items(),
+    *_WHOLE_TEXTS.items(),
     *((key, _GNU_NOTICE.format(*variant)) for key, variant in _GNU_VARIANTS.items()),
     *((key, f"{lead} {name}") for key in _NAMES for name in _NAMES[key] for lead in _LEADS),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),

@@ -53,9 +53,10 @@ def scan_licenses(
     """Add ``license_matches``: ``license``, ``start``, ``end`` and ``containment``, by ``start``.
 
     ``templates`` are pairs of a licence's name and one of its wordings. Case and ASCII punctuation
-    are ignored. Spans are half-open, in code points. Of matches that overlap, the one with the
-    highest containment stays, then the longer template, then the earlier one. Null, empty and very
-    short texts have no matches. Rows are judged one by one, whatever their ids.
+    are ignored. Spans are half-open, in code points. Of matches that overlap, the one that shares
+    most shingles stays, so an edited whole text beats its intact opening; then the one with the
+    highest containment, then the earlier template. Null, empty and very short texts have no
+    matches. Rows are judged one by one, whatever their ids.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")
@@ -81,6 +82,7 @@ class _Template(NamedTuple):
     shingles: np.ndarray
     needed: int
     stretch: int
+    closing: int
 
 
 class _Match(NamedTuple):
@@ -88,6 +90,8 @@ class _Match(NamedTuple):
 
     template: int
     shared: int
+    # Sorts last, as a span would end early if a template's last shingle also occurs before.
+    is_unclosed: bool
     first: int
     last: int
 
@@ -152,7 +156,7 @@ class _Scanner:
             own = shingles[bounds[number] : bounds[number + 1]]
             distinct, stretch = np.unique(own), math.ceil(_STRETCH * len(own))
             needed = max(math.ceil(round(min_containment * len(distinct), 9)), 1)
-            self._templates.append(_Template(name, distinct, needed, stretch))
+            self._templates.append(_Template(name, distinct, needed, stretch, int(own[-1])))
             stride = 1 << (math.ceil(stretch / (_WINDOW_STRIDES - 1)) - 1).bit_length()
             groups[stride][number] = self._templates[-1]
         self._groups = [_Bands(*group, miss_probability) for group in groups.items()]
@@ -181,7 +185,7 @@ class _Scanner:
 
     def _verify(self, number: int, window: np.ndarray, origin: int) -> Iterator[_Match]:
         """Every stretch of the window that holds enough of the template's distinct shingles."""
-        _, shingles, needed, stretch = self._templates[number]
+        _, shingles, needed, stretch, closing = self._templates[number]
         nearest = shingles.take(np.searchsorted(shingles, window), mode="clip")
         places = np.flatnonzero(nearest == window)
         if len(places) < needed:
@@ -196,12 +200,12 @@ class _Scanner:
                     del held[values[first]]
                 first += 1
             if len(held) >= needed:
-                yield _Match(number, len(held), places[first], place)
+                yield _Match(number, len(held), value != closing, places[first], place)
 
     def _best(self, matches: set[_Match]) -> list[_Match]:
         """The matches that no better one overlaps, in the order of the text."""
         taken, kept = np.zeros(max(match.last for match in matches) + 1, bool), []
-        for match in sorted(matches, key=lambda m: (-self._containment(m), -m.shared, m)):
+        for match in sorted(matches, key=lambda m: (-m.shared, -self._containment(m), m)):
             if not taken[match.first : match.last + 1].any():
                 taken[match.first : match.last + 1] = True
                 kept.append(match)

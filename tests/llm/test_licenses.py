@@ -12,6 +12,29 @@ from eventlake.llm.license_templates import TEMPLATES
 from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, records, sample_table
 from tests.support import physical_plan, sample_dir
 
+# A BSD licence with the usual small edits. The company is made up for the test.
+EDITED_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met: * Redistributions of source code"
+    " must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer. * Redistributions in binary form must reproduce the above copyright notice, this"
+    " list of conditions and the following disclaimer in the documentation and/or other materials"
+    " provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND"
+    ' CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,'
+    " THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"
+    " DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,"
+    " INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT"
+    " LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR"
+    " BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,"
+    " STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE"
+    " USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+THIRD_CLAUSE = (
+    "* Neither the name of Example Widgets Ltd nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
+)
+
 
 def best_containment(template: str, text: str) -> float:
     wanted, present = (list(zip(w, w[1:], w[2:])) for w in (template.split(), text.split()))
@@ -51,6 +74,15 @@ def test_every_wording_is_told_from_its_relatives(spark):
         assert row["text"][match["start"] : match["end"]] == text.upper().rstrip(".")
 
 
+def test_a_whole_licence_is_one_match_of_the_right_name(spark):
+    texts = {2: EDITED_BSD.format(""), 3: EDITED_BSD.format(THIRD_CLAUSE)}
+    docs = [(n, f"{prose(n, 40)}\n{text}\n{prose(-n, 40)}") for n, text in texts.items()]
+    for row in records(licenses.scan_licenses(frame(spark, docs))):
+        (match,) = row["license_matches"]
+        assert match["license"] == f"BSD-{row['doc_id']}-Clause"
+        assert row["text"][match["start"] : match["end"]] == texts[row["doc_id"]].rstrip(".")
+
+
 def test_odd_rows(spark):
     twice = f"All rights reserved. {prose(1, 50_000)} all\nrights reserved"
     result = licenses.scan_licenses(frame(spark, [*odd_docs(), (1, twice)]))
