@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from eventlake.storage.store import Partition
 
+# Spark refuses to analyse columns of other types, such as arrays.
+_ANALYSABLE = (
+    T.NumericType,
+    T.BooleanType,
+    T.StringType,
+    T.BinaryType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
 
 def register_table(
     spark: SparkSession,
@@ -36,43 +47,13 @@ def register_table(
         raise
 
 
-def attach_statistics(spark: SparkSession, name: str, size: int, columns: Sequence[Row]) -> None:
-    """Store rows of ``column_statistics`` where ``ANALYZE TABLE`` would, without its scan."""
-    jvm, schema = spark._jvm, spark.table(name).schema
-    catalog_types = jvm.org.apache.spark.sql.catalyst.catalog
-    described = {}
-    for column in columns:
-        figures = {
-            "version": "2",
-            "distinctCount": str(column.distinct_count),
-            "nullCount": str(column.null_count),
-        }
-        data_type = schema[column.column_name].dataType
-        if column.min_value is not None and isinstance(data_type, T.IntegralType):
-            figures.update(min=column.min_value, max=column.max_value)
-        elif column.min_value is not None and isinstance(data_type, T.TimestampType):
-            figures.update(min=f"{column.min_value}.000000", max=f"{column.max_value}.999999")
-        keyed = {f"{column.column_name}.{key}": value for key, value in figures.items()}
-        parsed = catalog_types.CatalogColumnStat.fromMap(
-            name, column.column_name, jvm.PythonUtils.toScalaMap(keyed)
-        )
-        described[column.column_name] = parsed.get()
-
-    # Py4J turns a bare Scala BigInt into a Python number, so the arguments travel in a container.
-    arguments = jvm.java.util.ArrayList(
-        jvm.scala.jdk.javaapi.CollectionConverters.asJava(_optional_big_int(spark, size).toList())
-    )
-    arguments.add(_optional_big_int(spark, columns[0].row_count))
-    arguments.add(jvm.PythonUtils.toScalaMap(described))
-    (constructor,) = catalog_types.CatalogStatistics._java_lang_class.getConstructors()
-    statistics = constructor.newInstance(arguments.toArray())
-    state = spark._jsparkSession.sessionState()
-    identifier = state.sqlParser().parseTableIdentifier(name)
-    state.catalog().alterTableStats(identifier, jvm.scala.Some(statistics))
-
-
-def _optional_big_int(spark: SparkSession, number: int):
-    return spark.range(number)._jdf.queryExecution().analyzed().stats().rowCount()
+def compute_statistics(spark: SparkSession, name: str) -> None:
+    """Have Spark scan a registered table for its size, row count and column statistics."""
+    schema = spark.table(name).schema
+    chosen = [field.name for field in schema if isinstance(field.dataType, _ANALYSABLE)]
+    columns = ", ".join(f"`{column.replace('`', '``')}`" for column in chosen)
+    scope = f" FOR COLUMNS {columns}" if columns else ""
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS{scope}")
 
 
 def _quoted(text: str) -> str:

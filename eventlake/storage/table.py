@@ -105,16 +105,17 @@ class Table(Store):
         return self.section(ROWS, self._among(partitions))
 
     def register(self, name: str) -> None:
-        """Enter the current rows, with any statistics, in the catalog as a new external table."""
+        """Enter the current rows in the catalog as a new external table.
+
+        The entry of an analysed table gets statistics too, which takes one scan.
+        """
         folders = {folder: partition_of(folder) for folder in self.folders(ROWS)}
         if not folders:
             raise FileNotFoundError(f"{self.path} has no rows to register")
         base = unquote(qualified_uri(self.spark, f"{self.path}/{ROWS}"))
         catalog.register_table(self.spark, name, base, self.schema(ROWS), folders)
-        if (columns := self.statistics()) is not None:
-            files = self.listing(ROWS, self.layout.partition_columns)
-            size = files.agg(F.sum("length")).first()[0] or 0
-            catalog.attach_statistics(self.spark, name, size, columns.collect())
+        if self.has(STATISTICS):
+            catalog.compute_statistics(self.spark, name)
 
     def between(self, start: datetime | str, end: datetime | str) -> DataFrame:
         """The rows with ``start <= created_at < end``, read from only the partitions in range."""

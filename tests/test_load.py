@@ -252,6 +252,17 @@ def test_later_queries_are_planned_with_the_statistics(spark, tmp_path, capsys,
     assert "rowCount=70)" in plan and "rowCount=7)" in plan
 
 
+def test_registered_statistics_describe_texts_and_fractions(spark, path):
+    rows = spark.range(1, 6).selectExpr("repeat('x', id) word", "id / 2 half", "array(id) ids")
+    upkeep.analyze_table(table := Table.from_rows(rows, path))
+    table.register("described")
+    try:
+        assert dict(spark.sql("DESCRIBE EXTENDED described word").collect())["max_col_len"] == "5"
+        assert dict(spark.sql("DESCRIBE EXTENDED described half").collect())["max"] == "2.5"
+    finally:
+        spark.sql("DROP TABLE described")
+
+
 def test_time_ranges_are_estimated_without_the_rows(spark, path):
     push = Dataset(spark, sample_dir("sf0.01")).push()
     burst = F.when(F.col("id") % 3 == 0, instant("2016-05-05")).otherwise(F.col("created_at"))
