@@ -14,7 +14,9 @@ The divisor depends only on the n-gram that ends at the word before, so it is ch
 from the last word backwards, a token then needs one quantised value from one path of one trie.
 
 Sharding. A path belongs to the shard of its last word. The commonest words would overload theirs,
-so their counts are known everywhere and their paths are spread by the word before.
+so their counts are known everywhere and their paths are spread by the word before. In training,
+paths first meet by the word before, where their counts add up to that word's. They take this sum
+along to their shard, so every context is weighted by its true count.
 """
 
 from __future__ import annotations
@@ -109,6 +111,8 @@ class LanguageModel:
         worker = per_worker(spark, _Worker, model.path, asdict(statistics))
 
         counts = texts.mapInArrow(lambda batches: worker().send_counts(batches), PACKET_SCHEMA)
+        counts = deliver(counts, statistics.shards, whole_lanes=True)
+        counts = counts.mapInArrow(lambda batches: worker().count_contexts(batches), PACKET_SCHEMA)
         # Every shard gets a file, even an empty one, so that a missing file is always an error.
         sharded = deliver(counts, statistics.shards, whole_lanes=True)
         built = sharded.mapInArrow(lambda batches: worker().build_tries(batches), "bytes bigint")
@@ -194,6 +198,13 @@ def _deal(keys: np.ndarray, lanes: int) -> np.ndarray:
     return (scramble(keys) % np.uint64(lanes)).view(np.int64)
 
 
+def _context_weights(top: Level, contexts: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Each top node's weight. ``seen`` has the counts of rare ``contexts``, and else zeros."""
+    counts, is_rare = top.counts.copy(), seen > 0
+    counts[np.searchsorted(top.words, contexts[is_rare])] = seen[is_rare]
+    return 1 / (counts + _PRIOR_COUNT)
+
+
 class _Worker:
     """The steps of training and scoring that run in tasks."""
 
@@ -202,29 +213,38 @@ class _Worker:
         self._model = model = Statistics(**statistics)
         self._common_hashes = pa.array(model.common_hashes, pa.int64())
         self._common_counts = np.array([model.texts, *model.common_counts], np.int64)
-        # A word that is not common is weighted like the rarest common one.
-        counted = np.append(self._common_counts, self._common_counts[-1])
-        self._weights = 1 / (counted + _PRIOR_COUNT)
         self._total = model.tokens + model.distinct_tokens + 1
 
     def send_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packets of counted paths, by shard."""
+        """Packets of counted paths, spread as over shards but by the word before the last."""
         for batch in batches:
             for block in text_blocks(batch["text"], _BLOCK_BYTES):
                 owners, paths = self._paths(batch["text"][block])
                 *paths, counts = sum_by_key(paths, [np.ones_like(owners)])
-                yield pack(self._shards(paths), [*paths, counts], self._model.shards)
+                yield pack(self._shards(paths[1::-1]), [*paths, counts], self._model.shards)
+
+    def count_contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packets of distinct paths, by shard, with their count and that of a rare word before."""
+        for _, chunks in unpack(batches):
+            table = np.zeros((self._model.order + 1, 0), np.int64)
+            for chunk in chunks:
+                table = np.hstack([table, chunk])
+                table = np.stack(sum_by_key(table[:-1], table[-1:]))
+            *paths, counts = table
+            # Every word has a token after it, and all paths after a rare word are in this lane.
+            is_rare, seen = paths[1] >= len(self._common_counts), np.zeros_like(counts)
+            contexts = np.unique(paths[1][is_rare], return_inverse=True)[1]
+            seen[is_rare] = np.bincount(contexts, counts[is_rare])[contexts]
+            yield pack(self._shards(paths), [*paths, counts, seen], self._model.shards)
 
     def build_tries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the trie of each shard. Any attempt writes the same bytes, so retries are safe."""
         self._system.create_dir(self._folder)
         for shard, chunks in unpack(batches):
-            table = next(chunks, np.zeros((self._model.order + 1, 0), np.int64))
-            for chunk in chunks:
-                table = np.hstack([table, chunk])
-                table = np.stack(sum_by_key(table[:-1], table[-1:]))
-            levels = self._with_common_words(count_levels(table[:-1], table[-1]))
-            image = NgramTrie.encode(levels, self._costs(levels))
+            table = np.hstack([np.zeros((self._model.order + 2, 0), np.int64), *chunks])
+            levels = self._with_common_words(count_levels(table[:-2], table[-2]))
+            weights = _context_weights(levels[0], table[1], table[-1])
+            image = NgramTrie.encode(levels, self._costs(levels, weights))
             draft = f"{self._file(shard)}.{uuid.uuid4().hex}.draft"
             with self._system.open_output_stream(draft) as stream:
                 stream.write(image)
@@ -283,10 +303,9 @@ class _Worker:
             *(level._replace(words=numbers[level.words]) for level in deeper),
         ]
 
-    def _costs(self, levels: list[Level]) -> list[np.ndarray]:
+    def _costs(self, levels: list[Level], weights: np.ndarray) -> list[np.ndarray]:
         """For each node, in steps: minus the log of its dividend over the next token's divisor."""
         top = levels[0]
-        weights = self._weights[np.minimum(top.words, len(self._weights) - 1)]
         gains = [_CONTEXT_GAIN**depth for depth in range(len(levels) - 1)]
         dividend, divisor = (top.counts + 1) / self._total, 1 + weights * top.counts
         # No token follows an end. It pays for its text's first token, all of whose context is ends.

@@ -26,14 +26,12 @@ unhurried = settings(deadline=None, database=None)
 class PlainModel:
     """The smoothing formula, token by token and without rounding."""
 
-    def __init__(self, texts, order: int, common_words: int):
+    def __init__(self, texts, order: int):
         self.order, self.counts, self.contexts = order, Counter(), Counter()
         for gram in (gram for text in texts for gram in self.grams(text)):
             self.counts.update(gram[i:] for i in range(order))
             self.contexts.update(gram[i:-1] for i in range(order))
         self.vocabulary = [gram[0] for gram in self.counts if len(gram) == 1]
-        ranked = sorted((self.counts[(w,)] for w in self.vocabulary if w is not END), reverse=True)
-        self.floor = ranked[:common_words][-1]
 
     def grams(self, text):
         tokens = [END] * (self.order - 1) + words_of(text) + [END]
@@ -43,8 +41,7 @@ class PlainModel:
         return (self.counts[(word,)] + 1) / (self.contexts[()] + len(self.vocabulary) + 1)
 
     def probability(self, gram) -> float:
-        seen = self.counts[gram[-2:-1]]
-        weight = 1 / ((seen if gram[-2] is END else max(seen, self.floor)) + 200)
+        weight = 1 / (self.counts[gram[-2:-1]] + 200)
         gains = {n: weight * 8 ** (n - 2) for n in range(2, self.order + 1)}
         above = self.prior(gram[-1]) + sum(a * self.counts[gram[-n:]] for n, a in gains.items())
         return above / (1 + sum(a * self.contexts[gram[-n:-1]] for n, a in gains.items()))
@@ -103,7 +100,7 @@ def test_scores_match_the_formula(spark, tmp_path, monkeypatch, order, common_wo
     path = str(tmp_path / "a model")
     LanguageModel.train(frame(spark, training), path, order, 5000, common_words)
     model = LanguageModel.open(spark, path)
-    plain = PlainModel([text for _, text in training], order, common_words)
+    plain = PlainModel([text for _, text in training], order)
     assert model.statistics.shards > 5 and model.statistics.tokens == plain.contexts[()]
 
     grams = defaultdict(list)
@@ -125,6 +122,16 @@ def test_scores_match_the_formula(spark, tmp_path, monkeypatch, order, common_wo
         assert total == pytest.approx(1)
 
 
+def test_rare_contexts_are_weighted_by_their_own_count(spark, tmp_path):
+    texts = ["the " * 5000, *(f"first{n} second{n} " * (n + 1) for n in range(12))]
+    docs, plain = frame(spark, list(enumerate(texts))), PlainModel(texts, 2)
+    model = LanguageModel.train(docs, str(tmp_path), shard_tokens=1000, common_words=1)
+    for row in records(model.score(docs)):
+        own = plain.grams(texts[row["doc_id"]])
+        exact = sum(math.log10(plain.probability(gram)) for gram in own)
+        assert row["score"] == pytest.approx(exact, abs=0.5 * len(own) / STEPS_PER_DECADE)
+
+
 def test_context_helps_on_held_out_documents(spark):
     rows = records(queries.language_model_scores(spark, sample_dir("sf0.1")).where("held_out"))
     assert sum(row["base_score"] for row in rows) < sum(row["score"] for row in rows) < 0
