@@ -6,6 +6,10 @@ the values it occurs with, and a value as the best pattern it occurs in; the two
 (Pantel and Pennacchiotti, "Espresso", 2006). Identifiers in reliable patterns are personal data
 too, wherever else they occur, and they vouch for further patterns in the next iteration.
 
+A reliable pattern extracts anything with a digit or @, however short. A bare number of under five
+digits is reported there, but not wherever else it occurs: ``reach me at 5`` says nothing of other
+fives.
+
 Only built-in functions are used. The stored graph holds values as hashes, never as text.
 """
 
@@ -73,7 +77,11 @@ def _is_phone(match: Column) -> Column:
 
 
 def _is_identifier(match: Column) -> Column:
-    return match.contains("@") | (F.length(_digits(match)) >= 5)
+    return match.rlike("[0-9@]")
+
+
+def _is_small_number(match: Column) -> Column:
+    return ~match.rlike("[A-Za-z@]") & (F.length(_digits(match)) < 5)
 
 
 # The look-behinds and possessive repeats change no match. They keep the search linear, and off the
@@ -131,6 +139,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """Each seed and candidate: ``doc``, ``start``, ``rank``, ``end``, ``value``, ``patterns``.
 
     ``rank`` is the kind's place in ``SEED_KINDS``, or one beyond them for a candidate.
+    ``small_number`` marks a value that means something else in other places.
     """
 
     def mentions_in(text: Column) -> Column:
@@ -181,9 +190,12 @@ def _seed_values(mentions: DataFrame) -> DataFrame:
 
 def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(find_mentions(docs.select("doc_id", "text")), "mentions")
-    extracted = join_lookup(_edges(mentions), learn_patterns(mentions, bootstrap), ["pattern"])
-    values = _seed_values(mentions).union(extracted.select("value")).distinct()
-    found = join_lookup(mentions, materialize(values, "values"), ["value"], "left_semi")
+    worded = mentions.withColumn("pattern", F.explode("patterns"))
+    extracted = join_lookup(worded, learn_patterns(mentions, bootstrap), ["pattern"], "left_semi")
+    extracted = materialize(extracted.drop("pattern", "patterns"), "extracted")
+    values = _seed_values(mentions).union(extracted.where("NOT small_number").select("value"))
+    found = join_lookup(mentions, materialize(values.distinct(), "values"), ["value"], "left_semi")
+    found = found.drop("patterns").unionByName(extracted.where("small_number"))
 
     # The key includes the text's hash, so a group is at most the distinct spans of one text.
     names = F.array(*(F.lit(kind.name) for kind in _KINDS))
@@ -206,6 +218,7 @@ def _matches(text: Column, rank: int) -> Column:
                 ends[i + 1].alias("end"),
                 F.xxhash64(F.lower(F.regexp_replace(match, r"[ ()+-]", ""))).alias("value"),
                 _patterns(gaps[i], gaps[i + 1]).alias("patterns"),
+                _is_small_number(match).alias("small_number"),
             )
             return F.when(kind.is_valid(match), fields)
 

@@ -57,6 +57,18 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark):
     assert discovered(3) == direct + ["PG-77-12345"] * 2
 
 
+def test_reliable_patterns_extract_short_identifiers(spark):
+    # The addresses and handles are made up for the test.
+    cases = {f"reach me at user{i}@example.com": "reach me at [EMAIL]" for i in range(40)}
+    cases |= {f"reach me at {v}": "reach me at [IDENTIFIER]" for v in ("jdoe42", "PG-1234", "5")}
+    cases |= {"jdoe42 closed PG-1234 in 5 days": "[IDENTIFIER] closed [IDENTIFIER] in 5 days"}
+    # Short values also count against a pattern, so a few addresses do not make this one reliable.
+    cases |= {f"see page 10.0.0.{i}": "see page [IP]" for i in range(9)}
+    cases |= {text: text for text in ("an mp3 file", *(f"see page {i}" for i in range(20)))}
+    rows = records(pii.redact_personal_data(frame(spark, list(enumerate(cases)))))
+    assert {row["doc_id"]: row["text"] for row in rows} == dict(enumerate(cases.values()))
+
+
 def test_redaction_changes_only_the_spans(spark):
     cases = {
         "é😀 ann@example.com, 10.0.0.1": "é😀 [EMAIL], [IP]",
