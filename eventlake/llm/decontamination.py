@@ -6,28 +6,34 @@ letters and digits, with A to Z in lower case.
 
 A benchmark too large for one automaton is cut into shards. The corpus is then still read a fixed
 number of times: a Bloom filter picks the documents that may match, and only these meet each shard.
+Tasks then store the shards and the filter in the scratch folder, where workers open them through
+``pyarrow.fs``, so no single process handles the whole benchmark.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from dataclasses import astuple, dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.columns import doc_id, let, row_key, running_maxima, whole_text
 from eventlake.llm.frames import spare_name, with_lookup, with_spans_replaced
 from eventlake.llm.suffix_automaton import SuffixAutomaton
-from eventlake.llm.tasks import map_texts, per_worker
-from eventlake.llm.window_filter import WindowFilter
+from eventlake.llm.tasks import map_texts, per_worker, text_blocks
+from eventlake.llm.window_filter import PART_SCHEMA, WindowFilter
 from eventlake.llm.words import NOT_ALPHANUMERIC, Words
 from eventlake.operators.frames import union_all
-from eventlake.session import materialize
+from eventlake.session import materialize, scratch_path
+from eventlake.storage import files
 
 WINDOW_WORDS = 10
 # Item text per automaton, which takes about a hundred times as much of a worker's memory.
@@ -98,23 +104,26 @@ def _with_matches(
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    shards = math.ceil((size or 1) / shard_bytes)
+    spark, shards = docs.sparkSession, math.ceil((size or 1) / shard_bytes)
 
-    def items_of(shard: int) -> pa.Table:
-        return items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
+    if shards == 1:
+        own = items.toArrow().to_pydict().values()
+        return docs.withColumn(name, _matches(per_worker(spark, _Matcher, *own, window_words)))
 
-    def matches_of(shard: int) -> Column:
-        own = items_of(shard).to_pydict().values()
-        matcher = per_worker(docs.sparkSession, _Matcher, *own, window_words)
-        return map_texts(lambda texts: matcher().match(texts), _MATCHES)
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
+    root = _store(dealt.repartition(shards, "shard"), "items", "shard")
+    first, *others = files.partition_folders(spark, root, ["shard"])
 
-    if shards == 1:
-        return docs.withColumn(name, matches_of(0))
+    def matches_of(shard: str) -> Column:
+        folder = files.qualified_uri(spark, f"{root}/{shard}")
+        return _matches(per_worker(spark, _load_matcher, folder, window_words))
 
-    others, windows = range(1, shards), WindowFilter.sized_for(size, window_words)
-    for shard in others:
-        windows.add(items_of(shard)["text"].combine_chunks())
-    suspects = _suspects(docs, windows)
+    if not others:
+        return docs.withColumn(name, matches_of(first))
+
+    stored = spark.read.schema(dealt.schema).parquet(files.literal_path(root))
+    further_items = stored.where(F.col("shard") != int(first.removeprefix("shard=")))
+    suspects = _suspects(docs, further_items, size, window_words)
 
     # Each further shard is a job of its own that stores only its hits, so that a worker holds one
     # automaton at a time. A key then has at most one distinct row per shard.
@@ -123,13 +132,56 @@ def _with_matches(
     gathered = materialize(hits.groupBy("key").agg(F.collect_set("found").alias("found")), "hits")
     further = spare_name(docs, "_further")
     docs = with_lookup(docs, row_key(), gathered, further, sparse=True)
-    docs = docs.withColumn(name, matches_of(0))
+    docs = docs.withColumn(name, matches_of(first))
     return docs.withColumn(name, F.coalesce(F.aggregate(further, name, _merge), name)).drop(further)
 
 
-def _suspects(docs: DataFrame, windows: WindowFilter) -> DataFrame:
-    """Store the ``doc_id`` and ``text`` of the documents that the filter cannot rule out."""
-    shared = per_worker(docs.sparkSession, WindowFilter, *astuple(windows))
+def _matches(matcher: Callable[[], _Matcher]) -> Column:
+    return map_texts(lambda texts: matcher().match(texts), _MATCHES)
+
+
+def _store(rows: DataFrame, label: str, *partition_columns: str) -> str:
+    """Write rows to a new folder that lasts until the application ends, and return its path."""
+    spark = rows.sparkSession
+    path = f"{files.make_temporary_folder(spark, scratch_path(spark, label))}/rows"
+    rows.write.parquet(path, partitionBy=list(partition_columns) or None)
+    return path
+
+
+def _load(uri: str) -> Iterator[pa.RecordBatch]:
+    """In a worker, the rows of a folder that Spark wrote."""
+    system, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    for entry in system.get_file_info(fs.FileSelector(folder)):
+        if entry.extension == "parquet":
+            with system.open_input_file(entry.path) as file:
+                yield from pq.ParquetFile(file).iter_batches(use_threads=False)
+
+
+def _load_matcher(uri: str, window_words: int) -> _Matcher:
+    return _Matcher(*pa.Table.from_batches(_load(uri)).to_pydict().values(), window_words)
+
+
+def _load_filter(uri: str, item_bytes: int, window_words: int) -> WindowFilter:
+    windows = WindowFilter.sized_for(item_bytes, window_words)
+    for part in _load(uri):
+        windows.merge(part)
+    return windows
+
+
+def _suspects(docs: DataFrame, items: DataFrame, item_bytes: int, window_words: int) -> DataFrame:
+    """Store the ``doc_id`` and ``text`` of the documents that the items' filter cannot rule out."""
+
+    def partial_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = WindowFilter.sized_for(item_bytes, window_words)
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                windows.add(batch["text"][block])
+        yield from windows.parts()
+
+    spark, parts = docs.sparkSession, items.select("text").mapInArrow(partial_filter, PART_SCHEMA)
+    path = _store(parts.groupBy("slot").agg(F.bit_or("bits").alias("bits")), "windows")
+    uri = files.qualified_uri(spark, path)
+    shared = per_worker(spark, _load_filter, uri, item_bytes, window_words)
     may_match = map_texts(lambda texts: shared().may_match(texts), "boolean")
     return materialize(docs.select(doc_id(), "text").where(may_match), "suspects")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ from eventlake.llm.words import NOT_ALPHANUMERIC, Words, hash_ngrams, scramble
 
 # The most that a worker holds. A larger benchmark lets more clean texts through.
 MAX_BYTES = 128 << 20
+# A filter as rows: 64 of its bits per slot, and each window length as a negative slot.
+PART_SCHEMA = "slot bigint, bits bigint"
+_PART_SLOTS = 1 << 18
 _PROBES = 8
 
 
@@ -29,7 +33,8 @@ class WindowFilter:
     @classmethod
     def sized_for(cls, item_bytes: int, window_words: int) -> WindowFilter:
         """An empty filter with a byte per byte of item text, which is some 50 bits per window."""
-        return cls(window_words, set(), np.zeros(min(max(item_bytes, 1), MAX_BYTES), np.uint8))
+        slots = (min(max(item_bytes, 1), MAX_BYTES) + 7) // 8
+        return cls(window_words, set(), np.zeros(8 * slots, np.uint8))
 
     def add(self, items: pa.Array) -> None:
         """Enter the windows of texts without nulls."""
@@ -44,6 +49,21 @@ class WindowFilter:
                 np.bitwise_or.at(self.bits, *self._places(hashes))
                 hashes = scramble(hashes)
 
+    def parts(self) -> Iterator[pa.RecordBatch]:
+        """Rows of ``PART_SCHEMA``. Filters of one size are united by an OR of each slot's bits."""
+        names, words = ["slot", "bits"], self.bits.view("<i8")
+        lengths = np.array(sorted(self.lengths), np.int64)
+        yield pa.record_batch([-lengths, np.zeros_like(lengths)], names)
+        for first in range(0, len(words), _PART_SLOTS):
+            slots = first + np.flatnonzero(words[first : first + _PART_SLOTS])
+            yield pa.record_batch([slots, words[slots]], names)
+
+    def merge(self, part: pa.RecordBatch) -> None:
+        """Enter rows from the ``parts`` of a filter of the same size."""
+        slots, bits = part["slot"].to_numpy(), part["bits"].to_numpy()
+        self.lengths.update((-slots[slots < 0]).tolist())
+        np.bitwise_or.at(self.bits.view("<i8"), slots[slots >= 0], bits[slots >= 0])
+
     def may_match(self, texts: pa.Array) -> pa.BooleanArray:
         """True for every text that holds a window, and for a few others."""
         words = Words.split(texts, NOT_ALPHANUMERIC)

@@ -91,6 +91,15 @@ def test_more_shards_do_not_read_the_corpus_more_often(spark):
     assert reads.value <= 3 * len(docs)
 
 
+@pytest.mark.parametrize("count", [1, 4])
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch, count):
+    items = [(n, prose(n, 30)) for n in range(count)]
+    docs, benchmark = frame(spark, [*items, (9, prose(9, 30))]), benchmark_of(spark, items)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("items were collected"))
+    result = find_contamination(docs, benchmark, shard_bytes=100).select("doc_id", "item_ids")
+    assert dict(result.collect()) == {9: []} | {n: [str(n)] for n in range(count)}
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
     row = find_contamination(frame(spark, [(1, "a b")]), benchmark_of(spark, [])).first()
