@@ -18,7 +18,7 @@ from eventlake.session import staged
 from eventlake.sources.archives import ArchiveSource, open_archives
 from eventlake.sources.calendar import Period
 from eventlake.sources.line_files import LineFiles
-from eventlake.storage.store import Store
+from eventlake.storage.store import SPARSE_WRITE_SETTINGS, Store
 from eventlake.storage.table import Table
 
 EVENTS = "events"
@@ -52,10 +52,10 @@ def route_events(
     store = Store(spark, out)
 
     def rebuild(files: LineFiles) -> None:
-        rows = by_event_month(route(files.lines(), kinds))
+        rows = by_event_month(route(files.lines(), kinds)).hint("rebalance", *ROUTED_PARTITIONS)
         with store.change():
             store.retire(EVENTS)
-            store.add(EVENTS, rows.hint("rebalance", *ROUTED_PARTITIONS), ROUTED_PARTITIONS)
+            store.add(EVENTS, rows, ROUTED_PARTITIONS, write_settings=SPARSE_WRITE_SETTINGS)
 
     open_archives(spark, source, period).read(rebuild)
     return store.section(EVENTS)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import copy
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,13 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+# A task sorts its rows by folder before it writes them. Its share is set in compressed bytes, where
+# nulls cost next to nothing, so rows that are mostly null take about six times as much in the sort.
+SPARSE_WRITE_SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What this application has published, by store: the section, the write and a partition in it.
@@ -120,11 +127,12 @@ class Store:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         replacing: PartitionFilter | None = None,
+        write_settings: Mapping[str, str] = WRITE_SETTINGS,
         **options: str,
     ) -> None:
         """Write ``rows`` to a new folder and add it to a section, in place of those it replaces."""
         own, columns = files.OwnFolder(self.spark, f"{self.path}/{section}/write="), [*partition_by]
-        with self.change(), settings(rows.sparkSession, WRITE_SETTINGS):
+        with self.change(), settings(rows.sparkSession, write_settings):
             self.declare(section, rows.schema)
             rows.write.format(file_format).options(**options).partitionBy(*columns).save(own.path)
             if replacing:

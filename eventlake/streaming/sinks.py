@@ -7,7 +7,7 @@ Without, it ends by itself once all input available at its start is stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.session import settings
 from eventlake.storage.files import literal_path
-from eventlake.storage.store import WRITE_SETTINGS
+from eventlake.storage.store import SPARSE_WRITE_SETTINGS, WRITE_SETTINGS
 from eventlake.storage.table import Table
 
 # State is kept on the executors' disks, and only its changes are uploaded with each batch.
@@ -32,12 +32,14 @@ def append_files(
 ) -> StreamingQuery:
     """Append to partitioned Parquet, in one file per partition unless that would be too large.
 
-    One commit covers all partitions of a batch.
+    One commit covers all partitions of a batch. Several tasks share a busy partition, so that
+    none has to hold all of it in memory.
     """
     if literal_path(out) != out:
         raise ValueError(f"Spark's readers would take {out} for a wildcard and miss its commits")
     writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet")
-    return _start(rows, writer.partitionBy(*partition_by).option("path", out), out, every)
+    writer = writer.partitionBy(*partition_by).option("path", out)
+    return _start(rows, writer, out, every, SPARSE_WRITE_SETTINGS)
 
 
 def update_table(
@@ -78,10 +80,14 @@ def set_rejects_aside(table: Table, parsed: DataFrame) -> DataFrame:
 
 
 def _start(
-    rows: DataFrame, writer: DataStreamWriter, out: str, every: str | None
+    rows: DataFrame,
+    writer: DataStreamWriter,
+    out: str,
+    every: str | None,
+    write_settings: Mapping[str, str] = WRITE_SETTINGS,
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{out}/_progress")
     # A stream keeps the settings that are in force when it starts.
-    with settings(rows.sparkSession, {**WRITE_SETTINGS, **STATE_SETTINGS}):
+    with settings(rows.sparkSession, {**write_settings, **STATE_SETTINGS}):
         return writer.start()

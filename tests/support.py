@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.sources.dataset import TABLE_SCHEMAS
 from eventlake.storage.table import ROWS, Table
@@ -70,6 +72,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def peak_task_bytes(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The most execution memory that one task of ``job`` takes, from an event log in ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    return max(e["Task Metrics"]["Peak Execution Memory"] for e in events if "Task Metrics" in e)
+
+
 def data_files(table: Table) -> list[Path]:
     """The Parquet files that hold a table's current rows."""
     folders = [Path(table.path, ROWS, folder) for folder in table.folders(ROWS)]
